@@ -52,7 +52,7 @@ def unified_reviews(spark: SparkSession, source: Source) -> DataFrame:
         "helpful",
         "funny",
     )
-    target = Lakehouse.from_settings(spark).gold.table("unified_reviews")
+    target = Lakehouse.for_results_of(spark, source).gold.table("unified_reviews")
     target.replace(facts)
     return target.read()
 

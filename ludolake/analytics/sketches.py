@@ -62,14 +62,14 @@ def players_per_genre(summaries: DataFrame, genres: DataFrame) -> DataFrame:
 
 def approx_players_per_game(spark: SparkSession, source: Source) -> DataFrame:
     """Each game's exact number of reviews and estimated number of distinct authors."""
-    data, gold = open_source(spark, source), Lakehouse.from_settings(spark).gold
+    data, gold = open_source(spark, source), Lakehouse.for_results_of(spark, source).gold
     estimate = F.hll_sketch_estimate("players").alias("players_estimate")
     return store_player_summaries(data, gold).read().select("gameid", "reviews_cnt", estimate)
 
 
 def approx_players_per_genre(spark: SparkSession, source: Source) -> DataFrame:
     """Each genre's estimated number of distinct review authors, with nobody counted twice."""
-    data, gold = open_source(spark, source), Lakehouse.from_settings(spark).gold
+    data, gold = open_source(spark, source), Lakehouse.for_results_of(spark, source).gold
     return players_per_genre(store_player_summaries(data, gold).read(), game_genres(data))
 
 

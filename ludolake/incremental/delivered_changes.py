@@ -28,6 +28,8 @@ class DeliveryAppender:
     stops halfway is redone under the same number and replaces whatever it had written.
     """
 
+    TABLES = ("reviews_s", "reviews_m", "reviews_l")
+
     def __init__(self, silver: Namespace, table: str):
         self._rules = SILVER_RULES[table]
         file_id, record_no = StructType.fromDDL("file_id bigint, record_no int")
@@ -118,7 +120,7 @@ class CurrentReviews:
 def reviews_upsert_deliveries(spark: SparkSession, source: Source) -> DataFrame:
     """The current version of each review after the delivered edits are merged in."""
     data = open_source(spark, source)
-    reviews = CurrentReviews(Lakehouse.from_settings(spark).silver)
+    reviews = CurrentReviews(Lakehouse.for_results_of(spark, source).silver)
     reviews.start_from(data.raw("reviews_l"))
     reviews.merge(data.raw(DELIVERIES))
     return reviews.table.read()

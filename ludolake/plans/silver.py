@@ -54,7 +54,7 @@ def build_silver(
 
 def silver_layer_build(spark: SparkSession, source: Source) -> DataFrame:
     """Build the whole layer and report how many rows each table received, kept and lost."""
-    bronze, lake = open_source(spark, source), Lakehouse.from_settings(spark)
+    bronze, lake = open_source(spark, source), Lakehouse.for_results_of(spark, source)
     build_silver(bronze, lake.silver)
     received = row_counts({table: bronze.raw(table) for table in RAW_TABLES}, "bronze_rows")
     kept = row_counts({table: lake.cleaned(table) for table in RAW_TABLES}, "silver_rows")
@@ -64,7 +64,7 @@ def silver_layer_build(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _load_and_read(spark: SparkSession, source: Source, table: str) -> DataFrame:
-    silver = Lakehouse.from_settings(spark).silver
+    silver = Lakehouse.for_results_of(spark, source).silver
     return load_table(open_source(spark, source), silver, table).read()
 
 

@@ -58,7 +58,7 @@ def load_deliveries(files: DataFrame, staging: Namespace) -> dict[str, Table]:
 def csv_delivery_load(spark: SparkSession, source: Source) -> DataFrame:
     """Load the delivered files, each whole or not at all, and list the stored records."""
     files = open_source(spark, source).raw(DELIVERIES)
-    targets = load_deliveries(files, Lakehouse.from_settings(spark).staging)
+    targets = load_deliveries(files, Lakehouse.for_results_of(spark, source).staging)
     return union_all(
         target.read().select(
             "file_id",

@@ -26,7 +26,7 @@ def quarantine_rejects(bronze: Dataset, silver: Namespace, table: str) -> Table:
 
 def silver_reject_reasons(spark: SparkSession, source: Source) -> DataFrame:
     """Quarantine the rejected rows of all tables, and count every raw row under its outcome."""
-    bronze, silver = open_source(spark, source), Lakehouse.from_settings(spark).silver
+    bronze, silver = open_source(spark, source), Lakehouse.for_results_of(spark, source).silver
     stored = run_each(spark, lambda table: quarantine_rejects(bronze, silver, table), RAW_TABLES)
     rejected = (
         union_all(

@@ -30,15 +30,12 @@ class Lakehouse:
     gold: Namespace
 
     @classmethod
-    def open(cls, spark: SparkSession, location: str, *, prefix: str = "") -> Lakehouse:
-        """The lakehouse at a location, in the catalog and namespaces that the settings name.
-
-        ``prefix`` goes before each namespace, so that several lakehouses can share a catalog.
-        """
+    def open(cls, spark: SparkSession, location: str) -> Lakehouse:
+        """The lakehouse at a location, in the catalog and namespaces that the settings name."""
         catalog = spark.conf.get(CATALOG_SETTING, SESSION_CATALOG)
         layers = {}
         for layer in LAYERS:
-            name = prefix + spark.conf.get(NAMESPACE_SETTING.format(layer=layer), layer)
+            name = spark.conf.get(NAMESPACE_SETTING.format(layer=layer), layer)
             layers[layer] = Namespace(spark, name, f"{location}/{layer}", catalog)
             if catalog == SESSION_CATALOG:
                 layers[layer].attach_stored_tables()
@@ -60,6 +57,11 @@ class Lakehouse:
         location = spark.conf.get(WAREHOUSE_SETTING, None)
         return cls.open(spark, location) if location else cls.scratch(spark)
 
+    @classmethod
+    def for_results_of(cls, spark: SparkSession, source: object) -> Lakehouse:
+        """Where a job stores its tables: in the lakehouse that it reads, else as configured."""
+        return source if isinstance(source, cls) else cls.from_settings(spark)
+
     def raw(self, table: str) -> DataFrame:
         """The stored bronze rows of a table."""
         return self.bronze.table(table).read()

@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from ludolake.schemas import DELIVERIES, RAW_TABLES, raw_schema
+from ludolake.sources.batch_tables import BatchTable
 
 ALL_TABLES = (*RAW_TABLES, DELIVERIES)
 
@@ -92,3 +95,18 @@ def file_states(folder: str | Path) -> dict[Path, tuple[int, bytes]]:
         for path in Path(folder).rglob("*.parquet")
         if path.is_file()
     }
+
+
+@contextmanager
+def stop_before_writing(table: str) -> Iterator[None]:
+    """Expect the enclosed load to be stopped just before it writes a batch of the named table."""
+    write = BatchTable.write
+
+    def write_or_stop(self: BatchTable, batch_no: int, rows: DataFrame) -> None:
+        if self.table.name == table:
+            raise InterruptedError(f"stopped before {table}")
+        write(self, batch_no, rows)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped before"):
+        patch.setattr(BatchTable, "write", write_or_stop)
+        yield
