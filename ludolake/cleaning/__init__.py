@@ -1,6 +1,6 @@
 """The rules that turn raw all-text rows into typed silver rows."""
 
-from ludolake.cleaning.rules import Outcome, TableRules
+from ludolake.cleaning.rules import ON_UNREADABLE, OnUnreadable, Outcome, TableRules
 from ludolake.cleaning.tables import SILVER_RULES
 
-__all__ = ["SILVER_RULES", "Outcome", "TableRules"]
+__all__ = ["ON_UNREADABLE", "SILVER_RULES", "OnUnreadable", "Outcome", "TableRules"]

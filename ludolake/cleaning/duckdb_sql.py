@@ -9,6 +9,7 @@ from ludolake.functions.duckdb_sql import (
     is_json_list,
     iso_date,
     json_list,
+    json_or_single_quoted_list,
     number,
     store_date,
     trim,
@@ -24,10 +25,7 @@ _LIBRARY = f"""CASE WHEN len(list_filter({_LIBRARY_ELEMENTS},
     THEN list_transform({_LIBRARY_ELEMENTS}, lambda element: ({_LIBRARY_ID})::VARCHAR) END"""
 
 _CATALOGUE_GENRES = json_list(double_quoted("genres"))
-_PAGE_GENRES = json_list(
-    f"""(CASE WHEN starts_with({trim("genres")}, '["') THEN {trim("genres")}
-    ELSE {double_quoted(trim("genres"))} END)"""
-)
+_PAGE_GENRES = json_or_single_quoted_list("genres")
 _VERDICT = f"lower({trim('recommendation')})"
 
 # For each table, the columns whose values can fail its load, and how they are read.

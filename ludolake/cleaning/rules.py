@@ -10,16 +10,22 @@ from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from enum import StrEnum
 from functools import cached_property, reduce
-from operator import or_
+from operator import and_
+from typing import Literal, get_args
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ludolake.operators.joins import lookup
+from ludolake.operators.rows import latest_per_key
 
 Reader = Callable[[Column], Column]
 
+# What a load does about an unreadable value: stop, leave out its row, or store a null for it.
+OnUnreadable = Literal["fail", "skip", "null"]
+ON_UNREADABLE: tuple[str, ...] = get_args(OnUnreadable)
+
 
 class Outcome(StrEnum):
     """What becomes of a raw row. The first that applies, in this order, counts."""
@@ -76,12 +82,12 @@ class Screen:
         return self.read(F.col(self.raw_name))
 
 
-def _any(conditions: Iterable[Column]) -> Column:
-    return reduce(or_, conditions, F.lit(False))
+def _all(tests: Iterable[Column]) -> Column:
+    return reduce(and_, tests, F.lit(True))
 
 
-def _first_outcome(conditions: dict[Outcome, Column]) -> Column:
-    applying = [F.when(conditions[each], each.value) for each in Outcome if each in conditions]
+def _first_failed(tests: dict[Outcome, Column]) -> Column:
+    applying = [F.when(~tests[each], each.value) for each in Outcome if each in tests]
     return F.coalesce(*applying, F.lit(Outcome.PASSED.value))
 
 
@@ -99,25 +105,27 @@ class TableRules:
         return StructType.fromDDL(", ".join(f"{f.name} {f.data_type}" for f in self.fields))
 
     def clean(
-        self, raw: DataFrame, *, skip_unreadable: bool = False, keep: Sequence[str] = ()
+        self, raw: DataFrame, *, on_unreadable: OnUnreadable = "fail", keep: Sequence[str] = ()
     ) -> DataFrame:
         """The silver rows of ``raw``, preceded by the raw columns named in ``keep``.
 
-        Writing the result fails on an unreadable value, unless such rows are to be skipped.
-        Rows that are dropped anyway never fail it.
+        By default, writing the result fails on an unreadable value. Rows that are dropped anyway
+        never fail it.
         """
-        rows = raw.where(~self._dropped)
-        if skip_unreadable:
-            rows = rows.where(~self._unreadable)
-        return rows.select(*keep, *self._columns(skip_unreadable))
+        if on_unreadable not in ON_UNREADABLE:
+            raise ValueError(f"on_unreadable must be one of {ON_UNREADABLE}")
+        rows = self._surviving(raw)
+        if on_unreadable == "skip":
+            rows = rows.where(self._readable)
+        return rows.select(*keep, *(self._strict if on_unreadable == "fail" else self._lenient))
 
     def judge(self, raw: DataFrame) -> DataFrame:
         """Every raw row, unchanged, with its ``outcome``. This never fails on a value."""
-        return raw.withColumn("outcome", _first_outcome(self._conditions))
+        return raw.withColumn("outcome", _first_failed(self._tests))
 
     def unreadable_rows(self, raw: DataFrame) -> DataFrame:
         """The raw rows that would fail the load, each judged on its own."""
-        return raw.where(self._unreadable & ~self._dropped)
+        return raw.where(~self._readable & self._kept)
 
     def unreadable_values(self, raw: DataFrame, keep: Sequence[str]) -> DataFrame:
         """One row of ``column_name`` and ``raw_value`` for each value that would fail the load."""
@@ -137,28 +145,35 @@ class TableRules:
     def can_fail_load(self) -> bool:
         return any(field.can_fail_load for field in self.fields)
 
+    def _surviving(self, raw: DataFrame) -> DataFrame:
+        """The raw rows that are not dropped."""
+        return raw.where(self._kept)
+
     @cached_property
-    def _conditions(self) -> dict[Outcome, Column]:
+    def _tests(self) -> dict[Outcome, Column]:
+        """For each outcome, what a row must meet to avoid it."""
         rules = [r for r in (*self.fields, *self.screens) if r.otherwise is not Outcome.PASSED]
-        conditions = {Outcome.MISSING_VALUE: _any(F.col(r.raw_name).isNull() for r in rules)}
+        tests = {Outcome.MISSING_VALUE: _all(F.col(r.raw_name).isNotNull() for r in rules)}
         for outcome in Outcome:
-            if failing := [r.value.isNull() for r in rules if r.read and r.otherwise is outcome]:
-                conditions.setdefault(outcome, _any(failing))
-        return conditions
+            if values := [r.value for r in rules if r.read and r.otherwise is outcome]:
+                tests.setdefault(outcome, _all(value.isNotNull() for value in values))
+        return tests
 
     @cached_property
-    def _dropped(self) -> Column:
-        return _any(test for why, test in self._conditions.items() if why is not Outcome.UNREADABLE)
+    def _kept(self) -> Column:
+        return _all(test for why, test in self._tests.items() if why is not Outcome.UNREADABLE)
 
     @property
-    def _unreadable(self) -> Column:
-        return self._conditions.get(Outcome.UNREADABLE, F.lit(False))
+    def _readable(self) -> Column:
+        return self._tests.get(Outcome.UNREADABLE, F.lit(True))
 
-    def _columns(self, skip_unreadable: bool) -> list[Column]:
-        return [
-            (field.value if skip_unreadable else self._value_or_error(field)).alias(field.name)
-            for field in self.fields
-        ]
+    @cached_property
+    def _lenient(self) -> list[Column]:
+        return [field.value.alias(field.name) for field in self.fields]
+
+    @cached_property
+    def _strict(self) -> list[Column]:
+        return [self._value_or_error(field).alias(field.name) for field in self.fields]
 
     def _value_or_error(self, field: Field) -> Column:
         if not field.can_fail_load:
@@ -173,35 +188,18 @@ class LatestPriceRules(TableRules):
     Its fields are the game and the price, and its one screen reads the crawl date.
     """
 
-    def clean(
-        self, raw: DataFrame, *, skip_unreadable: bool = False, keep: Sequence[str] = ()
-    ) -> DataFrame:
-        game, price = self.fields
-        (day,) = self.screens
-        # An unreadable price outranks the others of its date, so that it cannot go unnoticed.
-        candidate = F.struct(
-            day.value.alias("day"),
-            F.coalesce(price.value, F.lit(float("inf"))).alias("rank"),
-            price.raw_name,
-            *keep,
-        )
-        latest = (
-            raw.where(~self._dropped)
-            .groupBy(game.raw_name)
-            .agg(F.max(candidate).alias("latest"))
-            .select(game.raw_name, "latest.*")
-        )
-        if skip_unreadable:
-            latest = latest.where(~self._unreadable)
-        return latest.select(*keep, *self._columns(skip_unreadable))
-
     def judge(self, raw: DataFrame) -> DataFrame:
         game, _ = self.fields
         (day,) = self.screens
-        latest = (
-            raw.where(~self._dropped).groupBy(game.raw_name).agg(F.max(day.value).alias("latest"))
-        )
-        conditions = {**self._conditions, Outcome.NOT_LATEST: day.value < F.col("latest")}
+        latest = raw.where(self._kept).groupBy(game.raw_name).agg(F.max(day.value).alias("latest"))
+        tests = {**self._tests, Outcome.NOT_LATEST: day.value == F.col("latest")}
         return lookup(raw, latest, game.raw_name, "left").select(
-            *raw.columns, _first_outcome(conditions).alias("outcome")
+            *raw.columns, _first_failed(tests).alias("outcome")
         )
+
+    def _surviving(self, raw: DataFrame) -> DataFrame:
+        game, price = self.fields
+        (day,) = self.screens
+        # An unreadable price outranks the others of its date, so that it cannot go unnoticed.
+        recency = [day.value, F.coalesce(price.value, F.lit(float("inf")))]
+        return latest_per_key(raw.where(self._kept), [game.raw_name], recency)

@@ -11,19 +11,20 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame
 
+from ludolake.cleaning import ON_UNREADABLE
 from ludolake.incremental.delivered_changes import CurrentReviews, DeliveryAppender
 from ludolake.incremental.engagement import EngagementMart
 from ludolake.incremental.price_history import PriceHistory
 from ludolake.incremental.review_partitions import DEFAULT_SLICES, MonthlyReviews, SlicedReviews
 from ludolake.plans import bronze, catalog, federation, gold, medallion, silver, staging
-from ludolake.quality.checks import bronze_duplicate_check, parse_checks
+from ludolake.quality import checks
 from ludolake.reports import REPORTS
 from ludolake.schemas import DELIVERIES, RAW_TABLES
 from ludolake.session import build_session
 from ludolake.sources.datasets import Dataset, open_source
 from ludolake.sources.jdbc import DEFAULT_CONNECTIONS, Database
 from ludolake.sources.lakehouse import LAYERS, Lakehouse
-from ludolake.sources.tables import Namespace
+from ludolake.sources.tables import Namespace, run_script
 from ludolake.streaming.aggregates import LatestPrices, LiveOverview, TrendingWindows
 from ludolake.streaming.alerts import BurstAlerts
 from ludolake.streaming.histories import ReviewSprees, ReviewVersions
@@ -81,7 +82,7 @@ def init_staging(lake: Lakehouse, args: Arguments) -> None:
     """Create the staging schema and its tables if they are absent."""
     staging.create_staging(lake.staging)
     if args.script:
-        staging.run_script(lake.spark, args.script.read_text())
+        run_script(lake.spark, args.script.read_text())
 
 
 @command(option("table"), option("path"))
@@ -138,17 +139,33 @@ def load_bronze(lake: Lakehouse, args: Arguments) -> None:
 @command(option("--definition", type=Path, help="TOML file of checks"), EXPORTS)
 def check(lake: Lakehouse, args: Arguments) -> int:
     """Run the declared quality checks, and exit with 1 if any fails."""
-    checks = parse_checks(args.definition.read_text()) if args.definition else None
-    results = bronze_duplicate_check(lake.spark, _source(lake, args), checks).collect()
-    for table, column, duplicates, passed in results:
-        print(f"{'passed' if passed else 'FAILED'}: {table}.{column} has {duplicates} duplicates")
+    declared = checks.standard_checks()
+    if args.definition:
+        declared = checks.parse_checks(args.definition.read_text())
+    source, results = _source(lake, args), []
+    if declared.duplicates:
+        results += checks.bronze_duplicate_check(lake.spark, source, declared).collect()
+    if declared.values:
+        results += checks.bronze_value_checks(lake.spark, source, declared).collect()
+    for result in results:
+        table, column, *_, passed = result
+        figures = ", ".join(f"{key} {value}" for key, value in list(result.asDict().items())[2:-1])
+        print(f"{'passed' if passed else 'FAILED'}: {table}.{column} ({figures})")
     return 0 if all(result.passed for result in results) else 1
 
 
-@command(option("--tables", nargs="+", choices=RAW_TABLES, default=RAW_TABLES), APPEND, EXPORTS)
+@command(
+    option("--tables", nargs="+", choices=RAW_TABLES, default=RAW_TABLES),
+    option("--on-unreadable", choices=ON_UNREADABLE, default="fail"),
+    APPEND,
+    EXPORTS,
+)
 def build_silver(lake: Lakehouse, args: Arguments) -> None:
     """Clean bronze into the silver tables."""
-    silver.build_silver(_source(lake, args), lake.silver, args.tables, append=args.append)
+    source = _source(lake, args)
+    silver.build_silver(
+        source, lake.silver, args.tables, append=args.append, on_unreadable=args.on_unreadable
+    )
 
 
 @command(APPEND)
@@ -279,6 +296,14 @@ def stream(lake: Lakehouse, args: Arguments) -> None:
     query.awaitTermination()
 
 
+@command()
+def list_superseded(lake: Lakehouse, args: Arguments) -> None:
+    """List the folders of earlier table editions, which a retention job may delete."""
+    for layer in LAYERS:
+        for folder in getattr(lake, layer).superseded_folders():
+            print(folder)
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="ludolake", description=__doc__)
     parser.add_argument("--warehouse", required=True, help="location of the lakehouse")

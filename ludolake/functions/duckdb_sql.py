@@ -79,6 +79,11 @@ def double_quoted(text: str) -> str:
     return f"""replace({text}, '''', '"')"""
 
 
+def json_or_single_quoted_list(text: str) -> str:
+    text = trim(text)
+    return json_list(f"""if(starts_with({text}, '["'), {text}, {double_quoted(text)})""")
+
+
 def quoted_list(text: str) -> str:
     gap = "[[:space:]]*"
     shape = rf"(?s){gap}\[{gap}({_QUOTED_ITEM}{gap}(,{gap}{_QUOTED_ITEM}{gap})*)?\]{gap}"

@@ -29,10 +29,15 @@ def _spelled(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A\s*+(?:{pattern})\s*+\z")
 
 
+def _spelled_as_integer(text: Column) -> Column:
+    # Most counts are one character, which the cast only takes if it is a digit.
+    return (F.octet_length(text) == 1) | _spelled(text, _INTEGER)
+
+
 def integer(text: Column, at_least: int | None = None, at_most: int | None = None) -> Column:
     """A 64-bit integer, optionally only within bounds. ``12.0`` and ``1,204`` are not integers."""
     value = text.try_cast("bigint")
-    readable = _spelled(text, _INTEGER)
+    readable = _spelled_as_integer(text)
     if at_least is not None:
         readable &= value >= at_least
     if at_most is not None:
@@ -42,7 +47,7 @@ def integer(text: Column, at_least: int | None = None, at_most: int | None = Non
 
 def small_integer(text: Column) -> Column:
     """A 32-bit integer."""
-    return F.when(_spelled(text, _INTEGER), text.try_cast("int"))
+    return F.when(_spelled_as_integer(text), text.try_cast("int"))
 
 
 def number(text: Column) -> Column:

@@ -11,6 +11,8 @@ from ludolake.cleaning import SILVER_RULES
 from ludolake.operators.joins import lookup
 from ludolake.operators.lineage import materialize, materialize_with_total
 from ludolake.operators.rows import elements, latest_per_key, union_all
+from ludolake.operators.sequences import validity_intervals
+from ludolake.plans.marts import player_countries
 from ludolake.schemas import DELIVERIES, raw_schema
 from ludolake.sources.batch_tables import DEFAULT_MAX_BATCHES, BatchTable, KeyedTable
 from ludolake.sources.datasets import Source, open_source
@@ -64,7 +66,7 @@ class DeliveryAppender:
             batch_no = max(self.ledger.next_batch(), _STARTING_BATCH + 1)
             new_files = offered.join(fresh, "file_id", "left_semi")
             records = materialize(delivered_rows(new_files, self._rules.name))
-            cleaned = self._rules.clean(records, skip_unreadable=True, keep=["file_id"])
+            cleaned = self._rules.clean(records, on_unreadable="skip", keep=["file_id"])
             self.rows.write(batch_no, cleaned)
             self.quarantine.write(batch_no, self._rules.unreadable_rows(records))
             self.ledger.write(batch_no, fresh)
@@ -130,9 +132,9 @@ def library_change_feed(spark: SparkSession, source: Source) -> DataFrame:
     """The games that each player gained or lost between the stored and the last sent library."""
     data, arrival = open_source(spark, source), ["file_id", "record_no"]
     delivered = SILVER_RULES["purchased_games"].clean(
-        delivered_rows(data.raw(DELIVERIES), "purchased_games"), skip_unreadable=True, keep=arrival
+        delivered_rows(data.raw(DELIVERIES), "purchased_games"), on_unreadable="skip", keep=arrival
     )
-    new = materialize(latest_per_key(delivered, ["playerid"], [F.col(c) for c in arrival]))
+    new = materialize(latest_per_key(delivered, ["playerid"], arrival))
     old = lookup(data.cleaned("purchased_games"), new.select("playerid", "file_id"), "playerid")
     sides = union_all(
         elements(rows, "library", "gameid", "playerid", "file_id", F.lit(is_new).alias("is_new"))
@@ -145,3 +147,21 @@ def library_change_feed(spark: SparkSession, source: Source) -> DataFrame:
         .where(F.col("change_type").isNotNull())
         .select("playerid", "gameid", "change_type", "file_id")
     )
+
+
+def player_country_history(spark: SparkSession, source: Source) -> DataFrame:
+    """One row per account and period in which it had a country, by the days of the deliveries.
+
+    The stored country has no ``valid_from`` and the current one no ``valid_to``, which is
+    exclusive. Of several records on one day the last counts.
+    """
+    data, arrival = open_source(spark, source), ["file_id", "record_no"]
+    files = data.raw(DELIVERIES)
+    delivered = lookup(
+        SILVER_RULES["players"].clean(delivered_rows(files, "players"), keep=arrival),
+        files.select("file_id", F.to_date("delivered_at").alias("day")),
+        "file_id",
+    )
+    stored = player_countries(data.cleaned("players"))
+    daily = union_all([stored, latest_per_key(delivered, ["playerid", "day"], arrival)])
+    return validity_intervals(daily, "playerid", "day", "country").drop("observed_days")

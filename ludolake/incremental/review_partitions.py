@@ -20,7 +20,10 @@ DEFAULT_SLICES = 4
 
 
 class SlicedReviews:
-    """A silver review table whose slices are committed one by one, each as a partition."""
+    """A silver review table whose slices are committed one by one, each as a partition.
+
+    The first slice that a run commits takes the place of whatever the table held before.
+    """
 
     def __init__(
         self,
@@ -38,23 +41,23 @@ class SlicedReviews:
         if not 0 <= slice_no < self._slice_count:
             raise ValueError(f"There is no slice {slice_no} among {self._slice_count}")
         prefix, suffix = f"{self.table.name}.slice-", f"-of-{self._slice_count}"
-        if any(s.startswith(prefix) and not s.endswith(suffix) for s in self._journal.steps()):
+        begun = [step for step in self._journal.steps() if step.startswith(prefix)]
+        if not all(step.endswith(suffix) for step in begun):
             raise ValueError("This run began with another slice count; its slices would overlap")
-        self._journal.run_once(f"{prefix}{slice_no}{suffix}", partial(self._commit, raw, slice_no))
+
+        in_slice = hash_slice(F.col("text_created"), self._slice_count) == slice_no
+        rows = REVIEWS_L.clean(raw.where(in_slice)).withColumn("slice_no", F.lit(slice_no))
+        if any(map(self._journal.is_finished, begun)):
+            commit = partial(self.table.replace_partitions, rows, [slice_no])
+        else:
+            commit = partial(self.table.replace, rows)
+        self._journal.run_once(f"{prefix}{slice_no}{suffix}", commit)
 
     def load_missing(self, raw: DataFrame) -> None:
         """Load, in order, the slices that are not finished yet."""
         for slice_no in range(self._slice_count):
             self.load_slice(raw, slice_no)
 
-    def _commit(self, raw: DataFrame, slice_no: int) -> None:
-        in_slice = hash_slice(F.col("text_created"), self._slice_count) == slice_no
-        rows = REVIEWS_L.clean(raw.where(in_slice)).withColumn("slice_no", F.lit(slice_no))
-        self.table.create(rows.schema)
-        # Slices left over from an earlier load with a greater count hold the same rows again.
-        surplus = [n for n in map(int, self.table.partitions()) if n >= self._slice_count]
-        self.table.replace_partitions(rows, [slice_no, *surplus])
-
 
 def silver_reviews_l_sliced(spark: SparkSession, source: Source, stop_after: int = 1) -> DataFrame:
     """Load the first slices, resume with the rest, and sum up each slice's games."""
@@ -106,7 +109,7 @@ class MonthlyReviews:
     def _cleaned(raw: DataFrame) -> DataFrame:
         # Rebalancing gives a small month one file and splits a large one over many tasks.
         return (
-            REVIEWS_L.clean(raw, skip_unreadable=True)
+            REVIEWS_L.clean(raw, on_unreadable="skip")
             .withColumn("month_start", month_start("posted_date"))
             .hint("rebalance", "month_start")
         )

@@ -70,13 +70,13 @@ def _helpfulness_features() -> Column:
     def damped(size: Column) -> Column:
         return F.log1p(F.greatest(size, F.lit(0.0)))
 
-    length = damped(F.length("review"))
+    length = damped(F.col("characters"))
     numbers = [number(F.col(column)) for column in AUTHOR_NUMBERS]
     flags = [boolean(F.col(column)).cast("double") for column in REVIEW_FLAGS]
     return F.array(
         length,
         length * length,
-        damped(F.octet_length("review")),
+        damped(F.col("bytes")),
         *(damped(value) for value in numbers),
         *(value.isNull().cast("double") for value in numbers),
         *(F.coalesce(flag, F.lit(0.5)) for flag in flags),
@@ -93,9 +93,11 @@ def helpful_review_model(
 
     A logistic regression learns it from the earlier reviews' length, flags and authors.
     """
+    # Texts are measured first, so that they need not be shuffled to find the current versions.
+    sizes = {"characters": F.length("review"), "bytes": F.octet_length("review")}
     reviews = materialize(
-        current_versions(open_source(spark, source).raw("reviews_l"))
-        .where(F.col("review").isNotNull())
+        current_versions(open_source(spark, source).raw("reviews_l").withColumns(sizes))
+        .where(F.col("characters").isNotNull())
         .select(
             "review_id",
             (epoch_day(F.col("text_created")) >= cutoff).alias("is_new"),

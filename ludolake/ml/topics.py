@@ -1,118 +1,173 @@
-"""The themes that reviews praise and complain about."""
+"""The themes that reviews praise and complain about.
+
+A plain topic model of reviews in many languages finds the languages. Here a topic has its own
+words in every language, and all reviews of a game and verdict share one mix of topics, which ties
+the languages together (Mimno et al., EMNLP 2009). Each language's overall word frequencies absorb
+the filler, so no stop word lists are needed (Zhai, Velivelli and Yu, KDD 2004).
+
+The model is fitted by expectation maximization. Tasks divide the words of their documents among
+the topics, Spark adds up their counts, and only those, at most ``VOCABULARY_SIZE`` rows, are
+collected.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ludolake.functions.measures import total
+from ludolake.functions.text import folded
+from ludolake.ml.topic_mixture import TopicMixture
 from ludolake.ml.training import tokens
-from ludolake.operators.joins import lookup
 from ludolake.operators.lineage import materialize, materialize_with_total
-from ludolake.operators.rows import literal_rows, spread
+from ludolake.operators.rows import elements, literal_rows, spread, top_per_group
 from ludolake.sources.datasets import Source, open_source
 
-VOCABULARY_SIZE = 5_000
+VOCABULARY_SIZE = 20_000
 TERMS_SHOWN = 8
-# A word in more than this share of a language's reviews is filler rather than a theme.
-MAX_REVIEW_SHARE = 0.25
-# Online LDA learns from a random draw of about this many documents in each of its iterations.
-DOCUMENTS_PER_ITERATION = 2_000
-ITERATIONS = 20
+ITERATIONS = 6
+# Documents are dealt into batches of at least this size, of which each iteration reads the next.
+MIN_BATCH_DOCUMENTS = 3_000
+# The weight that an iteration leaves to what the earlier ones have counted.
+MEMORY = 0.2
 
 _RESULT_SCHEMA = (
-    "gameid string, topic_no int, topic_terms array<string>, topic_share double, "
-    "praise_share double, complaint_share double"
+    "gameid string, topic_no int, topic_terms array<string>, topic_approval double, "
+    "topic_share double, praise_share double, complaint_share double"
 )
 
 
 def _term_counts(reviews: DataFrame) -> DataFrame:
-    """The reviews with each term per game, verdict and language; a null term counts them all."""
-    stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("english"))), " ")
-    terms = F.array_append(F.array_distinct(tokens("review")), F.lit(None).cast("string"))
+    """The number of reviews with each term, per game, verdict and language."""
     keys = ["gameid", "recommended", "language"]
-    return (
-        spread(reviews.select(*keys, "review"))
-        .select(*keys, F.explode(terms).alias("term"))
-        .groupBy(*keys, "term")
-        .count()
-    ), stop_words
+    texts = spread(reviews.withColumn("language", folded("language")).select(*keys, "review"))
+    terms = elements(texts, F.array_distinct(tokens("review")), "term", *keys)
+    return terms.groupBy(*keys, "term").count()
 
 
-def _documents(reviews: DataFrame) -> DataFrame:
-    """One bag of words per game and verdict.
+def _vocabulary(counts: DataFrame) -> pd.DataFrame:
+    """The model's terms: the most used ``language`` and ``term`` pairs, with their ``uses``."""
+    usage = counts.groupBy("language", "term").agg(F.sum("count").alias("uses"))
+    most_used = usage.orderBy(F.desc("uses"), "language", "term").limit(VOCABULARY_SIZE)
+    return most_used.toArrow().to_pandas()
 
-    Single reviews are too short to show themes. Pooling them also mixes the languages, so that
-    topics follow what is said rather than the language it is said in. A word is repeated by the
-    logarithm of its count, which bounds the bag of even the most reviewed game.
-    """
-    counts, stop_words = _term_counts(reviews)
-    counts = materialize(counts)
-    usage = counts.groupBy("language", "term").agg(F.sum("count").alias("count"))
-    languages = usage.where(F.isnull("term")).select("language", F.col("count").alias("reviews"))
-    vocabulary = (
-        lookup(usage.where(~F.array_contains(stop_words, F.col("term"))), languages, "language")
-        .where(F.col("count").between(2, MAX_REVIEW_SHARE * F.col("reviews")))
-        .orderBy(F.desc("count"), "language", "term")
-        .limit(VOCABULARY_SIZE)
+
+def _documents(counts: DataFrame, vocabulary: pd.DataFrame) -> DataFrame:
+    """One bag of term counts per game and verdict; the vocabulary bounds the size of a bag."""
+    numbered = literal_rows(
+        counts.sparkSession,
+        vocabulary[["language", "term"]].itertuples(),
+        "term_no int, language string, term string",
     )
-    repeated = F.array_repeat("term", (F.log2("count") + 1).cast("int"))
     return (
-        counts.join(F.broadcast(vocabulary), ["language", "term"], "left_semi")
+        counts.join(F.broadcast(numbered), ["language", "term"])
         .groupBy("gameid", "recommended")
-        .agg(F.flatten(F.collect_list(repeated)).alias("terms"), F.sum("count").alias("weight"))
+        .agg(
+            F.collect_list(F.struct("term_no", "count")).alias("bag"),
+            F.sum("count").alias("weight"),
+        )
     )
 
 
-def review_topics(spark: SparkSession, source: Source, count: int = 12) -> DataFrame:
-    """Each game's mix of ``count`` LDA topics: overall, in its praise and in its complaints.
-
-    The last two shares are null for a game without reviews of that verdict.
-    """
-    documents, document_cnt = materialize_with_total(
-        _documents(open_source(spark, source).cleaned("reviews_l")), F.count("*")
+def _seed_mentions(documents: DataFrame, terms: int, count: int) -> np.ndarray:
+    """Start each topic from the words of one large document, with both verdicts among them."""
+    largest_first = [F.desc("weight"), "gameid", "recommended"]
+    largest = top_per_group(documents, ["recommended"], largest_first, count, "rank")
+    mentions = np.zeros((terms, count))
+    seeds = largest.orderBy(F.col("rank") > 1, *largest_first).limit(count).toArrow()
+    for topic, bag in enumerate(seeds["bag"]):
+        term_nos, counts = bag.values.flatten()
+        mentions[term_nos.to_numpy(), topic] = counts
+    return mentions
+
+
+def _fit(
+    documents: DataFrame, document_cnt: int, vocabulary: pd.DataFrame, count: int
+) -> tuple[TopicMixture, np.ndarray]:
+    """The fitted model, and by how much each term stands out in each topic."""
+
+    def language_totals(amounts: np.ndarray) -> np.ndarray:
+        return pd.DataFrame(amounts).groupby(vocabulary["language"]).transform("sum").to_numpy()
+
+    uses = vocabulary[["uses"]].to_numpy()
+    filler = uses / language_totals(uses)
+
+    def beyond_chance(mentions: np.ndarray) -> np.ndarray:
+        expected = filler * language_totals(mentions)
+        return mentions - expected - 2 * np.sqrt(expected)
+
+    def model_of(mentions: np.ndarray) -> TopicMixture:
+        # A trace of filler keeps a topic defined in languages in which it has not been seen.
+        smoothed = mentions + filler
+        return TopicMixture(filler[:, 0], smoothed / language_totals(smoothed))
+
+    seeds = _seed_mentions(documents, len(vocabulary), count)
+    model, mentions = model_of(beyond_chance(seeds).clip(min=0)), np.zeros(seeds.shape)
+    batches = min(max(document_cnt // MIN_BATCH_DOCUMENTS, 1), ITERATIONS)
+    batch_no = F.pmod(F.xxhash64("gameid"), F.lit(batches))
+    per_topic = [F.sum(F.col("mentions")[topic]).alias(f"topic_{topic}") for topic in range(count)]
+    for iteration in range(ITERATIONS):
+        counted = (
+            documents.where(batch_no == iteration % batches)
+            .mapInArrow(model.term_mentions, "term_no long, mentions array<double>")
+            .groupBy("term_no")
+            .agg(*per_topic)
+            .toArrow()
+            .to_pandas()
+            .set_index("term_no")
+        )
+        mentions *= MEMORY
+        mentions[counted.index] += counted.to_numpy()
+        model = model_of(mentions)
+    return model, beyond_chance(mentions)
+
+
+def _mixes(mentions: DataFrame, topics: DataFrame) -> DataFrame:
+    """Each game's shares of the topics, from the ``mentions`` of each topic in each document."""
+    by_topic = mentions.select(
+        "gameid",
+        "recommended",
+        F.aggregate("mentions", F.lit(0.0), lambda a, b: a + b).alias("all_words"),
+        F.posexplode("mentions").alias("topic_no", "words"),
     )
-    if not document_cnt:
-        return literal_rows(spark, [], _RESULT_SCHEMA)
-
-    documents = spread(documents)
-    bags = CountVectorizer(inputCol="terms", outputCol="features").fit(documents)
-    documents = bags.transform(documents)
-    model = LDA(
-        k=count,
-        seed=1,
-        maxIter=ITERATIONS,
-        learningOffset=1.0,
-        subsamplingRate=min(1.0, DOCUMENTS_PER_ITERATION / document_cnt),
-    ).fit(documents)
-    vocabulary = bags.vocabulary
-    topics = literal_rows(
-        spark,
-        (
-            (topic.topic, [vocabulary[index] for index in topic.termIndices])
-            for topic in model.describeTopics(TERMS_SHOWN).collect()
-        ),
-        "topic_no int, topic_terms array<string>",
+    liked = F.col("recommended")
+    approval = by_topic.groupBy("topic_no").agg(
+        F.try_divide(total(F.when(liked, F.col("words"))), F.sum("words")).alias("topic_approval")
     )
 
     def share_where(condition: Column) -> Column:
-        weight = F.when(condition, F.col("weight"))
-        return F.sum(weight * F.col("share")) / F.sum(weight)
+        words, all_words = (F.sum(F.when(condition, F.col(c))) for c in ("words", "all_words"))
+        return words / all_words
 
-    mix = F.posexplode(vector_to_array(F.col("topicDistribution"))).alias("topic_no", "share")
-    return (
-        model.transform(documents)
-        .select("gameid", "recommended", "weight", mix)
-        .groupBy("gameid", "topic_no")
-        .agg(
-            share_where(F.lit(True)).alias("topic_share"),
-            share_where(F.col("recommended")).alias("praise_share"),
-            share_where(~F.col("recommended")).alias("complaint_share"),
-        )
-        .join(F.broadcast(topics), "topic_no")
-        .select(
-            "gameid", "topic_no", "topic_terms", "topic_share", "praise_share", "complaint_share"
-        )
+    shares = by_topic.groupBy("gameid", "topic_no").agg(
+        share_where(F.lit(True)).alias("topic_share"),
+        share_where(liked).alias("praise_share"),
+        share_where(~liked).alias("complaint_share"),
+    )
+    described = topics.join(approval, "topic_no")
+    return shares.join(F.broadcast(described), "topic_no").select(
+        "gameid", *described.columns, *shares.columns[2:]
+    )
+
+
+def review_topics(spark: SparkSession, source: Source, count: int = 16) -> DataFrame:
+    """Each game's mix of ``count`` topics: overall, in its praise and in its complaints.
+
+    ``topic_approval`` is the share of a topic's mentions, over all games, that positive reviews
+    make. A game without reviews of a verdict has null for that verdict's share.
+    """
+    counts = materialize(_term_counts(open_source(spark, source).cleaned("reviews_l")))
+    vocabulary = _vocabulary(counts)
+    if vocabulary.empty:
+        return literal_rows(spark, [], _RESULT_SCHEMA)
+
+    documents, document_cnt = materialize_with_total(_documents(counts, vocabulary), F.count("*"))
+    model, salience = _fit(documents, document_cnt, vocabulary, count)
+    leading_terms = vocabulary["term"].to_numpy()[np.argsort(-salience.T)[:, :TERMS_SHOWN]]
+    topics = literal_rows(
+        spark, enumerate(leading_terms.tolist()), "topic_no int, topic_terms array<string>"
     )
+    schema = "gameid string, recommended boolean, mentions array<double>"
+    return _mixes(materialize(documents.mapInArrow(model.document_mentions, schema)), topics)

@@ -24,6 +24,11 @@ def literal_rows(spark: SparkSession, rows: Iterable[tuple], schema: str) -> Dat
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
+def complete(rows: DataFrame, *columns: str) -> DataFrame:
+    """The rows with a value in each named column, or in all. Unlike ``dropna``, it reaches scans."""
+    return rows.where(" AND ".join(f"`{column}` IS NOT NULL" for column in columns or rows.columns))
+
+
 def elements(rows: DataFrame, values: Column | str, name: str, *keep: Column | str) -> DataFrame:
     """One row per non-null element of a list, repeats included, after the ``keep`` columns."""
     # A plain explode makes Spark add a filter on the list's size, which parses the list again.
@@ -42,9 +47,11 @@ def top_per_group(
     return rows.withColumn(rank, position).where(F.col(rank) <= count)
 
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str], recency: Sequence[Column]) -> DataFrame:
+def latest_per_key(
+    rows: DataFrame, keys: Sequence[str], recency: Sequence[Column | str]
+) -> DataFrame:
     """The one row of each key that is greatest by the ``recency`` columns."""
-    newest_first = [column.desc() for column in recency]
+    newest_first = [F.desc(column) for column in recency]
     return top_per_group(rows, keys, newest_first, 1, "_position").drop("_position")
 
 

@@ -7,13 +7,15 @@ the totals are then multiplied by the number of catalogue rows that each would h
 
 from __future__ import annotations
 
+from typing import Literal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ludolake.functions.measures import minutes_to_hours, sums, verdict_counts
 from ludolake.functions.text import folded, name_key
 from ludolake.operators.joins import lookup
-from ludolake.operators.rows import elements
+from ludolake.operators.rows import complete, elements, latest_per_key
 
 REVIEW_TOTALS = ("reviews_cnt", "positive_cnt", "hours")
 PLAYER_TOTALS = (*REVIEW_TOTALS, "helpful", "funny")
@@ -25,7 +27,8 @@ OTHER_PRICES = "30+"
 
 def review_totals(reviews: DataFrame, key: Column | str, hours: Column) -> DataFrame:
     """The number of reviews, of positive ones and of hours played, per key."""
-    return reviews.groupBy(key).agg(*verdict_counts(), F.sum(hours).alias("hours"))
+    counted = complete(reviews, "recommended", "hours_played")
+    return counted.groupBy(key).agg(*verdict_counts(), F.sum(hours).alias("hours"))
 
 
 def player_countries(players: DataFrame) -> DataFrame:
@@ -42,22 +45,34 @@ def _per_review(total: str) -> Column:
 
 
 def market_overview(
-    games_list: DataFrame, game_prices: DataFrame, reviews_l: DataFrame, reviews_m: DataFrame
+    games_list: DataFrame,
+    game_prices: DataFrame,
+    reviews_l: DataFrame,
+    reviews_m: DataFrame,
+    *,
+    collapse_names: bool = False,
+    reviews_m_unit: Literal["minutes", "hours"] = "minutes",
+    dedupe_games: bool = False,
 ) -> DataFrame:
     """Each dated, priced listing with the reviews of both sets that have a verdict.
 
-    Names match when trimmed and lower-cased, and both sets' playtime is divided by 60.
+    The defaults give the mart's established figures. Each option removes one of its distortions:
+    ``collapse_names`` lets names match whatever their inner white space, ``reviews_m_unit`` stops
+    that set's hours from being divided by 60, and ``dedupe_games`` keeps only the latest listing
+    of a game.
     """
-    listings = (
-        games_list.where(F.col("release_date").isNotNull())
-        .groupBy("gameid", "game_name", "release_date", "genres")
-        .agg(F.count("*").alias("copies"))
+    dated = complete(games_list, "release_date")
+    if dedupe_games:
+        dated = latest_per_key(dated, ["gameid"], ["release_date", "game_name", "genres"])
+    listings = dated.groupBy("gameid", "game_name", "release_date", "genres").agg(
+        F.count("*").alias("copies")
     )
-    name = folded("game_name").alias("name")
+    name = (name_key if collapse_names else folded)("game_name").alias("name")
+    named_hours = {"minutes": minutes_to_hours(), "hours": F.col("hours_played")}[reviews_m_unit]
     by_id = lookup(listings, review_totals(reviews_l, "gameid", minutes_to_hours()), "gameid")
     by_name = lookup(
         listings.select("gameid", "copies", name),
-        review_totals(reviews_m, name, minutes_to_hours()),
+        review_totals(reviews_m, name, named_hours),
         "name",
     )
     games = (
@@ -65,7 +80,7 @@ def market_overview(
         .union(by_name.select("gameid", *_times_copies()))
         .groupBy("gameid")
         .agg(*sums(*REVIEW_TOTALS))
-        .join(game_prices, "gameid")
+        .join(complete(game_prices), "gameid")
     )
     reviews = F.col("reviews_cnt") * F.col("copies")
     positive = F.col("positive_cnt") * F.col("copies")
@@ -86,7 +101,8 @@ def market_overview(
 
 def player_game_totals(reviews_l: DataFrame) -> DataFrame:
     """The ``PLAYER_TOTALS`` of each player and game, which spreads out prolific players."""
-    return reviews_l.groupBy("playerid", "gameid").agg(
+    counted = complete(reviews_l, "recommended", "hours_played", "helpful", "funny")
+    return counted.groupBy("playerid", "gameid").agg(
         *verdict_counts(), F.sum(minutes_to_hours()).alias("hours"), *sums("helpful", "funny")
     )
 
@@ -153,7 +169,7 @@ def genre_performance(
         .union(by_name.select("gameid", *_times_copies()))
         .groupBy("gameid")
         .agg(*sums(*REVIEW_TOTALS))
-        .join(game_prices, "gameid")
+        .join(complete(game_prices), "gameid")
     )
     return (
         lookup(mentions, games, "gameid")

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ludolake.cleaning import SILVER_RULES
+from ludolake.cleaning import SILVER_RULES, OnUnreadable
 from ludolake.concurrency import run_each
 from ludolake.quality.reconcile import row_counts
 from ludolake.schemas import RAW_TABLES
@@ -26,11 +26,11 @@ def load_table(
     table: str,
     *,
     append: bool = False,
-    skip_unreadable: bool = False,
+    on_unreadable: OnUnreadable = "fail",
 ) -> Table:
     """Clean one raw table into the silver table of the same name, creating that if absent."""
     rules = SILVER_RULES[table]
-    rows = rules.clean(bronze.raw(table), skip_unreadable=skip_unreadable)
+    rows = rules.clean(bronze.raw(table), on_unreadable=on_unreadable)
     target = silver.table(table)
     target.load(rows, rules.schema, append=append)
     return target
@@ -42,12 +42,12 @@ def build_silver(
     tables: Sequence[str] = RAW_TABLES,
     *,
     append: bool = False,
-    skip_unreadable: bool = False,
+    on_unreadable: OnUnreadable = "fail",
 ) -> None:
     """Load the silver tables. The first failure stops the run, and finished tables stay."""
     run_each(
         silver.spark,
-        lambda t: load_table(bronze, silver, t, append=append, skip_unreadable=skip_unreadable),
+        lambda t: load_table(bronze, silver, t, append=append, on_unreadable=on_unreadable),
         tables,
     )
 

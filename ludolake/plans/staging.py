@@ -19,13 +19,7 @@ from ludolake.sources.tables import Namespace, Table
 
 def create_staging(staging: Namespace) -> None:
     """Create the schema and its eight all-text tables, each only if it is absent."""
-    for table in RAW_TABLES:
-        staging.table(table).create(raw_schema(table))
-
-
-def run_script(spark: SparkSession, script: str, **parameters: object) -> None:
-    """Run SQL statements in order. Each ends with a semicolon and may use ``:name`` parameters."""
-    spark.sql(f"BEGIN\n{script}\nEND", args=parameters).collect()
+    staging.create_tables({table: raw_schema(table) for table in RAW_TABLES})
 
 
 def refresh_table(table: Table, csv_path: str) -> None:

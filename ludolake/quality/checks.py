@@ -7,12 +7,25 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from importlib import resources
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ludolake.functions import lists, scalars
 from ludolake.operators.rows import union_all
 from ludolake.sources.datasets import Dataset, Source, open_source
 
+READERS = {
+    "text": lambda text: text,
+    "integer": scalars.integer,
+    "number": scalars.number,
+    "amount": scalars.amount,
+    "boolean": scalars.boolean,
+    "verdict": scalars.verdict,
+    "epoch": scalars.epoch,
+    "date": scalars.iso_date,
+    "id_list": lists.id_list,
+}
+
 
 @dataclass(frozen=True)
 class DuplicateCheck:
@@ -39,16 +52,68 @@ class DuplicateCheck:
         )
 
 
-def parse_checks(definition: str) -> list[DuplicateCheck]:
+@dataclass(frozen=True)
+class ValueCheck:
+    """At most ``max_percent`` of the rows may lack a value that reads as ``expect``."""
+
+    table: str
+    column: str
+    expect: str
+    max_percent: float = 0
+
+    def __post_init__(self) -> None:
+        if self.expect not in READERS:
+            raise ValueError(f"Cannot expect {self.expect!r}; choose from {list(READERS)}")
+
+    def result(self) -> Column:
+        """Aggregate: the check's result row, as a struct."""
+        rows, failing = F.count("*"), F.count_if(READERS[self.expect](F.col(self.column)).isNull())
+        return F.struct(
+            F.lit(self.table).alias("table_name"),
+            F.lit(self.column).alias("column_name"),
+            F.lit(self.expect).alias("expected"),
+            rows.alias("row_cnt"),
+            failing.alias("failing_cnt"),
+            (100 * failing <= self.max_percent * rows).alias("passed"),
+        )
+
+
+@dataclass(frozen=True)
+class Checks:
+    """The checks of one definition."""
+
+    duplicates: Sequence[DuplicateCheck] = ()
+    values: Sequence[ValueCheck] = ()
+
+
+def parse_checks(definition: str) -> Checks:
     """The checks in a TOML text; ``checks.toml`` beside this module shows the form."""
-    return [DuplicateCheck(**entry) for entry in tomllib.loads(definition)["duplicates"]]
+    kinds = {"duplicates": DuplicateCheck, "values": ValueCheck}
+    entries = tomllib.loads(definition)
+    return Checks(**{kind: [kinds[kind](**entry) for entry in entries[kind]] for kind in entries})
+
+
+def standard_checks() -> Checks:
+    """The checks that come with the library."""
+    return parse_checks(resources.files(__package__).joinpath("checks.toml").read_text())
 
 
 def bronze_duplicate_check(
-    spark: SparkSession, source: Source, checks: Sequence[DuplicateCheck] | None = None
+    spark: SparkSession, source: Source, checks: Checks | None = None
 ) -> DataFrame:
-    """One result row per check, by default that no game id occurs twice in the catalogue."""
-    if checks is None:
-        checks = parse_checks(resources.files(__package__).joinpath("checks.toml").read_text())
+    """One row per duplicate check, by default that no game id occurs twice in the catalogue."""
     bronze = open_source(spark, source)
-    return union_all(check.run(bronze) for check in checks)
+    return union_all(check.run(bronze) for check in (checks or standard_checks()).duplicates)
+
+
+def bronze_value_checks(
+    spark: SparkSession, source: Source, checks: Checks | None = None
+) -> DataFrame:
+    """One row per check for missing or unreadable values. Those of a table share one scan."""
+    bronze, values = open_source(spark, source), (checks or standard_checks()).values
+    return union_all(
+        bronze.raw(table)
+        .agg(F.array(*(check.result() for check in values if check.table == table)).alias("results"))
+        .select(F.inline("results"))
+        for table in dict.fromkeys(check.table for check in values)
+    )

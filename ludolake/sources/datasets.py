@@ -35,7 +35,7 @@ class ParquetExports:
 
     def cleaned(self, table: str) -> DataFrame:
         """The silver rows. A value that would fail the silver load only costs its row here."""
-        return SILVER_RULES[table].clean(self.raw(table), skip_unreadable=True)
+        return SILVER_RULES[table].clean(self.raw(table), on_unreadable="skip")
 
 
 Source = str | os.PathLike | Dataset

@@ -13,6 +13,7 @@ from ludolake.session import runs_in_one_process
 
 FETCH_SIZE = 10_000
 DEFAULT_CONNECTIONS = 4
+UPLOAD_ATTEMPTS = 3
 
 _CATALOG_SETTING = "spark.sql.catalog.{name}"
 _CATALOG_CLASS = "org.apache.spark.sql.execution.datasources.v2.jdbc.JDBCTableCatalog"
@@ -96,11 +97,9 @@ class Database:
 
     def hash_predicates(self, columns: Sequence[str], count: int) -> list[str]:
         """Conditions in the database's own SQL of which every row meets exactly one."""
-        dialect = self.url.split(":")[1]
-        mark = "`" if dialect == "mysql" else '"'
-        names = [mark + column.replace(mark, mark * 2) + mark for column in columns]
-        if dialect in _ROW_HASHES:
-            row_hash = _ROW_HASHES[dialect].format(columns=", ".join(names))
+        names = [self._quoted(column) for column in columns]
+        if self._dialect in _ROW_HASHES:
+            row_hash = _ROW_HASHES[self._dialect].format(columns=", ".join(names))
         else:
             row_hash = " + ".join(f"COALESCE(LENGTH({name}), 0)" for name in names)
         return [f"MOD({row_hash}, {count}) = {remainder}" for remainder in range(count)]
@@ -108,9 +107,30 @@ class Database:
     def replace_rows(
         self, rows: DataFrame, table: str, *, connections: int = DEFAULT_CONNECTIONS
     ) -> None:
-        """Create the table if absent, else empty it, and insert the rows."""
-        properties = {"truncate": "true", "numPartitions": str(connections), **self._properties()}
-        rows.write.jdbc(self.url, table, "overwrite", properties)
+        """Create the table if absent, and exchange its rows for these in one transaction.
+
+        Executors first fill a side table, so readers never see a part of the new rows. One that
+        is lost just after its commit has its rows written twice; that shows in the side table's
+        count, and the upload is then done again. The rows are read more than once.
+        """
+        spark, expected = rows.sparkSession, rows.count()
+        columns = ", ".join(map(self._quoted, rows.columns))
+        self.append_rows(rows.limit(0), table)
+        for _ in range(UPLOAD_ATTEMPTS):
+            upload = f"{table}_{uuid.uuid4().hex[:8]}"
+            self.append_rows(rows.limit(0), upload)
+            try:
+                self.append_rows(rows, upload, connections=connections)
+                if self._count(spark, upload) == expected:
+                    self._transact(
+                        spark,
+                        f"DELETE FROM {table} WHERE 1 = 1",
+                        f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {upload}",
+                    )
+                    return
+            finally:
+                self._transact(spark, f"DROP TABLE {upload}")
+        raise RuntimeError(f"No upload for {table} held exactly {expected} rows; it is unchanged")
 
     def append_rows(
         self, rows: DataFrame, table: str, *, connections: int = DEFAULT_CONNECTIONS
@@ -119,6 +139,34 @@ class Database:
         properties = {"numPartitions": str(connections), **self._properties()}
         rows.write.jdbc(self.url, table, "append", properties)
 
+    @property
+    def _dialect(self) -> str:
+        return self.url.split(":")[1]
+
+    def _quoted(self, column: str) -> str:
+        mark = "`" if self._dialect == "mysql" else '"'
+        return mark + column.replace(mark, mark * 2) + mark
+
+    def _count(self, spark: SparkSession, table: str) -> int:
+        query = f"(SELECT COUNT(*) AS row_cnt FROM {table}) counted"
+        return spark.read.jdbc(self.url, query, properties=self._properties()).first()[0]
+
+    def _transact(self, spark: SparkSession, *statements: str) -> None:
+        """Run statements inside the database, all or none. Spark's JDBC source cannot do that."""
+        properties = spark._jvm.java.util.Properties()
+        properties.putAll(self._properties())
+        connection = spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)
+        try:
+            connection.setAutoCommit(False)
+            for statement in statements:
+                connection.createStatement().executeUpdate(statement)
+            connection.commit()
+        except Exception:
+            connection.rollback()
+            raise
+        finally:
+            connection.close()
+
     def _properties(self) -> dict[str, str]:
         credentials = {"user": self.user, "password": self.password}
         return {

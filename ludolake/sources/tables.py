@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -33,6 +33,11 @@ def quote_text(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def run_script(spark: SparkSession, script: str, **parameters: object) -> None:
+    """Run SQL statements in order. Each ends with a semicolon and may use ``:name`` parameters."""
+    spark.sql(f"BEGIN\n{script}\nEND", args=parameters).collect()
+
+
 @dataclass(frozen=True)
 class Namespace:
     """A schema in a catalog, and the folder in which each of its tables gets a folder."""
@@ -52,8 +57,13 @@ class Namespace:
 
     def create(self) -> None:
         """Create the schema at its location if it is absent."""
-        location = quote_text(self.folder.qualified())
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.identifier} LOCATION {location}")
+        self.spark.sql(self._declaration())
+
+    def create_tables(self, schemas: Mapping[str, StructType]) -> None:
+        """Run one script that creates the schema and the named tables, each only if absent."""
+        absent = [table for table in map(self.table, schemas) if not table.exists()]
+        statements = [self._declaration(), *(t.prepare(schemas[t.name]) for t in absent)]
+        run_script(self.spark, "".join(f"{statement};\n" for statement in statements))
 
     def table(self, name: str, partition_by: str | None = None) -> Table:
         kind = ParquetTable if self.catalog == SESSION_CATALOG else Table
@@ -64,9 +74,21 @@ class Namespace:
         for name in self.folder.names():
             ParquetTable(self, name).attach()
 
+    def superseded_folders(self) -> list[str]:
+        """The editions that no table here reads any more, for a retention policy to expire."""
+        tables = [ParquetTable(self, name) for name in self.folder.names()]
+        return [folder for table in tables for folder in table.superseded_folders()]
+
+    def _declaration(self) -> str:
+        location = quote_text(self.folder.qualified())
+        return f"CREATE SCHEMA IF NOT EXISTS {self.identifier} LOCATION {location}"
+
 
 class Table:
-    """A table in a catalog whose table format commits each write atomically by itself."""
+    """A table in a catalog whose table format commits each write atomically by itself.
+
+    Written rows are matched to the table's columns by name; a column that they lack gets nulls.
+    """
 
     def __init__(self, namespace: Namespace, name: str, partition_by: str | None = None):
         self.spark = namespace.spark
@@ -89,18 +111,27 @@ class Table:
         """Create the namespace and the table, with any column comments, if they are absent."""
         if not self.exists():
             self.namespace.create()
-            self._create(schema)
+            self.spark.sql(self.prepare(schema))
+
+    def prepare(self, schema: StructType) -> str:
+        """Make storage ready for an absent table, and return the statement that creates it."""
+        return self._declaration(schema)
 
     def drop(self) -> None:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.identifier}")
 
     def load(self, rows: DataFrame, schema: StructType, *, append: bool = False) -> None:
-        """Create the table if absent, then replace its rows or add to them."""
+        """Create the table if absent, then add to its rows or replace them.
+
+        A table whose rows are replaced also gets the declared columns back, if it had others.
+        """
         self.create(schema)
         if append:
             self.append(rows)
-        else:
+        elif self.read().columns == schema.names:
             self.overwrite(rows)
+        else:
+            self.replace(rows.to(schema))
 
     def append(self, rows: DataFrame) -> None:
         self._conform(rows).writeTo(self.identifier).append()
@@ -127,20 +158,13 @@ class Table:
         values = self.read().select(F.col(self.partition_by).cast("string")).distinct()
         return [value for (value,) in values.collect()]
 
-    def _create(self, schema: StructType) -> None:
-        self.spark.sql(self._create_statement(schema))
-
-    def _create_statement(self, schema: StructType, storage: str = "") -> str:
+    def _declaration(self, schema: StructType, storage: str = "") -> str:
         layout = f"PARTITIONED BY ({quote_name(self.partition_by)})" if self.partition_by else ""
         return f"CREATE TABLE IF NOT EXISTS {self.identifier} ({schema.toDDL()}) {storage} {layout}"
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         """The rows with the table's column order, types and comments."""
-        columns = [
-            F.col(quote_name(f.name)).cast(f.dataType).alias(f.name, metadata=f.metadata)
-            for f in self.read().schema
-        ]
-        return rows.select(columns)
+        return rows.to(self.read().schema)
 
 
 class ParquetTable(Table):
@@ -151,12 +175,19 @@ class ParquetTable(Table):
     it is complete. Earlier editions stay for readers that are still at work on them.
     """
 
+    def prepare(self, schema: StructType) -> str:
+        edition = self._next_edition()
+        self._mark_complete(edition, schema)
+        return self._declaration_at(edition, schema)
+
     def append(self, rows: DataFrame) -> None:
         self._conform(rows).write.insertInto(self.identifier)
         self.spark.catalog.refreshTable(self.identifier)
 
     def overwrite(self, rows: DataFrame) -> None:
         rows = self._conform(rows)
+        if current := self._newest_edition():
+            self.partition_by = _definition_of(current)["partition_by"]
         if self.partition_by:
             # The catalog holds a location for each partition, so all must be registered anew.
             self.replace(rows)
@@ -193,10 +224,10 @@ class ParquetTable(Table):
         edition = self._newest_edition()
         if edition is None or self.exists():
             return
-        definition = json.loads((edition / _DEFINITION_FILE).read_bytes())
+        definition = _definition_of(edition)
         self.partition_by = definition["partition_by"]
         self.namespace.create()
-        self._register(edition, StructType.fromJson(definition["schema"]))
+        self.spark.sql(self._declaration_at(edition, StructType.fromJson(definition["schema"])))
         if self.partition_by:
             self.spark.catalog.recoverPartitions(self.identifier)
 
@@ -205,17 +236,12 @@ class ParquetTable(Table):
         current = self._newest_edition()
         return [each.uri for each in self._editions() if current and each.uri < current.uri]
 
-    def _create(self, schema: StructType) -> None:
-        edition = self._next_edition()
-        self._mark_complete(edition, schema)
-        self._register(edition, schema)
-
-    def _register(self, edition: StoragePath, schema: StructType) -> None:
+    def _declaration_at(self, edition: StoragePath, schema: StructType) -> str:
         storage = (
             f"USING parquet LOCATION {quote_text(edition.qualified())} "
             f"OPTIONS (compression '{COMPRESSION}', partitionOverwriteMode 'dynamic')"
         )
-        self.spark.sql(self._create_statement(schema, storage))
+        return self._declaration(schema, storage)
 
     def _write_edition(self, rows: DataFrame) -> StoragePath:
         edition = self._next_edition()
@@ -239,3 +265,7 @@ class ParquetTable(Table):
         folder = self.namespace.folder / self.name
         taken = [int(match[1]) for name in folder.names() if (match := _EDITION.fullmatch(name))]
         return folder / f"edition-{max(taken, default=0) + 1:06d}"
+
+
+def _definition_of(edition: StoragePath) -> dict:
+    return json.loads((edition / _DEFINITION_FILE).read_bytes())

@@ -73,7 +73,7 @@ class LiveOverview(RunningAggregate):
 
     def transform(self, raw: DataFrame) -> DataFrame:
         return (
-            REVIEWS_L.clean(raw, skip_unreadable=True)
+            REVIEWS_L.clean(raw, on_unreadable="skip")
             .groupBy("gameid")
             .agg(
                 F.count("*").alias("reviews_total_cnt"),

@@ -6,92 +6,98 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ludolake.analytics.reviews import is_burst
-from ludolake.concurrency import run_each
 from ludolake.functions.measures import sums
-from ludolake.functions.scalars import FIRST_EPOCH, SECONDS_PER_DAY, boolean, epoch, utc_day
-from ludolake.operators.lineage import materialize
-from ludolake.operators.rows import literal_rows
+from ludolake.functions.scalars import SECONDS_PER_DAY, boolean, epoch, utc_day
+from ludolake.operators.rows import complete, union_all
 from ludolake.sources.batch_tables import BatchTable
 from ludolake.sources.tables import Namespace
 from ludolake.streaming.job import StreamJob
 
+ALERT, LATE, FUTURE, CLOSED = "alert", "late", "future", "closed"
+
 
 class BurstAlerts(StreamJob):
     """Counts reviews per game and UTC day of writing, and judges each day once, when it closes.
 
-    The watermark is the latest time seen minus ``delay_seconds``, and a day closes when the
-    watermark passes its end. Only open days are carried from batch to batch, so the state is
-    bounded by the games reviewed within the delay. Spark's own watermark would discard the rows
-    of closed days without trace; this job keeps the watermark itself in order to divert them.
-    Rows dated over a day ahead of the clock are diverted too, lest one close all days at once.
+    A day closes when Spark's watermark, the latest time seen minus ``delay_seconds``, passes its
+    end. The state store holds open days only.
+
+    Spark drops the rows of closed days without trace. To divert them, the job must know which
+    days those are, so each review is also counted under no game on the last day that it closes.
+    The latest of these markers to leave the aggregation is the latest closed day. Rows dated over
+    a day ahead of the clock are diverted too, lest one of them close all days at once.
     """
 
     name = "burst_alerts"
 
-    _DAY_SCHEMA = "gameid string, day date, reviews_cnt bigint, negative_cnt bigint"
-
     def __init__(self, namespace: Namespace, delay_seconds: int = 2 * SECONDS_PER_DAY):
         super().__init__(namespace)
         self._delay_seconds = delay_seconds
-        self.alerts = BatchTable(namespace, self.name, self._DAY_SCHEMA)
-        self.diverted = BatchTable(
+        # One table holds all kinds of output, so that a batch is stored whole or not at all.
+        self._events = BatchTable(
             namespace,
-            f"{self.name}_diverted",
-            "row_id string, gameid string, day date, recommended boolean, reason string",
+            self.name,
+            "kind string, gameid string, day date, reviews_cnt bigint, negative_cnt bigint, "
+            "row_id string",
         )
-        self.open_days = BatchTable(namespace, f"{self.name}_open_days", self._DAY_SCHEMA)
-        self._watermarks = BatchTable(namespace, f"{self.name}_watermarks", "watermark bigint")
 
     def transform(self, raw: DataFrame) -> DataFrame:
-        written = F.col("written")
-        # In a stream this is the batch's own time, which stays the same when it is redone.
-        now = F.unix_seconds(F.current_timestamp())
-        return (
+        reviews = complete(
             raw.select(
                 "row_id",
                 F.col("app_id").alias("gameid"),
                 epoch(F.col("text_created")).alias("written"),
-                boolean(F.col("recommended")).alias("recommended"),
+                F.lit(1).alias("reviews_cnt"),
+                (~boolean(F.col("recommended"))).cast("int").alias("negative_cnt"),
             )
-            .dropna()
-            .withColumns({"day": utc_day(written), "ahead": written > now + SECONDS_PER_DAY})
         )
+        # In a stream the clock shows the batch's own time, also when the batch is redone.
+        ahead = F.col("written") > F.unix_seconds(F.current_timestamp()) + SECONDS_PER_DAY
+        arrivals = reviews.withColumns(
+            {"kind": F.when(ahead, FUTURE), "day": utc_day(F.col("written"))}
+        )
+        return union_all([self._closing_days(reviews.where(~ahead)), arrivals.drop("written")])
 
     def write_batch(self, rows: DataFrame, batch_no: int) -> None:
-        previous = self._watermarks.batch(batch_no - 1).first()
-        watermark = previous.watermark if previous else FIRST_EPOCH
-        reason = F.when(F.col("ahead"), "future").when(_closed_by(watermark), "late")
-        rows = materialize(rows.withColumn("reason", reason))
-        on_time = rows.where(F.isnull("reason"))
-        latest = on_time.agg(F.max("written")).first()[0]
-        if latest is not None:
-            watermark = max(watermark, latest - self._delay_seconds)
-
-        days = (
-            _daily_counts(on_time)
-            .union(self.open_days.batch(batch_no - 1))
-            .groupBy("gameid", "day")
-            .agg(*sums("reviews_cnt", "negative_cnt"))
+        last_closed = self._last_closed_day(before=batch_no)
+        kind = F.coalesce("kind", F.when(F.col("day") <= last_closed, LATE))
+        # Repeating the marker lets the next batch look at this one alone.
+        marker = self.spark.range(1, numPartitions=1).select(
+            F.lit(CLOSED).alias("kind"), last_closed.alias("day")
         )
-        outputs = {
-            self.alerts: days.where(_closed_by(watermark) & is_burst()),
-            self.open_days: days.where(~_closed_by(watermark)),
-            self.diverted: rows.where(F.col("reason").isNotNull()),
-            self._watermarks: literal_rows(self.spark, [(watermark,)], "watermark bigint"),
-        }
-        run_each(self.spark, lambda table: table.write(batch_no, outputs[table]), outputs)
+        events = complete(rows.withColumn("kind", kind), "kind")
+        self._events.write(batch_no, union_all([events, marker]))
 
-    def read(self) -> DataFrame:
-        """Per game and day, the alerts and the diverted rows, told apart by ``kind``."""
-        diverted = _daily_counts(self.diverted.read(), F.col("reason").alias("kind"))
-        return diverted.unionByName(self.alerts.read().withColumn("kind", F.lit("alert")))
+    def alerts(self) -> DataFrame:
+        """The closed days on which a game had a burst of negative reviews."""
+        return self._events.read().where(F.col("kind") == ALERT).drop("row_id")
 
+    def diverted(self) -> DataFrame:
+        """The reviews that were not counted, by ``row_id``, with the reason in ``kind``."""
+        return self._events.read().where(F.col("kind").isin(LATE, FUTURE))
 
-def _closed_by(watermark: int) -> Column:
-    return F.col("day") < utc_day(F.lit(watermark))
+    def read(self) -> DataFrame:
+        """Per game and day, the alerts and the diverted rows, told apart by ``kind``."""
+        diverted = self.diverted().groupBy("kind", "gameid", "day")
+        return self.alerts().union(diverted.agg(*sums("reviews_cnt", "negative_cnt")))
 
+    def _closing_days(self, reviews: DataFrame) -> DataFrame:
+        closes = F.col("written") - self._delay_seconds - SECONDS_PER_DAY
+        review_and_marker = F.stack(F.lit(2), "gameid", "written", F.lit(None), closes)
+        return (
+            reviews.select(review_and_marker.alias("gameid", "time"), "reviews_cnt", "negative_cnt")
+            .withColumn("time", F.timestamp_seconds("time"))
+            .withWatermark("time", f"{self._delay_seconds} seconds")
+            .groupBy("gameid", F.window("time", "1 day"))
+            .agg(*sums("reviews_cnt", "negative_cnt"))
+            .withColumn("kind", F.when(F.isnull("gameid"), CLOSED).when(is_burst(), ALERT))
+            .where(F.col("kind").isNotNull())
+            .withColumn("day", utc_day(F.unix_seconds("window.start")))
+            .drop("window")
+        )
 
-def _daily_counts(reviews: DataFrame, *keys: Column) -> DataFrame:
-    return reviews.groupBy(*keys, "gameid", "day").agg(
-        F.count("*").alias("reviews_cnt"), F.count_if(~F.col("recommended")).alias("negative_cnt")
-    )
+    def _last_closed_day(self, before: int) -> Column:
+        markers = self._events.batch(before - 1).where(F.col("kind") == CLOSED)
+        (day,) = markers.agg(F.max(F.unix_date("day"))).first()
+        # Spark's watermark starts with 1970, so earlier days are closed from the outset.
+        return F.date_from_unix_date(F.lit(-1 if day is None else day))

@@ -24,7 +24,7 @@ class StreamJob(ABC):
 
     def __init__(self, namespace: Namespace):
         self.spark = namespace.spark
-        self._progress = f"{namespace.location}/_streams/{self.name}"
+        self.progress_folder = f"{namespace.location}/_streams/{self.name}"
 
     @abstractmethod
     def transform(self, raw: DataFrame) -> DataFrame:
@@ -49,7 +49,7 @@ class StreamJob(ABC):
         return (
             self.transform(reader.parquet(folder))
             .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", self._progress)
+            .option("checkpointLocation", self.progress_folder)
             .trigger(**trigger)
             .foreachBatch(self.write_batch)
             .start()

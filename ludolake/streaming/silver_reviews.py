@@ -29,7 +29,7 @@ class SilverReviews(StreamJob):
         return raw
 
     def write_batch(self, rows: DataFrame, batch_no: int) -> None:
-        self.table.write(batch_no, REVIEWS_L.clean(rows, skip_unreadable=True, keep=["row_id"]))
+        self.table.write(batch_no, REVIEWS_L.clean(rows, on_unreadable="skip", keep=["row_id"]))
         self.quarantine.write(batch_no, REVIEWS_L.unreadable_rows(rows))
 
     def read(self) -> DataFrame:

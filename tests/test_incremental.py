@@ -118,7 +118,7 @@ def test_late_prices_split_and_join_intervals_even_after_a_stop(spark, lake):
 def test_engagement_batch_is_applied_once_even_after_a_stop(spark, lake):
     def cleaned(*pairs):
         rows = [review(author_steamid=player, app_id=game) for player, game in pairs]
-        return REVIEWS_L.clean(raw_frame(spark, "reviews_l", rows), skip_unreadable=True)
+        return REVIEWS_L.clean(raw_frame(spark, "reviews_l", rows), on_unreadable="skip")
 
     accounts = [{"playerid": player, "country": "Ardovia"} for player in "12"]
     players = PLAYERS.clean(raw_frame(spark, "players", accounts))

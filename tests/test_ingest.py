@@ -13,6 +13,7 @@ from ludolake.quality.reconcile import column_checksums, table_volumes
 from ludolake.schemas import RAW_TABLES
 from ludolake.sources.datasets import ParquetExports
 from ludolake.sources.jdbc import Database
+from ludolake.sources.tables import run_script
 from tests.samples import csv_text, review
 from tests.support import assert_same_rows, file_states, raw_frame, records, tuples, write_exports
 
@@ -63,7 +64,7 @@ def test_script_stores_typed_literals_as_text(spark, lake):
         VALUES (83199999999999901, 'semi;colon', TIMESTAMP '2020-02-29 07:05:00');
         INSERT INTO IDENTIFIER(:t) SELECT count(*), NULL, DATE '2021-03-04' FROM IDENTIFIER(:t);
     """
-    staging.run_script(spark, script, t=table.identifier)
+    run_script(spark, script, t=table.identifier)
     assert tuples(table.read()) == [
         ("1", None, "2021-03-04"),
         ("83199999999999901", "semi;colon", "2020-02-29 07:05:00"),

@@ -4,6 +4,7 @@ from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from ludolake.sources.datasets import ParquetExports
 from ludolake.streaming.aggregates import LatestPrices, LiveOverview, TrendingWindows
@@ -108,7 +109,7 @@ def test_late_review_joins_two_sprees(run_stream):
     assert tuples(job.read()) == [("7", 0, 7_001, 5, 3)]
 
 
-def test_alerts_are_final_and_rows_of_closed_days_are_diverted(run_stream):
+def test_alerts_are_final_and_rows_of_closed_days_are_diverted(spark, run_stream):
     def written(day, times, recommended=False):
         return [review(text_created=seconds(day), recommended=recommended) for _ in range(times)]
 
@@ -123,4 +124,18 @@ def test_alerts_are_final_and_rows_of_closed_days_are_diverted(run_stream):
         ("future", "1", date(9999, 1, 1), 1, 1),
         ("late", "1", date(2024, 1, 1), 4, 4),
     ]
-    assert [row[1].day for row in tuples(job.open_days.batch(2))] == [3, 4]
+    open_days = spark.read.format("statestore").load(job.progress_folder)
+    open_days = open_days.where("key.gameid IS NOT NULL").select(F.day("key.window.start"))
+    assert tuples(open_days) == [(3,), (4,)]
+
+
+def test_late_rows_are_diverted_although_their_day_had_no_reviews(run_stream):
+    def written(*days):
+        return [review(row_id=day, text_created=seconds(day)) for day in days]
+
+    job = run_stream(
+        lambda gold: BurstAlerts(gold, delay_seconds=DAY),
+        written("1969-12-31", "2024-01-10"),
+        written("2024-01-08 23:59:59", "2024-01-09"),
+    )
+    assert tuples(job.diverted().select("row_id")) == [("1969-12-31",), ("2024-01-08 23:59:59",)]
