@@ -63,6 +63,11 @@ def command(*options: Option) -> Callable[[Handler], Handler]:
     return register
 
 
+def pair(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
 def month(text: str) -> date:
     return date.fromisoformat(f"{text}-01")
 
@@ -175,10 +180,14 @@ def build_gold(lake: Lakehouse, args: Arguments) -> DataFrame:
     return gold.data_dictionary(lake.gold)
 
 
-@command(option("csv_folder"), option("--run-id", help="give the same id again to resume"))
+@command(
+    option("csv_folder"),
+    option("--run-id", help="give the same id again to resume"),
+    option("--file", action="append", type=pair, metavar="TABLE=PATH", help="default: TABLE.csv"),
+)
 def run(lake: Lakehouse, args: Arguments) -> DataFrame:
     """Run all layers, from the CSV exports to the marts."""
-    medallion.run_from_csv(lake, args.csv_folder, args.run_id)
+    medallion.run_from_csv(lake, args.csv_folder, args.run_id, dict(args.file or ()))
     return medallion.stored_row_counts(lake)
 
 
@@ -307,7 +316,7 @@ def list_superseded(lake: Lakehouse, args: Arguments) -> None:
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="ludolake", description=__doc__)
     parser.add_argument("--warehouse", required=True, help="location of the lakehouse")
-    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE")
+    parser.add_argument("--conf", action="append", type=pair, metavar="KEY=VALUE")
     parser.add_argument("--rows", type=int, default=40, help="how many result rows to show")
     commands = parser.add_subparsers(required=True, metavar="command")
     for handler, options in _COMMANDS:
@@ -321,7 +330,7 @@ def _parser() -> ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
-    spark = build_session(settings=dict(setting.split("=", 1) for setting in args.conf))
+    spark = build_session(settings=dict(args.conf or ()))
     result = args.handler(Lakehouse.open(spark, args.warehouse), args)
     if isinstance(result, DataFrame):
         result.show(args.rows, truncate=80)

@@ -30,7 +30,9 @@ def _is_list_of(text: Column, item: str, space: str = _JSON_SPACE) -> Column:
 
 def json_list(text: Column) -> Column:
     """A strict JSON array of scalars, as text elements; order, repeats and nulls are kept."""
-    return F.when(_is_list_of(text, _JSON_SCALAR), F.from_json(text, "array<string>"))
+    # As the parsed list cannot be null, a filter for readable lists only has to match the pattern.
+    parsed = F.coalesce(F.from_json(text, "array<string>"), F.array())
+    return F.when(_is_list_of(text, _JSON_SCALAR), parsed)
 
 
 def _double_quoted(text: Column) -> Column:

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
+from pyspark.ml.feature import IDF, HashingTF, IndexToString, Normalizer, StringIndexer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,12 +16,14 @@ from ludolake.functions.scalars import boolean, epoch_day, integer, number
 from ludolake.ml.training import fit_and_reload, fit_binary, tokens, with_probability
 from ludolake.operators.joins import lookup
 from ludolake.operators.lineage import materialize
-from ludolake.operators.rows import spread
+from ludolake.operators.rows import literal_rows, spread
 from ludolake.sources.datasets import Source, open_source
 
 # Words are hashed, so a model's size doesn't grow with the vocabulary.
 REVIEW_FEATURES = 2**18
 DESCRIPTION_FEATURES = 2**15
+# Each word is taken to occur in this many further reviews of either verdict.
+WORD_SMOOTHING = 3.0
 
 # What is known about a review when it is posted. Its votes, score and comments are not.
 AUTHOR_NUMBERS = (
@@ -33,6 +35,23 @@ AUTHOR_NUMBERS = (
 REVIEW_FLAGS = ("recommended", "steam_purchase", "received_for_free", "written_during_early_access")
 
 
+def _balanced(training: DataFrame) -> DataFrame:
+    """Give both verdicts' words the same total ``weight``, without changing the prior.
+
+    Otherwise smoothing makes every rare word speak for the rarer verdict. The weight taken from
+    the commoner verdict's reviews goes to one example without words.
+    """
+    sizes = dict(training.groupBy("label").count().collect())
+    least = min(sizes.values(), default=0)
+    weights = [F.when(F.col("label") == label, least / size) for label, size in sizes.items()]
+    wordless = literal_rows(
+        training.sparkSession,
+        (([], label, size - least) for label, size in sizes.items() if size > least),
+        "tokens array<string>, label double, weight double",
+    )
+    return training.withColumn("weight", F.coalesce(*weights, F.lit(1.0))).union(wordless)
+
+
 def review_verdict_classifier(
     spark: SparkSession, source: Source, model_path: str | None = None
 ) -> DataFrame:
@@ -56,8 +75,8 @@ def review_verdict_classifier(
     words = HashingTF(
         inputCol="tokens", outputCol="features", numFeatures=REVIEW_FEATURES, binary=True
     )
-    bayes = NaiveBayes(smoothing=1.0)
-    model = fit_binary(Pipeline(stages=[words, bayes]), training, model_path)
+    bayes = NaiveBayes(smoothing=WORD_SMOOTHING, weightCol="weight")
+    model = fit_binary(Pipeline(stages=[words, bayes]), _balanced(training), model_path)
 
     agreed = F.when(F.min("recommended") == F.max("recommended"), F.min("recommended"))
     verdicts = labelled.where("held_out").groupBy(*pair).agg(agreed.alias("known_verdict"))
@@ -143,7 +162,9 @@ def genre_from_description(
     # The indexer stays outside the saved model, which then needs nothing but text to predict.
     genres = StringIndexer(inputCol="main_genre", outputCol="label").fit(training)
     stages = [
-        HashingTF(inputCol="tokens", outputCol="features", numFeatures=DESCRIPTION_FEATURES),
+        HashingTF(inputCol="tokens", outputCol="counts", numFeatures=DESCRIPTION_FEATURES),
+        IDF(inputCol="counts", outputCol="weighted", minDocFreq=2),
+        Normalizer(inputCol="weighted", outputCol="features"),
         NaiveBayes(modelType="complement"),
         IndexToString(inputCol="prediction", outputCol="predicted_genre", labels=genres.labels),
     ]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -43,10 +45,8 @@ def player_segments(spark: SparkSession, source: Source, count: int = 5) -> Data
         return players.select("playerid", "country", F.lit(0).alias("segment"))
 
     players = players.withColumn("features", _standardized(players))
-    models = run_each(
-        spark,
-        lambda seed: KMeans(k=count, seed=seed, tol=1e-2, predictionCol="segment").fit(players),
-        SEEDS,
-    )
+    # The default solver fails when there are fewer distinct points than segments.
+    k_means = partial(KMeans, k=count, tol=1e-2, solver="row", predictionCol="segment")
+    models = run_each(spark, lambda seed: k_means(seed=seed).fit(players), SEEDS)
     best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(players).select("playerid", "country", "segment")

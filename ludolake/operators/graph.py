@@ -9,11 +9,12 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ludolake.operators.joins import lookup
 from ludolake.operators.lineage import materialize, materialize_with_total
+from ludolake.operators.local_components import first_reachable
 from ludolake.session import shuffle_partitions
 
 Deliver = Callable[[DataFrame], DataFrame]
@@ -108,19 +109,25 @@ def propagate_labels(edges: DataFrame, iterations: int) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` of the undirected edges with its ``component``, named by one of its nodes.
 
-    The graph is contracted until no edge is left: each node moves to the node of its
-    neighbourhood that comes first in an order that changes with each step. Even a long chain
-    shrinks by a constant factor per step (Bögeholz, Brand and Todor, ICDE 2020).
+    The graph is contracted until no edge is left: each node moves to the first node, in an order
+    that changes with each step, that a task can reach from it over its share of the edges. Even a
+    long chain shrinks by a constant factor per step (Bögeholz, Brand and Todor, ICDE 2020).
     """
     edges = materialize(edges.toDF("a", "b"))
+    node_type = dict(edges.dtypes)["a"]
     moves: list[DataFrame] = []
+
+    def place(node: str) -> Column:
+        return F.xxhash64(node, F.lit(len(moves))).alias(f"{node}_place")
+
     remaining = True
     while remaining:
-        neighbours = edges.select(
-            F.stack(F.lit(4), "a", "b", "b", "a", "a", "a", "b", "b").alias("node", "near")
+        move = materialize(
+            edges.select("a", "b", place("a"), place("b"))
+            .mapInArrow(first_reachable, f"node {node_type}, near {node_type}")
+            .groupBy("node")
+            .agg(F.min(F.struct(place("near"), "near"))["near"].alias("component"))
         )
-        first = F.min(F.struct(F.xxhash64("near", F.lit(len(moves))), "near"))["near"]
-        move = materialize(neighbours.groupBy("node").agg(first.alias("component")))
         moves.append(move)
         moved = lookup(lookup(edges, move.toDF("a", "x"), "a"), move.toDF("b", "y"), "b")
         edges, remaining = materialize_with_total(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -11,6 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from ludolake.sources.storage import StoragePath
+
+# The usual size of a Parquet row group, which only one task can read.
+_ROW_GROUP_BYTES = 128 * 2**20
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; absent columns become null."""
@@ -25,7 +31,7 @@ def literal_rows(spark: SparkSession, rows: Iterable[tuple], schema: str) -> Dat
 
 
 def complete(rows: DataFrame, *columns: str) -> DataFrame:
-    """The rows with a value in each named column, or in all. Unlike ``dropna``, it reaches scans."""
+    """The rows with a value in each named column, or in all; a ``dropna`` that reaches scans."""
     return rows.where(" AND ".join(f"`{column}` IS NOT NULL" for column in columns or rows.columns))
 
 
@@ -56,6 +62,13 @@ def latest_per_key(
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal rows out to all cores ahead of costly per-row work, if too few files would feed it."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if len(rows.inputFiles()) < cores else rows
+    """Deal rows out to all cores ahead of costly per-row work, if too few files would feed it.
+
+    Input that is large enough to occupy every core is not shuffled.
+    """
+    spark, files = rows.sparkSession, rows.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if len(files) >= cores:
+        return rows
+    size = sum(size for file in files for _, size in StoragePath(spark, unquote(file)).data_files())
+    return rows.repartition(cores) if size < cores * _ROW_GROUP_BYTES else rows

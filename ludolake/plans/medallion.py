@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -47,14 +48,19 @@ def refine(lake: Lakehouse, journal: Journal, bronze: Dataset | None = None) ->
         run_each(lake.spark, lambda load: journal.run_once(*load), loads.items())
 
 
-def run_from_csv(lake: Lakehouse, csv_folder: str, run_id: str | None = None) -> None:
+def run_from_csv(
+    lake: Lakehouse,
+    csv_folder: str,
+    run_id: str | None = None,
+    file_names: Mapping[str, str] | None = None,
+) -> None:
     """Run all four layers from the CSV exports. No layer starts after one has failed.
 
     Passing the ``run_id`` of a stopped run continues that run.
     """
     journal = lake.journal(run_id or uuid.uuid4().hex)
     create_staging(lake.staging)
-    journal.run_once("staging", partial(refresh_staging, lake.staging, csv_folder))
+    journal.run_once("staging", partial(refresh_staging, lake.staging, csv_folder, file_names))
     journal.run_once("bronze", partial(load_from_staging, lake.staging, lake.bronze))
     refine(lake, journal)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,9 +33,15 @@ def refresh_table(table: Table, csv_path: str) -> None:
     table.overwrite(read_export(table.spark, csv_path, table.read().schema))
 
 
-def refresh_staging(staging: Namespace, csv_folder: str) -> None:
-    """Refresh all eight tables from ``<table>.csv`` in a folder, once all are known to exist."""
-    paths = {table: f"{csv_folder}/{table}.csv" for table in RAW_TABLES}
+def refresh_staging(
+    staging: Namespace, csv_folder: str, file_names: Mapping[str, str] | None = None
+) -> None:
+    """Refresh all eight tables from the exports in a folder, once all are known to exist.
+
+    A table's export is ``<table>.csv``, unless ``file_names`` gives it another relative path.
+    """
+    names = {**{table: f"{table}.csv" for table in RAW_TABLES}, **(file_names or {})}
+    paths = {table: f"{csv_folder}/{name}" for table, name in names.items()}
     for table, path in paths.items():
         staging.table(table).require()
         if not StoragePath(staging.spark, path).exists():

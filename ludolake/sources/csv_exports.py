@@ -51,6 +51,8 @@ def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame
         header=True,
         multiLine=True,
         escape='"',
+        # Left unset, this is the NUL character, which is then lost from some values.
+        charToEscapeQuoteEscaping='"',
         mode="FAILFAST",
         # Spark takes "" for null unless the null marker is some text that never occurs.
         nullValue=uuid.uuid4().hex,
@@ -82,10 +84,11 @@ def read_export_in_splits(spark: SparkSession, path: str, schema: StructType) ->
         F.raise_error(F.concat(F.lit(f"A record without {len(schema)} fields in "), "file"))
     )
     return (
-        _records(lines)
+        # Splits and line numbers can change with the cluster's size, so they are fixed once.
+        _records(materialize(lines))
         .select("file", fields.alias("fields"))
         .select(checked.alias("fields"))
-        .select(F.col("fields")[position].alias(name) for position, name in enumerate(schema.names))
+        .select([F.col("fields")[index].alias(name) for index, name in enumerate(schema.names)])
     )
 
 
@@ -112,7 +115,7 @@ def _records(lines: DataFrame) -> DataFrame:
 
 
 def _splits_starting_inside_quotes(lines: DataFrame) -> DataFrame:
-    """For each such split, the split where the quote opened and the line, if any, that closes it."""
+    """For each such split, the split where the quote opened and any line that closes it."""
     splits = lines.groupBy("file", "split").agg(
         F.count_if("toggles").alias("toggle_cnt"),
         F.min(F.when(F.col("toggles"), F.col("line_no"))).alias("closing_line_no"),

@@ -86,8 +86,12 @@ class LiveOverview(RunningAggregate):
 
     def write_batch(self, rows: DataFrame, batch_no: int) -> None:
         # Joining after the aggregation leaves one row per game, however popular it is. The batch
-        # is stored first, as a join with an empty catalogue would skip it and so not save state.
-        super().write_batch(self._games.join(materialize(rows), "gameid"), batch_no)
+        # is computed first, as a join with an empty catalogue would skip it and so not save state.
+        rows.persist().count()
+        try:
+            super().write_batch(self._games.join(rows, "gameid"), batch_no)
+        finally:
+            rows.unpersist()
 
 
 class TrendingWindows(RunningAggregate):

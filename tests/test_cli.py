@@ -1,5 +1,8 @@
 """The commands, each run as a new process would run it: with an empty catalog."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 
 from ludolake.cli import main
@@ -25,7 +28,8 @@ def run(reopen_lake):
 def test_nightly_run_from_csv_to_the_serving_database(spark, run, reopen_lake, tmp_path, capsys):
     for table in RAW_TABLES:
         (tmp_path / f"{table}.csv").write_text(csv_text(table, TABLES.get(table, [])))
-    assert run("run", tmp_path) == 0
+    (tmp_path / "games_list.csv").rename(tmp_path / "all games.csv")
+    assert run("run", tmp_path, "--file", "games_list=all games.csv") == 0
     assert "dm_price_vs_feedback" in capsys.readouterr().out
     assert run("check") == 1
     assert "FAILED: games_list.gameid" in capsys.readouterr().out
@@ -88,3 +92,18 @@ def test_incremental_commands(spark, run, reopen_lake, tmp_path):
     }
     assert {table: lake.cleaned(table).count() for table in sizes} == sizes
     assert EngagementMart(lake.gold).read().first().reviews_total_cnt == 2
+
+
+def test_superseded_editions_are_listed_and_left_in_place(run, reopen_lake, tmp_path, capsys):
+    exports = write_exports(tmp_path / "exports", **TABLES)
+    files = []
+    for _ in range(2):
+        run("build-silver", "--tables", "players", "--exports", exports)
+        (file,) = reopen_lake().cleaned("players").inputFiles()
+        files.append(Path(urlparse(file).path))
+    run("list-superseded")
+    listed = capsys.readouterr().out.splitlines()
+    assert [(str(file.parent) in listed, file.exists()) for file in files] == [
+        (True, True),
+        (False, True),
+    ]

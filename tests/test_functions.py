@@ -15,7 +15,8 @@ CASES = {
         "12": 12,
         " +007\n": 7,
         "-9223372036854775808": -(2**63),
-        **dict.fromkeys(["9223372036854775808", "12.0", "1,204", "1e3", "٣", "\x001", "\xa01", "-"]),
+        **dict.fromkeys(["9223372036854775808", "12.0", "1,204", "1e3", "٣", "\x001", "\xa01"]),
+        **dict.fromkeys(["-", "+", ".", " ", "\x01"]),
     },
     scalars.small_integer: {"2147483647": 2**31 - 1, "2147483648": None},
     scalars.number: {
@@ -65,7 +66,8 @@ CASES = {
         '[\n"070", 1.5, -2.5, 1e2, null, -0, 2147483647]': (
             ["70", "2", "-3", "100", None, "0", "2147483647"]
         ),
-        **dict.fromkeys(['["x", null]', '["1.5"]', "[true]", "[2147483648]", "[01]", "[1 2]", "[1"]),
+        **dict.fromkeys(['["x", null]', '["1.5"]', "[true]", "[2147483648]"]),
+        **dict.fromkeys(["[01]", "[1 2]", "[1"]),
     },
     lists.quoted_list: {
         """ [ 'a, b' ,"Tom's", ' ', 'x\\'y\\\\' ] """: ["a, b", "Tom's", "x'y\\"],

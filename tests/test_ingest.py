@@ -1,6 +1,7 @@
 """Getting raw rows into staging and bronze, and marts out to a database."""
 
 import zlib
+from contextlib import nullcontext
 from pathlib import Path
 
 import pytest
@@ -12,7 +13,7 @@ from ludolake.plans import bronze, catalog, federation, staging
 from ludolake.quality.reconcile import column_checksums, table_volumes
 from ludolake.schemas import RAW_TABLES
 from ludolake.sources.datasets import ParquetExports
-from ludolake.sources.jdbc import Database
+from ludolake.sources.jdbc import UPLOAD_ATTEMPTS, Database
 from ludolake.sources.tables import run_script
 from tests.samples import csv_text, review
 from tests.support import assert_same_rows, file_states, raw_frame, records, tuples, write_exports
@@ -157,6 +158,31 @@ def test_publishing_replaces_the_earlier_edition(spark, lake, database):
         assert tuples(federation.publish_mart(mart, database)) == edition
 
 
+@pytest.mark.parametrize("doubled_uploads", [1, UPLOAD_ATTEMPTS])
+def test_rows_uploaded_twice_are_never_published(spark, database, monkeypatch, doubled_uploads):
+    append, faults = Database.append_rows, [True] * doubled_uploads
+
+    def append_as_a_retried_task_would(self, rows, table, **options):
+        append(self, rows, table, **options)
+        if not rows.isEmpty() and faults and faults.pop():
+            append(self, rows, table, **options)
+
+    monkeypatch.setattr(Database, "append_rows", append_as_a_retried_task_would)
+    gives_up = doubled_uploads == UPLOAD_ATTEMPTS
+    with pytest.raises(RuntimeError, match="unchanged") if gives_up else nullcontext():
+        database.replace_rows(raw_frame(spark, "players", PLAYERS[:1]), "players")
+    assert_same_rows(database.read(spark, "players"), PLAYERS if gives_up else PLAYERS[:1])
+    tables = "(SELECT tablename FROM sys.systables WHERE tabletype = 'T') own"
+    assert tuples(database.read(spark, tables)) == [("PLAYERS",)]
+
+
+def test_refused_exchange_leaves_the_published_rows(spark, database):
+    database.replace_rows(spark.range(2), "never_null")
+    with pytest.raises(Exception, match="cannot accept a NULL"):
+        database.replace_rows(literal_rows(spark, [(5,), (None,)], "id bigint"), "never_null")
+    assert tuples(database.read(spark, "never_null")) == [(0,), (1,)]
+
+
 def test_registered_folders_are_read_in_place(spark, lake, tmp_path, players):
     older, newer, other = (str(tmp_path / "files" / name) for name in ("old", "it's new", "other"))
     players.write.parquet(older)

@@ -72,7 +72,8 @@ def test_one_sided_training_gives_the_base_rate(spark, tmp_path):
 
 
 def test_helpfulness_of_later_reviews(spark, small_store):
-    assert area_under_roc(classifiers.helpful_review_model(spark, small_store), "was_helpful") >= 0.62
+    scored = classifiers.helpful_review_model(spark, small_store)
+    assert area_under_roc(scored, "was_helpful") >= 0.62
 
 
 def test_helpfulness_is_scored_despite_unreadable_inputs(spark, awkward_store):
@@ -85,8 +86,9 @@ def test_helpfulness_is_scored_despite_unreadable_inputs(spark, awkward_store):
     assert all(0 <= row["probability"] <= 1 for row in records(scored))
 
 
-def test_genres_of_later_releases(spark, medium_store):
-    pages = records(classifiers.genre_from_description(spark, medium_store))
+@pytest.mark.parametrize("store", ["small_store", "medium_store"])
+def test_genres_of_later_releases(spark, request, store):
+    pages = records(classifiers.genre_from_description(spark, request.getfixturevalue(store)))
     assert np.mean([page["main_genre"] == page["predicted_genre"] for page in pages]) >= 0.7
 
 
@@ -154,14 +156,17 @@ def test_identical_players_share_a_segment(spark, tmp_path):
     assert tuples(found) == [(key, "", 0) for key in "123"]
 
 
-def test_topics_recover_planted_themes(spark, tmp_path):
+def test_topics_recover_planted_themes_across_languages(spark, tmp_path):
     draw = random.Random(3)
-    themes = {liked: [stem + a + b for a in "abcde" for b in "abcde"] for liked, stem in
-              ((True, "joy"), (False, "bug"))}
+
+    def text(liked, language):
+        words = [("joy" if liked else "bug") + language + a + b for a in "abcde" for b in "abcde"]
+        return " ".join([f"and{language}", *draw.sample(words, 4)])
+
     reviews = [
-        review(app_id=n % 21, recommended=liked, review=" ".join(draw.sample(themes[liked], 4)))
-        for n in range(400)
-        for liked in themes
+        review(app_id=n % 21, recommended=liked, language=language, review=text(liked, language))
+        for n, language in enumerate(draw.choices(["english", "czech"], k=400))
+        for liked in (True, False)
         if liked or n % 21
     ]
     reviews += [review(app_id=1, review=""), review(app_id=1, review="the 42 🙂")]
@@ -171,6 +176,7 @@ def test_topics_recover_planted_themes(spark, tmp_path):
     for row in found:
         (stem,) = {term[:3] for term in row["topic_terms"]}
         assert row["praise_share"] == pytest.approx(float(stem == "joy"), abs=0.1)
+        assert row["topic_approval"] == pytest.approx(float(stem == "joy"), abs=0.1)
         complaints = None if row["gameid"] == "0" else pytest.approx(float(stem == "bug"), abs=0.1)
         assert row["complaint_share"] == complaints
 

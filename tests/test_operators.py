@@ -139,8 +139,11 @@ def test_edit_distance_join_misses_no_position(spark):
     assert tuples(found.distinct()) == sorted(row for row in distances if row[2] <= 2)
 
 
-def test_components_of_a_long_chain_a_star_and_a_loner(spark):
+@pytest.mark.parametrize("batch_rows", ["1", "10000"])
+def test_components_of_a_long_chain_a_star_and_a_loner(spark, configure, draw, batch_rows):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows})
     edges = [*((n, n + 1) for n in range(200)), *((500, n) for n in range(501, 600)), (900, 900)]
+    draw.shuffle(edges)
     found = connected_components(literal_rows(spark, edges, "a int, b int"))
     sizes = found.groupBy("component").agg(F.min("node"), F.count("*")).drop("component")
     assert tuples(sizes) == [(0, 201), (500, 100), (900, 1)]

@@ -62,7 +62,7 @@ def test_table_can_be_rewritten_from_itself_and_earlier_readers_go_on(lake, rows
 def test_replacing_partitions_empties_those_without_rows_and_spares_others(lake, reopen_lake, rows):
     table = lake.silver.table("things", partition_by="size")
     table.replace(rows(("a", 1), ("b", 2), ("c", 3)))
-    before = {path: state for path, state in file_states(lake.location).items() if "=3" in str(path)}
+    before = {p: state for p, state in file_states(lake.location).items() if "=3" in str(p)}
     table.replace_partitions(rows(("new", 1), ("not asked for", 3)), [1, 2])
     assert tuples(table.read()) == [("c", 3), ("new", 1)]
     assert tuples(reopen_lake().cleaned("things")) == [("c", 3), ("new", 1)]
