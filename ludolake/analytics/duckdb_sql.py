@@ -13,8 +13,10 @@ from ludolake.functions.duckdb_sql import (
     epoch,
     integer,
     iso_date,
+    json_or_single_quoted_list,
     month_start,
     quoted_list,
+    store_date,
     trim,
     utc_day,
 )
@@ -364,3 +366,76 @@ sizes AS (
         count(DISTINCT gameid) AS group_games_cnt
     FROM members JOIN credits USING (studio) GROUP BY ALL)
 SELECT * FROM members JOIN sizes USING (group_name)"""
+
+REPEAT_REVIEW_BOMBERS = f"""
+SELECT playerid, count(DISTINCT (gameid, posted_date)) AS bombs_cnt,
+    count(DISTINCT gameid) AS games_cnt, min(posted_date) AS first_date,
+    max(posted_date) AS last_date
+FROM ({SILVER_REVIEWS_L}) JOIN ({REVIEW_BOMB_DAYS}) USING (gameid, posted_date)
+WHERE NOT recommended GROUP BY playerid HAVING bombs_cnt >= 2"""
+
+SALE_CALENDAR = f"""
+WITH crawls AS (
+    SELECT p.gameid, p.price_date,
+        max(recent.usd) > 0 AND p.usd < 0.9::DOUBLE * max(recent.usd) AS on_sale
+    FROM ({DAILY_PRICES}) p JOIN ({DAILY_PRICES}) recent
+        ON recent.gameid = p.gameid AND p.price_date - recent.price_date BETWEEN 0 AND 90
+    GROUP BY p.gameid, p.price_date, p.usd),
+spans AS (
+    SELECT *, lag(on_sale, 1, false) OVER game AS was_on_sale, lead(price_date) OVER game AS until
+    FROM crawls WINDOW game AS (PARTITION BY gameid ORDER BY price_date))
+SELECT price_date, count(*) AS crawled_cnt, count(*) FILTER (on_sale > was_on_sale) AS started_cnt,
+    count(*) FILTER (on_sale < was_on_sale) AS ended_cnt,
+    (SELECT count(*) FROM spans s WHERE s.on_sale AND s.price_date <= d.price_date
+        AND coalesce(d.price_date < s.until, true)) AS on_sale_cnt
+FROM spans d GROUP BY price_date"""
+
+PRICE_CRAWL_GAPS = f"""
+SELECT gameid, count(*) AS crawl_days, max(gap) AS longest_gap_days, max(price_date) AS last_date,
+    max(max(price_date)) OVER () - max(price_date) AS age_days
+FROM (
+    SELECT *, lead(price_date) OVER (PARTITION BY gameid ORDER BY price_date) - price_date AS gap
+    FROM ({DAILY_PRICES}))
+GROUP BY gameid"""
+
+LAUNCH_CURVE = f"""
+WITH releases AS (
+    SELECT gameid, min(release_date) AS released FROM ({SILVER_GAMES_LIST}) GROUP BY gameid),
+months AS (
+    SELECT genre, date_diff('month', released, posted_date) AS months_since,
+        count(DISTINCT gameid) AS games_cnt, count(*) AS reviews_cnt,
+        avg(recommended::INTEGER) AS recommendation_rate
+    FROM ({SILVER_REVIEWS_L}) JOIN releases USING (gameid) JOIN ({GAME_GENRES}) USING (gameid)
+    WHERE released IS NOT NULL GROUP BY ALL)
+SELECT *, sum(reviews_cnt) OVER (PARTITION BY genre ORDER BY months_since)
+    / sum(reviews_cnt) OVER (PARTITION BY genre) AS share_so_far
+FROM months"""
+
+EARLY_ACCESS_SHIFT = f"""
+SELECT gameid, count(*) FILTER (early) AS early_cnt, avg(liked) FILTER (early) AS early_rate,
+    count(*) FILTER (NOT early) AS released_cnt, avg(liked) FILTER (NOT early) AS released_rate,
+    (released_rate - early_rate)
+        / nullif(sqrt(var_pop(liked) * (1 / early_cnt + 1 / released_cnt)), 0) AS z_score
+FROM (
+    SELECT gameid, written_during_early_access AS early, recommended::INTEGER AS liked
+    FROM ({SILVER_REVIEWS_L}))
+GROUP BY gameid HAVING early_cnt >= 5 AND released_cnt >= 5"""
+
+SYSTEM_REQUIREMENTS_TREND = f"""
+WITH lists AS (
+    SELECT year({store_date("release_date")}) AS release_year,
+        unnest(['minimum', 'recommended']) AS level,
+        unnest([minimum_system_requirement, recommend_system_requirement]) AS text
+    FROM games_description),
+sizes AS (
+    SELECT release_year, level, regexp_extract(
+        lower(unnest({json_or_single_quoted_list("text")})),
+        '^[[:space:]]*([a-z]+):[[:space:]]*([0-9]{{1,9}}(?:[.][0-9]+)?)[[:space:]]*(mb|gb)',
+        ['resource', 'size', 'unit']) AS part
+    FROM lists WHERE release_year IS NOT NULL)
+SELECT release_year, level, resource, count(*) AS stated_cnt, quantile_disc(gb, 0.5) AS median_gb,
+    quantile_disc(gb, 0.9) AS p90_gb
+FROM (
+    SELECT *, part.resource, part.size::DOUBLE / if(part.unit = 'mb', 1024, 1) AS gb
+    FROM sizes WHERE part.resource <> '')
+GROUP BY ALL"""

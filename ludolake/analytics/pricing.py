@@ -9,13 +9,18 @@ from ludolake.analytics.entities import daily_highest, dollar_prices
 from ludolake.functions.measures import month_start, total, verdict_counts
 from ludolake.functions.scalars import amount, epoch_day
 from ludolake.operators.joins import as_of_join, carry_forward
-from ludolake.operators.ordered import MIDDLE, mean_of_middle, order_statistics
+from ludolake.operators.lineage import materialize
+from ludolake.operators.ordered import MIDDLE, mean_of_middle, order_statistics, running_sum
 from ludolake.operators.rows import union_all
 from ludolake.operators.sequences import validity_intervals
 from ludolake.sources.datasets import Source, open_source
 
 LOCAL_CURRENCIES = ("eur", "gbp", "jpy", "rub")
 
+# A sale price is below this share of the highest price of this many days.
+SALE_FACTOR = 0.9
+REGULAR_PRICE_DAYS = 90
+
 
 def regional_price_index(spark: SparkSession, source: Source) -> DataFrame:
     """Per month and currency, what games cost locally for each dollar of their dollar price."""
@@ -89,3 +94,45 @@ def discount_review_lift(spark: SparkSession, source: Source) -> DataFrame:
             (F.sum("positive_cnt") / F.sum("reviews_cnt")).alias("recommendation_rate"),
         )
     )
+
+
+def sale_calendar(spark: SparkSession, source: Source) -> DataFrame:
+    """For each crawl date, the sales that began and ended, and how many were running.
+
+    A game is on sale from a crawl that finds it well below its highest recent price until one
+    that doesn't.
+    """
+    by_day = Window.partitionBy("gameid").orderBy(F.unix_date("price_date"))
+    regular = F.max("usd").over(by_day.rangeBetween(-REGULAR_PRICE_DAYS, 0))
+    on_sale, step = F.col("on_sale"), F.col("step")
+    days = (
+        daily_highest(dollar_prices(open_source(spark, source).raw("game_prices")))
+        .withColumn("on_sale", ((regular > 0) & (F.col("usd") < SALE_FACTOR * regular)).cast("int"))
+        .withColumn("step", on_sale - F.lag(on_sale, default=0).over(by_day))
+        .groupBy("price_date")
+        .agg(
+            F.count("*").alias("crawled_cnt"),
+            F.count_if(step > 0).alias("started_cnt"),
+            F.count_if(step < 0).alias("ended_cnt"),
+        )
+    )
+    balance = F.col("started_cnt") - F.col("ended_cnt")
+    return running_sum(days, ["price_date"], balance, "on_sale_cnt")
+
+
+def price_crawl_gaps(spark: SparkSession, source: Source) -> DataFrame:
+    """How regularly each game is crawled, and how old the latest price that the marts show is."""
+    crawls = dollar_prices(open_source(spark, source).raw("game_prices"))
+    previous = F.lag("price_date").over(Window.partitionBy("gameid").orderBy("price_date"))
+    games = materialize(
+        daily_highest(crawls)
+        .withColumn("gap", F.datediff("price_date", previous))
+        .groupBy("gameid")
+        .agg(
+            F.count("*").alias("crawl_days"),
+            F.max("gap").alias("longest_gap_days"),
+            F.max("price_date").alias("last_date"),
+        )
+    )
+    newest_crawl = games.agg(F.max("last_date")).scalar()
+    return games.withColumn("age_days", F.datediff(newest_crawl, "last_date"))

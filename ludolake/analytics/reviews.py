@@ -16,6 +16,7 @@ from ludolake.functions.measures import (
 from ludolake.functions.scalars import boolean, integer
 from ludolake.functions.text import name_key, words
 from ludolake.operators.joins import lookup
+from ludolake.operators.lineage import materialize
 from ludolake.operators.ordered import order_statistics, percentile_position
 from ludolake.operators.rows import elements, spread, top_per_group, union_all
 from ludolake.sources.datasets import Source, open_source
@@ -123,6 +124,27 @@ def review_bomb_days(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def repeat_review_bombers(spark: SparkSession, source: Source, min_bombs: int = 2) -> DataFrame:
+    """The players whose negative reviews fall on several review bomb days, for moderators."""
+    day = ["gameid", "posted_date"]
+    # Stored first, the few bomb days are known to be small and filter the reviews in place.
+    bombs = materialize(review_bomb_days(spark, source).select(*day))
+    negative = open_source(spark, source).cleaned("reviews_l").where(~F.col("recommended"))
+    return (
+        lookup(negative, bombs, day, "left_semi")
+        .select("playerid", *day)
+        .distinct()
+        .groupBy("playerid")
+        .agg(
+            F.count("*").alias("bombs_cnt"),
+            F.count_distinct("gameid").alias("games_cnt"),
+            F.min("posted_date").alias("first_date"),
+            F.max("posted_date").alias("last_date"),
+        )
+        .where(F.col("bombs_cnt") >= min_bombs)
+    )
+
+
 def most_helpful_reviews(spark: SparkSession, source: Source, count: int = 3) -> DataFrame:
     """Each game's positive and negative reviews with the most votes, in their current versions."""
     candidates = (

@@ -8,7 +8,12 @@ from ludolake.cleaning.duckdb_sql import (
     passing,
 )
 from ludolake.functions.duckdb_sql import epoch
-from ludolake.plans.duckdb_sql import GOLD_PLAYER_ENGAGEMENT, delivered
+from ludolake.plans.duckdb_sql import (
+    GOLD_MARKET_GAMES_OVERVIEW,
+    GOLD_PLAYER_ENGAGEMENT,
+    PLAYER_COUNTRIES,
+    delivered,
+)
 
 PRICE_HISTORY_INTERVALS = PRICE_INTERVALS
 
@@ -62,3 +67,39 @@ FROM (
     UNION ALL
     SELECT *, 'removed' FROM (FROM owned_before EXCEPT FROM owned_now))
 JOIN sent USING (playerid) WHERE gameid IS NOT NULL"""
+
+PLAYER_COUNTRY_HISTORY = f"""
+WITH daily AS (
+    SELECT playerid, NULL::DATE AS day, country FROM ({PLAYER_COUNTRIES})
+    UNION ALL
+    SELECT playerid, delivered_at::DATE, last(country ORDER BY file_id, record_no)
+    FROM {delivered("players")} JOIN csv_files USING (file_id)
+    WHERE playerid IS NOT NULL AND country IS NOT NULL GROUP BY ALL),
+moves AS (
+    FROM daily QUALIFY country IS DISTINCT FROM
+        lag(country) OVER (PARTITION BY playerid ORDER BY day NULLS FIRST))
+SELECT playerid, day AS valid_from,
+    lead(day) OVER (PARTITION BY playerid ORDER BY day NULLS FIRST) AS valid_to, country
+FROM moves"""
+
+_OVERVIEW_PER_GAME = f"""
+SELECT gameid, price_usd AS price, sum(reviews_total_cnt)::BIGINT AS reviews,
+    sum(reviews_positive_cnt) / sum(reviews_total_cnt) AS rate
+FROM ({GOLD_MARKET_GAMES_OVERVIEW}) GROUP BY ALL"""
+
+_WITH_DELIVERIES = ", ".join(
+    f"""{table} AS (
+        FROM main.{table}
+        UNION ALL SELECT * EXCLUDE (file_id, record_no) FROM {delivered(table)})"""
+    for table in ("games_list", "game_prices", "reviews_l", "reviews_m")
+)
+
+OVERVIEW_DELIVERY_IMPACT = f"""
+SELECT gameid,
+    CASE WHEN b.reviews IS NULL THEN 'added' WHEN a.reviews IS NULL THEN 'removed'
+        ELSE 'changed' END AS change_type,
+    b.price AS price_before, a.price AS price_after, b.reviews AS reviews_before,
+    a.reviews AS reviews_after, b.rate AS rate_before, a.rate AS rate_after
+FROM ({_OVERVIEW_PER_GAME}) b
+FULL JOIN (WITH {_WITH_DELIVERIES} {_OVERVIEW_PER_GAME}) a USING (gameid)
+WHERE (b.price, b.reviews, b.rate) IS DISTINCT FROM (a.price, a.reviews, a.rate)"""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tomllib
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from importlib import resources
@@ -110,10 +111,10 @@ def bronze_value_checks(
     spark: SparkSession, source: Source, checks: Checks | None = None
 ) -> DataFrame:
     """One row per check for missing or unreadable values. Those of a table share one scan."""
-    bronze, values = open_source(spark, source), (checks or standard_checks()).values
+    bronze, by_table = open_source(spark, source), defaultdict(list)
+    for check in (checks or standard_checks()).values:
+        by_table[check.table].append(check.result())
     return union_all(
-        bronze.raw(table)
-        .agg(F.array(*(check.result() for check in values if check.table == table)).alias("results"))
-        .select(F.inline("results"))
-        for table in dict.fromkeys(check.table for check in values)
+        bronze.raw(table).agg(F.array(*results).alias("results")).select(F.inline("results"))
+        for table, results in by_table.items()
     )

@@ -11,8 +11,19 @@ from ludolake.cleaning.duckdb_sql import (
     is_dropped,
     is_unreadable,
 )
-from ludolake.functions.duckdb_sql import epoch, iso_date, month_start, trim, utc_day
+from ludolake.functions.duckdb_sql import (
+    amount,
+    boolean,
+    epoch,
+    integer,
+    iso_date,
+    month_start,
+    number,
+    trim,
+    utc_day,
+)
 from ludolake.plans.duckdb_sql import (
+    CSV_DELIVERY_LOAD,
     NAMED_LISTINGS,
     NAMED_PAGES,
     NAMED_REVIEWS,
@@ -20,6 +31,7 @@ from ludolake.plans.duckdb_sql import (
     delivered,
 )
 from ludolake.quality.bronze_audits import NATURAL_KEYS, REFERENCES
+from ludolake.quality.checks import standard_checks
 from ludolake.schemas import RAW_COLUMNS
 
 BRONZE_DUPLICATE_CHECK = """
@@ -182,3 +194,55 @@ SELECT gameid, count(*) FILTER (s.day IS NULL) AS only_large_cnt,
 FROM (FROM firsts WHERE source = 'reviews_l') l
 FULL JOIN (FROM firsts WHERE source = 'reviews_s') s USING (playerid, gameid)
 GROUP BY ALL"""
+
+_READ_AS = {
+    "text": str,
+    "integer": integer,
+    "number": number,
+    "amount": amount,
+    "boolean": boolean,
+    "verdict": lambda text: f"if(lower({trim(text)}) SIMILAR TO '(not )?recommended', 1, NULL)",
+    "epoch": epoch,
+    "date": iso_date,
+    "id_list": lambda column: STRICT_VALUES["purchased_games"][column],
+}
+
+BRONZE_VALUE_CHECKS = " UNION ALL ".join(
+    f"""SELECT '{check.table}' AS table_name, '{check.column}' AS column_name,
+        '{check.expect}' AS expected, count(*) AS row_cnt,
+        count(*) - count({_READ_AS[check.expect](check.column)}) AS failing_cnt,
+        100 * failing_cnt <= {check.max_percent} * row_cnt AS passed
+    FROM {check.table}"""
+    for check in standard_checks().values
+)
+
+_STORED_RECORDS = " UNION ALL ".join(
+    f"SELECT '{table}' AS table_name, list_value(*COLUMNS(*)) AS fields FROM {table}"
+    for table in RAW_COLUMNS
+)
+_COLUMN_NAMES = " ".join(f"WHEN '{t}' THEN {list(columns)}" for t, columns in RAW_COLUMNS.items())
+
+DELIVERY_DRIFT_AUDIT = f"""
+WITH cells AS (
+    SELECT table_name, unnest(CASE table_name {_COLUMN_NAMES} END) AS column_name,
+        unnest(fields) AS cell, is_new
+    FROM (
+        SELECT *, false AS is_new FROM ({_STORED_RECORDS})
+        UNION ALL SELECT target_table, fields, true FROM ({CSV_DELIVERY_LOAD}))),
+shapes AS (
+    SELECT table_name, column_name,
+        CASE WHEN cell IS NULL THEN 'null' WHEN cell = '' THEN 'empty'
+            WHEN cell SIMILAR TO '[+-]?[0-9]+' THEN 'integer'
+            WHEN cell SIMILAR TO '[+-]?[0-9,]*[.]?[0-9]*' THEN 'decimal'
+            WHEN regexp_matches(cell, '^[0-9]{{4}}-[0-9][0-9]?-[0-9]') THEN 'date'
+            WHEN starts_with(cell, '[') THEN 'list' ELSE 'text' END AS shape,
+        count(*) FILTER (NOT is_new) AS old_cnt, count(*) FILTER (is_new) AS new_cnt
+    FROM cells GROUP BY ALL),
+shares AS (
+    SELECT *, (2 * old_cnt + 1) / sum(2 * old_cnt + 1) OVER col AS p,
+        (2 * new_cnt + 1) / sum(2 * new_cnt + 1) OVER col AS q
+    FROM shapes WINDOW col AS (PARTITION BY table_name, column_name))
+SELECT table_name, column_name, sum(old_cnt)::BIGINT AS stored_cnt,
+    sum(new_cnt)::BIGINT AS delivered_cnt, last(shape ORDER BY q - p, shape) AS grown_shape,
+    sum((q - p) * ln(q / p)) AS stability_index, stability_index > 0.25 AS drifted
+FROM shares GROUP BY table_name, column_name HAVING stored_cnt > 0 AND delivered_cnt > 0"""

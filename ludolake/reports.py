@@ -12,12 +12,13 @@ from ludolake.analytics import (
     libraries,
     networks,
     pricing,
+    releases,
     reviews,
     sketches,
 )
-from ludolake.incremental import delivered_changes
+from ludolake.incremental import delivered_changes, overview_impact
 from ludolake.ml import classifiers, recommender, segments, topics
-from ludolake.quality import bronze_audits, matching, rejects
+from ludolake.quality import bronze_audits, drift, matching, rejects
 from ludolake.sources.datasets import Source
 
 Report = Callable[[SparkSession, Source], DataFrame]
@@ -32,11 +33,14 @@ REPORTS: dict[str, Report] = {
         rejects.silver_reject_reasons,
         rejects.csv_file_validation,
         rejects.delivery_load_blockers,
+        drift.delivery_drift_audit,
         matching.name_match_audit,
         matching.fuzzy_title_match,
         matching.overview_coverage_funnel,
         matching.cross_source_review_overlap,
         delivered_changes.library_change_feed,
+        delivered_changes.player_country_history,
+        overview_impact.overview_delivery_impact,
         corrected_marts.overview_corrected,
         corrected_marts.genre_performance_corrected,
         catalogue.game_attribute_bridge,
@@ -52,9 +56,15 @@ REPORTS: dict[str, Report] = {
         pricing.regional_price_index,
         pricing.price_at_review_time,
         pricing.discount_review_lift,
+        pricing.sale_calendar,
+        pricing.price_crawl_gaps,
+        releases.launch_curve,
+        releases.early_access_shift,
+        releases.system_requirements_trend,
         reviews.unified_reviews,
         reviews.monthly_game_sentiment,
         reviews.review_bomb_days,
+        reviews.repeat_review_bombers,
         reviews.most_helpful_reviews,
         reviews.review_segment_cube,
         reviews.playtime_quantiles,

@@ -103,6 +103,8 @@ _BAD_LISTS = (
     "['RPG",
 )
 _BAD_LIBRARIES = ("[]", "[null]", '[ 1, "2" , 2.5,1 ]', "[1, 2", "[true]", "[3000000000]", "[01]")
+_REQUIREMENTS = ("RAM: 512 MB", " ram:6gb", "Disk: 1.5 GB free", "RAM: some", "CPU: 2.2 GHz")
+_HEADINGS = ("About This Game\n\t\t", "about this game\n", "About This Game\n" * 2)
 _TITLES = ("Moss Garden", "Éclair Run", "Iron Tide", "Iron Tide II", "Go", "星の庭", "Deep 🙂 Sea")
 _WORDS = ("Good", "BAD", "slow,", '"quoted"', "a\r\nb", "Ёлка", "好玩", "back\\slash", "x2y")
 
@@ -167,7 +169,8 @@ class _AwkwardStore:
         return self._game(), self._title(), *credits, self._genres(), languages, self._day()
 
     def players(self) -> tuple:
-        country = self._usually(self._pick(["Ardovia", "Côte d'Ambrel", "Ürland"]), ["ARDOVIA"], 0.3)
+        country = self._pick(["Ardovia", "Côte d'Ambrel", "Ürland"])
+        country = self._usually(country, ["ARDOVIA"], 0.3)
         return self._player(), country, self._day()
 
     def game_prices(self) -> tuple:
@@ -188,12 +191,14 @@ class _AwkwardStore:
         return self._text(), *numbers, verdict, self._day(), self._title(), self._key(9)
 
     def games_description(self) -> tuple:
-        heading = self._pick(["About This Game\n\t\t", "about this game\n", "About This Game\n" * 2])
+        heading = self._pick(_HEADINGS)
         dates = ("7 mar, 2021", "31 Feb, 2020", "7 March, 2021", " 7 Mar, 2021", "Q3 2016")
-        released = self._usually(f"0{self._between(1, 9)} Sep, 202{self._between(1, 4)}", dates, 0.3)
+        day = f"0{self._between(1, 9)} Sep, 202{self._between(1, 4)}"
+        released = self._usually(day, dates, 0.3)
         label = self._usually(self._pick(["Liked", "Divisive"]))
         texts = self._text(), self._usually(f"{heading}{self._text()}")
-        return self._title(), *texts, self._genres(), None, None, released, None, None, label
+        needs = self._list(_REQUIREMENTS), self._list(_REQUIREMENTS)
+        return self._title(), *texts, self._genres(), *needs, released, None, None, label
 
     def reviews_l(self) -> tuple:
         language = self._usually(self._pick(["english", "german", "czech"]), ["German", " polish"])

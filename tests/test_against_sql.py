@@ -4,6 +4,7 @@ import pytest
 
 from ludolake.analytics import duckdb_sql as analytics_sql
 from ludolake.cleaning import duckdb_sql as cleaning_sql
+from ludolake.concurrency import run_each
 from ludolake.incremental import delivered_changes, engagement, price_history, review_partitions
 from ludolake.incremental import duckdb_sql as incremental_sql
 from ludolake.plans import catalog, gold, silver, staging
@@ -32,6 +33,7 @@ STRICT_LOADS = [
 OTHER_JOBS = [
     staging.csv_delivery_load,
     checks.bronze_duplicate_check,
+    checks.bronze_value_checks,
     catalog.parameterized_lookup,
     gold.gold_market_games_overview,
     gold.gold_player_engagement,
@@ -57,10 +59,11 @@ def test_cleaning_awkward_rows_matches_sql(spark, awkward_store, table):
     assert_same_rows(ParquetExports(spark, awkward_store).cleaned(table), expected)
 
 
-@pytest.mark.parametrize("store", ["small_store", "awkward_store", "empty_store"])
 @pytest.mark.parametrize("job", OTHER_JOBS)
-def test_job_matches_sql(spark, request, job, store):
-    folder = request.getfixturevalue(store)
-    expected = run_sql(SQL[job.__name__], folder)
-    assert expected or store == "empty_store"
-    assert_same_rows(job(spark, folder), expected)
+def test_job_matches_sql(spark, small_store, awkward_store, empty_store, job):
+    def compare(folder):
+        expected = run_sql(SQL[job.__name__], folder)
+        assert expected or folder == empty_store, folder
+        assert_same_rows(job(spark, folder), expected)
+
+    run_each(spark, compare, [small_store, awkward_store, empty_store])

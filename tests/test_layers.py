@@ -10,11 +10,12 @@ from ludolake.cleaning import SILVER_RULES
 from ludolake.concurrency import PARALLEL_LOADS_SETTING
 from ludolake.plans import gold, medallion, silver
 from ludolake.plans.duckdb_sql import GOLD_TABLES, SILVER_TABLES
-from ludolake.quality.checks import bronze_duplicate_check, parse_checks
+from ludolake.quality.checks import bronze_duplicate_check, bronze_value_checks, parse_checks
+from ludolake.quality.drift import delivery_drift_audit
 from ludolake.schemas import RAW_TABLES
 from ludolake.sources.csv_exports import write_export
 from ludolake.sources.datasets import ParquetExports
-from tests.samples import listing, price, review, short_review
+from tests.samples import delivery, listing, price, review, short_review
 from tests.support import assert_same_rows, raw_frame, records, run_sql, tuples, write_exports
 
 NAMED_REVIEW = {
@@ -69,7 +70,8 @@ def test_failed_load_stops_the_layer_and_keeps_finished_tables(lake, store, conf
     configure({PARALLEL_LOADS_SETTING: "1"})
     with pytest.raises(Exception, match="Unreadable game_prices"):
         silver.build_silver(store(games_list=[listing()], game_prices=[price("Free")]), lake.silver)
-    assert tuples(lake.cleaned("games_list")) == [("1", "Moss Garden", ["Puzzle"], date(2020, 1, 2))]
+    (game,) = tuples(lake.cleaned("games_list"))
+    assert game == ("1", "Moss Garden", ["Puzzle"], date(2020, 1, 2))
     assert not lake.silver.table("purchased_games").exists()
 
 
@@ -87,6 +89,47 @@ def test_repeated_listings_multiply_reviews_in_the_marts(spark, store):
     ]
 
 
+@pytest.mark.parametrize(
+    ("options", "reviews", "hours"),
+    [
+        ({"dedupe_games": True}, 2, (2 + 20) / 2),
+        ({"collapse_names": True}, 12, (2 + 20 + 20) / 3),
+        ({"reviews_m_unit": "hours"}, 8, (2 + 1200) / 2),
+    ],
+)
+def test_each_overview_option_removes_one_distortion(lake, store, options, reviews, hours):
+    source = store(
+        games_list=[listing()] * 2,
+        game_prices=[price("10")],
+        reviews_l=[review()],
+        reviews_m=[NAMED_REVIEW, {**NAMED_REVIEW, "game_name": "Moss  Garden"}],
+    )
+    (game,) = records(gold.load_mart(source, lake.gold, gold.MARKET_OVERVIEW, **options).read())
+    assert (game["reviews_total_cnt"], game["avg_hours_played"]) == (reviews, hours)
+
+
+def test_unreadable_values_can_be_stored_as_nulls_that_the_marts_ignore(lake, store):
+    source = store(
+        games_list=[listing(), listing("2", "Iron Tide")],
+        players=[{"playerid": "7", "country": "Ardovia"}],
+        game_prices=[price("10"), price("Free", gameid="2")],
+        reviews_l=[review(), review(recommended="yes"), review(app_id=2, votes_funny=-(2**40))],
+    )
+    with pytest.raises(ValueError, match="on_unreadable"):
+        silver.load_table(source, lake.silver, "players", on_unreadable="ignore")
+    silver.build_silver(source, lake.silver, on_unreadable="null")
+    assert tuples(lake.cleaned("game_prices")) == [("1", 10.0), ("2", None)]
+    assert tuples(lake.cleaned("reviews_l").select("recommended", "funny")) == [
+        (None, 0),
+        (True, None),
+        (True, 0),
+    ]
+    gold.build_gold(lake, lake.gold)
+    for mart in gold.MARTS:
+        (row,) = records(lake.gold.table(mart.name).read())
+        assert row.get("reviews_total_cnt", row.get("players_total_cnt")) == 1
+
+
 def test_price_ranges_are_half_open_and_listed_cheapest_first(spark, store):
     prices = dict(enumerate(["30", "-1", "20", "10", "9.99", "0"]))
     source = store(
@@ -105,6 +148,29 @@ def test_check_takes_its_threshold_from_the_definition(spark, store):
     assert tuples(found) == [("players", "playerid", 1, False), ("players", "playerid", 1, True)]
 
 
+def test_value_check_passes_up_to_its_percentage(spark, store):
+    source = store(game_prices=[price(usd) for usd in ("1,199.00", "5", "Free", None)])
+    entry = '[[values]]\ntable = "game_prices"\ncolumn = "usd"\nexpect = "{}"\nmax_percent = 50\n'
+    checks = parse_checks(entry.format("amount") + entry.format("number"))
+    assert [row[2:] for row in tuples(bronze_value_checks(spark, source, checks))] == [
+        ("amount", 4, 2, True),
+        ("number", 4, 3, False),
+    ]
+    with pytest.raises(ValueError, match="money"):
+        parse_checks(entry.format("money"))
+
+
+def test_drift_audit_notices_swapped_columns(spark, store):
+    stored = [price(f"{cents}.99") for cents in range(40)]
+    swapped = [{**row, "usd": row["date_acquired"], "date_acquired": row["usd"]} for row in stored]
+    source = store(game_prices=stored, csv_files=[delivery(1, "game_prices", swapped)])
+    drifted = delivery_drift_audit(spark, source).where("drifted")
+    assert tuples(drifted.select("column_name", "grown_shape")) == [
+        ("date_acquired", "decimal"),
+        ("usd", "date"),
+    ]
+
+
 def assert_refined_tables_are_right(lake, folder):
     for namespace, tables in ((lake.silver, SILVER_TABLES), (lake.gold, GOLD_TABLES)):
         for table, sql in tables.items():
