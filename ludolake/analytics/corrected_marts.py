@@ -14,7 +14,8 @@ from ludolake.functions.measures import minutes_to_hours, sums, verdict_counts
 from ludolake.functions.text import name_key
 from ludolake.operators.joins import lookup
 from ludolake.operators.lineage import materialize
-from ludolake.operators.rows import elements, union_all
+from ludolake.operators.rows import complete, elements, union_all
+from ludolake.operators.tags import members_per_tag
 from ludolake.plans.marts import REVIEW_TOTALS, review_totals
 from ludolake.sources.datasets import Dataset, Source, open_source
 
@@ -72,17 +73,16 @@ def genre_performance_corrected(spark: SparkSession, source: Source) -> DataFram
     data = open_source(spark, source)
     totals = materialize(_totals_by_game_and_player(data))
     genres = materialize(lookup(_preferred_genres(data), data.cleaned("game_prices"), "gameid"))
-    players = (
-        lookup(totals.select("gameid", "playerid"), genres.drop("usd"), "gameid")
-        .groupBy("genre")
-        .agg(F.count_distinct("playerid").alias("players_cnt"))
+    players = members_per_tag(
+        complete(totals.select("gameid", "playerid")), genres.select("gameid", "genre")
     )
+    players_cnt = F.coalesce("count", F.lit(0)).alias("players_cnt")
     return (
         lookup(genres, totals.groupBy("gameid").agg(*sums(*REVIEW_TOTALS)), "gameid")
         .groupBy("genre")
         .agg(
             F.count("*").alias("games_cnt"), F.avg("usd").alias("avg_price"), *sums(*REVIEW_TOTALS)
         )
-        .join(players, "genre")
-        .select("genre", "games_cnt", "avg_price", *_review_measures(), "players_cnt")
+        .join(players.withColumnRenamed("tag", "genre"), "genre", "left")
+        .select("genre", "games_cnt", "avg_price", *_review_measures(), players_cnt)
     )

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+import sys
 from argparse import ArgumentParser
 from argparse import Namespace as Arguments
 from collections.abc import Callable, Sequence
 from datetime import date
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from ludolake.cleaning import ON_UNREADABLE
@@ -21,6 +23,7 @@ from ludolake.quality import checks
 from ludolake.reports import REPORTS
 from ludolake.schemas import DELIVERIES, RAW_TABLES
 from ludolake.session import build_session
+from ludolake.sources.adopted import AdoptedTable
 from ludolake.sources.datasets import Dataset, open_source
 from ludolake.sources.jdbc import DEFAULT_CONNECTIONS, Database
 from ludolake.sources.lakehouse import LAYERS, Lakehouse
@@ -246,8 +249,9 @@ def refresh_engagement(lake: Lakehouse, args: Arguments) -> None:
 @command(option("layer", choices=LAYERS), option("table"), option("folders", nargs="+"))
 def register(lake: Lakehouse, args: Arguments) -> None:
     """Adopt folders of Parquet files as a table, without copying them."""
+    table = AdoptedTable(getattr(lake, args.layer), args.table)
     for folder in args.folders:
-        catalog.register_folder(getattr(lake, args.layer).table(args.table), folder)
+        table.add_folder(folder)
 
 
 @command(option("schema"), option("table"), option("country"))
@@ -329,9 +333,14 @@ def _parser() -> ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command. The exit code is 2 if a file, table or database that it needs is missing."""
     args = _parser().parse_args(argv)
     spark = build_session(settings=dict(args.conf or ()))
-    result = args.handler(Lakehouse.open(spark, args.warehouse), args)
+    try:
+        result = args.handler(Lakehouse.open(spark, args.warehouse), args)
+    except (AnalysisException, FileNotFoundError, NotADirectoryError, LookupError) as error:
+        print(f"ludolake: {error}", file=sys.stderr)
+        return 2
     if isinstance(result, DataFrame):
         result.show(args.rows, truncate=80)
         return 0

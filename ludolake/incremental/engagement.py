@@ -12,6 +12,7 @@ from ludolake.functions.measures import sums
 from ludolake.operators.lineage import materialize
 from ludolake.operators.rows import union_all
 from ludolake.plans.marts import (
+    PLAYER_INPUTS,
     PLAYER_TOTALS,
     engagement_columns,
     player_countries,
@@ -75,7 +76,10 @@ def engagement_incremental_refresh(
     """Build the mart from the early reviews, then apply each later period, the last one twice."""
     data, mart = open_source(spark, source), EngagementMart(Lakehouse.scratch(spark).gold)
     period = sum(((F.col("posted_date") >= day).cast("int") for day in batch_starts), F.lit(0))
-    reviews, players = data.cleaned("reviews_l"), data.cleaned("players")
+    # Cleaning once into one folder per period lets each batch read only its own reviews.
+    reviews = materialize(
+        data.cleaned("reviews_l").select(*PLAYER_INPUTS, period.alias("period")), "period"
+    )
     for batch_no in (*range(len(batch_starts) + 1), len(batch_starts)):
-        mart.apply(batch_no, reviews.where(period == batch_no), players)
+        mart.apply(batch_no, reviews.where(F.col("period") == batch_no), data.cleaned("players"))
     return mart.read()

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,7 +15,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # The share of all words that is taken to be filler rather than part of any topic.
 FILLER_SHARE = 0.8
-MIX_STEPS = 3
+# The power to which each step of fitting a document raises its mix. Squaring favours mixes of few
+# topics, which pulls the topics apart in training. Scoring uses plain steps.
+TRAINING_POWERS = (2,) * 3
+SCORING_POWERS = (1,) * 8
 # In training no document weighs more than this many words, lest a hit game get its own topic.
 MAX_DOCUMENT_WEIGHT = 1_000
 
@@ -33,7 +36,7 @@ class TopicMixture:
         """For each term in the documents, how many of its mentions fall to each topic."""
         mentions = np.zeros(self.topics.shape)
         for chunk in _in_chunks(documents):
-            terms, sizes, shares = self._divide(chunk)
+            terms, sizes, shares = self._divide(chunk, TRAINING_POWERS)
             damping = np.minimum(1, MAX_DOCUMENT_WEIGHT / chunk["weight"].to_numpy())
             for topic, weights in enumerate(shares.T * np.repeat(damping, sizes)):
                 mentions[:, topic] += np.bincount(terms, weights, len(mentions))
@@ -43,23 +46,22 @@ class TopicMixture:
     def document_mentions(self, documents: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """For each document, how many of its words fall to each topic."""
         for chunk in _in_chunks(documents):
-            _, sizes, shares = self._divide(chunk)
+            _, sizes, shares = self._divide(chunk, SCORING_POWERS)
             mentions = _as_lists(_per_document(shares, sizes))
             yield chunk.select(["gameid", "recommended"]).append_column("mentions", mentions)
 
-    def _divide(self, documents: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _divide(self, documents: pa.RecordBatch, powers: Sequence[int]) -> tuple[np.ndarray, ...]:
         """Fit each document's mix; give its terms end to end, their number and their division."""
         terms, counts = (field.to_numpy() for field in documents["bag"].flatten().flatten())
         sizes = documents["bag"].value_lengths().to_numpy()
         as_topic, as_filler = self.topics[terms], self.filler[terms]
         as_filler = as_filler * FILLER_SHARE / (1 - FILLER_SHARE)
         mix = np.ones((len(sizes), self.topics.shape[1]))
-        for _ in range(MIX_STEPS):
+        for power in powers:
             shares = np.repeat(mix / mix.sum(axis=1, keepdims=True), sizes, axis=0)
             shares *= as_topic
             shares *= (counts / (np.einsum("ij->i", shares) + as_filler))[:, None]
-            # Squaring favours mixes of few topics, and lets them settle in a few steps.
-            mix = _per_document(shares, sizes) ** 2
+            mix = _per_document(shares, sizes) ** power
         return terms, sizes, shares
 
 

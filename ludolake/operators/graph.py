@@ -15,10 +15,13 @@ from pyspark.sql import functions as F
 from ludolake.operators.joins import lookup
 from ludolake.operators.lineage import materialize, materialize_with_total
 from ludolake.operators.local_components import first_reachable
+from ludolake.operators.ordered import number_rows
 from ludolake.session import shuffle_partitions
 
 Deliver = Callable[[DataFrame], DataFrame]
 
+_LABEL_BITS = 32
+
 
 @contextmanager
 def resident_edges(edges: DataFrame, sender: str) -> Iterator[Deliver]:
@@ -35,6 +38,7 @@ def resident_edges(edges: DataFrame, sender: str) -> Iterator[Deliver]:
     resident = (
         edges.withColumn("_salt", F.pmod(F.hash(*edges.columns), salts))
         .repartition(partitions, sender, "_salt")
+        .sortWithinPartitions(sender, "_salt")
         .persist()
     )
     resident.count()
@@ -88,22 +92,30 @@ def propagate_labels(edges: DataFrame, iterations: int) -> DataFrame:
     """Synchronous label propagation over undirected edges, as ``node`` and ``label``.
 
     Each node starts with its own name and takes the label that is most frequent among itself and
-    its neighbours, the smallest on a tie.
+    its neighbours, the smallest on a tie. There may be up to two billion nodes.
     """
-    a, b = edges.columns
-    voters = edges.select(F.stack(F.lit(4), a, b, b, a, a, a, b, b).alias("node", "listener"))
-    labels = edges.select(F.explode(F.array(a, b)).alias("node")).distinct()
-    labels = materialize(labels.withColumn("label", F.col("node")))
+    edges = edges.toDF("a", "b")
+    names = edges.select(F.explode(F.array("a", "b")).alias("name")).distinct()
+    # Numbers in the order of the names are cheaper to shuffle, and need no sorting to aggregate.
+    names = materialize(number_rows(names, ["name"], "number"))
+    numbered = lookup(lookup(edges, names.toDF("a", "x"), "a"), names.toDF("b", "y"), "b")
+    voters = numbered.select(
+        F.stack(F.lit(4), "x", "y", "y", "x", "x", "x", "y", "y").alias("node", "listener")
+    )
+    labels = names.select(F.col("number").alias("node"), F.col("number").alias("label"))
+    # The least of these has the most votes and, in its low bits, the smallest label.
+    ballot = F.col("label") - F.count("*") * 2**_LABEL_BITS
     with resident_edges(voters.distinct(), "node") as deliver:
         for _ in range(iterations):
             labels = materialize(
                 deliver(labels)
                 .groupBy(F.col("listener").alias("node"), "label")
-                .agg((-F.count("*")).alias("rarity"))
+                .agg(ballot.alias("ballot"))
                 .groupBy("node")
-                .agg(F.min(F.struct("rarity", "label"))["label"].alias("label"))
+                .agg(F.min("ballot").bitwiseAND(2**_LABEL_BITS - 1).alias("label"))
             )
-    return labels
+    named = lookup(labels.join(names.toDF("a", "node"), "node"), names.toDF("b", "label"), "label")
+    return named.select("a", "b").toDF("node", "label")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Adopting files that already lie in storage, and querying tables by name."""
+"""Stored queries that take table names and values as parameters."""
 
 from __future__ import annotations
 
@@ -12,9 +12,7 @@ from ludolake.schemas import raw_schema
 from ludolake.sources.datasets import ParquetExports
 from ludolake.sources.lakehouse import Lakehouse
 from ludolake.sources.storage import StoragePath
-from ludolake.sources.tables import Table, quote_name, quote_text
-
-FOLDER_COLUMN = "source_folder"
+from ludolake.sources.tables import quote_name
 
 COUNTRY_LOOKUP = "SELECT * FROM IDENTIFIER(:table) WHERE country = :country"
 
@@ -22,41 +20,6 @@ COUNTRY_LOOKUP = "SELECT * FROM IDENTIFIER(:table) WHERE country = :country"
 SAMPLE_COUNTRIES = ("Ardovia", "Côte d'Ambrel", "x' OR '1'='1")
 
 
-def _folders_of(table: Table) -> Table:
-    return table.namespace.table(f"{table.name}_folders", partition_by=FOLDER_COLUMN)
-
-
-def register_folder(table: Table, folder: str) -> None:
-    """Make a folder of Parquet files readable under the table's name, without copying it.
-
-    Each adopted folder becomes a partition of ``<name>_folders``. The name itself is a view
-    that has exactly the files' columns.
-    """
-    spark, folders = table.spark, _folders_of(table)
-    folders.create(spark.read.parquet(folder).schema.add(FOLDER_COLUMN, "string"))
-    add_folder(table, folder)
-    spark.sql(
-        f"CREATE VIEW IF NOT EXISTS {table.identifier} AS "
-        f"SELECT * EXCEPT ({FOLDER_COLUMN}) FROM {folders.identifier}"
-    )
-
-
-def add_folder(table: Table, folder: str) -> None:
-    """Add the files of another folder to a registered table. Adding it again changes nothing."""
-    spark, folders = table.spark, _folders_of(table)
-    if not StoragePath(spark, folder).is_folder():
-        raise NotADirectoryError(folder)
-    expected, found = folders.read().drop(FOLDER_COLUMN), spark.read.parquet(folder)
-    if dict(found.dtypes) != dict(expected.dtypes):
-        raise ValueError(f"{folder} has the columns {found.dtypes}, not {expected.dtypes}")
-    location = StoragePath(spark, folder).qualified()
-    spark.sql(
-        f"ALTER TABLE {folders.identifier} ADD IF NOT EXISTS "
-        f"PARTITION ({FOLDER_COLUMN} = {quote_text(location)}) LOCATION {quote_text(location)}"
-    )
-    spark.catalog.refreshTable(folders.identifier)
-
-
 def rows_of_country(spark: SparkSession, schema: str, table: str, country: str) -> DataFrame:
     """The rows of a named table that have exactly this country. Fails if there is no such table.
 

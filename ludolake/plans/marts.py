@@ -18,6 +18,7 @@ from ludolake.operators.joins import lookup
 from ludolake.operators.rows import complete, elements, latest_per_key
 
 REVIEW_TOTALS = ("reviews_cnt", "positive_cnt", "hours")
+PLAYER_INPUTS = ("playerid", "gameid", "recommended", "hours_played", "helpful", "funny")
 PLAYER_TOTALS = (*REVIEW_TOTALS, "helpful", "funny")
 
 # Dollar price ranges from cheapest to dearest: label, lowest price, first price beyond it.
@@ -101,7 +102,7 @@ def market_overview(
 
 def player_game_totals(reviews_l: DataFrame) -> DataFrame:
     """The ``PLAYER_TOTALS`` of each player and game, which spreads out prolific players."""
-    counted = complete(reviews_l, "recommended", "hours_played", "helpful", "funny")
+    counted = complete(reviews_l, *PLAYER_INPUTS)
     return counted.groupBy("playerid", "gameid").agg(
         *verdict_counts(), F.sum(minutes_to_hours()).alias("hours"), *sums("helpful", "funny")
     )

@@ -76,17 +76,13 @@ def read_export_in_splits(spark: SparkSession, path: str, schema: StructType) ->
         F.col("value").alias("line"),
         leaves_quote_open(F.col("value")).alias("toggles"),
     )
-    record = F.col("record")
-    fields = F.when(
-        leaves_quote_open(record), F.raise_error(F.concat(F.lit("Unclosed quote in "), "file"))
-    ).otherwise(split_fields(record))
     checked = F.when(F.size("fields") == len(schema), F.col("fields")).otherwise(
         F.raise_error(F.concat(F.lit(f"A record without {len(schema)} fields in "), "file"))
     )
     return (
         # Splits and line numbers can change with the cluster's size, so they are fixed once.
         _records(materialize(lines))
-        .select("file", fields.alias("fields"))
+        .select("file", split_fields(F.col("record")).alias("fields"))
         .select(checked.alias("fields"))
         .select([F.col("fields")[index].alias(name) for index, name in enumerate(schema.names)])
     )
@@ -120,11 +116,16 @@ def _splits_starting_inside_quotes(lines: DataFrame) -> DataFrame:
         F.count_if("toggles").alias("toggle_cnt"),
         F.min(F.when(F.col("toggles"), F.col("line_no"))).alias("closing_line_no"),
     )
-    earlier = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    file = Window.partitionBy("file")
+    earlier = file.orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
     last_with_toggle = F.max(F.when(F.col("toggle_cnt") > 0, F.col("split"))).over(earlier)
+    # This fails before the rest of such a file is gathered into a single record.
+    inside = F.when(
+        F.sum("toggle_cnt").over(file) % 2 == 1,
+        F.raise_error(F.concat(F.lit("Unclosed quote in "), "file")),
+    ).otherwise(F.sum("toggle_cnt").over(earlier) % 2 == 1)
     return materialize(
-        splits.withColumn("opening_split", last_with_toggle)
-        .withColumn("inside", F.sum("toggle_cnt").over(earlier) % 2 == 1)
+        splits.withColumns({"opening_split": last_with_toggle, "inside": inside})
         .where("inside")
         .select("file", "split", "opening_split", "closing_line_no")
     )

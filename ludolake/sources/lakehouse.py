@@ -7,9 +7,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ludolake.sources.adopted import AdoptedTable
 from ludolake.sources.journal import Journal
 from ludolake.sources.storage import StoragePath, scratch_path
-from ludolake.sources.tables import SESSION_CATALOG, Namespace
+from ludolake.sources.tables import SESSION_CATALOG, Namespace, ParquetTable
 
 LAYERS = ("staging", "bronze", "silver", "gold")
 
@@ -38,7 +39,7 @@ class Lakehouse:
             name = spark.conf.get(NAMESPACE_SETTING.format(layer=layer), layer)
             layers[layer] = Namespace(spark, name, f"{location}/{layer}", catalog)
             if catalog == SESSION_CATALOG:
-                layers[layer].attach_stored_tables()
+                _attach_stored_tables(layers[layer])
         return cls(spark, location, **layers)
 
     @classmethod
@@ -73,3 +74,10 @@ class Lakehouse:
     def journal(self, run_id: str) -> Journal:
         """The record of one run. Using the same id again resumes that run."""
         return Journal(StoragePath(self.spark, self.location) / "journal" / run_id)
+
+
+def _attach_stored_tables(namespace: Namespace) -> None:
+    """Register the tables that earlier runs left, for a catalog that forgets them."""
+    for name in namespace.folder.names():
+        ParquetTable(namespace, name).attach()
+        AdoptedTable(namespace, name).attach()

@@ -69,11 +69,6 @@ class Namespace:
         kind = ParquetTable if self.catalog == SESSION_CATALOG else Table
         return kind(self, name, partition_by)
 
-    def attach_stored_tables(self) -> None:
-        """Register the tables that earlier runs left here, for a catalog that forgets them."""
-        for name in self.folder.names():
-            ParquetTable(self, name).attach()
-
     def superseded_folders(self) -> list[str]:
         """The editions that no table here reads any more, for a retention policy to expire."""
         tables = [ParquetTable(self, name) for name in self.folder.names()]
@@ -201,16 +196,15 @@ class ParquetTable(Table):
         self.attach()
 
     def replace_partitions(self, rows: DataFrame, values: Sequence[PartitionValue]) -> None:
-        column = F.col(self.partition_by)
-        rows = self._conform(rows).where(column.isin(*values))
-        emptied = set(self.partitions()) & {str(value) for value in values}
-        if emptied:
-            emptied -= {str(value) for (value,) in rows.select(column).distinct().collect()}
+        rows = self._conform(rows).where(F.col(self.partition_by).isin(*values))
+        edition = self._newest_edition()
+        folders = {str(value): edition / f"{self.partition_by}={value}" for value in values}
+        old_files = {value: names for value, folder in folders.items() if (names := folder.names())}
         # The table's overwrite mode is dynamic: Spark stages the new files and swaps them in
         # when the job commits, but it leaves partitions that get no rows as they are.
         rows.write.insertInto(self.identifier, overwrite=True)
         no_rows = f"SELECT {', '.join(['NULL'] * (len(rows.columns) - 1))} WHERE false"
-        for value in emptied:
+        for value in [value for value in old_files if folders[value].names() == old_files[value]]:
             partition = f"{quote_name(self.partition_by)} = {quote_text(value)}"
             self.spark.sql(f"INSERT OVERWRITE {self.identifier} PARTITION ({partition}) {no_rows}")
         self.spark.catalog.refreshTable(self.identifier)

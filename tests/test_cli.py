@@ -107,3 +107,8 @@ def test_superseded_editions_are_listed_and_left_in_place(run, reopen_lake, tmp_
         (True, True),
         (False, True),
     ]
+
+
+def test_missing_input_is_named_and_told_apart_from_a_failed_check(run, capsys):
+    assert run("check") == 2
+    assert "games_list" in capsys.readouterr().err

@@ -12,6 +12,7 @@ from ludolake.operators.rows import literal_rows
 from ludolake.plans import bronze, catalog, federation, staging
 from ludolake.quality.reconcile import column_checksums, table_volumes
 from ludolake.schemas import RAW_TABLES
+from ludolake.sources.adopted import AdoptedTable
 from ludolake.sources.datasets import ParquetExports
 from ludolake.sources.jdbc import UPLOAD_ATTEMPTS, Database
 from ludolake.sources.tables import run_script
@@ -183,22 +184,23 @@ def test_refused_exchange_leaves_the_published_rows(spark, database):
     assert tuples(database.read(spark, "never_null")) == [(0,), (1,)]
 
 
-def test_registered_folders_are_read_in_place(spark, lake, tmp_path, players):
+def test_registered_folders_are_read_in_place(spark, lake, reopen_lake, tmp_path, players):
     older, newer, other = (str(tmp_path / "files" / name) for name in ("old", "it's new", "other"))
     players.write.parquet(older)
     players.write.parquet(newer)
     spark.range(1).write.parquet(other)
-    before, table = file_states(tmp_path), lake.bronze.table("adopted")
+    before, table = file_states(tmp_path), AdoptedTable(lake.bronze, "adopted")
 
-    catalog.register_folder(table, older)
+    table.add_folder(older)
     assert_same_rows(table.read(), PLAYERS)
     for _ in range(2):
-        catalog.add_folder(table, newer)
+        table.add_folder(newer)
     with pytest.raises(ValueError, match="columns"):
-        catalog.add_folder(table, other)
+        table.add_folder(other)
     with pytest.raises(NotADirectoryError):
-        catalog.add_folder(table, str(next(Path(older).glob("*.parquet"))))
+        table.add_folder(str(next(Path(older).glob("*.parquet"))))
     assert_same_rows(table.read(), PLAYERS * 2)
+    assert_same_rows(reopen_lake().raw("adopted"), PLAYERS * 2)
     assert file_states(tmp_path) == before
 
 

@@ -14,6 +14,7 @@ from ludolake.operators.graph import connected_components
 from ludolake.operators.itemsets import frequent_pairs_and_triples
 from ludolake.operators.rows import literal_rows
 from ludolake.operators.sequences import successions, with_session_start
+from ludolake.operators.tags import members_per_tag
 from tests.support import tuples
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -111,6 +112,13 @@ def test_frequent_sets_are_complete(spark, baskets):
     assert tuples(found) == sorted((list(items), n) for items, n in counts.items() if n >= 4)
 
 
+def test_members_are_counted_once_under_each_of_many_tags(spark, skewed, draw):
+    tags = [(item, draw.randrange(200)) for item in range(45) for _ in range(30)]
+    members = {(tag, member) for item, member in skewed for tagged, tag in tags if item == tagged}
+    found = members_per_tag(*(literal_rows(spark, rows, "a int, b int") for rows in (skewed, tags)))
+    assert dict(tuples(found)) == Counter(tag for tag, _ in members)
+
+
 def levenshtein(a: str, b: str) -> int:
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, start=1):
