@@ -8,6 +8,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ludolake.session import shuffle_partitions
 from ludolake.sources.storage import scratch_path
 
 _UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}"
@@ -22,8 +23,11 @@ def tokens(text: Column | str) -> Column:
 
 def fit_and_reload(pipeline: Pipeline, training: DataFrame, path: str | None) -> PipelineModel:
     """Train, save to a new folder and load from there, so that what scores is what was saved."""
-    path = path or scratch_path(training.sparkSession, "model")
-    pipeline.fit(training).save(path)
+    spark = training.sparkSession
+    path = path or scratch_path(spark, "model")
+    # Every task sends on a summary of the model's size, so their number must not follow the data.
+    tasks = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    pipeline.fit(training.coalesce(tasks)).save(path)
     return PipelineModel.load(path)
 
 

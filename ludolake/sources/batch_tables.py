@@ -38,7 +38,7 @@ class BatchTable:
     ):
         self.table = namespace.table(name, partition_by=BATCH)
         self.table.create(_with_column(schema, StructField(BATCH, LongType())))
-        self._max_batches = max_batches
+        self.max_batches = max_batches
 
     def batches(self) -> list[int]:
         """The numbers of the stored batches, in order."""
@@ -64,7 +64,7 @@ class BatchTable:
         stored = self.batches()
         if stored and batch_no < stored[-1]:
             raise ValueError(f"{self.table.identifier} is already past batch {batch_no}")
-        if self._max_batches and len(stored) >= self._max_batches and batch_no > stored[-1]:
+        if self.max_batches and len(stored) >= self.max_batches and batch_no > stored[-1]:
             self.compact()
         self.table.replace_partitions(rows.withColumn(BATCH, F.lit(batch_no)), [batch_no])
 

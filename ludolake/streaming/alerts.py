@@ -9,7 +9,7 @@ from ludolake.analytics.reviews import is_burst
 from ludolake.functions.measures import sums
 from ludolake.functions.scalars import SECONDS_PER_DAY, boolean, epoch, utc_day
 from ludolake.operators.rows import complete, union_all
-from ludolake.sources.batch_tables import BatchTable
+from ludolake.sources.batch_tables import DEFAULT_MAX_BATCHES, BatchTable
 from ludolake.sources.tables import Namespace
 from ludolake.streaming.job import StreamJob
 
@@ -39,6 +39,7 @@ class BurstAlerts(StreamJob):
             self.name,
             "kind string, gameid string, day date, reviews_cnt bigint, negative_cnt bigint, "
             "row_id string",
+            DEFAULT_MAX_BATCHES,
         )
 
     def transform(self, raw: DataFrame) -> DataFrame:

@@ -1,11 +1,13 @@
 """Stream jobs under late rows and restarts. The last batch of each is stored and then redone."""
 
+import os
 from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from ludolake.sources.batch_tables import BatchTable
 from ludolake.sources.datasets import ParquetExports
 from ludolake.streaming.aggregates import LatestPrices, LiveOverview, TrendingWindows
 from ludolake.streaming.alerts import BurstAlerts
@@ -139,3 +141,26 @@ def test_late_rows_are_diverted_although_their_day_had_no_reviews(run_stream):
         written("2024-01-08 23:59:59", "2024-01-09"),
     )
     assert tuples(job.diverted().select("row_id")) == [("1969-12-31",), ("2024-01-08 23:59:59",)]
+
+
+@pytest.mark.parametrize("kind", [TrendingWindows, ReviewVersions, BurstAlerts])
+def test_merging_batches_under_a_running_stream_changes_no_result(lake, tmp_path, kind):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for week in range(4):
+        moments = [7 * week * DAY] * 5 + [0]
+        rows = [
+            review(review_id=n, text_created=moment, text_updated=moment, recommended=False)
+            for n, moment in enumerate(moments)
+        ]
+        pq.write_table(arrow_table("reviews_l", rows), landing / f"{week}.parquet")
+        os.utime(landing / f"{week}.parquet", (week + 1, week + 1))
+
+    plain, merging = kind(lake.silver), kind(lake.gold)
+    tables = [table for table in vars(merging).values() if isinstance(table, BatchTable)]
+    for table in tables:
+        table.max_batches = 2
+    for query in [job.start(str(landing), files_per_batch=1) for job in (plain, merging)]:
+        query.awaitTermination()
+    assert all(len(table.batches()) == 2 for table in tables)
+    assert tuples(merging.read()) == tuples(plain.read()) != []

@@ -9,9 +9,11 @@ from pyspark.sql.types import StructType
 
 from ludolake.concurrency import PARALLEL_LOADS_SETTING, run_each
 from ludolake.operators.lineage import materialize
-from ludolake.operators.rows import literal_rows
+from ludolake.operators.rows import literal_rows, spread
 from ludolake.sources.batch_tables import BatchTable, KeyedTable
+from ludolake.sources.jdbc import Database
 from ludolake.sources.storage import CHECKPOINT_SETTING
+from ludolake.sources.tables import Namespace
 from tests.support import file_states, tuples
 
 COLUMNS = "name string, size int"
@@ -37,6 +39,28 @@ def test_load_replaces_unless_asked_to_append(lake, rows):
     assert tuples(table.read()) == [("b", 2), ("c", 3)]
 
 
+def test_tables_of_another_catalog_are_written_through_it(spark, tmp_path, rows):
+    Database.in_process(spark).register_catalog(spark, "outside")
+    table = Namespace(spark, "APP", str(tmp_path), "outside").table("THINGS")
+    schema = StructType.fromDDL(COLUMNS)
+    table.load(rows(("a", 1)), schema)
+    table.load(rows(("b", 2)), schema)
+    table.load(rows(("c", 3)), schema, append=True)
+    assert tuples(table.read()) == [("b", 2), ("c", 3)]
+    table.replace(spark.range(1))
+    assert tuples(spark.table("outside.APP.THINGS")) == [(0,)]
+    assert not any(tmp_path.iterdir())
+
+
+def test_only_input_too_small_for_all_cores_is_spread(spark, tmp_path, monkeypatch):
+    folder = str(tmp_path / "100% odd name")
+    spark.range(100, numPartitions=1).write.parquet(folder)
+    stored = spark.read.parquet(folder)
+    assert spread(stored).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    monkeypatch.setattr("ludolake.operators.rows._ROW_GROUP_BYTES", 1)
+    assert spread(stored) is stored
+
+
 @pytest.mark.parametrize("partition_by", [None, "size"])
 @pytest.mark.parametrize("write", ["overwrite", "append", "replace"])
 def test_failed_write_changes_nothing(lake, reopen_lake, rows, failing, write, partition_by):
