@@ -21,9 +21,7 @@ def _with_delivered(data: Dataset, records: DataFrame, table: str) -> DataFrame:
     if rules is GAME_PRICES:
         # Silver has lost the crawl dates that decide whether a delivered price is the latest.
         return rules.clean(union_all([data.raw(table), delivered]), on_unreadable="skip")
-    return data.cleaned(table).select(rules.schema.names).union(
-        rules.clean(delivered, on_unreadable="skip")
-    )
+    return union_all([data.cleaned(table), rules.clean(delivered, on_unreadable="skip")])
 
 
 def _per_game(silver_tables: list[DataFrame], name: str) -> DataFrame:

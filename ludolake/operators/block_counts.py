@@ -32,6 +32,14 @@ def _spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
 
 
+def _tally(values: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values in order, and the total weight of each. Most weights are 1."""
+    distinct, totals = np.unique(values, return_counts=True)
+    heavy = np.flatnonzero(weights > 1)
+    np.add.at(totals, np.searchsorted(distinct, values[heavy]), weights[heavy] - 1)
+    return distinct, totals
+
+
 class BlockCounter:
     """Counts, for each anchor item of a block, the baskets it shares with every other item.
 
@@ -56,6 +64,7 @@ class BlockCounter:
         items, anchors = np.searchsorted(codes, items), np.searchsorted(codes, anchors)
         starts = np.repeat(np.cumsum(sizes) - sizes, anchors_per_basket)
         lengths = np.repeat(sizes, anchors_per_basket)
+        copies = np.repeat(baskets["copies"].to_numpy(), anchors_per_basket)
 
         passes = int(lengths.sum()) // _PASS_WORK + 1
         pass_of_anchor = anchors % passes
@@ -63,7 +72,7 @@ class BlockCounter:
             now = np.flatnonzero(pass_of_anchor == number)
             partners = items[_spans(starts[now], lengths[now])]
             cells = np.repeat(anchors[now] * len(codes), lengths[now]) + partners
-            cells, counts = np.unique(cells, return_counts=True)
+            cells, counts = _tally(cells, np.repeat(copies[now], lengths[now]))
             code, other = (codes[index] for index in np.divmod(cells, len(codes)))
             kept = self._worth_returning(code, other, counts)
             yield pa.record_batch(

@@ -3,9 +3,10 @@
 This is the product of a sparse matrix with its own transpose. A self-join would shuffle a row
 for every pair in every basket. Here the items are dealt into blocks of bounded work instead. A
 task receives the baskets that touch its block as arrays, counts with NumPy and returns only the
-pairs that qualify. Two kinds of hot keys get their own treatment, without changing the result:
+pairs that qualify. Three kinds of hot keys get their own treatment, without changing the result:
 
 * An item in very many baskets is counted in several blocks, and Spark adds the parts.
+* Of baskets with the same items only one is expanded, and it counts for all its copies.
 * The ``min_shared - 1`` largest baskets are never expanded. They cannot make a pair qualify on
   their own, so each item carries a flag for them, and they are added to the pairs found without.
 """
@@ -36,16 +37,19 @@ def _flags(code: str) -> Column:
     return F.col(code).bitwiseAND(2**FLAG_BITS - 1)
 
 
-def _measure_baskets(members: DataFrame, set_aside: int) -> tuple[list, float, int]:
-    """The largest baskets, and the pair visits and entries of all the others."""
-    sizes = materialize(members.groupBy("basket").count())
-    largest = [row.basket for row in sizes.orderBy(F.desc("count"), "basket").take(set_aside)]
-    work, entries = (
-        sizes.where(~F.col("basket").isin(largest))
-        .agg(F.sum(F.pow("count", 2)), F.sum("count"))
-        .first()
+def _choose_baskets(members: DataFrame, set_aside: int) -> tuple[list, DataFrame]:
+    """The largest baskets, and of the others one per content, with its ``size`` and ``copies``."""
+    # Contents are compared by a 128-bit fingerprint that doesn't depend on the order of the items.
+    content = F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), "item")) for seed in range(2)))
+    baskets = materialize(
+        members.groupBy("basket").agg(F.count("*").alias("size"), content.alias("content"))
+    )
+    largest = [row.basket for row in baskets.orderBy(F.desc("size"), "basket").take(set_aside)]
+    return largest, materialize(
+        baskets.where(~F.col("basket").isin(largest) & (F.col("size") > 1))
+        .groupBy("size", "content")
+        .agg(F.min("basket").alias("basket"), F.count("*").alias("copies"))
     )
-    return largest, work or 1.0, entries or 1
 
 
 def _item_codes(members: DataFrame, largest: list, min_shared: int) -> DataFrame:
@@ -64,8 +68,10 @@ def _item_codes(members: DataFrame, largest: list, min_shared: int) -> DataFrame
     return materialize(number_rows(items, ["item"], "number").select("item", checked.alias("code")))
 
 
-def _baskets_by_block(entries: DataFrame, blocks: int, split_above: int) -> DataFrame:
-    """One row per basket and block that it touches: its items there and all of its items."""
+def _baskets_by_block(
+    entries: DataFrame, chosen: DataFrame, blocks: int, split_above: int
+) -> DataFrame:
+    """One row per chosen basket and block that it touches: its items there and all of its items."""
     pieces = F.ceil(_size("code") / split_above)
     piece = F.pmod(F.xxhash64("basket"), pieces)
     return (
@@ -73,9 +79,9 @@ def _baskets_by_block(entries: DataFrame, blocks: int, split_above: int) -> Data
         .agg(F.collect_list("code").alias("anchors"))
         .groupBy("basket")
         .agg(F.collect_list(F.struct("block", "anchors")).alias("parts"))
-        .select(F.flatten("parts.anchors").alias("items"), "parts")
-        .where(F.size("items") > 1)
-        .select("items", F.inline("parts"))
+        .join(chosen, "basket")
+        .select(F.flatten("parts.anchors").alias("items"), "copies", "parts")
+        .select("items", "copies", F.inline("parts"))
     )
 
 
@@ -95,7 +101,8 @@ def shared_baskets(
     column ``by``, with ties going to the smaller name.
     """
     members = members.toDF("basket", "item")
-    largest, work, entries = _measure_baskets(members, min(min_shared - 1, FLAG_BITS))
+    largest, chosen = _choose_baskets(members, min(min_shared - 1, FLAG_BITS))
+    work, entries = (n or 1 for n in chosen.agg(F.sum(F.pow("size", 2)), F.sum("size")).first())
     cores = members.sparkSession.sparkContext.defaultParallelism
     blocks = max(cores, math.ceil(work / block_work))
     # An item is split when its baskets, at their usual size, would fill a quarter of a block.
@@ -107,7 +114,7 @@ def shared_baskets(
     in_largest = F.bit_count(_flags("code").bitwiseAND(_flags("other_code")))
     either = F.col("item_baskets") + F.col("other_baskets") - F.col("shared")
     pairs = (
-        _baskets_by_block(expanded, blocks, split_above)
+        _baskets_by_block(expanded, chosen, blocks, split_above)
         .repartitionById(blocks, F.col("block").cast("int"))
         .mapInArrow(counter.count, "code long, other_code long, count long")
         .groupBy("code", "other_code")

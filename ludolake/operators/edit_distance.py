@@ -4,15 +4,21 @@ Each known text is cut into equal parts. Two edits spoil two parts at most, so a
 edits contains all the other parts, moved by no more than the characters gained or lost. Both
 sides are therefore joined on what is left when two parts are cut out, and the matches verified.
 Each text gives a fixed number of such signatures, however long it is.
+
+Many known texts can share a signature, like the chapters of a series with a long name. They
+differ only in the parts cut out, so those are cut in the same way, until no bucket is crowded.
 """
 
 from __future__ import annotations
 
 from itertools import combinations, product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ludolake.operators.joins import lookup
+from ludolake.operators.lineage import materialize, materialize_with_total
+from ludolake.operators.rows import union_all
 from ludolake.session import shuffle_partitions
 
 MAX_EDITS = 2
@@ -20,6 +26,8 @@ MAX_EDITS = 2
 # With more parts a signature keeps more of the text and matches fewer strangers, at the price of
 # more signatures.
 PARTS = 10
+# Comparing a text with up to this many others costs less than cutting it once more.
+MAX_BUCKET = 200
 
 Cut = tuple[int, int, int, int]
 
@@ -40,42 +48,67 @@ def _edited_cuts() -> list[Cut]:
     return one_edit_each + both_in_one + both_in_last
 
 
-def _with_signatures(rows: DataFrame, column: str, cuts: list[Cut]) -> DataFrame:
-    text = F.col(column)
+def _cut(rows: DataFrame, cuts: list[Cut]) -> DataFrame:
+    """Cut ``_rest`` in each way. What is kept refines ``_bucket``; the cut parts are the rest."""
+    text = F.col("_rest")
     first, second, first_growth, second_growth = (F.col("_cut")[i] for i in range(4))
-    known_length = F.length(text) - first_growth - second_growth
-
-    def kept(from_part, to_part, moved_by):
-        start, end = ((known_length * part / PARTS).cast("int") for part in (from_part, to_part))
-        return F.substring(text, start + moved_by + 1, end - start)
-
-    signature = F.xxhash64(
-        known_length,
-        first,
-        second,
-        kept(0, first, 0),
-        kept(first + 1, second, first_growth),
-        kept(second + 1, PARTS, first_growth + second_growth),
+    known_length = F.col("_length") - first_growth - second_growth
+
+    def parts(start_part, end_part, moved_by, grown_by=0) -> Column:
+        start, end = ((known_length * part / PARTS).cast("int") for part in (start_part, end_part))
+        return F.substring(text, start + moved_by + 1, end - start + grown_by)
+
+    kept = [
+        parts(0, first, 0),
+        parts(first + 1, second, first_growth),
+        parts(second + 1, PARTS, first_growth + second_growth),
+    ]
+    bucket = F.xxhash64("_bucket", known_length, first, second, *kept)
+    rest = F.concat(
+        parts(first, first + 1, 0, first_growth),
+        parts(second, second + 1, first_growth, second_growth),
     )
     all_cuts = F.expr(f"array({', '.join(f'array{cut}' for cut in cuts)})")
     return (
-        rows.repartition(shuffle_partitions(rows.sparkSession))
+        rows.withColumn("_length", F.length(text))
+        .repartition(shuffle_partitions(rows.sparkSession))
         .withColumn("_cut", F.explode(all_cuts))
-        .select(*rows.columns, signature.alias("_signature"))
+        .withColumns({"_bucket": bucket, "_rest": rest})
+        .select(rows.columns)
     )
 
 
-def within_two_edits(probes: DataFrame, probe: str, known: DataFrame, text: str) -> DataFrame:
+def _candidates(probes: DataFrame, known: DataFrame, max_bucket: int) -> DataFrame:
+    probes, known = _cut(probes, _edited_cuts()), _cut(known, _exact_cuts())
+    # Texts that differ in just two characters are all within reach, so cutting gains nothing.
+    divisible = known.where(F.length("_rest") > MAX_EDITS)
+    crowded, crowded_cnt = materialize_with_total(
+        divisible.groupBy("_bucket").count().where(F.col("count") > max_bucket), F.count("*")
+    )
+    found = []
+    if crowded_cnt:
+        inside = (lookup(rows, crowded, "_bucket", "left_semi") for rows in (probes, known))
+        found.append(_candidates(*map(materialize, inside), max_bucket))
+        known = lookup(known, crowded, "_bucket", "left_anti")
+    # Spark sizes both sides before they are multiplied and would take them for broadcastable.
+    direct = probes.drop("_rest").join(known.drop("_rest").hint("merge"), "_bucket")
+    return union_all([direct.drop("_bucket"), *found])
+
+
+def within_two_edits(
+    probes: DataFrame, probe: str, known: DataFrame, text: str, max_bucket: int = MAX_BUCKET
+) -> DataFrame:
     """All pairs of rows whose texts are within Levenshtein distance 2, with that ``distance``.
 
-    A pair may come more than once. The two frames must not share column names.
+    A pair may come more than once. The two frames are read several times, and must not share
+    column names.
     """
-    # Spark sizes both sides before they are multiplied and would take them for broadcastable.
-    candidates = _with_signatures(probes, probe, _edited_cuts()).join(
-        _with_signatures(known, text, _exact_cuts()).hint("merge"), "_signature"
+    probes, known = (
+        rows.withColumns({"_rest": F.col(column), "_bucket": F.lit(0)})
+        for rows, column in ((probes, probe), (known, text))
     )
     return (
-        candidates.drop("_signature")
+        _candidates(probes, known, max_bucket)
         .withColumn("distance", F.levenshtein(probe, text, MAX_EDITS))
         .where(F.col("distance") >= 0)
     )

@@ -41,27 +41,26 @@ def _count_triples(members: DataFrame, pairs: DataFrame) -> DataFrame:
     """Count only the triples whose three pairs are all frequent, as no other can be.
 
     A basket is cut down to the items in frequent pairs and intersected with each item's list of
-    frequent partners, so its other combinations are never formed.
+    frequent partners, so its other combinations are never formed. Baskets that are then equal are
+    worked on once.
     """
     partners = pairs.groupBy("item").agg(F.collect_list("other").alias("partners"))
     paired = pairs.select(F.explode(F.array("item", "other")).alias("item")).distinct()
     grown = (
         lookup(members, paired, "item", "left_semi")
-        .repartition(shuffle_partitions(members.sparkSession), "basket")
         .groupBy("basket")
-        .agg(F.collect_list("item").alias("candidates"))
+        .agg(F.sort_array(F.collect_list("item")).alias("candidates"))
+        .groupBy("candidates")
+        .count()
+        .repartition(shuffle_partitions(members.sparkSession))
     )
     chosen: list[str] = []
     for item in "ab":
-        extended = elements(
-            grown.where(F.size("candidates") >= 3 - len(chosen)),
-            "candidates",
-            item,
-            *chosen,
-            "candidates",
-        )
+        promising = grown.where(F.size("candidates") >= 3 - len(chosen))
+        extended = elements(promising, "candidates", item, *promising.columns)
         chosen.append(item)
         grown = lookup(extended, partners.toDF(item, "partners"), item).select(
-            *chosen, F.array_intersect("candidates", "partners").alias("candidates")
+            *chosen, "count", F.array_intersect("candidates", "partners").alias("candidates")
         )
-    return elements(grown, "candidates", "c", *chosen).groupBy("a", "b", "c").count()
+    triples = elements(grown, "candidates", "c", *chosen, "count")
+    return triples.groupBy("a", "b", "c").agg(F.sum("count").alias("count"))

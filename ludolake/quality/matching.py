@@ -9,6 +9,7 @@ from ludolake.analytics.entities import id_keyed_reviews
 from ludolake.functions.text import folded, name_key
 from ludolake.operators.edit_distance import within_two_edits
 from ludolake.operators.joins import lookup
+from ludolake.operators.lineage import materialize
 from ludolake.operators.rows import union_all
 from ludolake.sources.datasets import Source, open_source
 
@@ -60,8 +61,10 @@ def fuzzy_title_match(spark: SparkSession, source: Source) -> DataFrame:
     """For each reviewed name that matches no title, the nearest game within two edits, if any."""
     data = open_source(spark, source)
     key = name_key("game_name")
-    titles = data.cleaned("games_list").groupBy(key.alias("title")).agg(F.min("gameid").alias("id"))
-    unmatched = (
+    titles = materialize(
+        data.cleaned("games_list").groupBy(key.alias("title")).agg(F.min("gameid").alias("id"))
+    )
+    unmatched = materialize(
         data.cleaned("reviews_m")
         .groupBy(key.alias("name_key"))
         .agg(F.count("*").alias("reviews_cnt"))

@@ -33,9 +33,10 @@ def skewed(draw):
 
 @pytest.fixture
 def baskets(draw):
-    """Baskets that nearly all hold one item, and three that hold most items."""
-    sizes = [55, 50, 45, *(draw.randint(0, 6) for _ in range(150))]
-    return [{"hot", *map(str, draw.sample(range(60), size))} for size in sizes]
+    """Baskets that all hold one item, three that hold most items, and many copies of one."""
+    sizes = [55, 50, 45, 9, *(draw.randint(0, 6) for _ in range(150))]
+    different = [{"hot", *map(str, draw.sample(range(60), size))} for size in sizes]
+    return [*different, different[1], *[different[3]] * 70]
 
 
 def members(spark, baskets):
@@ -147,6 +148,28 @@ def test_edit_distance_join_misses_no_position(spark):
     assert tuples(found.distinct()) == sorted(row for row in distances if row[2] <= 2)
 
 
+def test_edit_distance_join_misses_nothing_in_crowded_buckets(spark, draw):
+    def chapter() -> str:
+        start, end = ("".join(draw.choices("abc", k=draw.randint(3, 4))) for _ in range(2))
+        return f"{start} of the very same long saga, part {end}"
+
+    known = sorted({chapter() for _ in range(60)})
+    probes = set()
+    for text in known:
+        for _ in range(2):
+            at_either_end = (new for new in edited(text) if "of the very same long saga, p" in new)
+            probes.add(text := draw.choice(sorted(at_either_end)))
+    distances = ((probe, text, levenshtein(probe, text)) for probe in probes for text in known)
+    found = within_two_edits(
+        literal_rows(spark, zip(probes), "probe string"),
+        "probe",
+        literal_rows(spark, zip(known), "text string"),
+        "text",
+        max_bucket=3,
+    )
+    assert tuples(found.distinct()) == sorted(row for row in distances if row[2] <= 2)
+
+
 @pytest.mark.parametrize("batch_rows", ["1", "10000"])
 def test_components_of_a_long_chain_a_star_and_a_loner(spark, configure, draw, batch_rows):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows})
