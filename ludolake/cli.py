@@ -176,10 +176,22 @@ def build_silver(lake: Lakehouse, args: Arguments) -> None:
     )
 
 
-@command(APPEND)
+@command(
+    APPEND,
+    option("--collapse-names", action="store_true", help="overview: ignore spacing inside names"),
+    option("--reviews-m-unit", choices=["minutes", "hours"], default="minutes", help="overview"),
+    option("--dedupe-games", action="store_true", help="overview: one listing per game"),
+)
 def build_gold(lake: Lakehouse, args: Arguments) -> DataFrame:
     """Fill the four marts from silver, and show their data dictionary."""
-    gold.build_gold(lake, lake.gold, append=args.append)
+    gold.build_gold(
+        lake,
+        lake.gold,
+        append=args.append,
+        collapse_names=args.collapse_names,
+        reviews_m_unit=args.reviews_m_unit,
+        dedupe_games=args.dedupe_games,
+    )
     return gold.data_dictionary(lake.gold)
 
 

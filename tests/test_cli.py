@@ -34,6 +34,9 @@ def test_nightly_run_from_csv_to_the_serving_database(spark, run, reopen_lake, t
     assert run("check") == 1
     assert "FAILED: games_list.gameid" in capsys.readouterr().out
 
+    run("build-gold", "--dedupe-games")
+    assert reopen_lake().gold.table("dm_price_vs_feedback").read().first().reviews_total_cnt == 2
+
     run("report", "overview_corrected", "--save")
     saved = reopen_lake().gold.table("overview_corrected").read()
     assert tuples(saved) == [("1", "Moss Garden", 10.0, 2, 0.5, 2.0, 1)]
