@@ -29,10 +29,11 @@ def first_reachable(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         in_order = np.argsort(places)
         a, b = np.split(np.argsort(in_order)[ends.indices.to_numpy()], 2)
         nodes = ends.dictionary.take(in_order)
-        yield pa.record_batch({"node": nodes, "near": nodes.take(_roots(a, b, len(nodes)))})
+        near = nodes.take(smallest_connected(a, b, len(nodes)))
+        yield pa.record_batch({"node": nodes, "near": near})
 
 
-def _roots(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
+def smallest_connected(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
     """The smallest number connected to each number, by hooking trees together and flattening."""
     root = np.arange(size)
     while (root[a] != root[b]).any():
