@@ -50,9 +50,10 @@ class Chunking:
         for step in (1, 2, 4, 8):
             rolling[step:] += rolling[:-step] << step
         starts = np.arange(len(data))
-        early = _next_boundary(rolling, self.bits + self.normalisation)[self.smallest :][: len(data)]
-        late = _next_boundary(rolling, self.bits - self.normalisation)[self.normal :][: len(data)]
-        return np.where(early < starts + self.normal, early, np.minimum(late, starts + self.largest))
+        strict = _next_boundary(rolling, self.bits + self.normalisation)[self.smallest :]
+        loose = _next_boundary(rolling, self.bits - self.normalisation)[self.normal :]
+        early, late = strict[: len(data)], np.minimum(loose[: len(data)], starts + self.largest)
+        return np.where(early < starts + self.normal, early, late)
 
     def fingerprints(self, texts: pa.Array) -> pa.Array:
         data, offsets = flat_bytes(texts)

@@ -25,6 +25,12 @@ class Fold:
         return (checksum % self.modulus).eqNullSafe(self.remainder)
 
 
+# No model learns from its fold, so that its accuracy can be measured there.
+QUALITY_FOLD = Fold(remainder=2, modulus=4)
+LANGUAGE_FOLD = Fold(remainder=2, modulus=4)
+TOXICITY_FOLD = Fold(remainder=1, modulus=3)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of ``documents``, ``labels``, ``benchmark`` and ``pages``."""
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -33,3 +39,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The documents, in enough partitions to occupy every core."""
     return spread(read_table(spark, folder, "documents"))
+
+
+def read_training_rows(spark: SparkSession, folder: str, name: str, held_out: Fold) -> DataFrame:
+    """The rows of ``documents`` or ``labels`` that a model may learn from."""
+    return read_table(spark, folder, name).where(~held_out.holds())

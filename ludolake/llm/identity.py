@@ -13,6 +13,22 @@ def uniform(*columns: Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / float(2**53)
 
 
+def text_digest() -> Column:
+    """Tells apart different texts under one ``doc_id``."""
+    return F.xxhash64("text").alias("digest")
+
+
+def document_key() -> Column:
+    """What makes two rows the same document. As a struct, it also matches on a null id."""
+    return F.struct("doc_id", text_digest())
+
+
+def with_replaced(row: Column, names: list[str], **added: Column) -> list[Column]:
+    """The named fields of a packed row and then the added columns, which win a clash of names."""
+    own = {name: row[name] for name in names if name.lower() not in added}
+    return [column.alias(name) for name, column in (own | added).items()]
+
+
 def one_row_per_key(rows: DataFrame, **keys: Column) -> DataFrame:
     """The keys, and under ``row`` one whole row of those that share them, always the same one.
 

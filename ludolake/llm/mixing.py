@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ludolake.llm.identity import one_row_per_key, uniform
+from ludolake.llm.identity import one_row_per_key, text_digest, uniform, with_replaced
 from ludolake.llm.running import group_running_sum
 from ludolake.operators.joins import lookup
 from ludolake.operators.lineage import materialize
@@ -88,14 +88,15 @@ def source_targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
 
 
 def _identity() -> Column:
-    return F.struct(F.col("doc_id"), F.col("source"), F.xxhash64("text").alias("digest"))
+    return F.struct("doc_id", "source", text_digest()).alias("identity")
 
 
 def _allot(documents: DataFrame, recipe: Recipe) -> DataFrame:
     """Each row's ``identity`` and ``size``, its source's figures, and its number of ``copies``."""
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    sized = materialize(documents.select(_identity().alias("identity"), "source", size.alias("size")))
-    targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), recipe)
+    sized = materialize(documents.select(_identity(), "source", size.alias("size")))
+    sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
+    targets = source_targets(sources, recipe)
 
     # Joining on a struct lets the null source find its target too.
     keyed = {"source": F.struct("source")}
@@ -136,9 +137,9 @@ def mix_sources(documents: DataFrame, recipe: Recipe) -> DataFrame:
     column that is already named ``copy_no`` is replaced.
     """
     taken = _allot(documents, recipe).groupBy("identity").agg(F.sum("copies").alias("copies"))
-    own = [F.col("row")[name].alias(name) for name in documents.drop("copy_no").columns]
     return (
         one_row_per_key(documents, identity=_identity())
         .join(taken.where(F.col("copies") > 0), "identity")
-        .select(*own, F.explode(F.sequence(F.lit(1), "copies")).alias("copy_no"))
+        .withColumn("copy_no", F.explode(F.sequence(F.lit(1), "copies")))
+        .select(*with_replaced(F.col("row"), documents.columns, copy_no=F.col("copy_no")))
     )

@@ -5,21 +5,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ludolake.llm.corpus import TRAINING_MIX, Fold, read_documents, read_table
+from ludolake.llm.corpus import (
+    LANGUAGE_FOLD,
+    QUALITY_FOLD,
+    TOXICITY_FOLD,
+    TRAINING_MIX,
+    Fold,
+    read_documents,
+    read_table,
+    read_training_rows,
+)
+from ludolake.llm.decontamination import find_leaks
 from ludolake.llm.language import identify_language, train_languages
 from ludolake.llm.mixing import plan_mix
+from ludolake.llm.personal_data import personal_spans, train_personal_data
+from ludolake.llm.personal_patterns import KINDS
 from ludolake.llm.quality import GOOD_FROM, quality_score, train_quality
+from ludolake.llm.repeats import remove_repeats
+from ludolake.llm.simhash import near_duplicate_groups
 from ludolake.llm.toxicity import TOXIC_FROM, toxicity_score, train_toxicity
 
-# No model learns from its fold, so that its accuracy can be measured there.
-QUALITY_FOLD = Fold(remainder=2, modulus=4)
-LANGUAGE_FOLD = Fold(remainder=2, modulus=4)
-TOXICITY_FOLD = Fold(remainder=1, modulus=3)
-
-
-def _outside(fold: Fold, spark: SparkSession, folder: str, table: str) -> DataFrame:
-    return read_table(spark, folder, table).where(~fold.holds())
-
 
 def _scored(documents: DataFrame, fold: Fold, score: Column, threshold: float) -> DataFrame:
     scores = documents.select("doc_id", fold.holds().alias("held_out"), score.alias("score"))
@@ -28,15 +33,15 @@ def _scored(documents: DataFrame, fold: Fold, score: Column, threshold: float) -
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is good, learned from those labelled good and from no bad one."""
-    trusted = _outside(QUALITY_FOLD, spark, folder, "labels").where(F.col("quality") == 1)
-    model = train_quality(_outside(QUALITY_FOLD, spark, folder, "documents"), trusted)
+    trusted = read_training_rows(spark, folder, "labels", QUALITY_FOLD).where("quality = 1")
+    model = train_quality(read_training_rows(spark, folder, "documents", QUALITY_FOLD), trusted)
     score = quality_score(F.col("text"), model)
     return _scored(read_documents(spark, folder), QUALITY_FOLD, score, GOOD_FROM)
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is toxic, and whether the corpus filter would drop it."""
-    labels = _outside(TOXICITY_FOLD, spark, folder, "labels")
+    labels = read_training_rows(spark, folder, "labels", TOXICITY_FOLD)
     model = train_toxicity(read_table(spark, folder, "documents"), labels)
     score = toxicity_score(F.col("text"), model)
     return _scored(read_documents(spark, folder), TOXICITY_FOLD, score, TOXIC_FROM)
@@ -44,7 +49,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's likeliest language, how sure that is, and whether it is sure enough."""
-    model = train_languages(_outside(LANGUAGE_FOLD, spark, folder, "documents"))
+    model = train_languages(read_training_rows(spark, folder, "documents", LANGUAGE_FOLD))
     guess = identify_language(F.col("text"), model).alias("guess")
     return (
         read_documents(spark, folder)
@@ -62,3 +67,62 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the training mix takes from each document, beside its source's target."""
     return plan_mix(read_documents(spark, folder), TRAINING_MIX)
+
+
+def _listed(spans: Column) -> Column:
+    written = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+    return F.array_join(written, ",")
+
+
+def _count_of(kind: str, spans: Column) -> Column:
+    return F.size(F.filter(spans, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's personal data: counts and a digest of the standard forms, and all spans."""
+    tagger = train_personal_data(read_table(spark, folder, "documents"))
+    standard = F.filter("found", lambda span: ~span.tagged)
+    return (
+        read_documents(spark, folder)
+        .select("doc_id", personal_spans(F.col("text"), tagger).alias("found"))
+        .select(
+            "doc_id",
+            *(_count_of(kind.name, standard) for kind in KINDS),
+            F.sha2(_listed(standard), 256).alias("base_sha256"),
+            _listed(F.col("found")).alias("spans"),
+        )
+    )
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document repeats earlier text, and a digest of the rest."""
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return remove_repeats(read_documents(spark, folder)).select(
+        "doc_id",
+        size.alias("n_bytes"),
+        (size - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document leaks benchmark items, how many, and the one it overlaps most."""
+    leaks = find_leaks(read_documents(spark, folder), read_table(spark, folder, "benchmark"))
+    per_document = leaks.groupBy("doc_id").agg(
+        F.count("*").alias("item_cnt"),
+        F.max(F.struct("overlap", "cosine", "item_id", "answer_found")).alias("closest"),
+    )
+    ids = read_table(spark, folder, "documents").select("doc_id")
+    return ids.join(per_document, "doc_id", "left").select(
+        "doc_id",
+        F.isnotnull("closest").alias("contaminated"),
+        F.coalesce("item_cnt", F.lit(0)).alias("n_items"),
+        "closest.*",
+    )
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's SimHash fingerprint, and the least id of its group of near duplicates."""
+    groups = near_duplicate_groups(read_documents(spark, folder))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))

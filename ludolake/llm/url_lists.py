@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ludolake.llm.identity import with_replaced
 from ludolake.llm.running import group_running_max
 from ludolake.operators.joins import lookup
 from ludolake.operators.lineage import materialize
@@ -103,18 +104,18 @@ def _open_at(end: str, instant: str) -> Column:
 def _covering_rules(fetches: DataFrame, host_depth: int, path_depth: int) -> DataFrame:
     """Each fetch with every ``rule`` that would cover it and is no deeper than the list's."""
     labels, segments = F.col("labels"), F.col("segments")
+    label_cnts = F.sequence(F.lit(1), F.least(F.size(labels), F.lit(host_depth)))
+    segment_cnts = F.sequence(F.lit(0), F.least(F.size(segments), F.lit(path_depth)))
+    rule = _rule(
+        F.slice(labels, -F.col("label_cnt"), "label_cnt"), F.slice(segments, 1, "segment_cnt")
+    )
     return (
         fetches.withColumn("labels", _host_labels(F.col("url")))
         .withColumn("segments", _path_segments(F.col("url")))
         .where(F.size(labels) > 0)
-        .withColumn("h", F.explode(F.sequence(F.lit(1), F.least(F.size(labels), F.lit(host_depth)))))
-        .withColumn(
-            "p", F.explode(F.sequence(F.lit(0), F.least(F.size(segments), F.lit(path_depth))))
-        )
-        .select(
-            *fetches.columns,
-            _rule(F.slice(labels, -F.col("h"), "h"), F.slice(segments, 1, "p")).alias("rule"),
-        )
+        .withColumn("label_cnt", F.explode(label_cnts))
+        .withColumn("segment_cnt", F.explode(segment_cnts))
+        .select(*fetches.columns, rule.alias("rule"))
     )
 
 
@@ -167,14 +168,9 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     no rule covers, or whose address or time is null or unreadable, is not blocked. Every row comes
     back once, repeats included. Columns that bear the added names are replaced.
     """
-    verdict = {
-        "blocked": _is_blocked(),
-        **{name: F.col("entry")[name] for name in ("rule", "category", "valid_from", "valid_to")},
-    }
-    own = {name: F.col("row")[name] for name in captures.columns if name.lower() not in verdict}
-    return _with_entries(captures, entries).select(
-        *(column.alias(name) for name, column in (own | verdict).items())
-    )
+    why = {name: F.col("entry")[name] for name in ("rule", "category", "valid_from", "valid_to")}
+    columns = with_replaced(F.col("row"), captures.columns, blocked=_is_blocked(), **why)
+    return _with_entries(captures, entries).select(*columns)
 
 
 def drop_blocked(captures: DataFrame, entries: DataFrame) -> DataFrame:
