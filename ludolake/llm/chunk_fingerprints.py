@@ -20,7 +20,7 @@ from ludolake.llm.arrays import buckets_of, flat_bytes, per_text, scramble
 
 # The hash has this many bits, and so forgets a byte after as many steps.
 _GEAR_BITS = 16
-_GEAR = buckets_of(scramble(np.arange(1, 257, dtype=np.uint64)), _GEAR_BITS).astype(np.uint16)
+GEAR = buckets_of(scramble(np.arange(1, 257, dtype=np.uint64)), _GEAR_BITS).astype(np.uint16)
 _LENGTH_MASK = 2**16 - 1
 _DIGEST_MASK = 2**64 - 2**16
 
@@ -46,7 +46,7 @@ class Chunking:
 
     def chunk_ends(self, data: np.ndarray) -> np.ndarray:
         """For each position, where a chunk that began there would end in an endless text."""
-        rolling = _GEAR.take(np.pad(data, (1, self.largest)))
+        rolling = GEAR.take(np.pad(data, (1, self.largest)))
         for step in (1, 2, 4, 8):
             rolling[step:] += rolling[:-step] << step
         starts = np.arange(len(data))
