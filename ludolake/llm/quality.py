@@ -35,7 +35,7 @@ GOOD_FROM = 0.7
 
 _HASH_BITS = 16
 _STEPS = 300
-_BATCH = 192
+_BATCH = 128
 _RATE = 0.05
 _STYLE_DECAY = 3e-4
 _WORD_DECAY = 1e-3
@@ -115,11 +115,16 @@ class QualityModel:
 def non_negative_risk_slopes(
     trusted: np.ndarray, unlabelled: np.ndarray, prior: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Slopes of the unbiased logistic risk; where its bad part is negative, those that undo it."""
-    as_bad = np.logaddexp(0, unlabelled).mean() - prior * np.logaddexp(0, trusted).mean()
-    if as_bad < 0:
-        return prior * sigmoid(trusted), -sigmoid(unlabelled)
-    return np.full(len(trusted), -prior), sigmoid(unlabelled)
+    """Slopes of the unbiased sigmoid risk; where its bad part is negative, those that undo it.
+
+    Good and bad text weigh the same (Su et al., IJCAI 2021). Otherwise, with little bad text,
+    calling everything good would be nearly as cheap as being right.
+    """
+    good, mixed = sigmoid(trusted), sigmoid(unlabelled)
+    by_good, by_mixed = good * (1 - good), mixed * (1 - mixed)
+    if mixed.mean() < prior * good.mean():
+        return prior * by_good / (1 - prior), -by_mixed / (1 - prior)
+    return -by_good / (1 - prior), by_mixed / (1 - prior)
 
 
 def _contrast_slopes(trusted: np.ndarray, unlabelled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -132,9 +137,15 @@ def _zero_weights(features: _Features) -> Weights:
     return {name: np.zeros(size, np.float32) for name, size in sizes.items()}
 
 
-def _minimise(slopes: RiskSlopes, features: _Features, trusted: np.ndarray, seed: int) -> Weights:
+def _minimise(
+    slopes: RiskSlopes,
+    features: _Features,
+    trusted: np.ndarray,
+    seed: int,
+    among: np.ndarray | bool = True,
+) -> Weights:
     weights, random = _zero_weights(features), np.random.default_rng(seed)
-    groups = np.flatnonzero(trusted), np.flatnonzero(~trusted)
+    groups = np.flatnonzero(trusted & among), np.flatnonzero(~trusted & among)
     optimiser = Adam(weights, _RATE, _STEPS)
     for _ in range(_STEPS):
         batch = features.take(np.concatenate([random.choice(group, _BATCH) for group in groups]))
@@ -168,13 +179,16 @@ def best_bin_prior(trusted: np.ndarray, unlabelled: np.ndarray) -> float:
 
 
 def _estimate_prior(features: _Features, trusted: np.ndarray, seed: int) -> float:
-    """Learn to tell the groups apart on one half of each, and read the prior off the other."""
-    groups = np.flatnonzero(trusted), np.flatnonzero(~trusted)
-    if min(map(len, groups)) < 2:
+    """Learn to tell the groups apart on each half of the texts, and judge the other half by it."""
+    # Halves follow the words, so a text that is in both groups is never judged by its own copy.
+    half = np.bincount(features.words.rows, features.words.columns, len(trusted)) % 2 == 0
+    if len(np.unique(2 * half + trusted)) < 4:
         return 0.5
-    learning = np.concatenate([group[::2] for group in groups])
-    weights = _minimise(_contrast_slopes, features.take(learning), trusted[learning], seed)
-    return best_bin_prior(*(features.take(group[1::2]).margins(weights) for group in groups))
+    margins = np.empty(len(trusted))
+    for learning in (half, ~half):
+        weights = _minimise(_contrast_slopes, features, trusted, seed, learning)
+        margins[~learning] = features.margins(weights)[~learning]
+    return best_bin_prior(margins[trusted], margins[~trusted])
 
 
 def fit_quality(
