@@ -1,7 +1,8 @@
-"""Running independent Spark jobs side by side, so that small ones leave no core idle."""
+"""Running Spark jobs: side by side, so that small ones leave no core idle, and with a retry."""
 
 from __future__ import annotations
 
+import logging
 import threading
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
@@ -16,6 +17,17 @@ DEFAULT_PARALLEL_LOADS = 4
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+logger = logging.getLogger(__name__)
+
+
+def retry_once(load: Callable[[], Result], name: str) -> Result:
+    """Run a load that is safe to redo, and once more if it fails. A second failure is raised."""
+    try:
+        return load()
+    except Exception:
+        logger.warning("Loading %s failed; trying once more", name, exc_info=True)
+        return load()
+
 
 def run_each(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]

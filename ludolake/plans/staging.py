@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ludolake.concurrency import run_each
+from ludolake.concurrency import retry_once, run_each
 from ludolake.operators.lineage import materialize
 from ludolake.operators.rows import union_all
 from ludolake.schemas import DELIVERIES, RAW_COLUMNS, RAW_TABLES, raw_schema
@@ -25,12 +25,15 @@ def create_staging(staging: Namespace) -> None:
 
 
 def refresh_table(table: Table, csv_path: str) -> None:
-    """Replace a staging table's rows with those of a CSV export.
+    """Replace a staging table's rows with those of a CSV export, trying a failed load once more.
 
     Fails if the table or the file is missing or a record doesn't fit, and keeps the old rows then.
     """
     table.require()
-    table.overwrite(read_export(table.spark, csv_path, table.read().schema))
+    if not StoragePath(table.spark, csv_path).exists():
+        raise FileNotFoundError(f"CSV export not found: {csv_path}")
+    schema = table.read().schema
+    retry_once(lambda: table.overwrite(read_export(table.spark, csv_path, schema)), table.name)
 
 
 def refresh_staging(

@@ -96,6 +96,24 @@ DELIVERIES_SCHEMA = StructType(
     ]
 )
 
+# Requests to erase an account, with the id as its owner typed it.
+ERASURE_REQUESTS = "erasure_requests"
+# Accounts that were seen again after the exports, one record at a time.
+PLAYER_UPDATES = "player_updates"
+
+FEED_SCHEMAS = {
+    DELIVERIES: DELIVERIES_SCHEMA,
+    ERASURE_REQUESTS: StructType()
+    .add("request_id", LongType())
+    .add("playerid", StringType())
+    .add("requested_at", TimestampNTZType()),
+    PLAYER_UPDATES: StructType()
+    .add("update_id", LongType())
+    .add("playerid", StringType())
+    .add("country", StringType())
+    .add("observed_at", TimestampNTZType()),
+}
+
 
 def text_schema(columns: Iterable[str]) -> StructType:
     """A schema in which every column is nullable text."""
@@ -103,5 +121,5 @@ def text_schema(columns: Iterable[str]) -> StructType:
 
 
 def raw_schema(table: str) -> StructType:
-    """The declared schema of an export or of the landing table."""
-    return DELIVERIES_SCHEMA if table == DELIVERIES else text_schema(RAW_COLUMNS[table])
+    """The declared schema of an export or of one of the feeds that follow the exports."""
+    return FEED_SCHEMAS.get(table) or text_schema(RAW_COLUMNS[table])

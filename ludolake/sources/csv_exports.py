@@ -2,20 +2,15 @@
 
 from __future__ import annotations
 
-import uuid
+from functools import partial
+from itertools import groupby
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ludolake.functions.csv_text import leaves_quote_open, split_fields
-from ludolake.operators.lineage import materialize
-from ludolake.sources.storage import StoragePath
-
-# Spark's CSV reader gives a file with quoted line breaks to a single task, whatever its size.
-MAX_WHOLE_FILE_BYTES = 256 * 2**20
-
-_HEADER_BYTES = 2**16
+from ludolake.sources.csv_splits import PIECES, Splits, pieces
 
 
 def write_export(rows: DataFrame, path: str) -> None:
@@ -35,97 +30,56 @@ def write_export(rows: DataFrame, path: str) -> None:
 def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a CSV file, or a folder of them, into all-text columns by position.
 
-    An unquoted empty field is null and a quoted one is empty text. A record with the wrong number
-    of fields fails the read. Spark's CSV reader is used unless a file is too large for one task,
-    or lines end in CRLF, where that reader would also rewrite the line breaks inside values.
-    """
-    location = StoragePath(spark, path)
-    if not location.exists():
-        raise FileNotFoundError(f"CSV export not found: {path}")
-    largest, size = max(location.data_files(), key=lambda file: file[1], default=(None, 0))
-    if size > MAX_WHOLE_FILE_BYTES or (size and _has_crlf_header(StoragePath(spark, largest))):
-        return read_export_in_splits(spark, path, schema)
-    return spark.read.csv(
-        path,
-        schema,
-        header=True,
-        multiLine=True,
-        escape='"',
-        # Left unset, this is the NUL character, which is then lost from some values.
-        charToEscapeQuoteEscaping='"',
-        mode="FAILFAST",
-        # Spark takes "" for null unless the null marker is some text that never occurs.
-        nullValue=uuid.uuid4().hex,
-    )
-
-
-def _has_crlf_header(file: StoragePath) -> bool:
-    return file.read_bytes(_HEADER_BYTES).partition(b"\n")[0].endswith(b"\r")
-
+    An unquoted empty field is null and a quoted one is empty text. An unclosed quote or a record
+    with the wrong number of fields, a blank line too, fails the read.
 
-def read_export_in_splits(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read CSV files of any size in parallel, although values may hold line breaks.
-
-    The files are read as lines, which Spark can split. A line ends its record if an even number
-    of quotes has passed by its end, so counting quotes is enough to put records back together.
+    Files of any size are read in parallel although values may hold line breaks. A line ends its
+    record if an even number of quotes has passed by its end, so a first pass counts the quotes of
+    each split. After that only the records that cross the border of a split are shuffled.
     """
+    place = [F.col(f"_metadata.file_{part}") for part in ("path", "block_start", "block_length")]
     lines = spark.read.text(path, lineSep="\n").select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("line_no"),
+        *place,
+        F.xxhash64(*place).alias("split"),
         F.col("value").alias("line"),
         leaves_quote_open(F.col("value")).alias("toggles"),
     )
+    record = F.col("record")
+    ended = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
     checked = F.when(F.size("fields") == len(schema), F.col("fields")).otherwise(
         F.raise_error(F.concat(F.lit(f"A record without {len(schema)} fields in "), "file"))
     )
     return (
-        # Splits and line numbers can change with the cluster's size, so they are fixed once.
-        _records(materialize(lines))
-        .select("file", split_fields(F.col("record")).alias("fields"))
+        _records(lines.select("split", "line", "toggles"), _locate_records(lines))
+        .select("file", split_fields(ended).alias("fields"))
         .select(checked.alias("fields"))
         .select([F.col("fields")[index].alias(name) for index, name in enumerate(schema.names)])
     )
 
 
-def _records(lines: DataFrame) -> DataFrame:
-    """Join lines into the records after each file's header, with one shuffle."""
-    continues = F.col("line_no") <= F.coalesce("closing_line_no", "line_no")
-    homed = lines.join(_splits_starting_inside_quotes(lines), ["file", "split"], "left").withColumn(
-        "home", F.coalesce(F.when(continues, F.col("opening_split")), "split")
-    )
-    earlier = (
-        Window.partitionBy("file", "home")
-        .orderBy("split", "line_no")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    toggles_before = F.count_if("toggles").over(earlier) - F.col("toggles").cast("int")
-    in_order = F.sort_array(F.collect_list(F.struct("split", "line_no", "line")))
-    return (
-        homed.withColumn("starts_record", toggles_before % 2 == 0)
-        .withColumn("record_no", F.count_if("starts_record").over(earlier))
-        .where((F.col("home") > 0) | (F.col("record_no") > 1))
-        .groupBy("file", "home", "record_no")
-        .agg(F.regexp_replace(F.array_join(in_order["line"], "\n"), r"\r\z", "").alias("record"))
-    )
-
-
-def _splits_starting_inside_quotes(lines: DataFrame) -> DataFrame:
-    """For each such split, the split where the quote opened and any line that closes it."""
-    splits = lines.groupBy("file", "split").agg(
-        F.count_if("toggles").alias("toggle_cnt"),
-        F.min(F.when(F.col("toggles"), F.col("line_no"))).alias("closing_line_no"),
-    )
-    file = Window.partitionBy("file")
-    earlier = file.orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
-    last_with_toggle = F.max(F.when(F.col("toggle_cnt") > 0, F.col("split"))).over(earlier)
-    # This fails before the rest of such a file is gathered into a single record.
-    inside = F.when(
-        F.sum("toggle_cnt").over(file) % 2 == 1,
-        F.raise_error(F.concat(F.lit("Unclosed quote in "), "file")),
-    ).otherwise(F.sum("toggle_cnt").over(earlier) % 2 == 1)
-    return materialize(
-        splits.withColumns({"opening_split": last_with_toggle, "inside": inside})
-        .where("inside")
-        .select("file", "split", "opening_split", "closing_line_no")
-    )
+def _locate_records(lines: DataFrame) -> Splits:
+    """Where each split's first record begins: a row per split, like Spark's plan of the scan."""
+    counted = lines.groupBy("file_path", "file_block_start", "split").agg(F.count_if("toggles"))
+    splits = {}
+    for file, in_order in groupby(sorted(counted.collect()), lambda row: row.file_path):
+        opened_in = None
+        for _, start, key, toggle_cnt in in_order:
+            splits[key] = file, start, opened_in
+            if toggle_cnt:
+                opened_in = start if (toggle_cnt + (opened_in is not None)) % 2 else None
+        if opened_in is not None:
+            raise ValueError(f"Unclosed quote in {file}")
+    return splits
+
+
+def _records(lines: DataFrame, splits: Splits) -> DataFrame:
+    """Each ``record`` after the header of its ``file``."""
+    whole = lines.mapInArrow(partial(pieces, splits=splits, crossing=False), PIECES).drop("start")
+    if any(begun_in is not None for _, _, begun_in in splits.values()):
+        in_order = F.sort_array(F.collect_list(F.struct("start", "record")))["record"]
+        whole = whole.union(
+            lines.mapInArrow(partial(pieces, splits=splits, crossing=True), PIECES)
+            .groupBy("file", "home")
+            .agg(F.max("is_header"), F.array_join(in_order, "\n"))
+        )
+    return whole.where(~F.col("is_header"))

@@ -14,10 +14,10 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from ludolake.schemas import DELIVERIES, RAW_TABLES, raw_schema
+from ludolake.schemas import FEED_SCHEMAS, RAW_TABLES, raw_schema
 from ludolake.sources.batch_tables import BatchTable
 
-ALL_TABLES = (*RAW_TABLES, DELIVERIES)
+ALL_TABLES = (*RAW_TABLES, *FEED_SCHEMAS)
 
 Rows = Iterable[Mapping[str, object]]
 
@@ -88,6 +88,10 @@ def assert_same_rows(actual, expected) -> None:
     assert found is None, found
 
 
+def physical_plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def file_states(folder: str | Path) -> dict[Path, tuple[int, bytes]]:
     """The time of writing and the bytes of every Parquet file below a folder."""
     return {

@@ -1,6 +1,7 @@
 """CSV reading against a character-by-character parser. The damaged files are made up."""
 
 import random
+import re
 
 import pytest
 
@@ -9,7 +10,7 @@ from ludolake.schemas import DELIVERIES, text_schema
 from ludolake.sources import csv_exports
 from ludolake.sources.deliveries import accepted_records, validate_files
 from tests.samples import csv_line, delivery
-from tests.support import assert_same_rows, raw_frame, tuples
+from tests.support import assert_same_rows, physical_plan, raw_frame, tuples
 
 SCHEMA = text_schema("abc")
 PIECES = ["a", "é", "🙂", ",", '"', '""', "\n", "\r", "\r\n", "\\", " ", "\t", "#", "\x00", "null"]
@@ -84,26 +85,43 @@ def test_written_export_reads_back_exactly(spark, tmp_path):
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-@pytest.mark.parametrize("whole_file_bytes", [0, 2**30])
+@pytest.mark.parametrize(("split_bytes", "batch_lines"), [("300", "10000"), ("1g", "7")])
 def test_foreign_export_reads_exactly_however_it_is_split(
-    spark, tmp_path, configure, monkeypatch, line_end, whole_file_bytes
+    spark, tmp_path, configure, line_end, split_bytes, batch_lines
 ):
-    monkeypatch.setattr(csv_exports, "MAX_WHOLE_FILE_BYTES", whole_file_bytes)
-    configure({"spark.sql.files.maxPartitionBytes": "300", "spark.sql.files.openCostInBytes": "0"})
+    configure(
+        {
+            "spark.sql.files.maxPartitionBytes": split_bytes,
+            "spark.sql.execution.arrow.maxRecordsPerBatch": batch_lines,
+        }
+    )
     rows = [*odd_rows(200), ("spans\nmany splits\n" * 80, "", "x" * 900), *odd_rows(100)]
     for name, ending in (("first.csv", line_end), ("second.csv", "")):
-        content = line_end.join([",other,names", *map(csv_line, rows)]) + ending
+        header = (None, "long\n" * 90, "c")
+        content = line_end.join(map(csv_line, [header, *rows])) + ending
         (tmp_path / name).write_bytes(content.encode())
     assert_same_rows(csv_exports.read_export(spark, str(tmp_path), SCHEMA), as_records(rows * 2))
 
 
-@pytest.mark.parametrize("read", [csv_exports.read_export, csv_exports.read_export_in_splits])
-@pytest.mark.parametrize("record", ["1,2", "1,2,3,4", '1,"2,3'])
-def test_malformed_record_fails_the_read(spark, tmp_path, read, record):
+@pytest.mark.parametrize("record", ["1,2", "1,2,3,4", '1,"2,3', '1,2,"x', ""])
+def test_malformed_record_fails_the_read(spark, tmp_path, record):
     path = tmp_path / "broken.csv"
-    path.write_text(f"a,b,c\n1,2,3\n{record}\n")
+    path.write_text(f"a,b,c\n1,2,3\n{record}\n4,5,6\n")
     with pytest.raises(Exception, match="broken.csv"):
-        read(spark, str(path), SCHEMA).collect()
+        csv_exports.read_export(spark, str(path), SCHEMA).collect()
+
+
+def test_each_line_has_its_own_ending_whatever_the_other_files_hold(spark, tmp_path):
+    (tmp_path / "large.csv").write_bytes(b'a,b,c\n4,5,\r\n1,"x" y,3\n' + b",,\n" * 50)
+    (tmp_path / "small.csv").write_bytes(b'a,b,c\r\n7,"two\r\nlines",9\r\n')
+    rows = csv_exports.read_export(spark, str(tmp_path), SCHEMA).where("a IS NOT NULL")
+    assert tuples(rows) == [("1", "x y", "3"), ("4", "5", None), ("7", "two\r\nlines", "9")]
+
+
+def test_records_within_a_split_are_not_shuffled(spark, tmp_path):
+    (tmp_path / "one.csv").write_text('a,b,c\n1,"two\nlines",3\n')
+    plan = physical_plan(csv_exports.read_export(spark, str(tmp_path), SCHEMA))
+    assert re.search("Exchange|parquet", plan) is None
 
 
 @pytest.mark.parametrize("content", ["", "a,b,c\n", "a,b,c\r\n"])

@@ -58,6 +58,33 @@ def test_refresh_checks_table_and_file_and_replaces_rows(lake, tmp_path):
     assert_same_rows(table.read(), PLAYERS)
 
 
+def test_a_failed_refresh_is_tried_once_more(lake, tmp_path, monkeypatch):
+    path, read = tmp_path / "players.csv", staging.read_export
+    path.write_bytes(csv_text("players", PLAYERS).encode())
+
+    def fail_once(*arguments):
+        monkeypatch.setattr(staging, "read_export", read)
+        raise ConnectionError
+
+    monkeypatch.setattr(staging, "read_export", fail_once)
+    staging.create_staging(lake.staging)
+    staging.refresh_table(lake.staging.table("players"), str(path))
+    assert_same_rows(lake.staging.table("players").read(), PLAYERS)
+
+
+@pytest.mark.parametrize(
+    ("kind", "row_hash"),
+    [
+        ("postgresql", """ABS(CAST(hashtext(concat_ws(',', "a", "b""c")) AS BIGINT))"""),
+        ("mysql", """CRC32(CONCAT_WS(',', `a`, `b"c`))"""),
+        ("clickhouse", """cityHash64(toString(tuple("a", "b""c")))"""),
+    ],
+)
+def test_each_database_divides_its_rows_in_its_own_sql(kind, row_hash):
+    predicates = Database(f"jdbc:{kind}://db.invalid/store").hash_predicates(["a", 'b"c'], 2)
+    assert predicates == [f"MOD({row_hash}, 2) = 0", f"MOD({row_hash}, 2) = 1"]
+
+
 def test_script_stores_typed_literals_as_text(spark, lake):
     staging.create_staging(lake.staging)
     table = lake.staging.table("players")
