@@ -14,6 +14,7 @@ from ludolake.functions.measures import minutes_to_hours
 from ludolake.operators.joins import lookup
 from ludolake.operators.ordered import number_rows
 from ludolake.session import shuffle_partitions
+from ludolake.session import shuffle_partitions
 from ludolake.sources.datasets import Dataset, Source, open_source
 from ludolake.sources.lakehouse import Lakehouse
 from ludolake.sources.tables import Namespace, Table
@@ -144,7 +145,8 @@ def approx_genre_audience_overlap(spark: SparkSession, source: Source) -> DataFr
     )
     either = F.theta_sketch_estimate(F.theta_union("a", "b", DISTINCT_BITS))
     both = F.theta_sketch_estimate(F.theta_intersection("a", "b"))
-    return lookup(later, audiences.toDF("genre_a", "a", "number"), "number").select(
+    pairs = lookup(later, audiences.toDF("genre_a", "a", "number"), "number")
+    return pairs.repartition(shuffle_partitions(spark), "genre_a", "genre_b").select(
         "genre_a",
         "genre_b",
         either.alias("either_estimate"),

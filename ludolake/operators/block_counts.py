@@ -1,9 +1,10 @@
-"""The step of ``cooccurrence`` that runs inside a task: counting the pairs of one block."""
+"""The step of ``cooccurrence`` that runs inside a task: counting the pairs of one tile."""
 
 from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -20,10 +21,11 @@ NUMBER_SHIFT = SIZE_BITS + FLAG_BITS
 # The number of pair visits held in memory at once.
 _PASS_WORK = 1_000_000
 
+Tally = tuple[np.ndarray, np.ndarray]
 
-def _unpack(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+
+def _unpack(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The values of a list column end to end, and the length of each list."""
-    lists = lists.combine_chunks()
     return lists.flatten().to_numpy(), lists.value_lengths().to_numpy().astype(np.int64)
 
 
@@ -32,7 +34,7 @@ def _spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
 
 
-def _tally(values: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _tally(values: np.ndarray, weights: np.ndarray) -> Tally:
     """The distinct values in order, and the total weight of each. Most weights are 1."""
     distinct, totals = np.unique(values, return_counts=True)
     heavy = np.flatnonzero(weights > 1)
@@ -40,57 +42,70 @@ def _tally(values: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndar
     return distinct, totals
 
 
-class BlockCounter:
-    """Counts, for each anchor item of a block, the baskets it shares with every other item.
+def _merged(tallies: list[Tally]) -> Tally:
+    return _tally(*map(np.concatenate, zip(*tallies, strict=True)))
+
+
+def _visits(baskets: pa.RecordBatch) -> Iterator[Tally]:
+    """The pairs of a ``left`` and a ``right`` item, each as one number, a pass at a time."""
+    (left, left_sizes), (right, right_sizes) = _unpack(baskets["left"]), _unpack(baskets["right"])
+    owners = np.repeat(np.arange(len(baskets)), left_sizes)
+    # Where both sides are one sorted chunk, an item is paired only with those after it.
+    same = baskets["same"].to_numpy(False)[owners]
+    skipped = same * _spans(np.ones_like(left_sizes), left_sizes)
+    lengths = right_sizes[owners] - skipped
+    starts = np.cumsum(right_sizes)[owners] - lengths
+    copies = baskets["copies"].to_numpy()[owners]
+    cuts = np.flatnonzero(np.diff(np.cumsum(lengths) // _PASS_WORK)) + 1
+    for now in np.split(np.arange(len(left)), cuts):
+        partners = right[_spans(starts[now], lengths[now])] >> NUMBER_SHIFT
+        cells = np.repeat(left[now] >> NUMBER_SHIFT << 32, lengths[now]) | partners
+        yield _tally(cells, np.repeat(copies[now], lengths[now]))
+
+
+@dataclass(frozen=True)
+class TileCounter:
+    """Counts the baskets that the items of one block share with those of another.
 
-    Items in more than ``split_above`` baskets are only counted in part here, so all their counts
-    are returned. For the rest, pairs that cannot be in the final result are left out.
+    Baskets stream through, and only the counts are held. Items in more than ``split_above``
+    baskets are only counted in part here, so all their counts are returned. For the rest, pairs
+    that cannot be in the final result are left out.
     """
 
-    def __init__(self, min_shared: int, split_above: int, best: int | None, by: str):
-        self.min_shared = min_shared
-        self.split_above = split_above
-        self.best = best
-        self.by = by
+    min_shared: int
+    split_above: int
+    best: int | None
+    by: str
 
     def count(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = list(batches)
-        if not batches:
+        codes, tallies = np.empty(0, np.int64), []
+        for baskets in batches:
+            codes = np.union1d(codes, np.append(*(baskets[s].flatten() for s in ("left", "right"))))
+            for tally in _visits(baskets):
+                tallies.append(tally)
+                settled, *fresh = (len(cells) for cells, _ in tallies)
+                if sum(fresh) > max(settled, _PASS_WORK):
+                    tallies = [_merged(tallies)]
+        if not tallies:
             return
-        baskets = pa.Table.from_batches(batches)
-        items, sizes = _unpack(baskets["items"])
-        anchors, anchors_per_basket = _unpack(baskets["anchors"])
-        codes = np.unique(items)
-        items, anchors = np.searchsorted(codes, items), np.searchsorted(codes, anchors)
-        starts = np.repeat(np.cumsum(sizes) - sizes, anchors_per_basket)
-        lengths = np.repeat(sizes, anchors_per_basket)
-        copies = np.repeat(baskets["copies"].to_numpy(), anchors_per_basket)
-
-        passes = int(lengths.sum()) // _PASS_WORK + 1
-        pass_of_anchor = anchors % passes
-        for number in range(passes):
-            now = np.flatnonzero(pass_of_anchor == number)
-            partners = items[_spans(starts[now], lengths[now])]
-            cells = np.repeat(anchors[now] * len(codes), lengths[now]) + partners
-            cells, counts = _tally(cells, np.repeat(copies[now], lengths[now]))
-            code, other = (codes[index] for index in np.divmod(cells, len(codes)))
+        cells, counts = _merged(tallies)
+        a, b = (codes[np.searchsorted(codes >> NUMBER_SHIFT, n)] for n in np.divmod(cells, 2**32))
+        for code, other in ((a, b), (b, a)):
             kept = self._worth_returning(code, other, counts)
             yield pa.record_batch(
                 {"code": code[kept], "other_code": other[kept], "count": counts[kept]}
             )
 
     def _worth_returning(self, code: np.ndarray, other: np.ndarray, counts: np.ndarray):
-        size_mask, flag_mask = 2**SIZE_BITS - 1, 2**FLAG_BITS - 1
-        size = (code >> FLAG_BITS) & size_mask
-        shared = counts + np.bitwise_count(code & other & flag_mask)
-        is_pair, is_whole = code != other, size <= self.split_above
-        partial = np.flatnonzero(is_pair & ~is_whole)
-        whole = np.flatnonzero(is_pair & is_whole & (shared >= self.min_shared))
+        size, other_size = ((each >> FLAG_BITS) & 2**SIZE_BITS - 1 for each in (code, other))
+        shared = counts + np.bitwise_count(code & other & 2**FLAG_BITS - 1)
+        is_whole = np.maximum(size, other_size) <= self.split_above
+        whole = np.flatnonzero(is_whole & (shared >= self.min_shared))
         if self.best is not None:
-            either = size[whole] + ((other[whole] >> FLAG_BITS) & size_mask) - shared[whole]
+            either = size[whole] + other_size[whole] - shared[whole]
             closeness = shared[whole] / either if self.by == "jaccard" else shared[whole]
             # The sort is stable, so equally close partners stay in the order of their names.
             whole = whole[np.lexsort((-closeness, code[whole]))]
             rank = np.arange(len(whole)) - np.searchsorted(code[whole], code[whole])
             whole = whole[rank < self.best]
-        return np.concatenate([whole, partial])
+        return np.concatenate([whole, np.flatnonzero(~is_whole)])

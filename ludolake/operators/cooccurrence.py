@@ -1,8 +1,9 @@
 """Exact counts of the baskets that two items share, such as the common owners of two games.
 
 This is the product of a sparse matrix with its own transpose. A self-join would shuffle a row
-for every pair in every basket. Here the items are dealt into blocks of bounded work instead. A
-task receives the baskets that touch its block as arrays, counts with NumPy and returns only the
+for every pair in every basket. Here the items are dealt into blocks, which cuts each basket into
+chunks, and each two blocks make a tile of bounded work. With T tiles, a chunk is copied no more
+than about the square root of 2T times. A task counts its tile with NumPy and returns only the
 pairs that qualify. Three kinds of hot keys get their own treatment, without changing the result:
 
 * An item in very many baskets is counted in several blocks, and Spark adds the parts.
@@ -16,17 +17,18 @@ from __future__ import annotations
 import math
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ludolake.operators.block_counts import FLAG_BITS, NUMBER_SHIFT, SIZE_BITS, BlockCounter
+from ludolake.operators.block_counts import FLAG_BITS, NUMBER_SHIFT, SIZE_BITS, TileCounter
 from ludolake.operators.joins import lookup
 from ludolake.operators.lineage import materialize
 from ludolake.operators.ordered import number_rows
 from ludolake.operators.rows import top_per_group
+from ludolake.session import shuffle_partitions
 
 # The number of pair visits that one task should make.
-BLOCK_WORK = 16_000_000
+TILE_WORK = 8_000_000
 
 
 def _size(code: str) -> Column:
@@ -68,20 +70,47 @@ def _item_codes(members: DataFrame, largest: list, min_shared: int) -> DataFrame
     return materialize(number_rows(items, ["item"], "number").select("item", checked.alias("code")))
 
 
-def _baskets_by_block(
-    entries: DataFrame, chosen: DataFrame, blocks: int, split_above: int
-) -> DataFrame:
-    """One row per chosen basket and block that it touches: its items there and all of its items."""
-    pieces = F.ceil(_size("code") / split_above)
-    piece = F.pmod(F.xxhash64("basket"), pieces)
+def chunks_by_tile(entries: DataFrame, blocks: int, split_above: int) -> DataFrame:
+    """A basket's ``items`` of one ``block``, once for each ``tile`` in which they meet others.
+
+    ``entries`` has a row for each ``basket`` and item ``code``, with the basket's ``size`` and
+    ``copies``. A small basket is gathered, to see which blocks it touches. The chunks of a large
+    one are never together: each goes from wherever it is to all tiles of its block.
+    """
+    piece = F.pmod(F.xxhash64("basket"), F.ceil(_size("code") / split_above))
+    is_large = F.col("size") >= blocks
+    touched = F.collect_list("block").over(Window.partitionBy("basket", "lane"))
+    all_blocks = F.sequence(F.lit(0), F.lit(blocks - 1))
+    low, high = F.least("block", "other"), F.greatest("block", "other")
+    return (
+        entries.withColumn("block", F.pmod(F.xxhash64("code", piece), F.lit(blocks)))
+        .withColumn("lane", F.when(is_large, F.col("block")))
+        .repartition(shuffle_partitions(entries.sparkSession), "basket", "lane")
+        .groupBy("basket", "lane", "block", "size", "copies")
+        .agg(F.sort_array(F.collect_list("code")).alias("items"))
+        .withColumn("others", F.when(~is_large, touched))
+        .withColumn("other", F.explode(F.coalesce("others", all_blocks)))
+        .select(
+            (F.shiftright(high * (high + 1), 1) + low).cast("int").alias("tile"),
+            (low == high).alias("same"),
+            "basket",
+            "copies",
+            "block",
+            "items",
+        )
+    )
+
+
+def _baskets_by_tile(chunks: DataFrame, blocks: int) -> DataFrame:
+    """A partition for each tile, with each basket's chunks there as ``left`` and ``right``."""
+    sides = F.sort_array(F.collect_list(F.struct("block", "items")))["items"]
     return (
-        entries.groupBy("basket", F.pmod(F.xxhash64("code", piece), F.lit(blocks)).alias("block"))
-        .agg(F.collect_list("code").alias("anchors"))
-        .groupBy("basket")
-        .agg(F.collect_list(F.struct("block", "anchors")).alias("parts"))
-        .join(chosen, "basket")
-        .select(F.flatten("parts.anchors").alias("items"), "copies", "parts")
-        .select("items", "copies", F.inline("parts"))
+        chunks.repartitionById(blocks * (blocks + 1) // 2, "tile")
+        .groupBy("tile", "same", "basket", "copies")
+        .agg(sides.alias("sides"))
+        .where(F.col("same") | (F.size("sides") == 2))
+        .withColumns({"left": F.element_at("sides", 1), "right": F.element_at("sides", -1)})
+        .select("same", "copies", "left", "right")
     )
 
 
@@ -91,7 +120,7 @@ def shared_baskets(
     *,
     best: int | None = None,
     by: Literal["jaccard", "shared"] = "jaccard",
-    block_work: int = BLOCK_WORK,
+    tile_work: int = TILE_WORK,
 ) -> DataFrame:
     """The pairs of items that share at least ``min_shared`` baskets, in both directions.
 
@@ -104,18 +133,17 @@ def shared_baskets(
     largest, chosen = _choose_baskets(members, min(min_shared - 1, FLAG_BITS))
     work, entries = (n or 1 for n in chosen.agg(F.sum(F.pow("size", 2)), F.sum("size")).first())
     cores = members.sparkSession.sparkContext.defaultParallelism
-    blocks = max(cores, math.ceil(work / block_work))
-    # An item is split when its baskets, at their usual size, would fill a quarter of a block.
-    split_above = math.ceil(block_work / 4 * entries / work)
-    counter = BlockCounter(min_shared, split_above, best, by)
+    blocks = math.ceil(math.sqrt(max(2 * cores, work / tile_work)))
+    # An item is split when it alone would fill a quarter of a block.
+    split_above = math.ceil(entries / blocks / 4)
+    counter = TileCounter(min_shared, split_above, best, by)
 
     codes = _item_codes(members, largest, min_shared)
-    expanded = lookup(members.where(~F.col("basket").isin(largest)), codes, "item")
+    expanded = lookup(lookup(members, chosen.drop("content"), "basket"), codes, "item")
     in_largest = F.bit_count(_flags("code").bitwiseAND(_flags("other_code")))
     either = F.col("item_baskets") + F.col("other_baskets") - F.col("shared")
     pairs = (
-        _baskets_by_block(expanded, chosen, blocks, split_above)
-        .repartitionById(blocks, F.col("block").cast("int"))
+        _baskets_by_tile(chunks_by_tile(expanded, blocks, split_above), blocks)
         .mapInArrow(counter.count, "code long, other_code long, count long")
         .groupBy("code", "other_code")
         .agg((F.sum("count") + in_largest).alias("shared"))

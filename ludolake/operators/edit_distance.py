@@ -1,4 +1,4 @@
-"""An exact join on edit distance that never compares all pairs.
+"""An exact search for the nearest text by edit distance that never compares all pairs.
 
 Each known text is cut into equal parts. Two edits spoil two parts at most, so a text within two
 edits contains all the other parts, moved by no more than the characters gained or lost. Both
@@ -7,6 +7,9 @@ Each text gives a fixed number of such signatures, however long it is.
 
 Many known texts can share a signature, like the chapters of a series with a long name. They
 differ only in the parts cut out, so those are cut in the same way, until no bucket is crowded.
+Very short texts, as in Chinese, all share the signature that keeps nothing. Such texts are equally
+near unless a probe has one of their characters, so the first text with each character stands for
+the others.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ludolake.operators.joins import lookup
-from ludolake.operators.lineage import materialize, materialize_with_total
+from ludolake.operators.lineage import materialize
 from ludolake.operators.rows import union_all
 from ludolake.session import shuffle_partitions
 
@@ -28,6 +31,8 @@ MAX_EDITS = 2
 PARTS = 10
 # Comparing a text with up to this many others costs less than cutting it once more.
 MAX_BUCKET = 200
+# Likewise for texts that differ in two characters at most, against looking each character up.
+MAX_TIED_BUCKET = 16
 
 Cut = tuple[int, int, int, int]
 
@@ -78,37 +83,72 @@ def _cut(rows: DataFrame, cuts: list[Cut]) -> DataFrame:
     )
 
 
+def _by_characters(rows: DataFrame, first_from: Column, second_from: Column) -> DataFrame:
+    """Refine ``_bucket`` by each choice of two characters, either of which may be left open."""
+
+    def one_or_none(text: Column) -> Column:
+        return F.explode(F.array_distinct(F.regexp_extract_all(text, F.lit("(?s)(.?)"))))
+
+    chosen = rows.withColumn("_first", one_or_none(first_from))
+    chosen = chosen.withColumn("_second", one_or_none(second_from))
+    bucket = F.xxhash64("_bucket", "_first", F.length("_first"), "_second")
+    return chosen.withColumn("_bucket", bucket).select(rows.columns).drop("_rest")
+
+
+def _stand_ins(probes: DataFrame, known: DataFrame) -> DataFrame:
+    """For rests of up to two characters, the first text with each that a probe could match."""
+    rest = F.col("_rest")
+    firsts = (
+        _by_characters(known, F.substring(rest, 1, 1), F.substring(rest, 2, 1))
+        .groupBy("_bucket")
+        .agg(F.min(F.struct("id", "text")).alias("first"))
+        .select("_bucket", "first.*")
+    )
+    return lookup(_by_characters(probes.distinct(), rest, rest), firsts, "_bucket").drop("_bucket")
+
+
 def _candidates(probes: DataFrame, known: DataFrame, max_bucket: int) -> DataFrame:
     probes, known = _cut(probes, _edited_cuts()), _cut(known, _exact_cuts())
-    # Texts that differ in just two characters are all within reach, so cutting gains nothing.
-    divisible = known.where(F.length("_rest") > MAX_EDITS)
-    crowded, crowded_cnt = materialize_with_total(
-        divisible.groupBy("_bucket").count().where(F.col("count") > max_bucket), F.count("*")
+    divisible = F.col("divisible")
+    crowded = materialize(
+        known.groupBy("_bucket", (F.length("_rest") > MAX_EDITS).alias("divisible"))
+        .count()
+        .where(F.col("count") > F.when(divisible, max_bucket).otherwise(MAX_TIED_BUCKET))
     )
     found = []
-    if crowded_cnt:
-        inside = (lookup(rows, crowded, "_bucket", "left_semi") for rows in (probes, known))
-        found.append(_candidates(*map(materialize, inside), max_bucket))
+    for (can_cut,) in crowded.select(divisible).distinct().collect():
+        buckets = crowded.where(divisible == can_cut)
+        inside = [materialize(lookup(rows, buckets, "_bucket", "semi")) for rows in (probes, known)]
+        found.append(_candidates(*inside, max_bucket) if can_cut else _stand_ins(*inside))
+    if found:
         known = lookup(known, crowded, "_bucket", "left_anti")
     # Spark sizes both sides before they are multiplied and would take them for broadcastable.
     direct = probes.drop("_rest").join(known.drop("_rest").hint("merge"), "_bucket")
     return union_all([direct.drop("_bucket"), *found])
 
 
-def within_two_edits(
-    probes: DataFrame, probe: str, known: DataFrame, text: str, max_bucket: int = MAX_BUCKET
+def candidates(probes: DataFrame, known: DataFrame, max_bucket: int = MAX_BUCKET) -> DataFrame:
+    """Rows of a ``probe`` and a known ``text`` with its ``id``, among which is every best match."""
+    probes, known = (
+        rows.withColumns({"_rest": rows[0], "_bucket": F.lit(0)})
+        for rows in (probes.toDF("probe"), known.toDF("text", "id"))
+    )
+    return _candidates(probes, known, max_bucket)
+
+
+def nearest_within_two_edits(
+    probes: DataFrame, known: DataFrame, max_bucket: int = MAX_BUCKET
 ) -> DataFrame:
-    """All pairs of rows whose texts are within Levenshtein distance 2, with that ``distance``.
+    """Each ``probe`` with the ``distance`` and ``id`` of its nearest text, the least id on a tie.
 
-    A pair may come more than once. The two frames are read several times, and must not share
-    column names.
+    ``probes`` has one column of texts, and ``known`` a text and its id. Both are read several
+    times. A probe without a text within Levenshtein distance 2 gets no row.
     """
-    probes, known = (
-        rows.withColumns({"_rest": F.col(column), "_bucket": F.lit(0)})
-        for rows, column in ((probes, probe), (known, text))
-    )
     return (
-        _candidates(probes, known, max_bucket)
-        .withColumn("distance", F.levenshtein(probe, text, MAX_EDITS))
+        candidates(probes, known, max_bucket)
+        .withColumn("distance", F.levenshtein("probe", "text", MAX_EDITS))
         .where(F.col("distance") >= 0)
+        .groupBy("probe")
+        .agg(F.min(F.struct("distance", "id")).alias("best"))
+        .select("probe", "best.*")
     )

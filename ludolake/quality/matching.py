@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ludolake.analytics.entities import id_keyed_reviews
 from ludolake.functions.text import folded, name_key
-from ludolake.operators.edit_distance import within_two_edits
+from ludolake.operators.edit_distance import nearest_within_two_edits
 from ludolake.operators.joins import lookup
 from ludolake.operators.lineage import materialize
 from ludolake.operators.rows import union_all
@@ -70,16 +70,10 @@ def fuzzy_title_match(spark: SparkSession, source: Source) -> DataFrame:
         .agg(F.count("*").alias("reviews_cnt"))
         .join(titles, F.col("name_key") == F.col("title"), "left_anti")
     )
-    nearest = (
-        within_two_edits(unmatched.select("name_key"), "name_key", titles, "title")
-        .groupBy("name_key")
-        .agg(F.min(F.struct("distance", "id")).alias("best"))
-    )
-    return unmatched.join(nearest, "name_key", "left").select(
-        "name_key",
-        "reviews_cnt",
-        F.col("best.id").alias("gameid"),
-        F.col("best.distance").alias("edit_distance"),
+    nearest = nearest_within_two_edits(unmatched.select("name_key"), titles)
+    proposals = nearest.toDF("name_key", "edit_distance", "gameid")
+    return unmatched.join(proposals, "name_key", "left").select(
+        "name_key", "reviews_cnt", "gameid", "edit_distance"
     )
 
 

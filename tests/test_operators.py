@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from ludolake.operators import ordered
-from ludolake.operators.cooccurrence import shared_baskets
-from ludolake.operators.edit_distance import within_two_edits
+from ludolake.operators.block_counts import FLAG_BITS, NUMBER_SHIFT
+from ludolake.operators.cooccurrence import chunks_by_tile, shared_baskets
+from ludolake.operators.edit_distance import candidates, nearest_within_two_edits
 from ludolake.operators.graph import connected_components
 from ludolake.operators.itemsets import frequent_pairs_and_triples
 from ludolake.operators.rows import literal_rows
@@ -85,10 +86,10 @@ def test_sessions_break_at_exactly_the_gap(spark, skewed):
 
 
 @pytest.mark.parametrize(
-    ("min_shared", "best", "by", "block_work"),
+    ("min_shared", "best", "by", "tile_work"),
     [(1, None, "jaccard", 900), (3, 4, "jaccard", 900), (2, 3, "shared", 10**6)],
 )
-def test_shared_baskets_are_counted_exactly(spark, baskets, min_shared, best, by, block_work):
+def test_shared_baskets_are_counted_exactly(spark, baskets, min_shared, best, by, tile_work):
     sizes = Counter(item for basket in baskets for item in basket)
     shared = Counter(pair for basket in baskets for pair in permutations(basket, 2))
     expected = []
@@ -100,11 +101,30 @@ def test_shared_baskets_are_counted_exactly(spark, baskets, min_shared, best, by
         ]
         expected += [(item, other, n) for _, other, n in sorted(partners)[:best]]
     found = shared_baskets(
-        members(spark, baskets), min_shared, best=best, by=by, block_work=block_work
+        members(spark, baskets), min_shared, best=best, by=by, tile_work=tile_work
     )
     assert tuples(found.select("item", "other", "shared")) == sorted(expected)
 
 
+def test_very_large_baskets_are_copied_by_the_root_of_the_number_of_tiles(spark):
+    baskets, size, blocks = 10, 2_000, 44
+    code = F.shiftleft(F.col("id") % size, NUMBER_SHIFT) + (baskets << FLAG_BITS)
+    basket = F.floor(F.col("id") / size)
+    entries = spark.range(baskets * size).withColumns(
+        {"basket": basket, "code": code, "size": F.lit(size), "copies": F.lit(1)}
+    )
+    chunks = chunks_by_tile(entries, blocks, split_above=baskets)
+    traffic = tuples(chunks.select(F.spark_partition_id(), "tile", F.size("items")))
+    sent, received = Counter(), Counter()
+    for sender, tile, values in traffic:
+        sent[sender] += values
+        received[tile] += values
+    assert len(received) == blocks * (blocks + 1) // 2
+    assert sent.total() == baskets * size * blocks
+    assert max(sent.values()) < 2 * sent.total() / len(sent) < sent.total() / 3
+    assert max(received.values()) < 2 * received.total() / len(received)
+
+
 def test_frequent_sets_are_complete(spark, baskets):
     counts = Counter(
         items for basket in baskets for n in (2, 3) for items in combinations(sorted(basket), n)
@@ -135,17 +155,34 @@ def edited(text: str) -> set[str]:
     return {text[:at] + new + text[at + gone :] for at, (new, gone) in changes}
 
 
+def search_inputs(spark, probes, known):
+    numbered = literal_rows(spark, enumerate(known), "id int, text string")
+    return literal_rows(spark, zip(probes), "probe string"), numbered.select("text", "id")
+
+
+def nearest_by_brute_force(probes, known) -> list[tuple]:
+    best = [(p, *min((levenshtein(p, text), n) for n, text in enumerate(known))) for p in probes]
+    return sorted(row for row in best if row[1] <= 2)
+
+
 def test_edit_distance_join_misses_no_position(spark):
     known = ["", "a", "ab", "abcé", "abcdefghijk", "the quick brown fox jumps", "aaaaaaaaaaaa"]
     probes = {"far away", *(b for text in known for a in edited(text) for b in {a, *edited(a)})}
-    distances = ((probe, text, levenshtein(probe, text)) for probe in probes for text in known)
-    found = within_two_edits(
-        literal_rows(spark, zip(probes), "probe string"),
-        "probe",
-        literal_rows(spark, zip(known), "text string"),
-        "text",
-    )
-    assert tuples(found.distinct()) == sorted(row for row in distances if row[2] <= 2)
+    found = nearest_within_two_edits(*search_inputs(spark, probes, known))
+    assert tuples(found) == nearest_by_brute_force(probes, known)
+
+
+def test_very_short_titles_are_matched_exactly_without_pairing_them_all(spark, draw):
+    def names(count: int, lengths: list[int]) -> list[str]:
+        letters = [chr(0x4E00 + n) for n in range(70)] + ["🙂"]
+        made = ("".join(draw.choices(letters, k=draw.choice(lengths))) for _ in range(count))
+        return list(dict.fromkeys(made))
+
+    probes, known = names(200, [0, 1, 2, 3, 4]), names(1_500, [0, 1, 2, 2, 2, 2, 3, 4])
+    inputs = search_inputs(spark, probes, known)
+    assert tuples(nearest_within_two_edits(*inputs)) == nearest_by_brute_force(probes, known)
+    few, many = (candidates(*search_inputs(spark, probes, names(n, [2]))) for n in (500, 8_000))
+    assert many.count() < 1.5 * few.count()
 
 
 def test_edit_distance_join_misses_nothing_in_crowded_buckets(spark, draw):
@@ -159,15 +196,8 @@ def test_edit_distance_join_misses_nothing_in_crowded_buckets(spark, draw):
         for _ in range(2):
             at_either_end = (new for new in edited(text) if "of the very same long saga, p" in new)
             probes.add(text := draw.choice(sorted(at_either_end)))
-    distances = ((probe, text, levenshtein(probe, text)) for probe in probes for text in known)
-    found = within_two_edits(
-        literal_rows(spark, zip(probes), "probe string"),
-        "probe",
-        literal_rows(spark, zip(known), "text string"),
-        "text",
-        max_bucket=3,
-    )
-    assert tuples(found.distinct()) == sorted(row for row in distances if row[2] <= 2)
+    found = nearest_within_two_edits(*search_inputs(spark, probes, known), max_bucket=3)
+    assert tuples(found) == nearest_by_brute_force(probes, known)
 
 
 @pytest.mark.parametrize("batch_rows", ["1", "10000"])
