@@ -21,18 +21,19 @@ SHRINKAGE = 10
 # Popularity is weighted so lightly that it only breaks ties and fills lists that stay short.
 POPULARITY_WEIGHT = 1e-6
 
+_PLACES_AT_ONCE = 1_024
 
-def recommend(owned: DataFrame, count: int) -> DataFrame:
+
+def recommend(owned: DataFrame, count: int, neighbours: int | None = NEIGHBOURS) -> DataFrame:
     """The best ``count`` games that each player lacks, from distinct ``playerid``, ``gameid`` rows.
 
     A game scores the sum, over the player's games, of the share of their owners who own it too.
-    The work grows with the number of owned copies, not with players times games.
+    With a number of ``neighbours`` per game, the work grows with the number of owned copies. With
+    ``None`` all qualifying pairs count, and it grows with players times games.
     """
-    neighbours = shared_baskets(owned, MIN_SHARED_OWNERS, best=NEIGHBOURS, by="shared")
+    pairs = shared_baskets(owned, MIN_SHARED_OWNERS, best=neighbours, by="shared")
     share = F.col("shared") / (F.col("item_baskets") + SHRINKAGE)
-    model = materialize(
-        neighbours.select(F.col("item").alias("gameid"), "other", share.alias("score"))
-    )
+    model = materialize(pairs.select(F.col("item").alias("gameid"), "other", share.alias("score")))
     related = lookup(owned, model, "gameid").select(
         "playerid", F.col("other").alias("gameid"), "score"
     )
@@ -49,17 +50,25 @@ def recommend(owned: DataFrame, count: int) -> DataFrame:
 def _popular_games(owned: DataFrame, count: int) -> DataFrame:
     """For each player, so many of the most-owned games that they must lack ``count`` of them."""
     chart = number_rows(owned.groupBy("gameid").count(), [F.desc("count"), "gameid"], "place")
-    places = F.explode(F.sequence(F.lit(1), F.col("count") + count)).alias("place")
-    wanted = owned.groupBy("playerid").count().select("playerid", places)
+    last, first = F.col("count") + count, F.col("first")
+    places = F.sequence(first, F.least(first + _PLACES_AT_ONCE - 1, last))
+    wanted = (
+        owned.groupBy("playerid")
+        .count()
+        .withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(_PLACES_AT_ONCE))))
+        .withColumn("place", F.explode(places))
+    )
     return lookup(wanted, chart, "place").select(
         "playerid", "gameid", (POPULARITY_WEIGHT / F.col("place")).alias("score")
     )
 
 
-def library_recommender(spark: SparkSession, source: Source, count: int = 10) -> DataFrame:
+def library_recommender(
+    spark: SparkSession, source: Source, count: int = 10, neighbours: int | None = NEIGHBOURS
+) -> DataFrame:
     """Games to recommend to every owner. ``reviewed`` marks those they turn out to have played."""
     data = open_source(spark, source)
-    picks = recommend(materialize(ownership(data)), count)
+    picks = recommend(materialize(ownership(data)), count, neighbours)
     reviewed = data.cleaned("reviews_l").select("playerid", "gameid", F.lit(True).alias("found"))
     return picks.join(reviewed.distinct(), ["playerid", "gameid"], "left").select(
         *picks.columns, F.col("found").isNotNull().alias("reviewed")

@@ -19,16 +19,18 @@ FILLER_SHARE = 0.8
 # topics, which pulls the topics apart in training. Scoring uses plain steps.
 TRAINING_POWERS = (2,) * 3
 SCORING_POWERS = (1,) * 8
-# In training no document weighs more than this many words, lest a hit game get its own topic.
-MAX_DOCUMENT_WEIGHT = 1_000
 
 _DOCUMENTS_AT_ONCE = 100
 
 
 @dataclass(frozen=True)
 class TopicMixture:
-    """Each term's probability within its language: as filler, and under each topic."""
+    """Each term's probability within its language: as filler, and under each topic.
 
+    Terms are known by their ``cells``, which are in ascending order.
+    """
+
+    cells: np.ndarray
     filler: np.ndarray
     topics: np.ndarray
 
@@ -36,9 +38,8 @@ class TopicMixture:
         """For each term in the documents, how many of its mentions fall to each topic."""
         mentions = np.zeros(self.topics.shape)
         for chunk in _in_chunks(documents):
-            terms, sizes, shares = self._divide(chunk, TRAINING_POWERS)
-            damping = np.minimum(1, MAX_DOCUMENT_WEIGHT / chunk["weight"].to_numpy())
-            for topic, weights in enumerate(shares.T * np.repeat(damping, sizes)):
+            terms, _, shares = self._divide(chunk, TRAINING_POWERS)
+            for topic, weights in enumerate(shares.T):
                 mentions[:, topic] += np.bincount(terms, weights, len(mentions))
         seen = np.flatnonzero(mentions.any(axis=1))
         yield pa.record_batch({"term_no": seen, "mentions": _as_lists(mentions[seen])})
@@ -52,7 +53,8 @@ class TopicMixture:
 
     def _divide(self, documents: pa.RecordBatch, powers: Sequence[int]) -> tuple[np.ndarray, ...]:
         """Fit each document's mix; give its terms end to end, their number and their division."""
-        terms, counts = (field.to_numpy() for field in documents["bag"].flatten().flatten())
+        cells, counts = (field.to_numpy() for field in documents["bag"].flatten().flatten())
+        terms = np.searchsorted(self.cells, cells)
         sizes = documents["bag"].value_lengths().to_numpy()
         as_topic, as_filler = self.topics[terms], self.filler[terms]
         as_filler = as_filler * FILLER_SHARE / (1 - FILLER_SHARE)

@@ -5,9 +5,9 @@ words in every language, and all reviews of a game and verdict share one mix of
 the languages together (Mimno et al., EMNLP 2009). Each language's overall word frequencies absorb
 the filler, so no stop word lists are needed (Zhai, Velivelli and Yu, KDD 2004).
 
-The model is fitted by expectation maximization. Tasks divide the words of their documents among
-the topics, Spark adds up their counts, and only those, at most ``VOCABULARY_SIZE`` rows, are
-collected.
+Every term is hashed to one of a fixed number of cells of its language, so the model has a bounded
+size however many terms there are. It is fitted by expectation maximization: in each iteration,
+tasks divide the words of all documents among the topics, and Spark adds up their counts per cell.
 """
 
 from __future__ import annotations
@@ -21,17 +21,17 @@ from ludolake.functions.measures import total
 from ludolake.functions.text import folded
 from ludolake.ml.topic_mixture import TopicMixture
 from ludolake.ml.training import tokens
-from ludolake.operators.lineage import materialize, materialize_with_total
+from ludolake.operators.joins import lookup
+from ludolake.operators.lineage import materialize
+from ludolake.operators.ordered import number_rows
 from ludolake.operators.rows import elements, literal_rows, spread, top_per_group
 from ludolake.sources.datasets import Source, open_source
 
-VOCABULARY_SIZE = 20_000
+# Languages beyond this number share their cells with others.
+LANGUAGE_SLOTS = 32
+CELLS_PER_LANGUAGE = 2**14
 TERMS_SHOWN = 8
 ITERATIONS = 6
-# Documents are dealt into batches of at least this size, of which each iteration reads the next.
-MIN_BATCH_DOCUMENTS = 3_000
-# The weight that an iteration leaves to what the earlier ones have counted.
-MEMORY = 0.2
 
 _RESULT_SCHEMA = (
     "gameid string, topic_no int, topic_terms array<string>, topic_approval double, "
@@ -47,49 +47,53 @@ def _term_counts(reviews: DataFrame) -> DataFrame:
     return terms.groupBy(*keys, "term").count()
 
 
+def _with_cells(counts: DataFrame) -> DataFrame:
+    languages = number_rows(counts.select("language").distinct(), ["language"], "number")
+    slot = F.col("number") % LANGUAGE_SLOTS
+    cell = slot * CELLS_PER_LANGUAGE + F.pmod(F.xxhash64("term"), F.lit(CELLS_PER_LANGUAGE))
+    return lookup(counts, languages, "language").select(*counts.columns, cell.alias("cell"))
+
+
 def _vocabulary(counts: DataFrame) -> pd.DataFrame:
-    """The model's terms: the most used ``language`` and ``term`` pairs, with their ``uses``."""
-    usage = counts.groupBy("language", "term").agg(F.sum("count").alias("uses"))
-    most_used = usage.orderBy(F.desc("uses"), "language", "term").limit(VOCABULARY_SIZE)
-    return most_used.toArrow().to_pandas()
-
-
-def _documents(counts: DataFrame, vocabulary: pd.DataFrame) -> DataFrame:
-    """One bag of term counts per game and verdict; the vocabulary bounds the size of a bag."""
-    numbered = literal_rows(
-        counts.sparkSession,
-        vocabulary[["language", "term"]].itertuples(),
-        "term_no int, language string, term string",
+    """The cells in use, in order, each with its ``uses`` and the ``term`` that has most of them."""
+    usage = counts.groupBy("cell", "term").agg(F.sum("count").alias("uses"))
+    cells = usage.groupBy("cell").agg(
+        F.max(F.struct("uses", "term"))["term"].alias("term"), F.sum("uses").alias("uses")
     )
+    return cells.toArrow().sort_by("cell").to_pandas()
+
+
+def _documents(counts: DataFrame) -> DataFrame:
+    """One bag of counts per game and verdict; the number of cells bounds the size of a bag."""
     return (
-        counts.join(F.broadcast(numbered), ["language", "term"])
+        counts.groupBy("gameid", "recommended", "cell")
+        .agg(F.sum("count").alias("count"))
         .groupBy("gameid", "recommended")
-        .agg(
-            F.collect_list(F.struct("term_no", "count")).alias("bag"),
-            F.sum("count").alias("weight"),
-        )
+        .agg(F.collect_list(F.struct("cell", "count")).alias("bag"), F.sum("count").alias("weight"))
     )
 
 
-def _seed_mentions(documents: DataFrame, terms: int, count: int) -> np.ndarray:
+def _seed_mentions(documents: DataFrame, cells: np.ndarray, count: int) -> np.ndarray:
     """Start each topic from the words of one large document, with both verdicts among them."""
     largest_first = [F.desc("weight"), "gameid", "recommended"]
     largest = top_per_group(documents, ["recommended"], largest_first, count, "rank")
-    mentions = np.zeros((terms, count))
+    mentions = np.zeros((len(cells), count))
     seeds = largest.orderBy(F.col("rank") > 1, *largest_first).limit(count).toArrow()
     for topic, bag in enumerate(seeds["bag"]):
-        term_nos, counts = bag.values.flatten()
-        mentions[term_nos.to_numpy(), topic] = counts
+        used, counts = bag.values.flatten()
+        mentions[np.searchsorted(cells, used), topic] = counts
     return mentions
 
 
 def _fit(
-    documents: DataFrame, document_cnt: int, vocabulary: pd.DataFrame, count: int
+    documents: DataFrame, vocabulary: pd.DataFrame, count: int
 ) -> tuple[TopicMixture, np.ndarray]:
     """The fitted model, and by how much each term stands out in each topic."""
+    cells = vocabulary["cell"].to_numpy()
+    languages = cells // CELLS_PER_LANGUAGE
 
     def language_totals(amounts: np.ndarray) -> np.ndarray:
-        return pd.DataFrame(amounts).groupby(vocabulary["language"]).transform("sum").to_numpy()
+        return pd.DataFrame(amounts).groupby(languages).transform("sum").to_numpy()
 
     uses = vocabulary[["uses"]].to_numpy()
     filler = uses / language_totals(uses)
@@ -101,25 +105,20 @@ def _fit(
     def model_of(mentions: np.ndarray) -> TopicMixture:
         # A trace of filler keeps a topic defined in languages in which it has not been seen.
         smoothed = mentions + filler
-        return TopicMixture(filler[:, 0], smoothed / language_totals(smoothed))
+        return TopicMixture(cells, filler[:, 0], smoothed / language_totals(smoothed))
 
-    seeds = _seed_mentions(documents, len(vocabulary), count)
-    model, mentions = model_of(beyond_chance(seeds).clip(min=0)), np.zeros(seeds.shape)
-    batches = min(max(document_cnt // MIN_BATCH_DOCUMENTS, 1), ITERATIONS)
-    batch_no = F.pmod(F.xxhash64("gameid"), F.lit(batches))
+    model = model_of(beyond_chance(_seed_mentions(documents, cells, count)).clip(min=0))
     per_topic = [F.sum(F.col("mentions")[topic]).alias(f"topic_{topic}") for topic in range(count)]
-    for iteration in range(ITERATIONS):
+    for _ in range(ITERATIONS):
         counted = (
-            documents.where(batch_no == iteration % batches)
-            .mapInArrow(model.term_mentions, "term_no long, mentions array<double>")
+            documents.mapInArrow(model.term_mentions, "term_no long, mentions array<double>")
             .groupBy("term_no")
             .agg(*per_topic)
             .toArrow()
             .to_pandas()
             .set_index("term_no")
         )
-        mentions *= MEMORY
-        mentions[counted.index] += counted.to_numpy()
+        mentions = counted.reindex(range(len(cells)), fill_value=0).to_numpy()
         model = model_of(mentions)
     return model, beyond_chance(mentions)
 
@@ -159,12 +158,13 @@ def review_topics(spark: SparkSession, source: Source, count: int = 16) -> DataF
     make. A game without reviews of a verdict has null for that verdict's share.
     """
     counts = materialize(_term_counts(open_source(spark, source).cleaned("reviews_l")))
+    counts = _with_cells(counts)
     vocabulary = _vocabulary(counts)
     if vocabulary.empty:
         return literal_rows(spark, [], _RESULT_SCHEMA)
 
-    documents, document_cnt = materialize_with_total(_documents(counts, vocabulary), F.count("*"))
-    model, salience = _fit(documents, document_cnt, vocabulary, count)
+    documents = materialize(_documents(counts))
+    model, salience = _fit(documents, vocabulary, count)
     leading_terms = vocabulary["term"].to_numpy()[np.argsort(-salience.T)[:, :TERMS_SHOWN]]
     topics = literal_rows(
         spark, enumerate(leading_terms.tolist()), "topic_no int, topic_terms array<string>"

@@ -8,6 +8,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ludolake.operators.lineage import materialize
 from ludolake.session import shuffle_partitions
 from ludolake.sources.storage import scratch_path
 
@@ -27,7 +28,8 @@ def fit_and_reload(pipeline: Pipeline, training: DataFrame, path: str | None) ->
     path = path or scratch_path(spark, "model")
     # Every task sends on a summary of the model's size, so their number must not follow the data.
     tasks = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
-    pipeline.fit(training.coalesce(tasks)).save(path)
+    # The rows are stored first, or that limit would also hold back the work that makes them.
+    pipeline.fit(materialize(training).coalesce(tasks)).save(path)
     return PipelineModel.load(path)
 
 

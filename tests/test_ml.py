@@ -3,6 +3,7 @@
 import json
 import random
 from collections import Counter, defaultdict
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -134,6 +135,14 @@ def test_players_get_all_games_they_lack_when_there_are_few(spark, tmp_path):
     assert [row[:3] for row in tuples(found)] == [("one", 1, "1"), ("one", 2, "2")]
 
 
+@pytest.mark.parametrize(("neighbours", "picks"), [(1, ["2", "9"]), (None, ["2", "3"])])
+def test_the_caller_sets_how_many_neighbours_of_a_game_count(spark, tmp_path, neighbours, picks):
+    libraries = [[1], *[[1, 2]] * 4, *[[1, 3]] * 3, *[[9]] * 9]
+    rows = [{"playerid": str(n), "library": json.dumps(games)} for n, games in enumerate(libraries)]
+    found = library_recommender(spark, write_exports(tmp_path, purchased_games=rows), 2, neighbours)
+    assert [row[2] for row in tuples(found.where("playerid = '0'"))] == picks
+
+
 def test_segments_are_compact(spark, small_store):
     mart = pd.DataFrame(run_sql(GOLD_PLAYER_ENGAGEMENT, small_store))
     players = mart.merge(pd.DataFrame(records(player_segments(spark, small_store))))
@@ -181,6 +190,16 @@ def test_topics_recover_planted_themes_across_languages(spark, tmp_path):
         assert row["complaint_share"] == complaints
 
 
+def test_a_game_in_a_rare_language_keeps_its_topics_beside_a_large_vocabulary(spark, tmp_path):
+    words = ["".join(letters) for letters in product("abcdefghijklm", repeat=4)]
+    reviews = [review(app_id=n % 2, review=" ".join(words[n % 20 :: 20])) for n in range(40)]
+    reviews.append(review(app_id=2, language="czech", review="krásná klidná hra"))
+    found = review_topics(spark, write_exports(tmp_path, reviews_l=reviews), count=2)
+    shares = dict(tuples(found.groupBy("gameid").sum("topic_share")))
+    assert len(words) > 28_000
+    assert shares == pytest.approx(dict.fromkeys("012", 1))
+
+
 @pytest.mark.parametrize("model", MODELS)
 def test_empty_store_gives_no_rows(spark, empty_store, model):
     assert model(spark, empty_store).collect() == []
