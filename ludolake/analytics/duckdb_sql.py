@@ -376,19 +376,25 @@ WHERE NOT recommended GROUP BY playerid HAVING bombs_cnt >= 2"""
 
 SALE_CALENDAR = f"""
 WITH crawls AS (
-    SELECT p.gameid, p.price_date,
-        max(recent.usd) > 0 AND p.usd < 0.9::DOUBLE * max(recent.usd) AS on_sale
-    FROM ({DAILY_PRICES}) p JOIN ({DAILY_PRICES}) recent
-        ON recent.gameid = p.gameid AND p.price_date - recent.price_date BETWEEN 0 AND 90
-    GROUP BY p.gameid, p.price_date, p.usd),
-spans AS (
-    SELECT *, lag(on_sale, 1, false) OVER game AS was_on_sale, lead(price_date) OVER game AS until
-    FROM crawls WINDOW game AS (PARTITION BY gameid ORDER BY price_date))
-SELECT price_date, count(*) AS crawled_cnt, count(*) FILTER (on_sale > was_on_sale) AS started_cnt,
-    count(*) FILTER (on_sale < was_on_sale) AS ended_cnt,
-    (SELECT count(*) FROM spans s WHERE s.on_sale AND s.price_date <= d.price_date
-        AND coalesce(d.price_date < s.until, true)) AS on_sale_cnt
-FROM spans d GROUP BY price_date"""
+    SELECT *, 0.9::DOUBLE * lag(usd) OVER (PARTITION BY gameid ORDER BY price_date) AS bar
+    FROM ({DAILY_PRICES})),
+cuts AS (
+    SELECT gameid, c.price_date AS began,
+        min(later.price_date) FILTER (later.usd >= c.bar) AS recovered
+    FROM crawls c JOIN crawls later USING (gameid)
+    WHERE c.bar > 0 AND c.usd < c.bar AND later.price_date >= c.price_date GROUP BY ALL),
+short_cuts AS (
+    SELECT gameid, began, coalesce(recovered, max(price_date)) AS ended
+    FROM cuts JOIN crawls USING (gameid) WHERE coalesce(price_date < recovered, true)
+    GROUP BY gameid, began, recovered HAVING max(price_date) - began <= 45),
+sales AS (
+    FROM short_cuts s WHERE NOT EXISTS (
+        FROM short_cuts o WHERE o.gameid = s.gameid AND o.began < s.began AND s.began <= o.ended))
+SELECT price_date, count(*) AS crawled_cnt,
+    (SELECT count(*) FROM sales WHERE began = price_date) AS started_cnt,
+    (SELECT count(*) FROM sales WHERE ended = price_date) AS ended_cnt,
+    (SELECT count(*) FROM sales WHERE began <= price_date AND price_date < ended) AS on_sale_cnt
+FROM crawls GROUP BY price_date"""
 
 PRICE_CRAWL_GAPS = f"""
 SELECT gameid, count(*) AS crawl_days, max(gap) AS longest_gap_days, max(price_date) AS last_date,

@@ -17,9 +17,9 @@ from ludolake.sources.datasets import Source, open_source
 
 LOCAL_CURRENCIES = ("eur", "gbp", "jpy", "rub")
 
-# A sale price is below this share of the highest price of this many days.
+# A sale price is below this share of the price before it, and is seen for this many days at most.
 SALE_FACTOR = 0.9
-REGULAR_PRICE_DAYS = 90
+MAX_SALE_DAYS = 45
 
 
 def regional_price_index(spark: SparkSession, source: Source) -> DataFrame:
@@ -96,22 +96,47 @@ def discount_review_lift(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def _sales(crawls: DataFrame) -> DataFrame:
+    """The ``start`` and ``end`` of each game's sales; a further cut within one is part of it."""
+    by_day = Window.partitionBy("gameid").orderBy("price_date")
+    regular = F.lag("usd").over(by_day)
+    cuts = crawls.select(
+        "gameid", F.col("price_date").alias("start"), "usd", (SALE_FACTOR * regular).alias("bar")
+    ).where("bar > 0 AND usd < bar")
+    onward = crawls.select(
+        "gameid",
+        "price_date",
+        F.lead(F.struct("price_date", "usd")).over(by_day).alias("following"),
+    )
+    by_start = Window.partitionBy("gameid").orderBy("start")
+    earlier = by_start.rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        cuts.join(onward, "gameid")
+        .where(F.datediff("price_date", "start").between(0, MAX_SALE_DAYS))
+        .where("following IS NULL OR following.usd >= bar")
+        .groupBy("gameid", "start")
+        .agg(F.min(F.coalesce("following.price_date", "price_date")).alias("end"))
+        .withColumn("covered_until", F.max("end").over(earlier))
+        .where("covered_until IS NULL OR start > covered_until")
+    )
+
+
 def sale_calendar(spark: SparkSession, source: Source) -> DataFrame:
     """For each crawl date, the sales that began and ended, and how many were running.
 
-    A game is on sale from a crawl that finds it well below its highest recent price until one
-    that doesn't.
+    A sale runs from a crawl that finds a game well below its previous price until one that finds
+    it recovered, or until the game's last crawl. A price that is still low after
+    ``MAX_SALE_DAYS`` was cut for good, which is no sale.
     """
-    by_day = Window.partitionBy("gameid").orderBy(F.unix_date("price_date"))
-    regular = F.max("usd").over(by_day.rangeBetween(-REGULAR_PRICE_DAYS, 0))
-    on_sale, step = F.col("on_sale"), F.col("step")
+    prices = dollar_prices(open_source(spark, source).raw("game_prices"))
+    crawls = materialize(daily_highest(prices))
+    step = F.col("step")
+    steps = F.stack(F.lit(2), "start", F.lit(1), "end", F.lit(-1)).alias("price_date", "step")
     days = (
-        daily_highest(dollar_prices(open_source(spark, source).raw("game_prices")))
-        .withColumn("on_sale", ((regular > 0) & (F.col("usd") < SALE_FACTOR * regular)).cast("int"))
-        .withColumn("step", on_sale - F.lag(on_sale, default=0).over(by_day))
+        union_all([crawls.select("price_date"), _sales(crawls).select(steps)])
         .groupBy("price_date")
         .agg(
-            F.count("*").alias("crawled_cnt"),
+            F.count_if(step.isNull()).alias("crawled_cnt"),
             F.count_if(step > 0).alias("started_cnt"),
             F.count_if(step < 0).alias("ended_cnt"),
         )

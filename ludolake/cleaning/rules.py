@@ -127,6 +127,10 @@ class TableRules:
         """The raw rows that would fail the load, each judged on its own."""
         return raw.where(~self._readable & self._kept)
 
+    def loadable_rows(self, raw: DataFrame) -> DataFrame:
+        """All raw rows but the ``unreadable_rows``, including those that cleaning will drop."""
+        return raw.where(self._readable | ~self._kept)
+
     def unreadable_values(self, raw: DataFrame, keep: Sequence[str]) -> DataFrame:
         """One row of ``column_name`` and ``raw_value`` for each value that would fail the load."""
         suspects = [

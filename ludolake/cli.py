@@ -14,14 +14,15 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from ludolake.cleaning import ON_UNREADABLE
-from ludolake.incremental.delivered_changes import CurrentReviews, DeliveryAppender
-from ludolake.incremental.engagement import EngagementMart
+from ludolake.incremental import engagement, erasure
+from ludolake.incremental.delivered_changes import CurrentReviews
+from ludolake.incremental.delivery_run import DeliveryLoader
 from ludolake.incremental.price_history import PriceHistory
-from ludolake.incremental.review_partitions import DEFAULT_SLICES, MonthlyReviews, SlicedReviews
+from ludolake.incremental.review_partitions import DEFAULT_SLICES, SlicedReviews, backfill_reviews
 from ludolake.plans import bronze, catalog, federation, gold, medallion, silver, staging
-from ludolake.quality import checks
+from ludolake.quality import checks, repair
 from ludolake.reports import REPORTS
-from ludolake.schemas import DELIVERIES, RAW_TABLES
+from ludolake.schemas import DELIVERIES, ERASURE_REQUESTS, RAW_TABLES
 from ludolake.session import build_session
 from ludolake.sources.adopted import AdoptedTable
 from ludolake.sources.datasets import Dataset, open_source
@@ -224,17 +225,20 @@ def load_slices(lake: Lakehouse, args: Arguments) -> None:
 
 @command(option("first", type=month, help="like 2023-01"), option("last", type=month), EXPORTS)
 def backfill(lake: Lakehouse, args: Arguments) -> None:
-    """Reload a period of the month-partitioned review table."""
+    """Reload some months of silver reviews_l."""
     raw = _source(lake, args).raw("reviews_l")
-    MonthlyReviews(lake.silver).backfill(raw, args.first, args.last)
+    backfill_reviews(lake.silver, raw, args.first, args.last)
 
 
-@command(NEW_ROWS, option("--table", choices=DeliveryAppender.TABLES, default="reviews_s"))
+@command(
+    NEW_ROWS,
+    option("--tables", nargs="+", choices=RAW_TABLES, default=RAW_TABLES),
+    option("--refresh-marts", action="store_true"),
+)
 def append_deliveries(lake: Lakehouse, args: Arguments) -> None:
-    """Append the delivered review files that have not been loaded yet."""
-    appender = DeliveryAppender(lake.silver, args.table)
-    appender.start_from(lake.cleaned(args.table))
-    print(f"{appender.offer(_source(lake, args).raw(DELIVERIES))} new files")
+    """Append the delivered files that have not been loaded yet to bronze and silver."""
+    loader = DeliveryLoader(lake, args.tables, args.refresh_marts)
+    print(f"{loader.offer(_source(lake, args).raw(DELIVERIES))} new files")
 
 
 @command(NEW_ROWS)
@@ -253,9 +257,23 @@ def merge_prices(lake: Lakehouse, args: Arguments) -> None:
 
 @command(NEW_ROWS, option("batch_no", type=int))
 def refresh_engagement(lake: Lakehouse, args: Arguments) -> None:
-    """Add a numbered batch of new reviews to the engagement totals."""
-    reviews = _source(lake, args).cleaned("reviews_l")
-    EngagementMart(lake.gold).apply(args.batch_no, reviews, lake.cleaned("players"))
+    """Add a numbered batch of new reviews to silver and to the engagement mart."""
+    engagement.refresh_engagement(lake, args.batch_no, _source(lake, args).cleaned("reviews_l"))
+
+
+@command(NEW_ROWS)
+def erase_players(lake: Lakehouse, args: Arguments) -> int:
+    """Erase the requested accounts; list the old folders left to delete, and exit with 1 if any."""
+    left = erasure.erase_players(lake, _source(lake, args).raw(ERASURE_REQUESTS))
+    for folder in left:
+        print(folder)
+    return 1 if left else 0
+
+
+@command()
+def repair_silver(lake: Lakehouse, args: Arguments) -> DataFrame:
+    """Compare silver with what bronze should yield, and reload the tables that differ."""
+    return repair.repair_silver(lake, lake.silver)
 
 
 @command(option("layer", choices=LAYERS), option("table"), option("folders", nargs="+"))

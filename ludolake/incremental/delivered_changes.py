@@ -4,17 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from ludolake.analytics.entities import current_versions
 from ludolake.cleaning import SILVER_RULES
 from ludolake.operators.joins import lookup
-from ludolake.operators.lineage import materialize, materialize_with_total
+from ludolake.operators.lineage import materialize
 from ludolake.operators.rows import elements, latest_per_key, union_all
 from ludolake.operators.sequences import validity_intervals
 from ludolake.plans.marts import player_countries
-from ludolake.schemas import DELIVERIES, raw_schema
-from ludolake.sources.batch_tables import DEFAULT_MAX_BATCHES, BatchTable, KeyedTable
+from ludolake.schemas import DELIVERIES, PLAYER_UPDATES
+from ludolake.sources.batch_tables import KeyedTable
 from ludolake.sources.datasets import Source, open_source
 from ludolake.sources.deliveries import delivered_rows
 from ludolake.sources.lakehouse import Lakehouse
@@ -23,69 +22,6 @@ from ludolake.sources.tables import Namespace
 _STARTING_BATCH = 0
 
 
-class DeliveryAppender:
-    """Appends delivered files to a silver table, each file once.
-
-    A ledger lists the files taken so far by name and content. It is written last, so a batch that
-    stops halfway is redone under the same number and replaces whatever it had written.
-    """
-
-    TABLES = ("reviews_s", "reviews_m", "reviews_l")
-
-    def __init__(self, silver: Namespace, table: str):
-        self._rules = SILVER_RULES[table]
-        file_id, record_no = StructType.fromDDL("file_id bigint, record_no int")
-        self.rows = BatchTable(
-            silver, f"{table}_appended", StructType([*self._rules.schema, file_id])
-        )
-        self.quarantine = BatchTable(
-            silver, f"{table}_unreadable", StructType([file_id, record_no, *raw_schema(table)])
-        )
-        self.ledger = BatchTable(
-            silver,
-            f"{table}_files",
-            "file_id bigint, file_name string, digest string",
-            DEFAULT_MAX_BATCHES,
-        )
-
-    def start_from(self, cleaned: DataFrame) -> None:
-        """Store the rows that were there before any delivery, unless the table has begun."""
-        if not self.rows.batches():
-            self.rows.write(_STARTING_BATCH, cleaned.withColumn("file_id", F.lit(None)))
-
-    def offer(self, files: DataFrame) -> int:
-        """Append the files not seen before, setting unreadable records aside; return how many."""
-        offered = files.where(F.col("target_table") == self._rules.name)
-        fresh, fresh_cnt = materialize_with_total(
-            offered.groupBy("file_name", F.sha2("content", 256).alias("digest"))
-            .agg(F.min("file_id").alias("file_id"))
-            .join(self.ledger.read(), ["file_name", "digest"], "left_anti"),
-            F.count("*"),
-        )
-        if fresh_cnt:
-            batch_no = max(self.ledger.next_batch(), _STARTING_BATCH + 1)
-            new_files = offered.join(fresh, "file_id", "left_semi")
-            records = materialize(delivered_rows(new_files, self._rules.name))
-            cleaned = self._rules.clean(records, on_unreadable="skip", keep=["file_id"])
-            self.rows.write(batch_no, cleaned)
-            self.quarantine.write(batch_no, self._rules.unreadable_rows(records))
-            self.ledger.write(batch_no, fresh)
-        return fresh_cnt
-
-
-def silver_append_deliveries(spark: SparkSession, source: Source) -> DataFrame:
-    """The small review set after its deliveries, taken in two batches of which one is repeated."""
-    data = open_source(spark, source)
-    appender = DeliveryAppender(Lakehouse.scratch(spark).silver, "reviews_s")
-    appender.start_from(data.cleaned("reviews_s"))
-    files = data.raw(DELIVERIES)
-    middle = files.agg(F.percentile_approx("file_id", 0.5)).first()[0] or 0
-    earlier, later = files.where(files.file_id <= middle), files.where(files.file_id > middle)
-    for batch in (earlier, later, later):
-        appender.offer(batch)
-    return appender.rows.read()
-
-
 class CurrentReviews:
     """A table with the current version of each review, and the ``outcome`` of its last merge."""
 
@@ -150,18 +86,21 @@ def library_change_feed(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def player_country_history(spark: SparkSession, source: Source) -> DataFrame:
-    """One row per account and period in which it had a country, by the days of the deliveries.
+    """One row per account and period in which it had a country, from deliveries and updates.
 
     The stored country has no ``valid_from`` and the current one no ``valid_to``, which is
-    exclusive. Of several records on one day the last counts.
+    exclusive. Of several records on one day the latest counts, however late it arrived. A
+    delivered record dates from its file's delivery, and an update wins a tie with it.
     """
     data, arrival = open_source(spark, source), ["file_id", "record_no"]
-    files = data.raw(DELIVERIES)
+    files, rules = data.raw(DELIVERIES), SILVER_RULES["players"]
     delivered = lookup(
-        SILVER_RULES["players"].clean(delivered_rows(files, "players"), keep=arrival),
-        files.select("file_id", F.to_date("delivered_at").alias("day")),
+        rules.clean(delivered_rows(files, "players"), keep=arrival),
+        files.select("file_id", F.col("delivered_at").alias("observed_at")),
         "file_id",
     )
-    stored = player_countries(data.cleaned("players"))
-    daily = union_all([stored, latest_per_key(delivered, ["playerid", "day"], arrival)])
+    updates = rules.clean(data.raw(PLAYER_UPDATES), keep=["update_id", "observed_at"])
+    seen = union_all([delivered, updates]).withColumn("day", F.to_date("observed_at"))
+    last_of_day = latest_per_key(seen, ["playerid", "day"], ["observed_at", "update_id", *arrival])
+    daily = union_all([player_countries(data.cleaned("players")), last_of_day])
     return validity_intervals(daily, "playerid", "day", "country").drop("observed_days")

@@ -13,6 +13,7 @@ from ludolake.plans.duckdb_sql import (
     GOLD_PLAYER_ENGAGEMENT,
     PLAYER_COUNTRIES,
     delivered,
+    with_deliveries,
 )
 
 PRICE_HISTORY_INTERVALS = PRICE_INTERVALS
@@ -25,12 +26,14 @@ _CREATED_CRC32 = """xor(4294967295, list_reduce(
         lambda i: ((ascii(text_created[i // 8 + 1]) >> (i % 8)) & 1)::BIGINT),
     lambda crc, digit: xor(crc >> 1, xor(crc & 1, digit) * 3988292384), 4294967295))"""
 
+REVIEWS_WITH_SLICE = f"""
+SELECT ({_CREATED_CRC32} % 4)::INTEGER AS slice_no, {REVIEWS_L_COLUMNS}
+FROM {passing("reviews_l")}"""
+
 SILVER_REVIEWS_L_SLICED = f"""
 SELECT slice_no, gameid, count(*) AS reviews_cnt, count(*) FILTER (recommended) AS positive_cnt,
     min(posted_date) AS first_date, max(posted_date) AS last_date
-FROM (
-    SELECT ({_CREATED_CRC32} % 4)::INTEGER AS slice_no, {REVIEWS_L_COLUMNS}
-    FROM {passing("reviews_l")})
+FROM ({REVIEWS_WITH_SLICE})
 GROUP BY ALL"""
 
 SILVER_APPEND_DELIVERIES = f"""
@@ -72,8 +75,12 @@ PLAYER_COUNTRY_HISTORY = f"""
 WITH daily AS (
     SELECT playerid, NULL::DATE AS day, country FROM ({PLAYER_COUNTRIES})
     UNION ALL
-    SELECT playerid, delivered_at::DATE, last(country ORDER BY file_id, record_no)
-    FROM {delivered("players")} JOIN csv_files USING (file_id)
+    SELECT playerid, observed_at::DATE,
+        last(country ORDER BY observed_at, update_id NULLS FIRST, file_id, record_no)
+    FROM (
+        SELECT playerid, country, delivered_at AS observed_at, file_id, record_no
+        FROM {delivered("players")} JOIN csv_files USING (file_id)
+        UNION ALL BY NAME FROM player_updates)
     WHERE playerid IS NOT NULL AND country IS NOT NULL GROUP BY ALL),
 moves AS (
     FROM daily QUALIFY country IS DISTINCT FROM
@@ -87,13 +94,6 @@ SELECT gameid, price_usd AS price, sum(reviews_total_cnt)::BIGINT AS reviews,
     sum(reviews_positive_cnt) / sum(reviews_total_cnt) AS rate
 FROM ({GOLD_MARKET_GAMES_OVERVIEW}) GROUP BY ALL"""
 
-_WITH_DELIVERIES = ", ".join(
-    f"""{table} AS (
-        FROM main.{table}
-        UNION ALL SELECT * EXCLUDE (file_id, record_no) FROM {delivered(table)})"""
-    for table in ("games_list", "game_prices", "reviews_l", "reviews_m")
-)
-
 OVERVIEW_DELIVERY_IMPACT = f"""
 SELECT gameid,
     CASE WHEN b.reviews IS NULL THEN 'added' WHEN a.reviews IS NULL THEN 'removed'
@@ -101,5 +101,5 @@ SELECT gameid,
     b.price AS price_before, a.price AS price_after, b.reviews AS reviews_before,
     a.reviews AS reviews_after, b.rate AS rate_before, a.rate AS rate_after
 FROM ({_OVERVIEW_PER_GAME}) b
-FULL JOIN (WITH {_WITH_DELIVERIES} {_OVERVIEW_PER_GAME}) a USING (gameid)
+FULL JOIN ({with_deliveries(_OVERVIEW_PER_GAME)}) a USING (gameid)
 WHERE (b.price, b.reviews, b.rate) IS DISTINCT FROM (a.price, a.reviews, a.rate)"""

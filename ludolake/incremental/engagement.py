@@ -8,19 +8,22 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ludolake.cleaning.tables import REVIEWS_L
 from ludolake.functions.measures import sums
 from ludolake.operators.lineage import materialize
 from ludolake.operators.rows import union_all
+from ludolake.plans.gold import PLAYER_ENGAGEMENT
 from ludolake.plans.marts import (
+    ENGAGEMENT_COLUMNS,
     PLAYER_INPUTS,
     PLAYER_TOTALS,
-    engagement_columns,
     player_countries,
     player_game_totals,
 )
-from ludolake.sources.batch_tables import DEFAULT_MAX_BATCHES, BatchTable, KeyedTable
+from ludolake.sources.batch_tables import BatchTable, KeyedTable
 from ludolake.sources.datasets import Source, open_source
 from ludolake.sources.lakehouse import Lakehouse
+from ludolake.sources.monthly import stored_table
 from ludolake.sources.tables import Namespace
 
 HALF_YEARS_2024 = (date(2024, 1, 1), date(2024, 7, 1))
@@ -29,15 +32,14 @@ HALF_YEARS_2024 = (date(2024, 1, 1), date(2024, 7, 1))
 class EngagementMart:
     """Stores what can be added up, so that a batch never needs the reviews before it.
 
-    Rates and means follow from the totals when the mart is read. The games that each player has
+    The mart is a view that works rates and means out from them. The games that each player has
     reviewed are kept apart, since a game in two batches must count once. Totals are also kept for
     authors without an account, who enter the mart with the first batch in which they have one.
     """
 
     def __init__(self, gold: Namespace):
-        self._reviewed = BatchTable(
-            gold, "player_reviewed_games", "playerid string, gameid string", DEFAULT_MAX_BATCHES
-        )
+        self._mart = gold.table(PLAYER_ENGAGEMENT.name)
+        self._reviewed = BatchTable(gold, "player_reviewed_games", "playerid string, gameid string")
         self._totals = KeyedTable(
             gold,
             "player_engagement_totals",
@@ -46,6 +48,20 @@ class EngagementMart:
             ["playerid"],
         )
 
+    def start_from(self, reviews: DataFrame, players: DataFrame) -> None:
+        """Write the first mart, unless it already follows the totals.
+
+        A full build of the gold layer ends that, so the next refresh starts from silver again.
+        """
+        if self._mart.is_view():
+            return
+        pairs = materialize(player_game_totals(reviews))
+        self._reviewed.reset(pairs)
+        self._totals.reset(_player_totals(pairs.withColumn("games_cnt", F.lit(1)), players))
+        columns = ", ".join(ENGAGEMENT_COLUMNS)
+        with_account = f"SELECT {columns} FROM {{table}} WHERE country IS NOT NULL"
+        self._mart.show(self._totals.current, with_account, PLAYER_ENGAGEMENT.schema)
+
     def apply(self, batch_no: int, reviews: DataFrame, players: DataFrame) -> None:
         """Add a batch of silver reviews. Numbers must rise; one that was passed is ignored."""
         if batch_no < self._totals.next_batch():
@@ -54,20 +70,29 @@ class EngagementMart:
         pairs = materialize(player_game_totals(reviews).join(known, ["playerid", "gameid"], "left"))
         added = pairs.withColumn("games_cnt", F.isnull("known").cast("bigint"))
         earlier = self._totals.read(before=batch_no, within=pairs.select("playerid"))
-        totals = (
-            union_all([added, earlier])
-            .groupBy("playerid")
-            .agg(*sums("games_cnt", *PLAYER_TOTALS))
-            .join(player_countries(players), "playerid", "left")
-        )
+        totals = _player_totals(union_all([added, earlier]), players)
         self._reviewed.write(batch_no, pairs.where(F.isnull("known")))
         # This write is what marks the batch as applied, so it comes last.
         self._totals.upsert(batch_no, totals)
 
     def read(self) -> DataFrame:
         """The mart, with the same rows as a full rebuild."""
-        with_account = self._totals.read().where(F.col("country").isNotNull())
-        return with_account.select(*engagement_columns())
+        return self._mart.read()
+
+
+def _player_totals(amounts: DataFrame, players: DataFrame) -> DataFrame:
+    totals = amounts.groupBy("playerid").agg(*sums("games_cnt", *PLAYER_TOTALS))
+    return totals.join(player_countries(players), "playerid", "left")
+
+
+def refresh_engagement(lake: Lakehouse, batch_no: int, reviews: DataFrame) -> None:
+    """Add a numbered batch of new, cleaned reviews to the mart and to silver, each only once."""
+    mart, players = EngagementMart(lake.gold), lake.cleaned("players")
+    silver = stored_table(lake.silver, REVIEWS_L.name)
+    silver.create(REVIEWS_L.schema)
+    mart.start_from(silver.read(), players)
+    mart.apply(batch_no, reviews, players)
+    silver.append_once(reviews, f"engagement-{batch_no}")
 
 
 def engagement_incremental_refresh(
@@ -80,6 +105,8 @@ def engagement_incremental_refresh(
     reviews = materialize(
         data.cleaned("reviews_l").select(*PLAYER_INPUTS, period.alias("period")), "period"
     )
-    for batch_no in (*range(len(batch_starts) + 1), len(batch_starts)):
-        mart.apply(batch_no, reviews.where(F.col("period") == batch_no), data.cleaned("players"))
+    players, later = data.cleaned("players"), range(1, len(batch_starts) + 1)
+    mart.start_from(reviews.where(F.col("period") == 0), players)
+    for batch_no in (*later, *later[-1:]):
+        mart.apply(batch_no, reviews.where(F.col("period") == batch_no), players)
     return mart.read()

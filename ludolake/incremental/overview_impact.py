@@ -12,12 +12,13 @@ from ludolake.operators.rows import union_all
 from ludolake.plans.gold import MARKET_OVERVIEW
 from ludolake.schemas import DELIVERIES
 from ludolake.sources.datasets import Dataset, Source, open_source
-from ludolake.sources.deliveries import accepted_records, as_table_rows
+from ludolake.sources.deliveries import accepted_records, as_table_rows, first_deliveries
 
 
 def _with_delivered(data: Dataset, records: DataFrame, table: str) -> DataFrame:
     """A silver table as it would be with the delivered records."""
-    rules, delivered = SILVER_RULES[table], as_table_rows(records, table)
+    rules = SILVER_RULES[table]
+    delivered = rules.loadable_rows(as_table_rows(records, table))
     if rules is GAME_PRICES:
         # Silver has lost the crawl dates that decide whether a delivered price is the latest.
         return rules.clean(union_all([data.raw(table), delivered]), on_unreadable="skip")
@@ -38,11 +39,13 @@ def overview_delivery_impact(spark: SparkSession, source: Source) -> DataFrame:
     """The games that the deliveries would add to the mart, remove from it or change there.
 
     Each comes with its price, review count and approval before and after. A count that leaps
-    gives away a repeated listing, and a removal an unreadable latest price.
+    gives away a repeated listing. As in the load itself, a file that was sent twice counts once
+    and unreadable records are left out.
     """
     data, tables = open_source(spark, source), MARKET_OVERVIEW.silver_tables
     files = data.raw(DELIVERIES).where(F.col("target_table").isin(*tables))
-    records = materialize(accepted_records(files), partition_by="target_table")
+    once = files.join(first_deliveries(files), "file_id", "left_semi")
+    records = materialize(accepted_records(once), partition_by="target_table")
     stored = _per_game([data.cleaned(table) for table in tables], "before")
     previewed = _per_game([_with_delivered(data, records, table) for table in tables], "after")
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ludolake.analytics.entities import daily_highest, dollar_prices
 from ludolake.operators.sequences import validity_intervals
-from ludolake.sources.batch_tables import DEFAULT_MAX_BATCHES, BatchTable, KeyedTable
+from ludolake.sources.batch_tables import BatchTable, KeyedTable
 from ludolake.sources.datasets import Source, open_source
 from ludolake.sources.lakehouse import Lakehouse
 from ludolake.sources.tables import Namespace
@@ -22,10 +22,7 @@ class PriceHistory:
 
     def __init__(self, silver: Namespace):
         self._observed = BatchTable(
-            silver,
-            "daily_prices",
-            "gameid string, price_date date, usd double",
-            DEFAULT_MAX_BATCHES,
+            silver, "daily_prices", "gameid string, price_date date, usd double"
         )
         self.intervals = KeyedTable(
             silver,

@@ -14,25 +14,20 @@ from ludolake.functions.scalars import epoch_day, hash_slice
 from ludolake.sources.datasets import Source, open_source
 from ludolake.sources.journal import Journal
 from ludolake.sources.lakehouse import Lakehouse
+from ludolake.sources.monthly import MonthlyTable, stored_table
 from ludolake.sources.tables import Namespace
 
 DEFAULT_SLICES = 4
 
 
 class SlicedReviews:
-    """A silver review table whose slices are committed one by one, each as a partition.
+    """Loads silver ``reviews_l`` in slices, each of which is a commit of its own.
 
     The first slice that a run commits takes the place of whatever the table held before.
     """
 
-    def __init__(
-        self,
-        silver: Namespace,
-        journal: Journal,
-        slice_count: int = DEFAULT_SLICES,
-        name: str = REVIEWS_L.name,
-    ):
-        self.table = silver.table(name, partition_by="slice_no")
+    def __init__(self, silver: Namespace, journal: Journal, slice_count: int = DEFAULT_SLICES):
+        self.table = stored_table(silver, REVIEWS_L.name)
         self._journal = journal
         self._slice_count = slice_count
 
@@ -46,11 +41,12 @@ class SlicedReviews:
             raise ValueError("This run began with another slice count; its slices would overlap")
 
         in_slice = hash_slice(F.col("text_created"), self._slice_count) == slice_no
-        rows = REVIEWS_L.clean(raw.where(in_slice)).withColumn("slice_no", F.lit(slice_no))
+        rows = REVIEWS_L.clean(raw.where(in_slice))
         if any(map(self._journal.is_finished, begun)):
-            commit = partial(self.table.replace_partitions, rows, [slice_no])
+            load = f"slice-{slice_no}-{self._journal.run_id}"
+            commit = partial(self.table.append_once, rows, load)
         else:
-            commit = partial(self.table.replace, rows)
+            commit = partial(self.table.load, rows, REVIEWS_L.schema)
         self._journal.run_once(f"{prefix}{slice_no}{suffix}", commit)
 
     def load_missing(self, raw: DataFrame) -> None:
@@ -68,8 +64,11 @@ def silver_reviews_l_sliced(spark: SparkSession, source: Source, stop_after: int
 
     resumed = SlicedReviews(lake.silver, lake.journal("slices"))
     resumed.load_missing(raw)
+    # Appended files begin with the name of their load; all others are of the first slice.
+    appended_as = F.regexp_extract(F.input_file_name(), r"/slice-(\d+)-[^/]*$", 1).try_cast("int")
     return (
         resumed.table.read()
+        .withColumn("slice_no", F.coalesce(appended_as, F.lit(0)))
         .groupBy("slice_no", "gameid")
         .agg(
             *verdict_counts(),
@@ -87,29 +86,16 @@ def months_between(first: date, last: date) -> list[date]:
     return [date(number // 12, number % 12 + 1, 1) for number in range(start, end + 1)]
 
 
-class MonthlyReviews:
-    """A silver review table partitioned by the month of writing, so a period can be reloaded."""
+def backfill_reviews(silver: Namespace, raw: DataFrame, first: date, last: date) -> None:
+    """Reload the months from ``first`` to ``last`` of silver ``reviews_l``, whoever wrote them.
 
-    def __init__(self, silver: Namespace, name: str = "reviews_l_by_month"):
-        self.table = silver.table(name, partition_by="month_start")
-
-    def load_all(self, raw: DataFrame) -> None:
-        """Create the table or replace all its months."""
-        self.table.replace(self._cleaned(raw))
-
-    def backfill(self, raw: DataFrame, first_month: date, last_month: date) -> None:
-        """Replace the months of a period, both ends included. No other month's file is touched."""
-        months = months_between(first_month, last_month)
-        written = month_start(epoch_day(F.col("text_created")))
-        rows = self._cleaned(raw.where(written.between(months[0], months[-1])))
-        self.table.create(rows.schema)
-        self.table.replace_partitions(rows, months)
-
-    @staticmethod
-    def _cleaned(raw: DataFrame) -> DataFrame:
-        # Rebalancing gives a small month one file and splits a large one over many tasks.
-        return (
-            REVIEWS_L.clean(raw, on_unreadable="skip")
-            .withColumn("month_start", month_start("posted_date"))
-            .hint("rebalance", "month_start")
-        )
+    No other month's file is touched, except that the first backfill divides a table into months
+    that is not divided yet.
+    """
+    months = months_between(first, last)
+    written = month_start(epoch_day(F.col("text_created")))
+    rows = REVIEWS_L.clean(raw.where(written.between(months[0], months[-1])), on_unreadable="skip")
+    table = MonthlyTable(silver, REVIEWS_L.name)
+    if not table.is_divided():
+        table.replace(table.read() if table.exists() else rows.limit(0))
+    table.replace_partitions(rows, months)

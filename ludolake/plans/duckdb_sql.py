@@ -9,6 +9,8 @@ from ludolake.cleaning.duckdb_sql import (
     SILVER_REVIEWS_L,
     SILVER_REVIEWS_M,
     SILVER_REVIEWS_S,
+    is_dropped,
+    is_unreadable,
 )
 from ludolake.functions.duckdb_sql import name_key, trim
 from ludolake.schemas import RAW_COLUMNS
@@ -64,20 +66,35 @@ def delivered(table: str) -> str:
     )
 
 
+def with_deliveries(query: str) -> str:
+    """A query over the tables as they are once each file's loadable records are appended."""
+    tables = ", ".join(
+        f"""{table} AS (
+            FROM main.{table}
+            UNION ALL SELECT * EXCLUDE (file_id, record_no) FROM {delivered(table)}
+            WHERE ({is_dropped(table)} OR NOT {is_unreadable(table)}) AND file_id IN (
+                SELECT min(file_id) FROM csv_files GROUP BY target_table, file_name, content))"""
+        for table in RAW_COLUMNS
+    )
+    return f"WITH {tables} FROM ({query})"
+
+
 PARAMETERIZED_LOOKUP = """
 SELECT call_no, players.*
 FROM (VALUES (1, 'Ardovia'), (2, 'Côte d''Ambrel'), (3, 'x'' OR ''1''=''1')) calls(call_no, wanted)
 JOIN players ON country = wanted"""
 
+_OVERVIEW_NAME = trim(r"regexp_replace(game_name, '\\s+', ' ', 'g')")
+
 GOLD_MARKET_GAMES_OVERVIEW = f"""
 WITH listings AS (SELECT * FROM ({SILVER_GAMES_LIST}) WHERE release_date IS NOT NULL),
 handles AS (
-    SELECT gameid, unnest(['id ' || gameid, 'name ' || lower({trim("game_name")})]) AS handle
+    SELECT gameid, unnest(['id ' || gameid, 'name ' || lower({_OVERVIEW_NAME})]) AS handle
     FROM listings),
 reviews AS (
     SELECT 'id ' || gameid AS handle, recommended, hours_played FROM ({SILVER_REVIEWS_L})
     UNION ALL
-    SELECT 'name ' || lower({trim("game_name")}), recommended, hours_played
+    SELECT 'name ' || lower({_OVERVIEW_NAME}), recommended, hours_played
     FROM ({SILVER_REVIEWS_M}))
 SELECT gameid, game_name, release_date, usd AS price_usd, genres, count(*) AS reviews_total_cnt,
     count(*) FILTER (recommended) AS reviews_positive_cnt,
@@ -137,3 +154,25 @@ GOLD_TABLES = {
     "dm_genre_performance": GOLD_GENRE_PERFORMANCE,
     "dm_price_vs_feedback": GOLD_PRICE_VS_FEEDBACK,
 }
+
+GAME_DIMENSION = f"""
+WITH listings AS ({SILVER_GAMES_LIST}), pages AS ({NAMED_PAGES}), reviews AS ({SILVER_REVIEWS_L}),
+ids AS (
+    SELECT gameid FROM listings UNION SELECT gameid FROM ({SILVER_GAME_PRICES})
+    UNION SELECT gameid FROM reviews UNION SELECT gameid::VARCHAR FROM ({SILVER_REVIEWS_S})
+    UNION SELECT unnest(library) FROM ({SILVER_PURCHASED_GAMES})),
+listed AS (
+    SELECT gameid, min(game_name) AS title, min(release_date) AS released,
+        flatten(list(genres)) AS genres
+    FROM listings GROUP BY gameid),
+described AS (
+    SELECT name, min(release_date) AS released, flatten(list(genres)) AS genres
+    FROM pages GROUP BY name)
+SELECT gameid, title IS NOT NULL AS listed, coalesce(title, reviewed_as) AS game_name,
+    coalesce(listed.released, described.released) AS release_date,
+    list_sort(list_distinct(coalesce(described.genres, listed.genres, []))) AS genres,
+    usd AS price_usd
+FROM ids LEFT JOIN listed USING (gameid) LEFT JOIN ({SILVER_GAME_PRICES}) USING (gameid)
+LEFT JOIN (SELECT gameid, min(game_name) AS reviewed_as FROM reviews GROUP BY ALL) USING (gameid)
+LEFT JOIN described ON name = {name_key("coalesce(title, reviewed_as)")}
+WHERE gameid IS NOT NULL"""

@@ -21,6 +21,19 @@ REVIEW_TOTALS = ("reviews_cnt", "positive_cnt", "hours")
 PLAYER_INPUTS = ("playerid", "gameid", "recommended", "hours_played", "helpful", "funny")
 PLAYER_TOTALS = (*REVIEW_TOTALS, "helpful", "funny")
 
+# The engagement mart's columns, from a player's country, ``games_cnt`` and totals.
+ENGAGEMENT_COLUMNS = (
+    "playerid",
+    "country",
+    "games_cnt AS games_reviewed_cnt",
+    "hours AS total_hours_played",
+    "try_divide(hours, games_cnt) AS avg_hours_per_game",
+    "reviews_cnt AS reviews_total_cnt",
+    "try_divide(positive_cnt, reviews_cnt) AS recommendation_rate",
+    "helpful AS helpful_votes_total",
+    "funny AS funny_votes_total",
+)
+
 # Dollar price ranges from cheapest to dearest: label, lowest price, first price beyond it.
 PRICE_BUCKETS = (("0-10", 0, 10), ("10-20", 10, 20), ("20-30", 20, 30))
 OTHER_PRICES = "30+"
@@ -37,6 +50,11 @@ def player_countries(players: DataFrame) -> DataFrame:
     return players.groupBy("playerid").agg(F.min("country").alias("country"))
 
 
+def _overview_name(name: str) -> Column:
+    """Inner white space matters here, but a backslash and the s after it count as a space."""
+    return folded(F.regexp_replace(name, r"\\s+", " "))
+
+
 def _times_copies() -> list[Column]:
     return [(F.col(total) * F.col("copies")).alias(total) for total in REVIEW_TOTALS]
 
@@ -68,7 +86,7 @@ def market_overview(
     listings = dated.groupBy("gameid", "game_name", "release_date", "genres").agg(
         F.count("*").alias("copies")
     )
-    name = (name_key if collapse_names else folded)("game_name").alias("name")
+    name = (name_key if collapse_names else _overview_name)("game_name").alias("name")
     named_hours = {"minutes": minutes_to_hours(), "hours": F.col("hours_played")}[reviews_m_unit]
     by_id = lookup(listings, review_totals(reviews_l, "gameid", minutes_to_hours()), "gameid")
     by_name = lookup(
@@ -108,21 +126,6 @@ def player_game_totals(reviews_l: DataFrame) -> DataFrame:
     )
 
 
-def engagement_columns() -> list[Column]:
-    """The engagement mart's columns, from a player's country, ``games_cnt`` and totals."""
-    return [
-        F.col("playerid"),
-        F.col("country"),
-        F.col("games_cnt").alias("games_reviewed_cnt"),
-        F.col("hours").alias("total_hours_played"),
-        F.try_divide("hours", "games_cnt").alias("avg_hours_per_game"),
-        F.col("reviews_cnt").alias("reviews_total_cnt"),
-        _per_review("positive_cnt").alias("recommendation_rate"),
-        F.col("helpful").alias("helpful_votes_total"),
-        F.col("funny").alias("funny_votes_total"),
-    ]
-
-
 def player_engagement(players: DataFrame, reviews_l: DataFrame) -> DataFrame:
     """Each account that wrote reviews, with its games, hours, approval and votes received."""
     return (
@@ -130,7 +133,7 @@ def player_engagement(players: DataFrame, reviews_l: DataFrame) -> DataFrame:
         .groupBy("playerid")
         .agg(F.count("*").alias("games_cnt"), *sums(*PLAYER_TOTALS))
         .join(player_countries(players), "playerid")
-        .select(*engagement_columns())
+        .selectExpr(*ENGAGEMENT_COLUMNS)
     )
 
 

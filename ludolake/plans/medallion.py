@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ludolake.concurrency import run_each
 from ludolake.operators.rows import literal_rows, union_all
 from ludolake.plans.bronze import load_from_staging
-from ludolake.plans.gold import MART_STAGES, MARTS, load_mart
+from ludolake.plans.gold import MART_STAGES, MARTS, load_mart, mart_figures
 from ludolake.plans.silver import load_table
 from ludolake.plans.staging import create_staging, refresh_staging
 from ludolake.quality.reconcile import row_counts
@@ -75,6 +75,19 @@ def stored_row_counts(lake: Lakehouse, layers: tuple[str, ...] = LAYERS) -> Data
     )
 
 
+def changes_since(
+    before: DataFrame, lake: Lakehouse, layers: tuple[str, ...] = LAYERS
+) -> DataFrame:
+    """Each table's rows in earlier ``stored_row_counts`` and now, and each mart's figures now."""
+    return (
+        before.withColumnRenamed("row_cnt", "rows_before")
+        .join(stored_row_counts(lake, layers), ["layer", "table_name"])
+        .withColumnRenamed("row_cnt", "rows_after")
+        .join(mart_figures(lake.gold), "table_name", "left")
+        .select("layer", "table_name", "rows_before", "rows_after", "reviews_cnt", "mean_rate")
+    )
+
+
 def run_report(lake: Lakehouse, journal: Journal) -> DataFrame:
     """Each silver and gold table's size, and how often the journal's run began to load it."""
     attempts = literal_rows(

@@ -17,6 +17,7 @@ from ludolake.quality.reconcile import row_counts
 from ludolake.schemas import RAW_TABLES
 from ludolake.sources.datasets import Dataset, Source, open_source
 from ludolake.sources.lakehouse import Lakehouse
+from ludolake.sources.monthly import stored_table
 from ludolake.sources.tables import Namespace, Table
 
 
@@ -31,7 +32,7 @@ def load_table(
     """Clean one raw table into the silver table of the same name, creating that if absent."""
     rules = SILVER_RULES[table]
     rows = rules.clean(bronze.raw(table), on_unreadable=on_unreadable)
-    target = silver.table(table)
+    target = stored_table(silver, table)
     target.load(rows, rules.schema, append=append)
     return target
 

@@ -12,11 +12,16 @@ from ludolake.sources.datasets import Source, open_source
 from ludolake.sources.deliveries import accepted_records
 
 # The forms that a raw value can have. The first that fits counts, and any other value is "text".
+# Lengths tell counts and game ids from epochs and from player ids, and names from prose.
 SHAPES = {
-    "integer": r"\A[+-]?\d++\z",
+    "integer": r"\A[+-]?\d{1,8}+\z",
+    "long integer": r"\A[+-]?\d{9,13}+\z",
+    "very long integer": r"\A[+-]?\d++\z",
     "decimal": r"\A[+-]?[\d,]*+\.?\d*+\z",
     "date": r"\A\d{4}-\d\d?-\d\d?",
     "list": r"\A\[",
+    "word": r"\A[^ ]{1,40}+\z",
+    "phrase": r"(?s)\A.{1,60}+\z",
 }
 # A population stability index above this is commonly read as a real change.
 MAX_STABLE_INDEX = 0.25

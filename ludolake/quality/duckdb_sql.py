@@ -232,10 +232,14 @@ WITH cells AS (
 shapes AS (
     SELECT table_name, column_name,
         CASE WHEN cell IS NULL THEN 'null' WHEN cell = '' THEN 'empty'
-            WHEN cell SIMILAR TO '[+-]?[0-9]+' THEN 'integer'
+            WHEN cell SIMILAR TO '[+-]?[0-9]{{1,8}}' THEN 'integer'
+            WHEN cell SIMILAR TO '[+-]?[0-9]{{9,13}}' THEN 'long integer'
+            WHEN cell SIMILAR TO '[+-]?[0-9]+' THEN 'very long integer'
             WHEN cell SIMILAR TO '[+-]?[0-9,]*[.]?[0-9]*' THEN 'decimal'
             WHEN regexp_matches(cell, '^[0-9]{{4}}-[0-9][0-9]?-[0-9]') THEN 'date'
-            WHEN starts_with(cell, '[') THEN 'list' ELSE 'text' END AS shape,
+            WHEN starts_with(cell, '[') THEN 'list'
+            WHEN length(cell) <= 40 AND NOT contains(cell, ' ') THEN 'word'
+            WHEN length(cell) <= 60 THEN 'phrase' ELSE 'text' END AS shape,
         count(*) FILTER (NOT is_new) AS old_cnt, count(*) FILTER (is_new) AS new_cnt
     FROM cells GROUP BY ALL),
 shares AS (

@@ -18,6 +18,7 @@ from ludolake.analytics import (
 )
 from ludolake.incremental import delivered_changes, overview_impact
 from ludolake.ml import classifiers, recommender, segments, topics
+from ludolake.plans import dimensions
 from ludolake.quality import bronze_audits, drift, matching, rejects
 from ludolake.sources.datasets import Source
 
@@ -26,6 +27,7 @@ Report = Callable[[SparkSession, Source], DataFrame]
 REPORTS: dict[str, Report] = {
     report.__name__: report
     for report in (
+        dimensions.game_dimension,
         bronze_audits.key_duplicate_audit,
         bronze_audits.orphan_reference_audit,
         bronze_audits.bronze_column_profile,

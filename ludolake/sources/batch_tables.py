@@ -7,37 +7,56 @@ nothing, and writing it again replaces it, so a load can always be retried.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from ludolake.operators.joins import lookup
+from ludolake.operators.rows import latest_per_key
 from ludolake.sources.tables import Namespace
 
 BATCH = "batch_no"
+CLUSTER = "cluster_no"
 REMOVED = "is_removed"
 
 DEFAULT_MAX_BATCHES = 64
 
+_MAX_CLUSTER_RANGES = 32
 
-def _with_column(schema: StructType | str, column: StructField) -> StructType:
-    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return StructType([*fields, column])
+
+def _fields(schema: StructType | str) -> StructType:
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
+def _in_ranges_around(numbers: list[int]) -> str:
+    """A condition that Parquet can skip by: a few ranges, which leave out the widest gaps."""
+    gaps = sorted(pairwise(numbers), key=lambda gap: gap[0] - gap[1])[: _MAX_CLUSTER_RANGES - 1]
+    edges = [*numbers[:1], *(edge for gap in sorted(gaps) for edge in gap), *numbers[-1:]]
+    ranges = zip(edges[::2], edges[1::2], strict=True)
+    return " OR ".join(f"{CLUSTER} BETWEEN {low} AND {high}" for low, high in ranges) or "false"
 
 
 class BatchTable:
-    """An append-only table. With ``max_batches``, older batches are merged when it is reached."""
+    """An append-only table, whose older batches are merged when there are ``max_batches``.
+
+    With ``cluster_by``, an integer with a limited range such as a day, rows are stored in its
+    order. Looking some up then reads only the parts of the files that hold their values of it.
+    """
 
     def __init__(
         self,
         namespace: Namespace,
         name: str,
         schema: StructType | str,
-        max_batches: int | None = None,
+        max_batches: int = DEFAULT_MAX_BATCHES,
+        cluster_by: Column | None = None,
     ):
+        self._cluster = {} if cluster_by is None else {CLUSTER: cluster_by}
+        own = [StructField(column, LongType()) for column in (*self._cluster, BATCH)]
         self.table = namespace.table(name, partition_by=BATCH)
-        self.table.create(_with_column(schema, StructField(BATCH, LongType())))
+        self.table.create(StructType([*_fields(schema), *own]))
         self.max_batches = max_batches
 
     def batches(self) -> list[int]:
@@ -49,46 +68,55 @@ class BatchTable:
 
     def read(self, *, before: int | None = None, within: DataFrame | None = None) -> DataFrame:
         """The rows, optionally as they were before a batch, or only those that match ``within``."""
-        return self._stored(before, within).drop(BATCH)
+        return self._stored(before, within).drop(BATCH, CLUSTER)
 
     def batch(self, batch_no: int) -> DataFrame:
         """The rows written with one batch."""
-        return self.table.read().where(F.col(BATCH) == batch_no).drop(BATCH)
+        return self.table.read().where(F.col(BATCH) == batch_no).drop(BATCH, CLUSTER)
 
     def written_since(self, batch_no: int) -> DataFrame:
         """The rows written with this batch and all later ones."""
-        return self.table.read().where(F.col(BATCH) >= batch_no).drop(BATCH)
+        return self.table.read().where(F.col(BATCH) >= batch_no).drop(BATCH, CLUSTER)
 
     def write(self, batch_no: int, rows: DataFrame) -> None:
         """Store a new batch, or the latest one again."""
         stored = self.batches()
         if stored and batch_no < stored[-1]:
             raise ValueError(f"{self.table.identifier} is already past batch {batch_no}")
-        if self.max_batches and len(stored) >= self.max_batches and batch_no > stored[-1]:
+        if len(stored) >= self.max_batches and batch_no > stored[-1]:
             self.compact()
-        self.table.replace_partitions(rows.withColumn(BATCH, F.lit(batch_no)), [batch_no])
+        numbered = rows.withColumns({BATCH: F.lit(batch_no).cast("long"), **self._cluster})
+        in_order = numbered.sortWithinPartitions(BATCH, *self._cluster)
+        self.table.replace_partitions(in_order, [batch_no])
 
     def compact(self) -> None:
         """Merge all batches into one. The latest must be final, for it cannot be redone after."""
-        if stored := self.batches():
-            self.table.overwrite(self._compacted().withColumn(BATCH, F.lit(stored[-1])))
+        self.reset(self.read())
 
-    def _compacted(self) -> DataFrame:
-        return self.read()
+    def reset(self, rows: DataFrame) -> None:
+        """Make these the only rows, under the latest batch's number or, without any, under -1."""
+        rows = rows.withColumns({BATCH: F.lit(self.next_batch() - 1).cast("long"), **self._cluster})
+        if self._cluster:
+            rows = rows.hint("rebalance", CLUSTER).sortWithinPartitions(BATCH, CLUSTER)
+        self.table.overwrite(rows)
 
     def _stored(self, before: int | None, within: DataFrame | None) -> DataFrame:
         rows = self.table.read()
         if before is not None:
             rows = rows.where(F.col(BATCH) < before)
-        if within is not None:
-            rows = lookup(rows, within.distinct(), within.columns, "left_semi").select(rows.columns)
-        return rows
+        if within is None:
+            return rows
+        if self._cluster:
+            wanted = within.select(self._cluster[CLUSTER]).distinct().collect()
+            rows = rows.where(_in_ranges_around(sorted(number for (number,) in wanted)))
+        return lookup(rows, within.distinct(), within.columns, "left_semi").select(rows.columns)
 
 
 class KeyedTable(BatchTable):
     """A table with one current row per key, where the latest batch with that key wins.
 
-    An upsert writes only the changed rows rather than the whole table. Keys must not be null.
+    An upsert adds only the changed rows to the log ``<name>_changes``. The name itself is a view
+    of the current rows, with exactly the given columns. Keys must not be null.
     """
 
     def __init__(
@@ -97,35 +125,32 @@ class KeyedTable(BatchTable):
         name: str,
         schema: StructType | str,
         keys: Sequence[str],
-        max_batches: int | None = DEFAULT_MAX_BATCHES,
+        max_batches: int = DEFAULT_MAX_BATCHES,
+        cluster_by: Column | None = None,
     ):
-        schema = _with_column(schema, StructField(REMOVED, BooleanType()))
-        super().__init__(namespace, name, schema, max_batches)
-        self.keys = list(keys)
+        self.keys, self._columns = list(keys), _fields(schema).names
+        logged = StructType([*_fields(schema), StructField(REMOVED, BooleanType())])
+        super().__init__(namespace, f"{name}_changes", logged, max_batches, cluster_by)
+        age = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {BATCH} DESC)"
+        self.current = namespace.table(name)
+        self.current.show(
+            self.table,
+            f"SELECT {', '.join(self._columns)} FROM (SELECT *, {age} AS age FROM {{table}}) "
+            f"WHERE age = 1 AND NOT {REMOVED}",
+        )
 
     def read(self, *, before: int | None = None, within: DataFrame | None = None) -> DataFrame:
-        rows = self._stored(before, within)
-        columns = [column for column in rows.columns if column not in (BATCH, REMOVED)]
-        visible = [number for number in self.batches() if before is None or number < before]
-        if len(visible) > 1:
-            # The first batch holds most rows. It is not shuffled while the later keys are few.
-            changed = (
-                self._stored(before, None)
-                .where(F.col(BATCH) > visible[0])
-                .groupBy(*self.keys)
-                .agg(F.max(BATCH).alias("_latest"))
-            )
-            rows = rows.join(changed, self.keys, "left").where(
-                F.col(BATCH) == F.coalesce("_latest", BATCH)
-            )
-        return rows.where(~F.col(REMOVED)).select(*columns)
+        current = latest_per_key(self._stored(before, within), self.keys, [BATCH])
+        return current.where(~F.col(REMOVED)).select(self._columns)
 
     def upsert(self, batch_no: int, rows: DataFrame) -> None:
         """Insert rows or replace those of the same key."""
         self.write(batch_no, rows.withColumn(REMOVED, F.lit(False)))
 
-    def replace_groups(self, batch_no: int, rows: DataFrame, groups: DataFrame) -> None:
-        """Make ``rows`` the only rows that match ``groups``, writing just the differences."""
+    def replace_groups(
+        self, batch_no: int, rows: DataFrame, groups: DataFrame | None = None
+    ) -> None:
+        """Make ``rows`` the only ones that match ``groups``, or at all; write just the changes."""
         values = F.struct(*(column for column in rows.columns if column not in self.keys))
         old = self.read(before=batch_no, within=groups).select(*self.keys, values.alias("old"))
         differences = (
@@ -136,5 +161,5 @@ class KeyedTable(BatchTable):
         )
         self.write(batch_no, differences)
 
-    def _compacted(self) -> DataFrame:
-        return self.read().withColumn(REMOVED, F.lit(False))
+    def reset(self, rows: DataFrame) -> None:
+        super().reset(rows.withColumn(REMOVED, F.lit(False)))

@@ -13,6 +13,15 @@ from ludolake.functions import csv_text
 from ludolake.operators.rows import spread
 from ludolake.schemas import RAW_COLUMNS, RAW_TABLES
 
+# Files that agree in these are one file, however often it was sent.
+FILE_IDENTITY = ["target_table", "file_name", "digest"]
+
+
+def first_deliveries(files: DataFrame) -> DataFrame:
+    """Each distinct file's ``FILE_IDENTITY``, and the ``file_id`` under which it first came."""
+    digests = files.withColumn("digest", F.sha2("content", 256))
+    return digests.groupBy(FILE_IDENTITY).agg(F.min("file_id").alias("file_id"))
+
 
 def _first_bad_record(widths: Column) -> Column:
     """The number of the first record after the header that doesn't fit the target, or -1."""

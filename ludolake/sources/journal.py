@@ -15,6 +15,7 @@ class Journal:
 
     def __init__(self, folder: StoragePath):
         self._folder = folder
+        self.run_id = folder.uri.rpartition("/")[2]
 
     def steps(self) -> list[str]:
         """The steps that have been started."""

@@ -31,9 +31,9 @@ class Lakehouse:
     gold: Namespace
 
     @classmethod
-    def open(cls, spark: SparkSession, location: str) -> Lakehouse:
-        """The lakehouse at a location, in the catalog and namespaces that the settings name."""
-        catalog = spark.conf.get(CATALOG_SETTING, SESSION_CATALOG)
+    def open(cls, spark: SparkSession, location: str, catalog: str | None = None) -> Lakehouse:
+        """The lakehouse at a location. The settings name its namespaces and default catalog."""
+        catalog = catalog or spark.conf.get(CATALOG_SETTING, SESSION_CATALOG)
         layers = {}
         for layer in LAYERS:
             name = spark.conf.get(NAMESPACE_SETTING.format(layer=layer), layer)

@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from functools import cache
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -13,6 +14,8 @@ from ludolake.session import runs_in_one_process
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_CLAIMED: set[str] = set()
+
 
 class StoragePath:
     """A path on a Hadoop file system. Table data never passes through this class."""
@@ -43,11 +46,15 @@ class StoragePath:
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
     def data_files(self) -> Iterator[tuple[str, int]]:
-        """The address and size of this file, or of each file that Spark reads in this folder."""
+        """The address and size of this file, or of each file that Spark reads below this folder."""
         for status in self._fs.listStatus(self._path):
             path = status.getPath()
-            if status.isFile() and not path.getName().startswith(("_", ".")):
+            if path.getName().startswith(("_", ".")):
+                continue
+            if status.isFile():
                 yield path.toString(), status.getLen()
+            else:
+                yield from StoragePath(self._spark, path.toString()).data_files()
 
     def read_bytes(self, at_most: int = 2**24) -> bytes:
         stream = self._fs.open(self._path)
@@ -65,8 +72,24 @@ class StoragePath:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists() or not self._fs.rename(draft._path, self._path):
+        draft.move_to(self)
+
+    def move_to(self, target: StoragePath) -> None:
+        """Give a file that was written out of sight its final address, which must be free."""
+        self._fs.mkdirs(target._path.getParent())
+        if target.exists() or not self._fs.rename(self._path, target._path):
+            raise FileExistsError(target.uri)
+
+    def claim(self) -> StoragePath:
+        """Note that nothing is here yet, so that whatever will be here is this run's own."""
+        if self.exists():
             raise FileExistsError(self.uri)
+        _CLAIMED.add(self.uri)
+        return self
+
+    def delete_if_own(self) -> bool:
+        """Delete this folder if this run made it. The library deletes nothing else."""
+        return self.uri in _CLAIMED and self._fs.delete(self._path, True)
 
 
 @cache
@@ -75,14 +98,12 @@ def _hadoop_path_class(spark: SparkSession):
 
 
 def _checkpoint_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
     if not runs_in_one_process(spark):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="ludolake-"))
-    return context.getCheckpointDir()
+    return Path(tempfile.gettempdir()).as_uri()
 
 
 @cache

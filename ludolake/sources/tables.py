@@ -19,6 +19,7 @@ COMPRESSION = "snappy"
 
 _EDITION = re.compile(r"edition-(\d{6})")
 _DEFINITION_FILE = "_table.json"
+_LOADS_FOLDER = "_loads"
 
 PartitionValue = int | date
 
@@ -55,6 +56,12 @@ class Namespace:
     def folder(self) -> StoragePath:
         return StoragePath(self.spark, self.location)
 
+    @property
+    def holds_files(self) -> bool:
+        """False for a relational database, which takes neither a file format nor a location."""
+        plugin = self.spark.conf.get(f"spark.sql.catalog.{self.catalog}", "")
+        return not plugin.endswith("JDBCTableCatalog")
+
     def create(self) -> None:
         """Create the schema at its location if it is absent."""
         self.spark.sql(self._declaration())
@@ -110,10 +117,21 @@ class Table:
 
     def prepare(self, schema: StructType) -> str:
         """Make storage ready for an absent table, and return the statement that creates it."""
-        return self._declaration(schema)
+        storage = f"USING parquet LOCATION {quote_text(self._folder.qualified())}"
+        return self._declaration(schema, storage if self.namespace.holds_files else "")
+
+    def is_view(self) -> bool:
+        return self.exists() and self.spark.catalog.getTable(self.identifier).tableType == "VIEW"
 
     def drop(self) -> None:
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.identifier}")
+        self._unregister()
+
+    def show(self, backing: Table, query: str, columns: StructType | None = None) -> None:
+        """Make this name a view, whose query says ``{table}`` for a table of the same namespace.
+
+        The view's columns get the comments that ``columns`` has.
+        """
+        self._register_view(backing.name, _view_body(query, columns))
 
     def load(self, rows: DataFrame, schema: StructType, *, append: bool = False) -> None:
         """Create the table if absent, then add to its rows or replace them.
@@ -123,7 +141,7 @@ class Table:
         self.create(schema)
         if append:
             self.append(rows)
-        elif self.read().columns == schema.names:
+        elif self.read().columns == schema.names and not self.is_view():
             self.overwrite(rows)
         else:
             self.replace(rows.to(schema))
@@ -131,6 +149,18 @@ class Table:
     def append(self, rows: DataFrame) -> None:
         self._conform(rows).writeTo(self.identifier).append()
 
+    def append_once(self, rows: DataFrame, load: str) -> None:
+        """Append the rows, unless a load of this name has done so. A stopped one can be redone."""
+        record = self._folder / _LOADS_FOLDER / load
+        if (record / "finished").exists():
+            return
+        size = str(self.read().count())
+        if not (record / "size_before").exists():
+            (record / "size_before").create_file(size)
+        if (record / "size_before").read_bytes().decode() == size:
+            self.append(rows)
+        (record / "finished").create_file()
+
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all rows, keeping the table's columns and comments."""
         self._conform(rows).writeTo(self.identifier).overwrite(F.lit(True))
@@ -139,6 +169,10 @@ class Table:
         """Create the table from the rows, or replace both its columns and its rows."""
         self.namespace.create()
         writer = rows.writeTo(self.identifier)
+        if self.namespace.holds_files:
+            writer = writer.using("parquet").tableProperty("location", self._folder.qualified())
+        if self.is_view():
+            self._unregister()
         if self.partition_by:
             writer = writer.partitionedBy(self.partition_by)
         writer.createOrReplace()
@@ -153,7 +187,24 @@ class Table:
         values = self.read().select(F.col(self.partition_by).cast("string")).distinct()
         return [value for (value,) in values.collect()]
 
-    def _declaration(self, schema: StructType, storage: str = "") -> str:
+    def purge_superseded(self) -> list[str]:
+        """Delete the outdated files that this run wrote, and name the folders that hold others."""
+        return [self._folder.uri] if self.namespace.holds_files else []
+
+    @property
+    def _folder(self) -> StoragePath:
+        return self.namespace.folder / self.name
+
+    def _unregister(self) -> None:
+        self.spark.sql(f"DROP {'VIEW' if self.is_view() else 'TABLE'} IF EXISTS {self.identifier}")
+
+    def _register_view(self, backing: str, body: str) -> None:
+        body = body.replace("{table}", self.namespace.table(backing).identifier)
+        if not self.is_view():
+            self._unregister()
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.identifier} {body}")
+
+    def _declaration(self, schema: StructType, storage: str) -> str:
         layout = f"PARTITIONED BY ({quote_name(self.partition_by)})" if self.partition_by else ""
         return f"CREATE TABLE IF NOT EXISTS {self.identifier} ({schema.toDDL()}) {storage} {layout}"
 
@@ -167,7 +218,8 @@ class ParquetTable(Table):
 
     Spark empties such a table before it overwrites it, so a failed job would lose the old rows.
     Here a full write goes to a new edition folder, and the table is pointed at that folder once
-    it is complete. Earlier editions stay for readers that are still at work on them.
+    it is complete. Earlier editions stay for readers that are still at work on them. An edition
+    without files records that the name became a view or was dropped.
     """
 
     def prepare(self, schema: StructType) -> str:
@@ -179,21 +231,52 @@ class ParquetTable(Table):
         self._conform(rows).write.insertInto(self.identifier)
         self.spark.catalog.refreshTable(self.identifier)
 
+    def append_once(self, rows: DataFrame, load: str) -> None:
+        """The rows are written aside and then moved in, with the load's name before each file's."""
+        record = self._folder / _LOADS_FOLDER / load
+        edition = self._newest_edition()
+        partition_by = _definition_of(edition)["partition_by"]
+        if not (record / "written").exists():
+            attempt = f"attempt-{len(record.names()) + 1}"
+            self._conform(rows).write.parquet(
+                (record / attempt).uri, partitionBy=partition_by, compression=COMPRESSION
+            )
+            (record / "written").create_file(attempt)
+        for file, _ in (record / (record / "written").read_bytes().decode()).data_files():
+            *_, partition, name = file.split("/")
+            folder = edition / partition if partition_by else edition
+            StoragePath(self.spark, file).move_to(folder / f"{load}-{name}")
+        if partition_by:
+            self.spark.catalog.recoverPartitions(self.identifier)
+        self.spark.catalog.refreshTable(self.identifier)
+
     def overwrite(self, rows: DataFrame) -> None:
-        rows = self._conform(rows)
         if current := self._newest_edition():
-            self.partition_by = _definition_of(current)["partition_by"]
-        if self.partition_by:
-            # The catalog holds a location for each partition, so all must be registered anew.
-            self.replace(rows)
-            return
-        location = quote_text(self._write_edition(rows).qualified())
-        self.spark.sql(f"ALTER TABLE {self.identifier} SET LOCATION {location}")
+            self.partition_by = _definition_of(current).get("partition_by")
+        self.replace(self._conform(rows))
 
     def replace(self, rows: DataFrame) -> None:
-        self._write_edition(rows)
-        self.drop()
-        self.attach()
+        current, edition = self._newest_edition(), self._write_edition(rows)
+        same_layout = current and _definition_of(current) == _definition_of(edition)
+        # The catalog holds a location for each partition, so those must be registered anew.
+        if same_layout and not self.partition_by and self.exists():
+            location = quote_text(edition.qualified())
+            self.spark.sql(f"ALTER TABLE {self.identifier} SET LOCATION {location}")
+        else:
+            self._unregister()
+            self.attach()
+
+    def drop(self) -> None:
+        if self._newest_edition():
+            (self._next_edition() / _DEFINITION_FILE).create_file(json.dumps({"dropped": True}))
+        self._unregister()
+
+    def show(self, backing: Table, query: str, columns: StructType | None = None) -> None:
+        view = {"backing": backing.name, "body": _view_body(query, columns)}
+        current = self._newest_edition()
+        if not current or _definition_of(current) != view:
+            (self._next_edition() / _DEFINITION_FILE).create_file(json.dumps(view))
+        self._register_view(**view)
 
     def replace_partitions(self, rows: DataFrame, values: Sequence[PartitionValue]) -> None:
         rows = self._conform(rows).where(F.col(self.partition_by).isin(*values))
@@ -219,6 +302,13 @@ class ParquetTable(Table):
         if edition is None or self.exists():
             return
         definition = _definition_of(edition)
+        if "backing" in definition:
+            backing = ParquetTable(self.namespace, definition["backing"])
+            backing.attach()
+            if backing.exists():
+                self._register_view(**definition)
+        if "schema" not in definition:
+            return
         self.partition_by = definition["partition_by"]
         self.namespace.create()
         self.spark.sql(self._declaration_at(edition, StructType.fromJson(definition["schema"])))
@@ -230,6 +320,10 @@ class ParquetTable(Table):
         current = self._newest_edition()
         return [each.uri for each in self._editions() if current and each.uri < current.uri]
 
+    def purge_superseded(self) -> list[str]:
+        folders = [StoragePath(self.spark, folder) for folder in self.superseded_folders()]
+        return [each.uri for each in folders if not each.delete_if_own() and any(each.data_files())]
+
     def _declaration_at(self, edition: StoragePath, schema: StructType) -> str:
         storage = (
             f"USING parquet LOCATION {quote_text(edition.qualified())} "
@@ -248,7 +342,7 @@ class ParquetTable(Table):
         (edition / _DEFINITION_FILE).create_file(json.dumps(definition))
 
     def _editions(self) -> list[StoragePath]:
-        folder = self.namespace.folder / self.name
+        folder = self._folder
         return [folder / name for name in folder.names() if _EDITION.fullmatch(name)]
 
     def _newest_edition(self) -> StoragePath | None:
@@ -256,9 +350,17 @@ class ParquetTable(Table):
         return next((each for each in newest_first if (each / _DEFINITION_FILE).exists()), None)
 
     def _next_edition(self) -> StoragePath:
-        folder = self.namespace.folder / self.name
+        folder = self._folder
         taken = [int(match[1]) for name in folder.names() if (match := _EDITION.fullmatch(name))]
-        return folder / f"edition-{max(taken, default=0) + 1:06d}"
+        return (folder / f"edition-{max(taken, default=0) + 1:06d}").claim()
+
+
+def _view_body(query: str, columns: StructType | None) -> str:
+    described = [
+        f"{quote_name(field.name)} COMMENT {quote_text(field.metadata['comment'])}"
+        for field in columns or ()
+    ]
+    return f"({', '.join(described)}) AS {query}" if described else f"AS {query}"
 
 
 def _definition_of(edition: StoragePath) -> dict:

@@ -2,72 +2,91 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections import Counter
+from dataclasses import dataclass
+from itertools import accumulate
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ludolake.analytics.reviews import is_burst
 from ludolake.functions.measures import sums
-from ludolake.functions.scalars import SECONDS_PER_DAY, boolean, epoch, utc_day
+from ludolake.functions.scalars import boolean, epoch_day
+from ludolake.operators.lineage import materialize
 from ludolake.operators.rows import complete, union_all
-from ludolake.sources.batch_tables import DEFAULT_MAX_BATCHES, BatchTable
+from ludolake.sources.batch_tables import BatchTable, KeyedTable
 from ludolake.sources.tables import Namespace
 from ludolake.streaming.job import StreamJob
 
-ALERT, LATE, FUTURE, CLOSED = "alert", "late", "future", "closed"
+ALERT, PROGRESS = "alert", "progress"
+LATE, FUTURE, UNREADABLE = "late", "future", "unreadable"
+
+# The stream has reached a day once this share of the open days' reviews is that recent.
+QUORUM_SHARE = 0.05
+
+_COUNTS = ("reviews_cnt", "negative_cnt")
+
+
+@dataclass(frozen=True)
+class _Progress:
+    """The day that the stream has reached, and how many reviews in a row were too far ahead."""
+
+    day: int | None = None
+    stray_cnt: int = 0
 
 
 class BurstAlerts(StreamJob):
     """Counts reviews per game and UTC day of writing, and judges each day once, when it closes.
 
-    A day closes when Spark's watermark, the latest time seen minus ``delay_seconds``, passes its
-    end. The state store holds open days only.
+    A day closes when the stream is more than ``delay_days`` past it, and only open days are kept.
+    Spark's own watermark follows the latest row, so one misdated review would close all days. This
+    one follows the latest day that ``quorum`` reviews and the ``QUORUM_SHARE`` have reached, and
+    never looks at the clock, so a replay gives the same alerts.
 
-    Spark drops the rows of closed days without trace. To divert them, the job must know which
-    days those are, so each review is also counted under no game on the last day that it closes.
-    The latest of these markers to leave the aggregation is the latest closed day. Rows dated over
-    a day ahead of the clock are diverted too, lest one of them close all days at once.
+    Reviews are diverted if their day is closed, if they are unreadable, or if a gap of over
+    ``max_leap_days`` parts them from the stream's progress.
     """
 
     name = "burst_alerts"
 
-    def __init__(self, namespace: Namespace, delay_seconds: int = 2 * SECONDS_PER_DAY):
+    def __init__(
+        self, namespace: Namespace, delay_days: int = 2, quorum: int = 5, max_leap_days: int = 30
+    ):
         super().__init__(namespace)
-        self._delay_seconds = delay_seconds
-        # One table holds all kinds of output, so that a batch is stored whole or not at all.
-        self._events = BatchTable(
-            namespace,
-            self.name,
-            "kind string, gameid string, day date, reviews_cnt bigint, negative_cnt bigint, "
-            "row_id string",
-            DEFAULT_MAX_BATCHES,
-        )
+        self._delay_days, self._quorum, self._max_leap_days = delay_days, quorum, max_leap_days
+        counted = "gameid string, day date, reviews_cnt bigint, negative_cnt bigint"
+        self.open_days = KeyedTable(namespace, f"{self.name}_open", counted, ["gameid", "day"])
+        self._events = BatchTable(namespace, self.name, f"kind string, {counted}, row_id string")
 
     def transform(self, raw: DataFrame) -> DataFrame:
-        reviews = complete(
-            raw.select(
-                "row_id",
-                F.col("app_id").alias("gameid"),
-                epoch(F.col("text_created")).alias("written"),
-                F.lit(1).alias("reviews_cnt"),
-                (~boolean(F.col("recommended"))).cast("int").alias("negative_cnt"),
-            )
-        )
-        # In a stream the clock shows the batch's own time, also when the batch is redone.
-        ahead = F.col("written") > F.unix_seconds(F.current_timestamp()) + SECONDS_PER_DAY
-        arrivals = reviews.withColumns(
-            {"kind": F.when(ahead, FUTURE), "day": utc_day(F.col("written"))}
+        return raw.select(
+            "row_id",
+            F.col("app_id").alias("gameid"),
+            epoch_day(F.col("text_created")).alias("day"),
+            F.lit(1).alias("reviews_cnt"),
+            (~boolean(F.col("recommended"))).cast("int").alias("negative_cnt"),
         )
-        return union_all([self._closing_days(reviews.where(~ahead)), arrivals.drop("written")])
 
     def write_batch(self, rows: DataFrame, batch_no: int) -> None:
-        last_closed = self._last_closed_day(before=batch_no)
-        kind = F.coalesce("kind", F.when(F.col("day") <= last_closed, LATE))
-        # Repeating the marker lets the next batch look at this one alone.
+        before, day = self._progress_after(batch_no - 1), F.unix_date("day")
+        unreadable = F.isnull("gameid") | F.isnull("day") | F.isnull("negative_cnt")
+        late = day < F.lit(before.day) - self._delay_days
+        rows = materialize(rows.withColumn("kind", F.when(unreadable, UNREADABLE).when(late, LATE)))
+        held = self.open_days.read(before=batch_no)
+        after, horizon = self._advance(before, held, rows.where(F.isnull("kind")))
+
+        rows = rows.withColumn("kind", F.coalesce("kind", F.when(day > horizon, FUTURE)))
+        counted = union_all([held, rows.where(F.isnull("kind"))])
+        totals = counted.groupBy("gameid", "day").agg(*sums(*_COUNTS))
+        closes = (day < F.lit(after.day) - self._delay_days).eqNullSafe(True)
+        alerts = totals.where(closes & is_burst()).withColumn("kind", F.lit(ALERT))
         marker = self.spark.range(1, numPartitions=1).select(
-            F.lit(CLOSED).alias("kind"), last_closed.alias("day")
+            F.lit(PROGRESS).alias("kind"),
+            F.date_from_unix_date(F.lit(after.day)).alias("day"),
+            F.lit(after.stray_cnt).alias("reviews_cnt"),
         )
-        events = complete(rows.withColumn("kind", kind), "kind")
-        self._events.write(batch_no, union_all([events, marker]))
+        self._events.write(batch_no, union_all([alerts, complete(rows, "kind"), marker]))
+        self.open_days.replace_groups(batch_no, totals.where(~closes))
 
     def alerts(self) -> DataFrame:
         """The closed days on which a game had a burst of negative reviews."""
@@ -75,30 +94,38 @@ class BurstAlerts(StreamJob):
 
     def diverted(self) -> DataFrame:
         """The reviews that were not counted, by ``row_id``, with the reason in ``kind``."""
-        return self._events.read().where(F.col("kind").isin(LATE, FUTURE))
+        return self._events.read().where(F.col("kind").isin(LATE, FUTURE, UNREADABLE))
 
     def read(self) -> DataFrame:
         """Per game and day, the alerts and the diverted rows, told apart by ``kind``."""
         diverted = self.diverted().groupBy("kind", "gameid", "day")
-        return self.alerts().union(diverted.agg(*sums("reviews_cnt", "negative_cnt")))
-
-    def _closing_days(self, reviews: DataFrame) -> DataFrame:
-        closes = F.col("written") - self._delay_seconds - SECONDS_PER_DAY
-        review_and_marker = F.stack(F.lit(2), "gameid", "written", F.lit(None), closes)
-        return (
-            reviews.select(review_and_marker.alias("gameid", "time"), "reviews_cnt", "negative_cnt")
-            .withColumn("time", F.timestamp_seconds("time"))
-            .withWatermark("time", f"{self._delay_seconds} seconds")
-            .groupBy("gameid", F.window("time", "1 day"))
-            .agg(*sums("reviews_cnt", "negative_cnt"))
-            .withColumn("kind", F.when(F.isnull("gameid"), CLOSED).when(is_burst(), ALERT))
-            .where(F.col("kind").isNotNull())
-            .withColumn("day", utc_day(F.unix_seconds("window.start")))
-            .drop("window")
-        )
-
-    def _last_closed_day(self, before: int) -> Column:
-        markers = self._events.batch(before - 1).where(F.col("kind") == CLOSED)
-        (day,) = markers.agg(F.max(F.unix_date("day"))).first()
-        # Spark's watermark starts with 1970, so earlier days are closed from the outset.
-        return F.date_from_unix_date(F.lit(-1 if day is None else day))
+        return self.alerts().union(diverted.agg(*sums(*_COUNTS)))
+
+    def _progress_after(self, batch_no: int) -> _Progress:
+        marker = self._events.batch(batch_no).where(F.col("kind") == PROGRESS)
+        return _Progress(*marker.select(F.unix_date("day"), "reviews_cnt").first() or ())
+
+    def _advance(
+        self, before: _Progress, held: DataFrame, arrived: DataFrame
+    ) -> tuple[_Progress, int | None]:
+        """The new progress, and the last day that is not too far ahead of it."""
+        reviews = union_all([held, arrived.withColumn("new_cnt", F.col("reviews_cnt"))])
+        # The calendar bounds this list.
+        days = reviews.groupBy(F.unix_date("day")).agg(*sums("reviews_cnt", "new_cnt")).collect()
+        sizes = Counter({day: size for day, size, _ in days})
+        # Strays add up to a quorum too, so a slow stream gets going again after a long pause.
+        needed = max(self._quorum, QUORUM_SHARE * sizes.total()) - before.stray_cnt
+        latest_first = sorted(sizes, reverse=True)
+        so_recent = zip(latest_first, accumulate(sizes[day] for day in latest_first), strict=True)
+        reached = {day for day, size in so_recent if size >= needed} | {before.day} - {None}
+        if not reached:
+            return before, None
+
+        horizon = max(reached)
+        for day in reversed(latest_first):
+            if horizon < day <= horizon + self._max_leap_days:
+                horizon = day
+        arrivals = [(day, size) for day, _, size in days if size]
+        only_strays = all(day > horizon for day, _ in arrivals)
+        stray_cnt = before.stray_cnt + sum(size for _, size in arrivals) if only_strays else 0
+        return _Progress(max(reached), stray_cnt), horizon

@@ -1,20 +1,23 @@
 """Streams whose result depends on the order of a key's whole history.
 
 A late row can fall anywhere in that history, so none of it may be forgotten. Held as stream
-state, it would be one ever-growing value per key in one task. It is kept in a table instead, and
-each batch works out its own keys again with operators that split long histories.
+state, it would be one ever-growing value per key in one task. It is kept in a table instead,
+clustered so that a batch reads only the part around its own rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ludolake.functions.measures import sums
-from ludolake.functions.scalars import boolean, epoch
+from ludolake.functions.scalars import SECONDS_PER_DAY, boolean, epoch
 from ludolake.functions.text import arrival_order
+from ludolake.operators.joins import lookup
+from ludolake.operators.lineage import materialize, materialize_with_total
+from ludolake.operators.rows import union_all
 from ludolake.operators.sequences import with_session_start
-from ludolake.sources.batch_tables import DEFAULT_MAX_BATCHES, BatchTable, KeyedTable
+from ludolake.sources.batch_tables import BatchTable, KeyedTable
 from ludolake.sources.tables import Namespace
 from ludolake.streaming.job import StreamJob
 
@@ -23,6 +26,12 @@ from ludolake.streaming.job import StreamJob
 _PERIOD_SECONDS = 2**19
 
 
+def _id_neighbourhood() -> Column:
+    """Ids are given out in order, so most reviews of a batch share a few of these numbers."""
+    number = F.coalesce(F.col("review_id").try_cast("long"), F.xxhash64("review_id"))
+    return F.pmod(F.shiftright(number, 10), F.lit(2**16))
+
+
 def _one_row_per_version(deliveries: DataFrame) -> DataFrame:
     last = F.max(F.struct(*arrival_order(), "recommended"))
     return deliveries.groupBy("review_id", "updated_epoch").agg(
@@ -60,7 +69,7 @@ class ReviewVersions(StreamJob):
             f"{self.name}_history",
             "review_id string, updated_epoch bigint, deliveries_cnt bigint, row_id string, "
             "recommended boolean",
-            DEFAULT_MAX_BATCHES,
+            cluster_by=_id_neighbourhood(),
         )
         self.table = KeyedTable(
             namespace,
@@ -109,8 +118,8 @@ class ReviewSprees(StreamJob):
         self._history = BatchTable(
             namespace,
             f"{self.name}_history",
-            "playerid string, gameid string, written bigint, reviews_cnt bigint",
-            DEFAULT_MAX_BATCHES,
+            "playerid string, gameid string, written bigint, reviews_cnt bigint, day bigint",
+            cluster_by=F.col("day"),
         )
         self.table = KeyedTable(
             namespace,
@@ -118,6 +127,7 @@ class ReviewSprees(StreamJob):
             "playerid string, start_epoch bigint, end_epoch bigint, reviews_cnt bigint, "
             "games_cnt bigint",
             ["playerid", "start_epoch"],
+            cluster_by=self._day(F.col("start_epoch")),
         )
 
     def transform(self, raw: DataFrame) -> DataFrame:
@@ -129,20 +139,49 @@ class ReviewSprees(StreamJob):
 
     def write_batch(self, rows: DataFrame, batch_no: int) -> None:
         counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("reviews_cnt"))
-        self._history.write(batch_no, counted)
-        players = self._history.batch(batch_no).select("playerid")
-        events = self._history.read(within=players)
-        sprees = (
+        self._history.write(batch_no, counted.withColumn("day", self._day(F.col("written"))))
+        arrived, reach, cut_off = self._history.batch(batch_no), 1, True
+        while cut_off:
+            events = self._events_around(arrived, batch_no, reach)
+            sessions, cut_off = materialize_with_total(
+                self._touched_sessions(events, reach), F.count_if("may_go_on")
+            )
+            reach *= 8
+
+        # A spree that is now part of a longer session began with one of that session's reviews.
+        session = ["playerid", "start_epoch"]
+        superseded = lookup(events, sessions, session, "left_semi").select("playerid", "written")
+        sprees = sessions.where(F.col("games_cnt") >= self._min_games).drop("may_go_on")
+        self.table.replace_groups(batch_no, sprees, superseded.toDF(*session))
+
+    def read(self) -> DataFrame:
+        return self.table.read()
+
+    def _day(self, seconds: Column) -> Column:
+        return F.floor(seconds / max(SECONDS_PER_DAY, self._gap_seconds))
+
+    def _events_around(self, arrived: DataFrame, batch_no: int, reach: int) -> DataFrame:
+        """The arrived reviews and their authors' others within ``reach`` days, in sessions."""
+        day = F.col("day")
+        near = F.explode(F.sequence(day - reach, day + reach)).alias("day")
+        days = arrived.select("playerid", "day").distinct().select("playerid", near)
+        earlier = self._history.read(before=batch_no, within=days)
+        events = union_all([earlier, arrived.withColumn("new_day", day)])
+        return materialize(
             with_session_start(events, "playerid", "written", self._gap_seconds, "start_epoch")
-            .groupBy("playerid", "start_epoch")
+        )
+
+    def _touched_sessions(self, events: DataFrame, reach: int) -> DataFrame:
+        """The sessions with a new review, and whether each may go on in a day that wasn't read."""
+        before = self._day(F.col("start_epoch") - self._gap_seconds) < F.min("new_day") - reach
+        after = self._day(F.max("written") + self._gap_seconds) > F.max("new_day") + reach
+        return (
+            events.groupBy("playerid", "start_epoch")
             .agg(
                 F.max("written").alias("end_epoch"),
                 *sums("reviews_cnt"),
                 F.count_distinct("gameid").alias("games_cnt"),
+                (before | after).alias("may_go_on"),
             )
-            .where(F.col("games_cnt") >= self._min_games)
+            .where(F.isnotnull("may_go_on"))
         )
-        self.table.replace_groups(batch_no, sprees, players)
-
-    def read(self) -> DataFrame:
-        return self.table.read()

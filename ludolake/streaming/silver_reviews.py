@@ -3,34 +3,38 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
 
 from ludolake.cleaning.tables import REVIEWS_L
 from ludolake.schemas import raw_schema
 from ludolake.sources.batch_tables import BatchTable
+from ludolake.sources.monthly import stored_table
 from ludolake.sources.tables import Namespace
 from ludolake.streaming.job import StreamJob
 
 
 class SilverReviews(StreamJob):
-    """Appends cleaned reviews to a table. Unreadable ones go to quarantine and stop nothing."""
+    """Appends cleaned reviews to silver ``reviews_l``; unreadable ones go to quarantine instead.
+
+    If the table was created with a column ``row_id``, that is filled too.
+    """
 
     name = "streamed_reviews"
 
     def __init__(self, namespace: Namespace):
         super().__init__(namespace)
-        raw = raw_schema(self.raw_table)
-        self.table = BatchTable(
-            namespace, self.name, StructType([raw["row_id"], *REVIEWS_L.schema])
+        self._silver = namespace
+        namespace.table(REVIEWS_L.name).create(REVIEWS_L.schema)
+        self.quarantine = BatchTable(
+            namespace, f"{self.name}_unreadable", raw_schema(self.raw_table)
         )
-        self.quarantine = BatchTable(namespace, f"{self.name}_unreadable", raw)
 
     def transform(self, raw: DataFrame) -> DataFrame:
         return raw
 
     def write_batch(self, rows: DataFrame, batch_no: int) -> None:
-        self.table.write(batch_no, REVIEWS_L.clean(rows, on_unreadable="skip", keep=["row_id"]))
         self.quarantine.write(batch_no, REVIEWS_L.unreadable_rows(rows))
+        cleaned = REVIEWS_L.clean(rows, on_unreadable="skip", keep=["row_id"])
+        stored_table(self._silver, REVIEWS_L.name).append_once(cleaned, f"stream-{batch_no}")
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return self._silver.table(REVIEWS_L.name).read()

@@ -5,7 +5,13 @@ import pytest
 from ludolake.analytics import duckdb_sql as analytics_sql
 from ludolake.cleaning import duckdb_sql as cleaning_sql
 from ludolake.concurrency import run_each
-from ludolake.incremental import delivered_changes, engagement, price_history, review_partitions
+from ludolake.incremental import (
+    delivered_changes,
+    delivery_run,
+    engagement,
+    price_history,
+    review_partitions,
+)
 from ludolake.incremental import duckdb_sql as incremental_sql
 from ludolake.plans import catalog, gold, silver, staging
 from ludolake.plans import duckdb_sql as plans_sql
@@ -39,7 +45,7 @@ OTHER_JOBS = [
     gold.gold_player_engagement,
     gold.gold_genre_performance,
     gold.gold_price_vs_feedback,
-    delivered_changes.silver_append_deliveries,
+    delivery_run.silver_append_deliveries,
     delivered_changes.reviews_upsert_deliveries,
     price_history.price_history_intervals,
     engagement.engagement_incremental_refresh,

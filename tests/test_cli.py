@@ -6,10 +6,9 @@ from urllib.parse import urlparse
 import pytest
 
 from ludolake.cli import main
-from ludolake.incremental.engagement import EngagementMart
 from ludolake.schemas import RAW_TABLES
 from ludolake.sources.jdbc import Database
-from tests.samples import csv_text, delivery, listing, price, review, short_review
+from tests.samples import csv_text, delivery, listing, price, review, seconds
 from tests.support import assert_same_rows, raw_frame, tuples, write_exports
 
 TABLES = {
@@ -71,30 +70,44 @@ def test_whole_and_sliced_loads_can_follow_each_other(run, reopen_lake, tmp_path
         assert reopen_lake().cleaned("reviews_l").count() == size
 
 
-def test_incremental_commands(spark, run, reopen_lake, tmp_path):
-    files = [delivery(1, "reviews_s", [short_review()]), delivery(2, "reviews_l", [review()])]
+def test_merges_and_streams_keep_current_rows_under_their_names(spark, run, reopen_lake, tmp_path):
+    files = [delivery(2, "reviews_l", [review()])]
     exports = write_exports(tmp_path / "exports", **TABLES, csv_files=files)
     reopen_lake().bronze.table("reviews_l").replace(raw_frame(spark, "reviews_l", [review()]))
-    raw_frame(spark, "game_prices", [price("3")]).write.parquet(str(tmp_path / "crawls"))
-
-    run("build-silver", "--tables", "players", "reviews_s", "--exports", exports)
-    run("backfill", "2023-01", "2023-12", "--exports", exports)
-    run("append-deliveries", exports)
     run("merge-reviews", exports)
     run("merge-prices", exports)
-    run("refresh-engagement", exports, 1)
-    run("stream", "latest_prices", tmp_path / "crawls")
+    for usd in ("3", "4"):
+        raw_frame(spark, "game_prices", [price(usd)]).write.parquet(f"{tmp_path}/crawls", "append")
+        run("stream", "latest_prices", tmp_path / "crawls")
 
-    lake = reopen_lake()
-    sizes = {
-        "reviews_l_by_month": 2,
-        "reviews_s_appended": 1,
-        "current_reviews": 2,
-        "price_history": 1,
-        "latest_prices": 1,
-    }
+    lake, sizes = reopen_lake(), {"current_reviews": 2, "price_history": 1, "latest_prices": 1}
     assert {table: lake.cleaned(table).count() for table in sizes} == sizes
-    assert EngagementMart(lake.gold).read().first().reviews_total_cnt == 2
+
+
+def test_every_incremental_load_reaches_the_marts(spark, run, reopen_lake, tmp_path):
+    files = [delivery(n, table, rows) for n, (table, rows) in enumerate(TABLES.items())]
+    new_rows = [review(text_created=seconds("2022-03-01"))] * 3
+    exports = write_exports(tmp_path / "exports", reviews_l=new_rows, csv_files=files)
+    raw_frame(spark, "reviews_l", [review()]).write.parquet(f"{tmp_path}/arriving")
+    database = Database.in_process(spark)
+    database.register_catalog(spark, "serving")
+
+    def published_reviews() -> int:
+        run("publish", "dm_player_engagement")
+        return database.read(spark, "dm_player_engagement").first().reviews_total_cnt
+
+    run("append-deliveries", exports, "--refresh-marts")
+    assert published_reviews() == 2
+    run("backfill", "2022-01", "2022-12", "--exports", exports)
+    run("stream", "streamed_reviews", tmp_path / "arriving")
+    run("build-gold")
+    assert published_reviews() == 6
+    for _ in range(2):
+        run("refresh-engagement", exports, 0)
+        assert published_reviews() == 9
+    run("build-gold")
+    run("refresh-engagement", exports, 1)
+    assert published_reviews() == 12
 
 
 def test_superseded_editions_are_listed_and_left_in_place(run, reopen_lake, tmp_path, capsys):

@@ -4,14 +4,16 @@ from datetime import date
 
 import pytest
 
-from ludolake.cleaning.tables import PLAYERS, REVIEWS_L, REVIEWS_S
-from ludolake.incremental.delivered_changes import CurrentReviews, DeliveryAppender
+from ludolake.cleaning.tables import PLAYERS, REVIEWS_L
+from ludolake.incremental.delivered_changes import CurrentReviews
 from ludolake.incremental.engagement import EngagementMart
 from ludolake.incremental.price_history import PriceHistory
-from ludolake.incremental.review_partitions import MonthlyReviews, SlicedReviews, months_between
+from ludolake.incremental.review_partitions import SlicedReviews, backfill_reviews, months_between
+from ludolake.plans import mart_schemas
 from ludolake.plans.marts import player_engagement
 from ludolake.schemas import DELIVERIES
-from tests.samples import delivery, price, review, seconds, short_review
+from ludolake.sources.monthly import MonthlyTable
+from tests.samples import delivery, price, review, seconds
 from tests.support import assert_same_rows, file_states, raw_frame, stop_before_writing, tuples
 
 
@@ -27,10 +29,10 @@ def test_slices_resume_without_touching_finished_ones(spark, lake, reopen_lake):
     resumed.load_missing(raw)
     resumed.load_slice(raw, 2)
     assert before and before.items() <= file_states(lake.location).items()
-    assert_same_rows(resumed.table.read().drop("slice_no"), REVIEWS_L.clean(raw))
+    assert_same_rows(reopen_lake().cleaned("reviews_l"), REVIEWS_L.clean(raw))
 
     SlicedReviews(lake.silver, lake.journal("next night"), 2).load_missing(raw)
-    assert_same_rows(resumed.table.read().drop("slice_no"), REVIEWS_L.clean(raw))
+    assert_same_rows(reopen_lake().cleaned("reviews_l"), REVIEWS_L.clean(raw))
 
 
 def test_backfill_replaces_only_its_months(spark, lake):
@@ -38,16 +40,19 @@ def test_backfill_replaces_only_its_months(spark, lake):
         rows = [review(text_created=seconds(day), review=text) for day in days]
         return raw_frame(spark, "reviews_l", rows)
 
-    reviews = MonthlyReviews(lake.silver)
-    reviews.load_all(written("old", "2022-12-31", "2023-01-01", "2023-02-15", "2023-04-01"))
+    reviews = MonthlyTable(lake.silver, "reviews_l")
+    reviews.replace(REVIEWS_L.clean(written("old", "2022-12-31", "2023-01-01")))
+    reviews.append_once(REVIEWS_L.clean(written("old", "2023-02-15", "2023-04-01")), "stream-0")
     spared = {p: s for p, s in file_states(lake.location).items() if "=2022-12" in str(p)}
     fresh = written("new", "2022-12-31", "2023-01-01", "2023-03-31", "2023-04-01")
     for _ in range(2):
-        reviews.backfill(fresh, date(2023, 1, 20), date(2023, 3, 1))
-    assert tuples(reviews.table.read().select("month_start", "review")) == [
-        (date(2022, 12, 1), "old"),
+        backfill_reviews(lake.silver, fresh, date(2023, 1, 20), date(2023, 3, 1))
+    reviews.append_once(REVIEWS_L.clean(written("old", "2023-02-15", "2023-04-01")), "stream-0")
+    assert lake.cleaned("reviews_l").columns == REVIEWS_L.schema.names
+    assert tuples(lake.cleaned("reviews_l").select("posted_date", "review")) == [
+        (date(2022, 12, 31), "old"),
         (date(2023, 1, 1), "new"),
-        (date(2023, 3, 1), "new"),
+        (date(2023, 3, 31), "new"),
         (date(2023, 4, 1), "old"),
     ]
     assert spared and spared.items() <= file_states(lake.location).items()
@@ -58,25 +63,6 @@ def test_period_cannot_end_before_it_starts():
         months_between(date(2023, 2, 1), date(2023, 1, 31))
 
 
-def test_each_file_is_appended_once_even_after_a_stop(spark, lake, reopen_lake):
-    content = [short_review(), short_review(), short_review(helpful="many")]
-    first = [delivery(1, "reviews_s", content, "a.csv")]
-    later = [delivery(2, "reviews_s", content, "a.csv"), delivery(3, "reviews_s", content, "b.csv")]
-    appender = DeliveryAppender(lake.silver, "reviews_s")
-    appender.start_from(REVIEWS_S.clean(raw_frame(spark, "reviews_s", [short_review()])))
-    assert appender.offer(raw_frame(spark, DELIVERIES, first)) == 1
-    before = file_states(lake.location)
-    with stop_before_writing("reviews_s_files"):
-        appender.offer(raw_frame(spark, DELIVERIES, later))
-
-    appender = DeliveryAppender(reopen_lake().silver, "reviews_s")
-    assert [appender.offer(raw_frame(spark, DELIVERIES, first + later)) for _ in range(2)] == [1, 0]
-    assert tuples(appender.rows.read().select("file_id")) == [(None,), (1,), (1,), (3,), (3,)]
-    quarantined = appender.quarantine.read().select("file_id", "record_no", "helpful")
-    assert tuples(quarantined) == [(1, 3, "many"), (3, 3, "many")]
-    assert before.items() <= file_states(lake.location).items()
-
-
 def test_merge_takes_only_strictly_newer_reviews(spark, lake):
     def version(review_id, updated, text, **more):
         return review(review_id=review_id, text_updated=updated, review=text, **more)
@@ -88,7 +74,7 @@ def test_merge_takes_only_strictly_newer_reviews(spark, lake):
     reviews.start_from(raw_frame(spark, "reviews_l", [*stored, version("b", 5, "old")]))
     for _ in range(2):
         reviews.merge(raw_frame(spark, DELIVERIES, files))
-        assert tuples(reviews.table.read().select("review_id", "review", "outcome")) == [
+        assert tuples(lake.cleaned("current_reviews").select("review_id", "review", "outcome")) == [
             ("a", "kept", "unchanged"),
             ("b", "second", "updated"),
             ("c", None, "inserted"),
@@ -103,19 +89,19 @@ def test_late_prices_split_and_join_intervals_even_after_a_stop(spark, lake):
         history.merge(raw_frame(spark, "game_prices", rows))
 
     def intervals():
-        found = tuples(history.intervals.read().where("gameid = '1'"))
+        found = tuples(lake.cleaned("price_history").where("gameid = '1'"))
         return [(start.day, end and end.day, usd, days) for _, start, end, usd, days in found]
 
     merge("1", {1: "10", 9: "10", 20: "10"})
     merge("1", {5: "4"})
     assert intervals() == [(1, 5, 10.0, 1), (5, 9, 4.0, 1), (9, None, 10.0, 2)]
-    with stop_before_writing("price_history"):
+    with stop_before_writing("price_history_changes"):
         merge("1", {5: "10"})
     merge("2", {1: "3"})
     assert intervals() == [(1, None, 10.0, 4)]
 
 
-def test_engagement_batch_is_applied_once_even_after_a_stop(spark, lake):
+def test_engagement_batch_is_applied_once_even_after_a_stop(spark, lake, reopen_lake):
     def cleaned(*pairs):
         rows = [review(author_steamid=player, app_id=game) for player, game in pairs]
         return REVIEWS_L.clean(raw_frame(spark, "reviews_l", rows), on_unreadable="skip")
@@ -124,9 +110,11 @@ def test_engagement_batch_is_applied_once_even_after_a_stop(spark, lake):
     players = PLAYERS.clean(raw_frame(spark, "players", accounts))
     first, second = cleaned((1, 1), (3, 1)), cleaned((1, 1), (1, 2), (2, 1))
     mart = EngagementMart(lake.gold)
-    mart.apply(0, first, players)
-    with stop_before_writing("player_engagement_totals"):
+    mart.start_from(first, players)
+    with stop_before_writing("player_engagement_totals_changes"):
         mart.apply(1, second, players)
     for batch_no, batch in ((1, second), (1, second), (0, first)):
         mart.apply(batch_no, batch, players)
-    assert_same_rows(mart.read(), player_engagement(players, first.union(second)))
+    stored = reopen_lake().gold.table("dm_player_engagement").read()
+    assert_same_rows(stored, player_engagement(players, first.union(second)))
+    assert stored.schema.toNullable() == mart_schemas.PLAYER_ENGAGEMENT

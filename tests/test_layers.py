@@ -171,6 +171,22 @@ def test_drift_audit_notices_swapped_columns(spark, store):
     ]
 
 
+def test_drift_audit_notices_swapped_ids(spark, store):
+    stored = [short_review(playerid=f"{83 * 10**15 + n}", gameid=f"{n}") for n in range(40)]
+    swapped = [{**row, "playerid": row["gameid"], "gameid": row["playerid"]} for row in stored]
+    source = store(reviews_s=stored, csv_files=[delivery(1, "reviews_s", swapped)])
+    drifted = delivery_drift_audit(spark, source).where("drifted")
+    assert tuples(drifted.select("column_name")) == [("gameid",), ("playerid",)]
+
+
+def test_overview_reads_a_backslash_and_its_letters_as_one_space(spark, store):
+    names = [r"moss\ssgarden\s", r"moss\Sgarden", "moss  garden"]
+    reviews = [{**NAMED_REVIEW, "game_name": name} for name in names]
+    source = store(games_list=[listing()], game_prices=[price("5")], reviews_m=reviews)
+    overview = gold.gold_market_games_overview(spark, source)
+    assert tuples(overview.select("reviews_total_cnt")) == [(1,)]
+
+
 def assert_refined_tables_are_right(lake, folder):
     for namespace, tables in ((lake.silver, SILVER_TABLES), (lake.gold, GOLD_TABLES)):
         for table, sql in tables.items():

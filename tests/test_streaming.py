@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from ludolake.cleaning.tables import REVIEWS_L
 from ludolake.sources.batch_tables import BatchTable
 from ludolake.sources.datasets import ParquetExports
 from ludolake.streaming.aggregates import LatestPrices, LiveOverview, TrendingWindows
@@ -14,7 +15,7 @@ from ludolake.streaming.alerts import BurstAlerts
 from ludolake.streaming.histories import ReviewSprees, ReviewVersions
 from ludolake.streaming.silver_reviews import SilverReviews
 from tests.samples import DAY, listing, price, review, seconds
-from tests.support import arrow_table, tuples, write_exports
+from tests.support import arrow_table, file_states, tuples, write_exports
 
 
 @pytest.fixture
@@ -51,9 +52,10 @@ def test_reviews_are_cleaned_once_and_unreadable_ones_set_aside(run_stream):
     job = run_stream(
         SilverReviews,
         [review(row_id=1), review(row_id=2, review=None, recommended="yes")],
-        [review(row_id=3), review(row_id=4, recommended="yes")],
+        [review(row_id=3, app_id=3), review(row_id=4, recommended="yes")],
     )
-    assert tuples(job.read().select("row_id", "recommended")) == [("1", True), ("3", True)]
+    assert job.read().columns == REVIEWS_L.schema.names
+    assert tuples(job.read().select("gameid", "recommended")) == [("1", True), ("3", True)]
     assert tuples(job.quarantine.read().select("row_id", "recommended")) == [("4", "yes")]
 
 
@@ -111,14 +113,14 @@ def test_late_review_joins_two_sprees(run_stream):
     assert tuples(job.read()) == [("7", 0, 7_001, 5, 3)]
 
 
-def test_alerts_are_final_and_rows_of_closed_days_are_diverted(spark, run_stream):
+def test_alerts_are_final_and_rows_of_closed_days_are_diverted(run_stream):
     def written(day, times, recommended=False):
         return [review(text_created=seconds(day), recommended=recommended) for _ in range(times)]
 
     job = run_stream(
-        lambda gold: BurstAlerts(gold, delay_seconds=DAY),
+        lambda gold: BurstAlerts(gold, delay_days=1, quorum=2),
         written("2024-01-01", 3) + written("2024-01-02", 9) + written("9999-01-01", 1),
-        written("2024-01-01", 2) + written("2024-01-03", 1),
+        written("2024-01-01", 2) + written("2024-01-03", 2),
         written("2024-01-01", 4) + written("2024-01-02", 9, True) + written("2024-01-04", 6),
     )
     assert tuples(job.read()) == [
@@ -126,9 +128,7 @@ def test_alerts_are_final_and_rows_of_closed_days_are_diverted(spark, run_stream
         ("future", "1", date(9999, 1, 1), 1, 1),
         ("late", "1", date(2024, 1, 1), 4, 4),
     ]
-    open_days = spark.read.format("statestore").load(job.progress_folder)
-    open_days = open_days.where("key.gameid IS NOT NULL").select(F.day("key.window.start"))
-    assert tuples(open_days) == [(3,), (4,)]
+    assert tuples(job.open_days.read().select(F.day("day"))) == [(3,), (4,)]
 
 
 def test_late_rows_are_diverted_although_their_day_had_no_reviews(run_stream):
@@ -136,11 +136,63 @@ def test_late_rows_are_diverted_although_their_day_had_no_reviews(run_stream):
         return [review(row_id=day, text_created=seconds(day)) for day in days]
 
     job = run_stream(
-        lambda gold: BurstAlerts(gold, delay_seconds=DAY),
+        lambda gold: BurstAlerts(gold, delay_days=1, quorum=1),
         written("1969-12-31", "2024-01-10"),
         written("2024-01-08 23:59:59", "2024-01-09"),
     )
-    assert tuples(job.diverted().select("row_id")) == [("1969-12-31",), ("2024-01-08 23:59:59",)]
+    assert tuples(job.diverted().select("row_id")) == [("2024-01-08 23:59:59",)]
+
+
+@pytest.mark.parametrize("misdated", ["2023-03-20", "2026-01-01"])
+def test_a_misdated_review_closes_no_day_and_unreadable_ones_leave_a_trace(run_stream, misdated):
+    def written(day, times, recommended=True):
+        return [review(text_created=seconds(day), recommended=recommended) for _ in range(times)]
+
+    job = run_stream(
+        BurstAlerts,
+        [*written("2023-03-01", 6), review(row_id="odd", recommended="yes")],
+        written(misdated, 1),
+        written("2023-03-02", 8, recommended=False) + written("2023-03-05", 5),
+    )
+    assert tuples(job.alerts()) == [("alert", "1", date(2023, 3, 2), 8, 8)]
+    kinds = [kind for (kind,) in tuples(job.diverted().select("kind"))]
+    assert kinds == ["future"] * (misdated > "2024") + ["unreadable"]
+
+
+def test_a_spree_of_many_days_is_followed_to_both_ends(run_stream):
+    def written(*moments):
+        return [review(text_created=moment, app_id=moment % 7) for moment in moments]
+
+    moments = [moment for moment in range(0, 25 * DAY, 3_000) if moment != 900_000]
+    job = run_stream(ReviewSprees, written(*moments), written(900_000))
+    assert tuples(job.table.current.read()) == [("7", 0, moments[-1], len(moments) + 1, 7)]
+
+
+@pytest.mark.parametrize("kind", [ReviewSprees, ReviewVersions])
+def test_a_small_batch_reads_a_small_part_of_a_long_history(spark, lake, configure, kind):
+    def bytes_read() -> int:
+        statistics = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+        return sum(each.getBytesRead() for each in statistics)
+
+    def reviews(first: int, last: int):
+        number, noise = F.col("id"), F.sha2(F.col("id").cast("string"), 256)
+        columns = dict.fromkeys(["row_id", "app_id"], noise) | {
+            "review_id": number,
+            "author_steamid": number % 1_000,
+            "text_created": number * 600,
+            "text_updated": number * 600,
+            "recommended": F.lit(True),
+        }
+        raw = [column.cast("string").alias(name) for name, column in columns.items()]
+        return job.transform(spark.range(first, last).select(raw))
+
+    configure({"parquet.block.size": "200000"})
+    job = kind(lake.gold)
+    job.write_batch(reviews(0, 150_000), 0)
+    stored = sum(len(content) for _, content in file_states(lake.location).values())
+    before = bytes_read()
+    job.write_batch(reviews(70_000, 70_050), 1)
+    assert bytes_read() - before < stored / 4
 
 
 @pytest.mark.parametrize("kind", [TrendingWindows, ReviewVersions, BurstAlerts])

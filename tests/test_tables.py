@@ -1,5 +1,6 @@
 """Tables stay whole through failed writes, retries and restarts."""
 
+import tempfile
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -12,7 +13,7 @@ from ludolake.operators.lineage import materialize
 from ludolake.operators.rows import literal_rows, spread
 from ludolake.sources.batch_tables import BatchTable, KeyedTable
 from ludolake.sources.jdbc import Database
-from ludolake.sources.storage import CHECKPOINT_SETTING
+from ludolake.sources.storage import CHECKPOINT_SETTING, StoragePath
 from ludolake.sources.tables import Namespace
 from tests.support import file_states, tuples
 
@@ -50,6 +51,9 @@ def test_tables_of_another_catalog_are_written_through_it(spark, tmp_path, rows)
     table.replace(spark.range(1))
     assert tuples(spark.table("outside.APP.THINGS")) == [(0,)]
     assert not any(tmp_path.iterdir())
+    for _ in range(2):
+        table.append_once(spark.range(1, 2), "monday")
+    assert tuples(table.read()) == [(0,), (1,)]
 
 
 def test_only_input_too_small_for_all_cores_is_spread(spark, tmp_path, monkeypatch):
@@ -115,8 +119,9 @@ def test_keyed_table_follows_a_dictionary_through_redos_and_compaction(lake, reo
         for _ in range(2):
             table.replace_groups(batch_no, present, rows(*change.items()).select("name"))
         expected = {name: size for name, size in {**expected, **change}.items() if size}
-        assert tuples(table.read()) == sorted(expected.items())
+        assert tuples(table.read()) == tuples(lake.cleaned("things")) == sorted(expected.items())
     assert len(table.batches()) <= 3
+    assert tuples(reopen_lake().cleaned("things")) == sorted(expected.items())
     reopened = KeyedTable(reopen_lake().silver, "things", COLUMNS, ["name"])
     assert tuples(reopened.read()) == sorted(expected.items())
 
@@ -142,6 +147,46 @@ def test_no_job_starts_after_a_failure(spark, configure):
 
 def test_intermediate_rows_lie_in_the_shared_checkpoint_folder(spark, rows):
     stored = materialize(rows(("a", 1)))
-    shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    shared = spark.conf.get(CHECKPOINT_SETTING, None) or tempfile.gettempdir()
     files = [Path(urlparse(file).path) for file in stored.inputFiles()]
     assert files and all(file.is_relative_to(urlparse(shared).path) for file in files)
+
+
+def test_a_dropped_table_stays_dropped_until_it_is_made_again(lake, reopen_lake, rows):
+    lake.silver.table("things").replace(rows(("old", 1)))
+    lake.silver.table("things").drop()
+    table = reopen_lake().silver.table("things")
+    assert not table.exists()
+    table.create(StructType.fromDDL(COLUMNS))
+    assert tuples(reopen_lake().cleaned("things")) == []
+
+
+def test_a_table_in_a_file_catalog_is_declared_as_parquet_at_its_location(spark, tmp_path):
+    table = Namespace(spark, "gold", str(tmp_path), "lake_catalog").table("things")
+    statement = table.prepare(StructType.fromDDL(COLUMNS))
+    assert f"USING parquet LOCATION 'file:{tmp_path}/things'" in statement
+
+
+@pytest.mark.parametrize("partition_by", [None, "size"])
+def test_a_named_load_is_appended_once_wherever_it_stops(
+    lake, reopen_lake, rows, failing, monkeypatch, partition_by
+):
+    table, move = lake.silver.table("things", partition_by), StoragePath.move_to
+    table.replace(rows(("old", 1)))
+    before, added = file_states(lake.location), rows(("a", 1), ("b", 2)).repartition(2, "size")
+    with pytest.raises(Exception, match="broke off"):
+        table.append_once(failing, "monday")
+
+    def move_and_stop(self, target):
+        move(self, target)
+        if target.uri.endswith(".parquet"):
+            raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(StoragePath, "move_to", move_and_stop)
+        table.append_once(added, "monday")
+    for _ in range(2):
+        table = reopen_lake().silver.table("things")
+        table.append_once(added, "monday")
+        assert tuples(table.read()) == [("a", 1), ("b", 2), ("old", 1)]
+    assert before.items() <= file_states(lake.location).items()
