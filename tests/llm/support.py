@@ -24,7 +24,8 @@ CLASHING = (
 
 def prose(seed: object, words: int, syllables: list[str] = SYLLABLES) -> str:
     chance = random.Random(str(seed))
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(words))
+    drawn = (chance.choices(syllables, k=chance.randint(1, 4)) for _ in range(words))
+    return " ".join(map("".join, drawn))
 
 
 def texts_of(texts: Iterable[str]) -> pa.Array:
@@ -71,7 +72,3 @@ def stored(folder: str, table: str) -> list[dict]:
 def area_under_curve(truth: list[int], scores: list[float]) -> float:
     truth, scores = np.array(truth, bool), np.array(scores)
     return float((np.sign(scores[truth][:, None] - scores[~truth]).mean() + 1) / 2)
-
-
-def physical_plan(rows: DataFrame) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()

@@ -14,8 +14,8 @@ from ludolake.llm.chunk_fingerprints import (
     fingerprint_text,
 )
 from ludolake.operators.rows import literal_rows
-from tests.llm.support import corpus, odd_rows, physical_plan, prose, texts_of, with_clashing_columns
-from tests.support import records
+from tests.llm.support import corpus, odd_rows, prose, texts_of, with_clashing_columns
+from tests.support import physical_plan, records
 
 
 def chunks_byte_by_byte(content: bytes, sizes: Chunking) -> list[bytes]:

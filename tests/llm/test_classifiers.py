@@ -107,7 +107,8 @@ def test_odd_rows_are_learned_from_and_scored(spark):
     plain = [(n, prose(n, 30) + " vermin" * (n % 2), "web") for n in range(80)]
     buried = (99, prose("long", 60_000) + " vermin" * 3_000, "web")
     documents = with_clashing_columns(corpus(spark, [*odd_rows(), *plain, buried]))
-    marks = [*((n, n % 2) for n in range(80)), (9001, 0), (9005, 0), (9005, 1), (None, 1), (3, None)]
+    marks = [(n, n % 2) for n in range(80)]
+    marks += [(9001, 0), (9005, 0), (9005, 1), (None, 1), (3, None)]
     labels = literal_rows(spark, marks, "doc_id long, toxic int")
 
     kept = drop_toxic(documents, train_toxicity(documents, labels))
@@ -118,7 +119,8 @@ def test_odd_rows_are_learned_from_and_scored(spark):
     assert [row["doc_id"] for row in rows] == [row[0] for row in [*odd_rows(), *plain[::2]]]
     assert all(0 <= row["good"] <= 1 for row in rows)
     assert rows[0]["good"] == rows[1]["good"]
-    assert [row["doc_id"] for row in rows if row["guess"]["likeliest"] == "und"] == [9001, 9002, 9003]
+    undetermined = [row["doc_id"] for row in rows if row["guess"]["likeliest"] == "und"]
+    assert undetermined == [9001, 9002, 9003]
 
 
 def test_models_of_no_documents_are_undecided(spark):
@@ -160,4 +162,5 @@ def test_languages_of_held_out_documents(spark, small_store):
     truth = {row["doc_id"]: row["lang"] for row in stored(small_store, "documents")}
     rows = records(queries.document_languages(spark, small_store))
     assert len(rows) == len(truth)
-    assert np.mean([row["lang_pred"] == truth[row["doc_id"]] for row in rows if row["held_out"]]) > 0.97
+    right = [row["lang_pred"] == truth[row["doc_id"]] for row in rows if row["held_out"]]
+    assert np.mean(right) > 0.97

@@ -39,8 +39,8 @@ def items(spark, rows):
 
 
 def reworded(text: str, every: int) -> str:
-    words = text.split()
-    return " ".join(prose((text, at), 1) if at % every == 1 else word for at, word in enumerate(words))
+    words = enumerate(text.split())
+    return " ".join(prose((text, at), 1) if at % every == 1 else word for at, word in words)
 
 
 def within_prose(seed: int, passage: str) -> str:
@@ -102,7 +102,8 @@ def test_a_loose_paraphrase_leaks_only_with_its_answer(spark):
     passages = [f"{loose}? {answer.upper()}.", loose, answer, question.upper()]
     documents = corpus(spark, [(n, within_prose(n, text)) for n, text in enumerate(passages)])
     leaks = find_leaks(documents, items(spark, [(7, question, answer)]))
-    assert tuples(leaks.select("doc_id", "item_id", "answer_found")) == [(0, 7, True), (3, 7, False)]
+    found = tuples(leaks.select("doc_id", "item_id", "answer_found"))
+    assert found == [(0, 7, True), (3, 7, False)]
 
 
 def test_odd_rows_and_a_benchmark_in_several_blocks(spark, as_if_large):
@@ -114,11 +115,13 @@ def test_odd_rows_and_a_benchmark_in_several_blocks(spark, as_if_large):
         (None, within_prose(1, short)),
         (3, f"{prose('very long', 80_000)} {' '.join(long.split()[140:190])}"),
     ]
-    benchmark = items(spark, [(1, short), (1, short), (None, long), (2, None), (3, ""), (4, "ba do")])
+    unusable = [(2, None), (3, ""), (4, "ba do")]
+    benchmark = items(spark, [(1, short), (1, short), (None, long), *unusable])
     documents = with_clashing_columns(corpus(spark, clean + leaking)).coalesce(1)
     kept = records(drop_contaminated(documents, benchmark, LeakRules(block_passages=8)))
     assert_clashing_columns_kept(kept)
-    assert Counter((row["doc_id"], row["text"]) for row in kept) == Counter(row[:2] for row in clean)
+    remaining = Counter((row["doc_id"], row["text"]) for row in kept)
+    assert remaining == Counter(row[:2] for row in clean)
 
 
 def test_no_documents_or_no_items(spark):

@@ -133,7 +133,9 @@ def test_odd_rows(spark, tagger):
     documents = with_clashing_columns(corpus(spark, rows))
     masked = records(mask_personal_data(documents, tagger))
     assert_clashing_columns_kept(masked)
-    assert [row["text"] for row in masked] == [*(row[1] for row in odd_rows()), f"🙂 {long_text} <PHONE>"]
+    *unchanged, last = (row["text"] for row in masked)
+    assert unchanged == [row[1] for row in odd_rows()]
+    assert last == f"🙂 {long_text} <PHONE>"
 
 
 def test_given_spans_teach_a_new_spelling(spark):

@@ -68,16 +68,17 @@ def test_shards_are_small_and_keep_every_close_pair_together(centres, free_bits)
     for leaf, tiles, members in ShardTree(points[::10], 2, 30).route(points):
         for tile, point in zip(tiles.tolist(), members.tolist(), strict=True):
             shards_of[point].add((leaf, tile))
-    values = points.tolist()
-    assert all(shards_of[values[a]] & shards_of[values[b]] for a, b in pairs_by_brute_force(points, 2))
+    homes = [shards_of[point] for point in points.tolist()]
+    assert all(homes[a] & homes[b] for a, b in pairs_by_brute_force(points, 2))
     assert max(Counter(shard for held in shards_of.values() for shard in held).values()) < 1_200
 
 
 def test_pairs_across_shards_equal_brute_force(spark):
     points = clustered_points(300, 9_000)
     signed = points.view(np.int64).tolist()
-    rows = literal_rows(spark, [(value,) for value in [*signed, signed[0], None]], "fingerprint long")
-    expected = sorted(tuple(sorted((signed[a], signed[b]))) for a, b in pairs_by_brute_force(points, 2))
+    rows = literal_rows(spark, zip([*signed, signed[0], None]), "fingerprint long")
+    pairs = pairs_by_brute_force(points, 2)
+    expected = sorted(tuple(sorted((signed[a], signed[b]))) for a, b in pairs)
     assert tuples(close_fingerprints(rows).select("a", "b")) == expected
 
 

@@ -85,7 +85,7 @@ def test_verdicts_equal_brute_force_under_a_hot_host(spark, as_if_large):
 
 
 def test_odd_captures(spark):
-    listed = entries(spark, [("bad.example", "block", 0), ("2.1", "block", 0), ("[::1]", "block", 0)])
+    listed = entries(spark, [(rule, "block", 0) for rule in ("bad.example", "2.1", "[::1]")])
     blocked = [
         " HTTPS://user:pw@WWW.Bad.Example.:8080/a#b",
         "bad.example",
