@@ -11,7 +11,12 @@ from ludolake.operators.ordered import RANGE, in_ranges
 
 
 def _so_far(
-    rows: DataFrame, key: str, order: Sequence[str], aggregate: Callable[[str], Column], value: str
+    rows: DataFrame,
+    key: str,
+    order: Sequence[str],
+    aggregate: Callable[[str], Column],
+    value: str,
+    inclusive: bool = True,
 ) -> DataFrame:
     """Add the aggregate ``_here``, up to the row in its range, and ``_before``, of earlier ranges.
 
@@ -26,7 +31,8 @@ def _so_far(
         .select("_group", RANGE, aggregate("subtotal").over(earlier).alias("_before"))
     )
     piece = Window.partitionBy("_group", RANGE).orderBy(*order)
-    here = aggregate(value).over(piece.rowsBetween(Window.unboundedPreceding, 0))
+    last = Window.currentRow if inclusive else -1
+    here = aggregate(value).over(piece.rowsBetween(Window.unboundedPreceding, last))
     return ranged.withColumn("_here", here).join(carried, ["_group", RANGE])
 
 
@@ -39,8 +45,8 @@ def group_running_sum(
 
 
 def group_running_max(
-    rows: DataFrame, key: str, order: Sequence[str], value: str, name: str
+    rows: DataFrame, key: str, order: Sequence[str], value: str, name: str, inclusive: bool = True
 ) -> DataFrame:
-    """Add the greatest non-null value of each row and those before it in its group."""
-    greatest = F.greatest("_here", "_before")
-    return _so_far(rows, key, order, F.max, value).select(*rows.columns, greatest.alias(name))
+    """Add the greatest non-null value before each row in its group, or up to and including it."""
+    so_far = _so_far(rows, key, order, F.max, value, inclusive)
+    return so_far.select(*rows.columns, F.greatest("_here", "_before").alias(name))

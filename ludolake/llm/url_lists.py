@@ -14,7 +14,7 @@ Everything here is a DataFrame operation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ludolake.llm.identity import with_replaced
@@ -84,15 +84,19 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
         F.size("segments").alias("path_depth"),
         "valid_from",
     ).agg(F.max(strength).alias("entry"))
-    next_change = F.lead("valid_from").over(Window.partitionBy("rule").orderBy("valid_from"))
-    intervals = changes.select(
+    # With time running backwards, a rule's next change is the greatest one so far.
+    backwards = changes.withColumn("countdown", -F.unix_micros("valid_from"))
+    chained = group_running_max(
+        backwards, "rule", ["countdown"], "countdown", "next", inclusive=False
+    )
+    intervals = chained.select(
         "rule",
         "host_depth",
         "path_depth",
         "entry.action",
         "entry.category",
         "valid_from",
-        F.least(next_change, "entry.expires_at").alias("valid_to"),
+        F.least(F.timestamp_micros(-F.col("next")), "entry.expires_at").alias("valid_to"),
     )
     return intervals.where((F.col("action") != "remove") & _open_at("valid_to", "valid_from"))
 
