@@ -7,7 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from ludolake.sources.storage import scratch_path
+from ludolake.sources.storage import StoragePath, scratch_path
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -31,6 +31,18 @@ def materialize_with_total(rows: DataFrame, total: Column) -> tuple[DataFrame, f
     return stored, observation.get.get("total") or 0
 
 
+@contextmanager
+def stored_for_now(rows: DataFrame) -> Iterator[DataFrame]:
+    """``materialize`` for large rows that only the enclosed steps read; their files go after."""
+    spark = rows.sparkSession
+    folder = StoragePath(spark, scratch_path(spark, "step")).claim()
+    try:
+        rows.write.parquet(folder.uri)
+        yield spark.read.schema(rows.schema).parquet(folder.uri)
+    finally:
+        folder.delete_if_own()
+
+
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark free the shuffle files of each enclosed step as soon as its result is stored."""
