@@ -20,7 +20,7 @@ from ludolake.llm.arrays import per_text
 from ludolake.llm.personal_patterns import KINDS, LOOKALIKES, Span, pattern_spans
 from ludolake.llm.span_tagger import SpanTagger, fit_tagger
 from ludolake.llm.terms import strings
-from ludolake.llm.training import SampleBound, labelled_sample
+from ludolake.llm.training import SampleBound, text_sample
 
 TAGGER_BOUND = SampleBound(documents=2_000, text_bytes=8 * 2**20)
 
@@ -103,9 +103,8 @@ def train_personal_data(
     else:
         as_json = F.to_json(F.struct(*fields, spans.alias("spans")))
         examples = documents.select("doc_id", as_json.alias("text"))
-    one_class = documents.select("doc_id", F.lit(0).alias("label"))
-    sample, _ = labelled_sample(examples, one_class, bound)
-    records = [{"text": text} if spans is None else json.loads(text) for text in strings(sample)]
+    sample = strings(text_sample(examples, bound))
+    records = [{"text": text} if spans is None else json.loads(text) for text in sample]
     return fit_personal_data([record["text"] for record in records], [*map(_labels, records)])
 
 

@@ -6,11 +6,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ludolake.llm.identity import uniform
+from ludolake.llm.identity import text_digest, uniform
 from ludolake.operators.joins import lookup
+from ludolake.operators.lineage import materialize
 from ludolake.operators.rows import complete, literal_rows
 
 Weights = dict[str, np.ndarray]
@@ -36,33 +37,40 @@ def labelled_sample(
     counts once for each of its labels, however often rows repeat. The choice and its order rest
     on hashes of the ids, so they don't depend on how the tables are partitioned.
     """
-    text = F.coalesce("text", F.lit(""))
-    texts = documents.select("doc_id", text.alias("text"), F.xxhash64(text).alias("digest"))
-    labels = complete(labels.select("doc_id", "label")).distinct()
-    turns = lookup(labels, labels.groupBy("label").count(), "label").select(
-        "doc_id", "label", _place_in_class().alias("turn")
-    )
-    sizes = texts.select("doc_id", "digest", F.octet_length("text").alias("size")).distinct()
-    first = sizes.join(turns, "doc_id").orderBy("turn", "label", "digest").limit(bound.documents)
-
-    chosen, room = [], bound.text_bytes
-    for row in first.collect():
-        if row.size <= room:
-            chosen.append(row)
-            room -= row.size
-    wanted = literal_rows(
-        documents.sparkSession,
-        ((row.doc_id, row.digest, place) for place, row in enumerate(chosen)),
-        "doc_id long, digest long, place int",
-    )
-    fetched = texts.join(F.broadcast(wanted), ["doc_id", "digest"]).select("place", "text")
-    in_order = fetched.distinct().toArrow().sort_by("place")
-    return in_order["text"].combine_chunks(), np.array([row.label for row in chosen])
-
-
-def _place_in_class() -> Column:
-    """About the rank that a row has in a shuffle of the rows with its label."""
-    return uniform(F.col("doc_id"), F.col("label")) * F.col("count")
+    labelled = complete(labels.select("doc_id", "label")).distinct()
+    labelled = labelled.join(documents.select("doc_id").distinct(), "doc_id")
+    # This is about the rank that a row has in a shuffle of the rows with its label.
+    turn = uniform(F.col("doc_id"), F.col("label")) * F.col("count")
+    counted = lookup(labelled, labelled.groupBy("label").count(), "label")
+    first = counted.orderBy(turn, "label").limit(bound.documents).collect()
+    texts, places = _texts_of(documents, [row.doc_id for row in first], bound)
+    return texts, np.array([first[place].label for place in places])
+
+
+def text_sample(documents: DataFrame, bound: SampleBound = DEFAULT_BOUND) -> pa.Array:
+    """Whole texts within the bound, chosen like a ``labelled_sample`` with only one label."""
+    ids = complete(documents.select("doc_id")).distinct()
+    first = ids.orderBy(uniform(F.col("doc_id"))).limit(bound.documents).collect()
+    return _texts_of(documents, [row.doc_id for row in first], bound)[0]
+
+
+def _texts_of(documents: DataFrame, ids: list[int], bound: SampleBound) -> tuple[pa.Array, list]:
+    """In turn, the texts of the ids that still fit the bound, each with its place in the list."""
+    spark = documents.sparkSession
+    wanted = literal_rows(spark, enumerate(ids), "place int, doc_id long")
+    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    found = materialize(texts.join(F.broadcast(wanted), "doc_id").distinct())
+    found = found.select("place", text_digest(), F.octet_length("text").alias("size"), "text")
+
+    fitting, room = [], bound.text_bytes
+    for place, digest, size in found.drop("text").orderBy("place", "digest").take(bound.documents):
+        if size <= room:
+            fitting.append((place, digest))
+            room -= size
+    chosen = F.broadcast(literal_rows(spark, fitting, "place int, digest long"))
+    sample = found.join(chosen, chosen.columns).toArrow()
+    sample = sample.sort_by([(column, "ascending") for column in chosen.columns])
+    return sample["text"].combine_chunks(), sample["place"].to_pylist()
 
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:
