@@ -170,7 +170,7 @@ class _Windows:
         self.starts = np.repeat(offsets[:-1], self._counts) + numbers * _STRIDE
         self._breaks = np.repeat(offsets[1:] - 1, self._counts)
 
-    def positions(self, windows: np.ndarray) -> np.ndarray:
+    def positions(self, windows: slice) -> np.ndarray:
         """By time and window. Past its text's end, a window repeats the closing line break."""
         return np.minimum(self.starts[windows] + np.arange(WINDOW)[:, None], self._breaks[windows])
 
@@ -194,15 +194,17 @@ class SpanTagger:
         that sees it best. So windows cannot disagree, and no span ends at the edge of one.
         """
         characters = Characters(texts)
-        codes, windows = characters.mapped(_code, np.intp), _Windows(characters.offsets)
+        codes, windows = characters.mapped(_code, np.uint8), _Windows(characters.offsets)
         transitions, count = self.weights["transitions"], len(windows.starts)
-        scores, proposed = [], np.zeros(len(codes), bool)
-        for batch in np.array_split(np.arange(count), -(-count // _WINDOWS_AT_ONCE)):
+        scores = np.empty((WINDOW, len(transitions), count), np.float32)
+        proposed = np.zeros(len(codes), bool)
+        for first in range(0, count, _WINDOWS_AT_ONCE):
+            batch = slice(first, first + _WINDOWS_AT_ONCE)
             positions = windows.positions(batch)
-            scores.append(tag_scores(self.weights, codes.take(positions)))
-            proposed[positions[best_tags(scores[-1], transitions) > 0]] = True
+            scores[..., batch] = tag_scores(self.weights, codes.take(positions).astype(np.intp))
+            proposed[positions[best_tags(scores[..., batch], transitions) > 0]] = True
         proposed[characters.offsets[1:] - 1] = False
-        tags = self._reconcile(np.concatenate(scores, axis=2), windows, proposed)
+        tags = self._reconcile(scores, windows, proposed)
 
         found: list[list[tuple[int, int, int]]] = [[] for _ in texts]
         edges = np.flatnonzero(changes(tags))
