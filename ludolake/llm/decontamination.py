@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ludolake.llm.arrays import part_of, per_text
@@ -30,7 +30,7 @@ from ludolake.llm.latent_space import (
     terms_of,
 )
 from ludolake.operators.joins import lookup
-from ludolake.operators.lineage import materialize
+from ludolake.operators.lineage import materialize, stored_for_now
 from ludolake.operators.rows import literal_rows, union_all
 
 _MATCHES = (
@@ -49,14 +49,16 @@ class LeakRules:
 
     A passage is a candidate if it reaches ``min_cosine`` of the cosine that a copy would have. Its
     overlap is the share of the benchmark passage, with words weighted by IDF, that their longest
-    common subsequence covers. It leaks from ``min_overlap`` on, or from ``min_answered_overlap``
-    on if the item's answer is near. Items of fewer than ``min_words`` would be met by chance and
-    are not looked for. ``block_passages`` of the benchmark are searched for at a time.
+    common subsequence covers. It leaks from ``min_overlap`` on, from ``min_answered_overlap`` on
+    if the item's answer is near, and whenever ``min_quoted_words`` agree without a gap. Items of
+    fewer than ``min_words`` would be met by chance and are not looked for. The latent space has
+    ``rank`` axes, and is worked out for ``block_passages`` of the benchmark at a time.
     """
 
-    min_cosine: float = 0.35
+    min_cosine: float = 0.3
     min_overlap: float = 0.6
     min_answered_overlap: float = 0.4
+    min_quoted_words: int = 13
     min_words: int = 8
     rank: int = 120
     block_passages: int = 1_024
@@ -66,7 +68,7 @@ DEFAULT_RULES = LeakRules()
 
 
 class _Query(NamedTuple):
-    """A passage of an item, and the number of the item's words."""
+    """A passage of an item, and the number of words in the item and its answer."""
 
     item_id: int | None
     terms: np.ndarray
@@ -90,7 +92,7 @@ def _queries(benchmark: DataFrame, min_words: int) -> Iterator[_Query]:
         last = max(count - PASSAGE_WORDS, 0)
         padded = np.pad(terms, (0, PASSAGE_WORDS))
         for start in [*range(0, last, HALF), last]:
-            yield _Query(item_id, padded[start : start + PASSAGE_WORDS], sought, int(count))
+            yield _Query(item_id, padded[start : start + PASSAGE_WORDS], sought, len(both))
 
 
 def common_subsequence_weights(
@@ -104,6 +106,16 @@ def common_subsequence_weights(
     return best[:, -1]
 
 
+def longest_quotes(texts: np.ndarray, patterns: np.ndarray) -> np.ndarray:
+    """For each row, the length of the longest common subsequence that has no gap."""
+    runs = np.zeros((len(texts), texts.shape[1] + 1), np.int8)
+    longest = runs.copy()
+    for term in patterns.T[:, :, None]:
+        runs[:, 1:] = (runs[:, :-1] + 1) * ((texts == term) & (term > 0))
+        np.maximum(longest, runs, out=longest)
+    return longest.max(axis=1)
+
+
 class _Search:
     """Looks for one block of the benchmark's passages."""
 
@@ -138,13 +150,13 @@ class _Search:
         starts, ends = passages.offsets[owners], passages.offsets[owners + 1]
         around = places[:, None] + np.arange(-_CONTEXT_HALVES, _CONTEXT_HALVES + 2)
         contexts = passages.halves[around.clip(starts[:, None], ends[:, None])]
-        overlaps = common_subsequence_weights(
-            contexts.reshape(len(places), -1), self._terms[queries], self._shares[queries]
-        )
+        compared = contexts.reshape(len(places), -1), self._terms[queries]
+        overlaps = common_subsequence_weights(*compared, self._shares[queries])
+        quoted = longest_quotes(*compared) >= self._rules.min_quoted_words
         answered = np.zeros(len(places), bool)
         for at in np.flatnonzero(overlaps >= self._rules.min_answered_overlap):
             answer = self._answers[queries[at]]
-            reach = (self._item_words[queries[at]] + len(answer) // 4) // HALF + 2 * _CONTEXT_HALVES
+            reach = self._item_words[queries[at]] // HALF + 2 * _CONTEXT_HALVES
             near = slice(max(around[at, 0], starts[at]), min(places[at] + reach, ends[at]))
             answered[at] = answer in passages.halves[near].tobytes()
         found = {
@@ -154,27 +166,25 @@ class _Search:
             "overlap": overlaps.astype(np.float64).round(3),
             "answer_found": answered,
         }
-        return pa.record_batch(found).filter(answered | (overlaps >= self._rules.min_overlap))
-
-
-def _document() -> Column:
-    return document_key().cast("struct<doc_id: long, digest: long>").alias("document")
+        leaks = (overlaps >= self._rules.min_overlap) | answered | quoted
+        return pa.record_batch(found).filter(leaks)
 
 
 def _matches(documents: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame:
     """A row for each passage of a document that leaks a passage of an item."""
     terms = per_text(stored_terms, F.col("text"), "binary").alias("terms")
-    stored = materialize(documents.select(_document(), terms))
-    idf, passage_cnt = inverse_frequencies(stored)
     found = [literal_rows(documents.sparkSession, (), _MATCHES)]
     queries = _queries(benchmark, rules.min_words)
-    while block := list(islice(queries, rules.block_passages)):
-        sought = np.array([query.terms for query in block])
-        space = TermSpace(idf, sought)
-        # The block weighs as much as the corpus, or the space would ignore what sets items apart.
-        axes = singular_vectors(stored, space, sought, max(passage_cnt / len(block), 1), rules.rank)
-        search = _Search(block, space, axes, rules)
-        found.append(materialize(stored.mapInArrow(search.matches, _MATCHES)))
+    with stored_for_now(documents.select(document_key().alias("document"), terms)) as stored:
+        idf, passage_cnt = inverse_frequencies(stored)
+        while block := list(islice(queries, rules.block_passages)):
+            sought = np.array([query.terms for query in block])
+            space = TermSpace(idf, sought)
+            # The block weighs as much as the corpus, or the axes would miss what sets items apart.
+            weight = max(passage_cnt / len(block), 1)
+            axes = singular_vectors(stored, space, sought, weight, rules.rank)
+            search = _Search(block, space, axes, rules)
+            found.append(materialize(stored.mapInArrow(search.matches, _MATCHES)))
     return union_all(found)
 
 
@@ -197,5 +207,5 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows in whose text ``find_leaks`` finds nothing, repeats included."""
     leaking = materialize(_matches(documents, benchmark, rules).select("document").distinct())
-    packed = documents.select(F.struct("*").alias("row"), _document())
+    packed = documents.select(F.struct("*").alias("row"), document_key().alias("document"))
     return lookup(packed, leaking, "document", "left_anti").select("row.*")

@@ -106,6 +106,13 @@ def test_a_loose_paraphrase_leaks_only_with_its_answer(spark):
     assert found == [(0, 7, True), (3, 7, False)]
 
 
+def test_a_short_quotation_leaks_and_a_shared_phrase_does_not(spark):
+    words = prose("item", 60).split()
+    passages = [" ".join(words[20:34]), " ".join(words[20:28])]
+    documents = corpus(spark, [(n, within_prose(n, text)) for n, text in enumerate(passages)])
+    assert leaking_pairs(documents, items(spark, [(7, " ".join(words))])) == {(0, 7)}
+
+
 def test_odd_rows_and_a_benchmark_in_several_blocks(spark, as_if_large):
     short, long = prose("short item", 9), prose("long item", 200)
     halves = " ".join(short.split()[:4]), " ".join(short.split()[5:])
