@@ -3,13 +3,18 @@
 Each stage takes the session, the documents that the stage before it kept and the corpus folder,
 which also holds ``labels`` and ``benchmark``. All but the last return the columns they are given.
 Odd rows are treated as the docstring of each stage's operator says.
+
+Run it with ``spark-submit corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER``.
 """
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ludolake import build_session
 from ludolake.llm.corpus import (
     TOXICITY_FOLD,
     TRAINING_MIX,
@@ -69,3 +74,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Turn a raw corpus into a training mix.")
+    parser.add_argument("corpus", help="folder of the tables documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the mix")
+    args = parser.parse_args()
+    run(build_session("corpus pipeline"), args.corpus).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
