@@ -33,7 +33,8 @@ from ludolake.llm.suffix_array import SuffixArray
 Batches = Iterator[pa.RecordBatch]
 
 ANCHORS = "key long, doc long, place long, windows int, repeated boolean"
-SEGMENTS = "key long, doc long, place long, bytes binary"
+STRETCHES = "doc long, place long, bytes binary"
+SEGMENTS = f"key long, {STRETCHES}"
 WINDOW_RUNS = "doc long, place long, windows int"
 
 _LOW_HALF = np.uint64(2**32 - 1)

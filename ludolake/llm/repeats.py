@@ -24,6 +24,7 @@ from ludolake.llm.identity import with_replaced
 from ludolake.llm.repeat_shards import (
     ANCHORS,
     SEGMENTS,
+    STRETCHES,
     WINDOW_RUNS,
     covered_spans,
     cut_segments,
@@ -32,7 +33,12 @@ from ludolake.llm.repeat_shards import (
     list_anchors,
 )
 from ludolake.operators.joins import lookup
-from ludolake.operators.lineage import materialize, materialize_with_total, releasing_shuffles
+from ludolake.operators.lineage import (
+    materialize,
+    materialize_with_total,
+    releasing_shuffles,
+    stored_for_now,
+)
 from ludolake.operators.rows import union_all
 
 REPEAT_BYTES = 100
@@ -71,40 +77,50 @@ def _edges(runs: DataFrame, name: str) -> DataFrame:
 
 
 def _shared_runs(texts: DataFrame, window: int) -> DataFrame:
-    """The runs of windows whose anchor occurs more than once."""
+    """For each document, the ``edges`` of the runs of windows whose anchor occurs again."""
     lister = partial(list_anchors, window=window, anchor=_anchor_lengths(window)[0])
-    return (
-        texts.mapInArrow(lister, ANCHORS)
-        .withColumn("occurrences", F.count("*").over(Window.partitionBy("key")))
-        .where(F.col("repeated") | (F.col("occurrences") > 1))
-    )
+    # Keys depend on which texts share a batch, so they are stored before a lost task can differ.
+    with stored_for_now(texts.mapInArrow(lister, ANCHORS)) as anchors:
+        counted = anchors.withColumn("occurrences", F.count("*").over(Window.partitionBy("key")))
+        return materialize(_edges(counted.where("repeated OR occurrences > 1"), "edges"))
 
 
-def _earliest(segments: DataFrame) -> DataFrame:
+def _earliest(stretches: DataFrame) -> DataFrame:
+    """Of stretches that differ only in where they lie, the first."""
+    content = stretches.drop("doc", "place").columns
     first = F.min(F.struct("doc", "place")).alias("first")
-    return segments.groupBy("key", "bytes").agg(first).select("key", "first.*", "bytes")
+    return stretches.groupBy(content).agg(first).select(*content, "first.*")
+
+
+def _balanced_segments(passages: DataFrame, window: int, max_key_bytes: int) -> DataFrame:
+    """The distinct segments of the passages, under keys that each hold little text."""
 
+    def cut(stretches: DataFrame, anchor: int) -> DataFrame:
+        cutter = partial(cut_segments, window=window, anchor=anchor)
+        return materialize(_earliest(stretches.mapInArrow(cutter, SEGMENTS)))
 
-def _balanced_segments(marked: DataFrame, window: int, max_key_bytes: int) -> DataFrame:
-    """The distinct segments of the texts' marked runs, under keys that each hold little text."""
     shortest, *longer = _anchor_lengths(window)
-    segments = marked.mapInArrow(
-        lambda batches: cut_segments(excerpts(batches, window), window, shortest), SEGMENTS
-    )
+    segments = cut(passages, shortest)
     settled = []
     for anchor in longer:
-        segments = materialize(_earliest(segments))
         sizes = segments.groupBy("key").agg(F.sum(F.length("bytes")).alias("size"))
         crowded, crowded_cnt = materialize_with_total(
             sizes.where(F.col("size") > max_key_bytes).select("key"), F.count("*")
         )
         if not crowded_cnt:
-            return union_all([*settled, segments])
+            break
         settled.append(lookup(segments, crowded, "key", "left_anti"))
-        segments = lookup(segments, crowded, "key", "left_semi").mapInArrow(
-            partial(cut_segments, window=window, anchor=anchor), SEGMENTS
-        )
-    return union_all([*settled, _earliest(segments)])
+        segments = cut(lookup(segments, crowded, "key", "left_semi"), anchor)
+    return union_all([*settled, segments])
+
+
+def _first_runs(marked: DataFrame, window: int, max_key_bytes: int) -> DataFrame:
+    """Among the windows between the texts' ``edges``, the runs of first occurrences."""
+    passages = marked.mapInArrow(partial(excerpts, window=window), STRETCHES)
+    with stored_for_now(_earliest(passages)) as distinct:
+        segments = _balanced_segments(distinct, window, max_key_bytes)
+    by_key = segments.repartition("key").sortWithinPartitions("key")
+    return by_key.mapInArrow(partial(first_occurrences, window=window), WINDOW_RUNS)
 
 
 def _cut(text: Column, edges: Column, window: int, whole_characters: bool) -> Column:
@@ -150,13 +166,8 @@ def remove_repeats(
     stretches = _stretches(documents)
     texts, document = stretches.drop("row"), ["doc", "place"]
     with releasing_shuffles(documents.sparkSession):
-        shared = materialize(_edges(_shared_runs(texts, min_bytes), "edges"))
-        first_runs = (
-            _balanced_segments(texts.join(shared, document), min_bytes, max_key_bytes)
-            .repartition("key")
-            .sortWithinPartitions("key")
-            .mapInArrow(partial(first_occurrences, window=min_bytes), WINDOW_RUNS)
-        )
+        shared = _shared_runs(texts, min_bytes)
+        first_runs = _first_runs(texts.join(shared, document), min_bytes, max_key_bytes)
         # First occurrences lie within shared runs, so the edges of both enclose just the repeats.
         both = F.flatten(F.array_compact(F.array("edges", "firsts"))).alias("edges")
         repeats = materialize(
