@@ -64,6 +64,14 @@ def span_indexes(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
 
 
+def cut_spans(starts: np.ndarray, ends: np.ndarray, longest: int) -> tuple[np.ndarray, ...]:
+    """The starts and ends of the spans cut into parts of that length, and each part's span."""
+    counts = -(-(ends - starts) // longest)
+    owners = np.repeat(np.arange(len(starts)), counts)
+    starts = starts[owners] + span_indexes(np.zeros_like(counts), counts) * longest
+    return starts, np.minimum(starts + longest, ends[owners]), owners
+
+
 def changes(values: np.ndarray) -> np.ndarray:
     """Whether each value is the first or differs from the one before it."""
     changed = np.ones(len(values), bool)

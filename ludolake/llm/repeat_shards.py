@@ -20,6 +20,7 @@ from ludolake.llm.arrays import (
     SpanHashes,
     binary_array,
     changes,
+    cut_spans,
     flat_bytes,
     group_starts,
     part_of,
@@ -147,14 +148,12 @@ def cut_segments(batches: Batches, window: int, anchor: int) -> Batches:
         for piece in pieces(batch["bytes"]):
             data, offsets = flat_bytes(batch["bytes"][piece])
             found = _Segments.of(data, offsets, window, anchor)
-            parts = -(-found.windows // _SEGMENT_WINDOWS)
-            skipped = span_indexes(np.zeros_like(parts), parts) * _SEGMENT_WINDOWS
-            starts = np.repeat(found.starts, parts) + skipped
-            windows = np.minimum(np.repeat(found.windows, parts) - skipped, _SEGMENT_WINDOWS)
-            lengths = windows + window - 1
+            whole = found.starts, found.starts + found.windows
+            starts, ends, owners = cut_spans(*whole, _SEGMENT_WINDOWS)
+            lengths = ends - starts + window - 1
             yield pa.record_batch(
                 {
-                    "key": np.repeat(found.keys, parts).view(np.int64),
+                    "key": found.keys[owners].view(np.int64),
                     **_locate(batch[piece], offsets, starts),
                     "bytes": binary_array(data.take(span_indexes(starts, lengths)), lengths),
                 }

@@ -68,9 +68,9 @@ def _stretches(documents: DataFrame) -> DataFrame:
 
 
 def _edges(runs: DataFrame, name: str) -> DataFrame:
-    """For each document, the offsets at which its runs of windows start and end."""
+    """For each document, the offsets at which its distinct runs of windows start and end."""
     start = F.col("place").bitwiseAND(2**_OFFSET_BITS - 1).cast("int")
-    edges = F.flatten(F.collect_list(F.array(start, start + F.col("windows"))))
+    edges = F.flatten(F.collect_set(F.array(start, start + F.col("windows"))))
     # A document's runs come from all over the cluster, so gathering them beforehand gains nothing.
     by_document = runs.withColumn("origin", F.col("place") - start).repartition("doc", "origin")
     return by_document.groupBy("doc", "origin").agg(edges).toDF("doc", "place", name)

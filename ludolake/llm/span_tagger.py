@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from ludolake.llm.arrays import changes, offsets_of, part_of, span_indexes, true_runs
+from ludolake.llm.arrays import changes, cut_spans, offsets_of, part_of, span_indexes, true_runs
 from ludolake.llm.terms import Characters
 from ludolake.llm.training import Adam, Weights
 
@@ -24,6 +24,8 @@ OVERLAP = 64
 
 _STRIDE = WINDOW - OVERLAP
 _WINDOWS_AT_ONCE = 1_024
+# A longer tagged stretch, such as a dump of digits, is decoded in parts side by side.
+_PATH_STEPS = 8_000
 _EMBEDDING = 7
 _HIDDEN = 8
 _RATE = 0.02
@@ -217,7 +219,7 @@ class SpanTagger:
 
     def _reconcile(self, scores: np.ndarray, windows: _Windows, proposed: np.ndarray) -> np.ndarray:
         tags = np.zeros(len(proposed), np.int8)
-        starts, ends = true_runs(proposed)
+        starts, ends, _ = cut_spans(*true_runs(proposed), _PATH_STEPS)
         # Stretches of about the same length are decoded together, between untagged margins.
         widths = 2 ** np.frexp(ends - starts + 31)[1]
         for width in np.unique(widths):

@@ -109,6 +109,13 @@ def test_odd_rows_and_cut_characters(spark, as_if_large):
     assert all(row["kept"] == without(row["text"], []) for row in result if not row["removed"])
 
 
+def test_a_repeated_row_is_one_document(spark):
+    passage = prose("passage", 40)
+    rows = [(1, f"{passage}|{passage}")] * 2 + [(2, passage)] * 4
+    kept = [row["kept"].decode() for row in records(remove_repeats(corpus(spark, rows)))]
+    assert sorted(kept) == [""] * 4 + [f"{passage}|"] * 2
+
+
 def test_no_documents(spark):
     assert records(remove_repeats(corpus(spark, []))) == []
 
