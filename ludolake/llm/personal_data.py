@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ludolake.llm.arrays import per_text
-from ludolake.llm.personal_patterns import KINDS, LOOKALIKES, Span, pattern_spans
+from ludolake.llm.personal_patterns import KINDS, LOOKALIKES, Kind, Span, pattern_spans
 from ludolake.llm.span_tagger import SpanTagger, fit_tagger
 from ludolake.llm.terms import strings
 from ludolake.llm.training import SampleBound, text_sample
@@ -25,6 +25,8 @@ from ludolake.llm.training import SampleBound, text_sample
 TAGGER_BOUND = SampleBound(documents=2_000, text_bytes=8 * 2**20)
 
 _TAGS = {kind.name: tag for tag, kind in enumerate(KINDS, 1)}
+_TRIMMED = re.compile(r"[(+]?\w.*\w")
+_WORD = re.compile(r"\w\S*\w")
 _STEPS = 600
 _BATCH = 48
 _LENGTH = 64
@@ -42,11 +44,12 @@ class _Lessons:
         self._tags = np.zeros(len(self._text), np.int8)
         origin = _LENGTH
         for text, labelled in zip(texts, spans, strict=True):
-            for kind, start, end in labelled:
+            for kind, start, end, _ in labelled:
                 self._tags[origin : origin + len(text)][start:end] = _TAGS[kind]
             origin += len(text) + 1
         self._labelled = np.flatnonzero(self._tags)
-        self._words = re.findall("[a-z]{2,14}", self._text[: 2**18]) or ["name", "mail", "example"]
+        words = {word[0] for word in re.finditer("[a-z]{2,14}", self._text)}
+        self._words = sorted(words | {"name", "mail", "example"})
 
     def draw(self, random: np.random.Generator) -> tuple[list[str], np.ndarray]:
         texts, tags = zip(*(self._window(random) for _ in range(_BATCH)), strict=True)
@@ -114,35 +117,45 @@ def _labels(record: dict) -> list[Span]:
     return [Span(span["kind"], span["start"], span["end"]) for span in record["spans"]]
 
 
-def _stands_alone(text: str, start: int, end: int) -> bool:
-    """Whether a span is not just a part of a longer word or number."""
-    before, after = text[max(start - 2, 0) : start][::-1], text[end : end + 2]
-    return not any(re.match(r"\w|\S\d", beside) for beside in (before, after))
+def _is_sound(text: str, kind: Kind, start: int, end: int) -> bool:
+    """Whether a tagged span is valid, and not just a part of a longer word or number."""
+    value, beside = text[start:end], (text[max(start - 2, 0) : start][::-1], text[end : end + 2])
+    # A bare number, or a failed IP address, has a phone number's digits but is none.
+    if kind.name == "phone" and re.fullmatch(r"[0-9]+((\.[0-9]+){3})?", value):
+        return False
+    return kind.is_valid(value) and not any(re.match(r"\w|\S\d", side) for side in beside)
 
 
-def _all_spans(text: str, tagged: list[tuple[int, int, int]]) -> list[tuple[str, int, int, bool]]:
-    """The patterns' spans, and those tagged ones that are valid and new to the patterns."""
-    spans = [(*span, False) for span in pattern_spans(text)]
+def _confirmed(text: str, kind: Kind, start: int, end: int) -> list[tuple[int, int]]:
+    """A tagged span if it is sound, or else those of its words that are, as in a list of cards."""
+    trimmed = _TRIMMED.search(text, start, end)
+    if trimmed and _is_sound(text, kind, *trimmed.span()):
+        return [trimmed.span()]
+    words = (word.span() for word in _WORD.finditer(text, start, end))
+    return [word for word in words if _is_sound(text, kind, *word)]
+
+
+def _all_spans(text: str, tagged: list[tuple[int, int, int]]) -> list[Span]:
+    """The patterns' spans, and the confirmed tagged ones that cover anything more."""
+    spans = pattern_spans(text)
     if not tagged:
         return spans
-    taken = np.zeros(len(text), bool)
-    for _, start, end, _ in spans:
-        taken[start:end] = True
-    for tag, start, end in tagged:
-        kind, value = KINDS[tag - 1], text[start:end]
-        # A bare number, or a failed IP address, has a phone number's digits but is none.
-        refused = re.fullmatch(r"[0-9]+(\.[0-9]+){3}|[0-9]+", value) and kind.name == "phone"
-        new = not refused and not taken[start:end].any()
-        if new and kind.is_valid(value) and _stands_alone(text, start, end):
-            spans.append((kind.name, start, end, True))
-    return sorted(spans, key=lambda span: (_TAGS[span[0]], span[1]))
-
-
-def _spans_of(texts: list[str], tagger: SpanTagger) -> list[list[tuple[str, int, int, bool]]]:
+    matched = np.zeros(len(text), bool)
+    for span in spans:
+        matched[span.start : span.end] = True
+    for tag, *stretch in tagged:
+        kind = KINDS[tag - 1]
+        for start, end in _confirmed(text, kind, *stretch):
+            if not matched[start:end].all():
+                spans.append(Span(kind.name, start, end, tagged=True))
+    return sorted(spans, key=lambda span: (_TAGS[span.kind], span.start, span.end))
+
+
+def _spans_of(texts: list[str], tagger: SpanTagger) -> list[list[Span]]:
     return [*map(_all_spans, texts, tagger.spans(texts))]
 
 
-def _masked(text: str, spans: list[tuple[str, int, int, bool]]) -> str:
+def _masked(text: str, spans: list[Span]) -> str:
     parts, reached = [], 0
     for kind, start, end, _ in sorted(spans, key=lambda span: (span[1], -span[2])):
         if start >= reached:

@@ -9,11 +9,12 @@ from typing import NamedTuple
 
 
 class Span(NamedTuple):
-    """Counted in code points; the end is exclusive."""
+    """Counted in code points; the end is exclusive. A ``tagged`` span fits no pattern."""
 
     kind: str
     start: int
     end: int
+    tagged: bool = False
 
 
 @dataclass(frozen=True)

@@ -73,7 +73,7 @@ def tagger():
 @settings(deadline=None, max_examples=500)
 @given(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join))
 def test_patterns_equal_their_plain_forms(text):
-    assert pattern_spans(text) == plain_spans(text)
+    assert [span[:3] for span in pattern_spans(text)] == plain_spans(text)
 
 
 def test_long_runs_are_searched_in_one_pass():
@@ -116,6 +116,8 @@ def test_other_spellings_are_added_and_lookalikes_left_alone(spark, tagger):
         "10[.]20[.]30[.]40": "<IP>",
         "4111 1111 1111 1111": "<CARD>",
         "10.1.2.3@example.com": "<EMAIL>",
+        "rené.b@example.com": "<EMAIL>",
+        "4111111111111111 4111111111111111": "<CARD> <CARD>",
         "4111111111111112": "4111111111111112",
         "999.300.100.200": "999.300.100.200",
         "2024-01-05 10:11:12": "2024-01-05 10:11:12",
@@ -152,15 +154,20 @@ def test_given_spans_teach_a_new_spelling(spark):
     assert found == [wanted | {"tagged": True}]
 
 
-def test_report_holds_every_standard_form_and_nothing_else(spark, small_store):
+def test_report_holds_every_standard_form_and_adds_only_what_a_neighbour_hid(spark, small_store):
     rows = {row["doc_id"]: row for row in records(queries.personal_data_spans(spark, small_store))}
     for document in stored(small_store, "documents"):
         spans = plain_spans(document["text"] or "")
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
-        assert rows.pop(document["doc_id"]) == {
+        row = rows.pop(document["doc_id"])
+        written = re.findall(r"(\w+):(\d+):(\d+)", row.pop("spans"))
+        found = {(kind, int(start), int(end)) for kind, start, end in written}
+        assert found >= set(spans)
+        for kind, start, end in found:
+            assert (kind, 0, end - start) in plain_spans(document["text"][start:end])
+        assert row == {
             "doc_id": document["doc_id"],
             **{f"n_{kind}": sum(span[0] == kind for span in spans) for kind in PLAIN_PATTERNS},
             "base_sha256": hashlib.sha256(listed.encode()).hexdigest(),
-            "spans": listed,
         }
     assert not rows
