@@ -18,9 +18,11 @@ def text_digest() -> Column:
     return F.xxhash64("text").alias("digest")
 
 
-def document_key() -> Column:
-    """What makes two rows the same document. As a struct, it also matches on a null id."""
-    return F.struct("doc_id", text_digest())
+def document_key(*text_columns: str) -> Column:
+    """What makes two rows the same document. As a struct, it also matches on nulls."""
+    # With the type that it has once stored, a join on it can reuse a shuffle by it.
+    fields = ["doc_id: long", "digest: long", *(f"{name}: string" for name in text_columns)]
+    return F.struct("doc_id", text_digest(), *text_columns).cast(f"struct<{', '.join(fields)}>")
 
 
 def with_replaced(row: Column, names: list[str], **added: Column) -> list[Column]:

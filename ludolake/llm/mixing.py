@@ -10,10 +10,10 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ludolake.llm.identity import one_row_per_key, text_digest, uniform, with_replaced
+from ludolake.llm.identity import document_key, one_row_per_key, uniform, with_replaced
 from ludolake.llm.running import group_running_sum
 from ludolake.operators.joins import lookup
 from ludolake.operators.lineage import materialize
@@ -87,14 +87,11 @@ def source_targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
     return sources.select("source", "source_size", target.alias("target"))
 
 
-def _identity() -> Column:
-    return F.struct("doc_id", "source", text_digest()).alias("identity")
-
-
 def _allot(documents: DataFrame, recipe: Recipe) -> DataFrame:
     """Each row's ``identity`` and ``size``, its source's figures, and its number of ``copies``."""
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    sized = materialize(documents.select(_identity(), "source", size.alias("size")))
+    identity = document_key("source").alias("identity")
+    sized = materialize(documents.select(identity, "source", size.alias("size")))
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = source_targets(sources, recipe)
 
@@ -138,7 +135,7 @@ def mix_sources(documents: DataFrame, recipe: Recipe) -> DataFrame:
     """
     taken = _allot(documents, recipe).groupBy("identity").agg(F.sum("copies").alias("copies"))
     return (
-        one_row_per_key(documents, identity=_identity())
+        one_row_per_key(documents, identity=document_key("source"))
         .join(taken.where(F.col("copies") > 0), "identity")
         .withColumn("copy_no", F.explode(F.sequence(F.lit(1), "copies")))
         .select(*with_replaced(F.col("row"), documents.columns, copy_no=F.col("copy_no")))
