@@ -92,14 +92,17 @@ class ToxicityModel:
         return pa.array(sigmoid(self.margins(self.inputs(_term_bags(texts)))[0]), pa.float64())
 
 
-def _vocabulary(bags: Bags, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _vocabulary(parts: list[Bags], toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The terms worth a weight, and the factor by which each is scaled.
 
     A few abusive words would drown among the hundreds of other terms of a document. Terms are
     therefore scaled by their log-count ratio (Wang and Manning, ACL 2012) where it is significant.
     """
-    terms, in_all = np.unique(bags.columns, return_counts=True)
-    in_toxic = np.bincount(np.searchsorted(terms, bags.columns[toxic[bags.rows]]), None, len(terms))
+    mentions = np.concatenate([part.columns for part in parts])
+    per_text = np.concatenate([np.bincount(part.rows, minlength=part.size) for part in parts])
+    terms, in_all = np.unique(mentions, return_counts=True)
+    toxic_terms, counts = np.unique(mentions[np.repeat(toxic, per_text)], return_counts=True)
+    in_toxic = np.bincount(np.searchsorted(terms, toxic_terms), counts, len(terms))
     share = (in_toxic.sum() + 1) / (in_all.sum() + 2)
     surprise = (in_toxic - in_all * share) / np.sqrt(in_all * share * (1 - share))
     ratio = np.log((in_toxic / share + 1) / ((in_all - in_toxic) / (1 - share) + 1))
@@ -114,8 +117,8 @@ def _vocabulary(bags: Bags, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def fit_toxicity(texts: pa.Array, toxic: np.ndarray, seed: int = 0) -> ToxicityModel:
     """Fit a model to texts in memory, with equal weight on the toxic and the clean ones."""
-    bags = Bags.stack([_term_bags(texts[piece]) for piece in pieces(texts)] or [_term_bags(texts)])
-    terms, gains = _vocabulary(bags, toxic)
+    parts = [_term_bags(texts[piece]) for piece in pieces(texts)] or [_term_bags(texts)]
+    terms, gains = _vocabulary(parts, toxic)
     random = np.random.default_rng(seed)
     weights = {
         "bias": np.zeros(1),
@@ -123,7 +126,9 @@ def fit_toxicity(texts: pa.Array, toxic: np.ndarray, seed: int = 0) -> ToxicityM
         "factors": random.normal(0, 0.01, (_FACTORS, len(terms))).astype(np.float32),
     }
     model = ToxicityModel(terms, gains, weights)
-    inputs = model.inputs(bags)
+    for number, part in enumerate(parts):
+        parts[number] = model.inputs(part)
+    inputs = Bags.stack(parts)
     classes = [np.flatnonzero(toxic == label) for label in np.unique(toxic)]
     optimiser = Adam(weights, _RATE, _STEPS)
     for _ in range(_STEPS if classes else 0):
