@@ -7,23 +7,17 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ludolake.cleaning import SILVER_RULES
 from ludolake.concurrency import run_each
 from ludolake.functions.scalars import integer
 from ludolake.operators.joins import lookup
 from ludolake.operators.lineage import materialize, materialize_with_total
 from ludolake.plans.gold import MARKET_OVERVIEW, MART_INPUTS, MART_STAGES, MARTS, Mart
-from ludolake.sources.lakehouse import Lakehouse
-from ludolake.sources.monthly import stored_table
+from ludolake.schemas import ERASURE_REQUESTS, RAW_TABLES
+from ludolake.sources.lakehouse import LAYERS, Lakehouse
 from ludolake.sources.tables import Table
 
-# For each table that names players, the raw column in which it does.
-PLAYER_COLUMNS = {
-    table: field.raw_name
-    for table, rules in SILVER_RULES.items()
-    for field in rules.fields
-    if field.name == "playerid"
-}
+# The columns in which tables name a player.
+PLAYER_COLUMNS = ("playerid", "author_steamid")
 
 
 def _account(column: str) -> Column:
@@ -54,7 +48,7 @@ def _computed(mart: Mart, read: Callable[[str], DataFrame]) -> DataFrame:
 def _refresh_marts(lake: Lakehouse, requests: _Requests) -> None:
     """Recompute the mart rows that the accounts' reviews fed, from what silver will hold."""
     silver = {table: lake.cleaned(table) for table in MART_INPUTS}
-    remaining = silver | {t: requests.others(silver[t]) for t in MART_INPUTS if t in PLAYER_COLUMNS}
+    remaining = silver | {t: requests.others(silver[t]) for t in ("players", "reviews_l")}
     # Built from the erased reviews alone, a mart has just the rows that these reviews fed.
     erased = silver | {
         "reviews_l": materialize(requests.named(silver["reviews_l"]).drop("review")),
@@ -83,37 +77,45 @@ def _refresh_marts(lake: Lakehouse, requests: _Requests) -> None:
 
 
 def _tables_with_players(lake: Lakehouse) -> list[tuple[Table, str]]:
-    tables = []
-    for name, raw_column in PLAYER_COLUMNS.items():
-        tables += [
-            (stored_table(lake.silver, name), "playerid"),
-            (lake.silver.table(f"{name}_unreadable"), raw_column),
-            (lake.bronze.table(name), raw_column),
-            (lake.staging.table(name), raw_column),
-            (lake.staging.table(f"{name}_delivered"), raw_column),
-        ]
-    return [(table, column) for table, column in tables if table.exists()]
+    """Every table or view that names players, except the requests, and the column that does."""
+    tables = [
+        namespace.table(name)
+        for namespace in (getattr(lake, layer) for layer in LAYERS)
+        for name in sorted({*RAW_TABLES, *namespace.folder.names()} - {ERASURE_REQUESTS})
+    ]
+    return [
+        (table, column)
+        for table in tables
+        if table.exists()
+        for column in table.read().columns
+        if column in PLAYER_COLUMNS
+    ]
 
 
 def erase_players(lake: Lakehouse, requests: DataFrame) -> list[str]:
     """Remove every account that a request's ``playerid`` names, and return what is left to delete.
 
-    This covers the tables of the four layers and their delivered and quarantined records. Tables
-    without such a row stay untouched. The marts go first, while silver still shows which of their
-    rows the accounts fed, so a stopped erasure can simply be run again.
+    This covers every table of the four layers that names players, such as quarantines and stream
+    histories too. Tables without such a row stay untouched. The marts go first, while silver still
+    shows which of their rows the accounts fed, so a stopped erasure can simply be run again.
 
     Earlier editions of the tables still hold the erased rows. Those that this run wrote are
-    deleted. The library deletes nothing older, so their folders are returned, and the erasure is
-    complete only when the caller has removed them.
+    deleted. The library deletes nothing older and never changes adopted files, so their addresses
+    are returned, and the erasure is complete only when the caller has dealt with them.
     """
     accounts = _Requests(requests)
     _refresh_marts(lake, accounts)
 
-    def erase(table: Table, column: str) -> list[str]:
-        if not accounts.named(table.read(), column).isEmpty():
+    def erase(table: Table, column: str) -> None:
+        if not table.is_view() and not accounts.named(table.read(), column).isEmpty():
             table.overwrite(accounts.others(table.read(), column))
-        return table.purge_superseded()
 
-    left = run_each(lake.spark, lambda entry: erase(*entry), _tables_with_players(lake))
+    def remains(table: Table, column: str) -> list[str]:
+        adopted = table.is_view() and not accounts.named(table.read(), column).isEmpty()
+        return table.purge_superseded() + (table.read().inputFiles() if adopted else [])
+
+    tables = _tables_with_players(lake)
+    run_each(lake.spark, lambda entry: erase(*entry), tables)
+    left = run_each(lake.spark, lambda entry: remains(*entry), tables)
     left += [lake.gold.table(mart.name).purge_superseded() for mart in MARTS]
-    return sorted(folder for folders in left for folder in folders)
+    return sorted({address for addresses in left for address in addresses})

@@ -1,20 +1,25 @@
 """Deliveries, erasures and repairs of a stored lakehouse. All accounts and files are made up."""
 
 import shutil
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
+from ludolake.cleaning.tables import REVIEWS_L
 from ludolake.concurrency import run_each
 from ludolake.incremental.delivery_run import DeliveryLoader, run_deliveries
+from ludolake.incremental.engagement import refresh_engagement
 from ludolake.incremental.erasure import erase_players
+from ludolake.incremental.review_partitions import backfill_reviews
 from ludolake.plans.bronze import copy_layer
 from ludolake.plans.duckdb_sql import GOLD_TABLES, SILVER_TABLES, with_deliveries
 from ludolake.plans.gold import MARTS, build_gold
 from ludolake.plans.silver import build_silver
 from ludolake.quality.repair import repair_silver
 from ludolake.schemas import DELIVERIES, ERASURE_REQUESTS
+from ludolake.sources.adopted import AdoptedTable
 from ludolake.sources.datasets import ParquetExports
 from ludolake.sources.tables import SESSION_CATALOG, ParquetTable
 from tests.samples import delivery, listing, price, review, short_review
@@ -38,6 +43,10 @@ def assert_refined_tables_match(lake, folder: str, adapt=str) -> None:
     assert all(lake.gold.table(mart.name).read().schema == mart.schema for mart in MARTS)
 
 
+def files_that_name(player: str, folder: str) -> list[Path]:
+    return [file for file in file_states(folder) if player in str(pq.read_table(file).to_pylist())]
+
+
 @pytest.fixture
 def stop_after(monkeypatch):
     """Makes a kind of write to one table fail a number of times, each time after it took effect."""
@@ -115,7 +124,7 @@ def test_a_stopped_erasure_finishes_and_leaves_no_trace(spark, lake, tmp_path, s
     assert_refined_tables_match(lake, write_exports(tmp_path / "kept", **kept))
     files = file_states(lake.location)
     assert libraries.items() <= files.items()
-    assert not any(ERASED in str(pq.read_table(file).to_pylist()) for file in files)
+    assert not files_that_name(ERASED, lake.location)
 
     (current,) = Path(lake.bronze.location, "players").glob("edition-*")
     of_earlier_run = shutil.copytree(current, current.with_name("edition-000000"))
@@ -124,6 +133,23 @@ def test_a_stopped_erasure_finishes_and_leaves_no_trace(spark, lake, tmp_path, s
     assert file_states(lake.location) == files
 
 
+def test_erasure_reaches_tables_behind_views_and_names_adopted_files(spark, lake, tmp_path):
+    players = [{"playerid": key, "country": "Ardovia"} for key in (ERASED, NEIGHBOUR)]
+    reviews = [review(author_steamid=key) for key in (ERASED, NEIGHBOUR)]
+    fill(lake, write_exports(tmp_path / "exports", players=players, reviews_l=reviews))
+    build_gold(lake, lake.gold)
+    backfill_reviews(lake.silver, lake.raw("reviews_l"), date(2023, 5, 1), date(2023, 5, 1))
+    refresh_engagement(lake, 0, REVIEWS_L.clean(lake.raw("reviews_l")))
+    raw_frame(spark, "players", players).coalesce(1).write.parquet(f"{tmp_path}/outside")
+    outside = AdoptedTable(lake.bronze, "old_players")
+    outside.add_folder(f"{tmp_path}/outside")
+
+    left = erase_players(lake, raw_frame(spark, ERASURE_REQUESTS, [{"playerid": ERASED}]))
+    assert left == outside.read().inputFiles()
+    assert tuples(lake.cleaned("reviews_l").select("playerid")) == [(NEIGHBOUR,)] * 2
+    assert not files_that_name(ERASED, lake.location)
+
+
 def test_repair_reloads_just_the_tables_that_differ(spark, lake, tmp_path):
     libraries = [{"playerid": "7", "library": "[1, 2]"}]
     tables = {"games_list": [listing()] * 2, "purchased_games": libraries, "reviews_l": [review()]}
