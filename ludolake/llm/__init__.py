@@ -1,7 +1,11 @@
 """Operators that turn a crawled corpus into training data for language models.
 
-A table of documents has an integer ``doc_id`` and a ``text``. Operators that filter or rewrite
-documents hand all other columns on untouched, whatever their names.
+A table of documents has an integer ``doc_id`` and a ``text``. These rules hold for every operator,
+and its docstring says what becomes of nulls, ties and repeated rows:
+
+* A text is read whole, however long it is.
+* A table without rows gives a result without rows, with the usual columns.
+* Columns that an operator doesn't use are ignored or handed on untouched, whatever their names.
 """
 
 import sys

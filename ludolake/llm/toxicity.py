@@ -99,9 +99,9 @@ def _vocabulary(parts: list[Bags], toxic: np.ndarray) -> tuple[np.ndarray, np.nd
     therefore scaled by their log-count ratio (Wang and Manning, ACL 2012) where it is significant.
     """
     mentions = np.concatenate([part.columns for part in parts])
-    per_text = np.concatenate([np.bincount(part.rows, minlength=part.size) for part in parts])
+    sizes = np.concatenate([np.bincount(part.rows, minlength=part.size) for part in parts])
     terms, in_all = np.unique(mentions, return_counts=True)
-    toxic_terms, counts = np.unique(mentions[np.repeat(toxic, per_text)], return_counts=True)
+    toxic_terms, counts = np.unique(mentions[np.repeat(toxic, sizes)], return_counts=True)
     in_toxic = np.bincount(np.searchsorted(terms, toxic_terms), counts, len(terms))
     share = (in_toxic.sum() + 1) / (in_all.sum() + 2)
     surprise = (in_toxic - in_all * share) / np.sqrt(in_all * share * (1 - share))
@@ -155,5 +155,9 @@ def toxicity_score(text: Column, model: ToxicityModel) -> Column:
 
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel, limit: float = TOXIC_FROM) -> DataFrame:
-    """The documents that score below the limit. Each row is judged alone, by its text only."""
+    """The documents that score below the limit; one that scores exactly that goes.
+
+    Each row is judged alone and by its text only, so repeated rows share their fate and nulls or
+    any names in other columns play no part.
+    """
     return documents.where(toxicity_score(F.col("text"), model) < limit)
