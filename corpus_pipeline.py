@@ -2,7 +2,7 @@
 
 Each stage takes the session, the documents that the stage before it kept and the corpus folder,
 which also holds ``labels`` and ``benchmark``. All but the last return the columns they are given.
-Odd rows are treated as the docstring of each stage's operator says.
+Texts count whole, further columns are handed on whatever their names, and no documents give none.
 
 Run it with ``spark-submit corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER``.
 """
@@ -31,23 +31,36 @@ from ludolake.operators.lineage import materialize
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model of the corpus's labelled ones holds to be toxic."""
+    """Drop the documents that a model of the corpus's labelled ones holds to be toxic.
+
+    Each row is judged alone. A null or empty text gives no sign of toxicity.
+    """
     labels = read_training_rows(spark, sf_dir, "labels", TOXICITY_FOLD)
     return drop_toxic(docs, train_toxicity(read_table(spark, sf_dir, "documents"), labels))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of near duplicates."""
+    """Keep the document with the least id of each group of near duplicates.
+
+    Of repeated rows one stays, and likewise of all texts that are null or have no word. A row
+    without an id stays only if its group has none with an id.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item, word for word or reworded."""
+    """Drop the documents that hold a benchmark item, word for word or reworded.
+
+    Null and empty texts stay, and so does everything if the benchmark is empty.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def anonymise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask personal data, and keep ``n_chars`` true where that changes a text."""
+    """Mask personal data, and keep ``n_chars`` true where that changes a text.
+
+    Every row stays, and a null text stays null.
+    """
     masked = mask_personal_data(docs, train_personal_data(docs))
     if "n_chars" not in docs.columns:
         return masked
@@ -55,7 +68,10 @@ def anonymise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document as often as its source's weight asks, numbered in ``copy_no``."""
+    """Take each document as often as its source's weight asks, numbered in ``copy_no``.
+
+    A null source is a source of its own, and a null text has no words.
+    """
     return mix_sources(docs, TRAINING_MIX)
 
 
