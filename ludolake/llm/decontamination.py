@@ -61,7 +61,7 @@ class LeakRules:
     min_quoted_words: int = 13
     min_words: int = 8
     rank: int = 120
-    block_passages: int = 1_024
+    block_passages: int = 512
 
 
 DEFAULT_RULES = LeakRules()
@@ -134,33 +134,42 @@ class _Search:
 
     def matches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for passages in Passages.read(batches):
-            latent = self._space.project_overlapping(passages, self._axes)
-            for first in range(0, len(latent), _ROWS_AT_ONCE):
-                cosines = latent[first : first + _ROWS_AT_ONCE] @ self._directions
-                cells = np.flatnonzero(cosines >= self._least_cosines)
-                for at in range(0, len(cells), _ROWS_AT_ONCE):
-                    rows, queries = np.divmod(cells[at : at + _ROWS_AT_ONCE], cosines.shape[1])
-                    yield self._verified(passages, first + rows, queries, cosines[rows, queries])
+            for places, queries, cosines in self._candidates(passages):
+                kept = self._has_enough_words(passages.contexts(places, _CONTEXT_HALVES), queries)
+                if kept.any():
+                    yield self._verified(passages, places[kept], queries[kept], cosines[kept])
+
+    def _candidates(self, passages: Passages) -> Iterator[tuple[np.ndarray, ...]]:
+        """Batches of passages, each with a query that it is near to and their cosine."""
+        latent = self._space.project_overlapping(passages, self._axes)
+        for first in range(0, len(latent), _ROWS_AT_ONCE):
+            cosines = latent[first : first + _ROWS_AT_ONCE] @ self._directions
+            cells = np.flatnonzero(cosines >= self._least_cosines)
+            for at in range(0, len(cells), _ROWS_AT_ONCE):
+                rows, queries = np.divmod(cells[at : at + _ROWS_AT_ONCE], cosines.shape[1])
+                yield first + rows, queries, cosines[rows, queries]
+
+    def _has_enough_words(self, contexts: np.ndarray, queries: np.ndarray) -> np.ndarray:
+        """Whether each candidate could pass if the order of its words were right."""
+        present = (self._terms[queries, :, None] == contexts[:, None]).any(axis=2)
+        shares, rules = present * self._shares[queries], self._rules
+        needed = min(rules.min_overlap, rules.min_answered_overlap) - 1e-4
+        quotable = np.count_nonzero(shares, axis=1) >= rules.min_quoted_words
+        return (shares.sum(axis=1) >= needed) | quotable
 
     def _verified(
         self, passages: Passages, places: np.ndarray, queries: np.ndarray, cosines: np.ndarray
     ) -> pa.RecordBatch:
-        owners = part_of(passages.offsets, places)
-        # A document lies between two blank halves, which stand in for what is beyond it.
-        starts, ends = passages.offsets[owners], passages.offsets[owners + 1]
-        around = places[:, None] + np.arange(-_CONTEXT_HALVES, _CONTEXT_HALVES + 2)
-        contexts = passages.halves[around.clip(starts[:, None], ends[:, None])]
-        compared = contexts.reshape(len(places), -1), self._terms[queries]
+        compared = passages.contexts(places, _CONTEXT_HALVES), self._terms[queries]
         overlaps = common_subsequence_weights(*compared, self._shares[queries])
         quoted = longest_quotes(*compared) >= self._rules.min_quoted_words
         answered = np.zeros(len(places), bool)
         for at in np.flatnonzero(overlaps >= self._rules.min_answered_overlap):
-            answer = self._answers[queries[at]]
-            reach = self._item_words[queries[at]] // HALF + 2 * _CONTEXT_HALVES
-            near = slice(max(around[at, 0], starts[at]), min(places[at] + reach, ends[at]))
-            answered[at] = answer in passages.halves[near].tobytes()
+            reach = self._item_words[queries[at]] // HALF + _CONTEXT_HALVES
+            near = passages.contexts(places[at : at + 1], reach)
+            answered[at] = self._answers[queries[at]] in near.tobytes()
         found = {
-            "document": passages.rows["document"].take(owners),
+            "document": passages.rows["document"].take(part_of(passages.offsets, places)),
             "item_id": self._item_ids.take(queries),
             "cosine": cosines.astype(np.float64).round(3),
             "overlap": overlaps.astype(np.float64).round(3),

@@ -20,6 +20,7 @@ from ludolake.llm.arrays import (
     changes,
     flat_bytes,
     offsets_of,
+    part_of,
     pieces,
     span_indexes,
 )
@@ -71,6 +72,14 @@ class Passages:
     def terms(self) -> np.ndarray:
         return np.hstack([self.halves[:-1], self.halves[1:]])
 
+    def contexts(self, places: np.ndarray, reach: int) -> np.ndarray:
+        """The terms of some passages, with ``reach`` more halves on either side."""
+        owners = part_of(self.offsets, places)[:, None]
+        around = places[:, None] + np.arange(-reach, reach + 2)
+        # A document lies between two blank halves, which stand in for what is beyond it.
+        within = around.clip(self.offsets[owners], self.offsets[owners + 1])
+        return self.halves[within].reshape(len(places), -1)
+
 
 def _tally(passages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each passage's terms in order, end to end, and whether each is the first of its kind."""
