@@ -32,8 +32,9 @@ def _fields(schema: StructType | str) -> StructType:
 
 def _in_ranges_around(numbers: list[int]) -> str:
     """A condition that Parquet can skip by: a few ranges, which leave out the widest gaps."""
-    gaps = sorted(pairwise(numbers), key=lambda gap: gap[0] - gap[1])[: _MAX_CLUSTER_RANGES - 1]
-    edges = [*numbers[:1], *(edge for gap in sorted(gaps) for edge in gap), *numbers[-1:]]
+    gaps = [(low, high) for low, high in pairwise(numbers) if high > low + 1]
+    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MAX_CLUSTER_RANGES - 1]
+    edges = [*numbers[:1], *(edge for gap in sorted(widest) for edge in gap), *numbers[-1:]]
     ranges = zip(edges[::2], edges[1::2], strict=True)
     return " OR ".join(f"{CLUSTER} BETWEEN {low} AND {high}" for low, high in ranges) or "false"
 

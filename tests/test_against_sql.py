@@ -1,10 +1,11 @@
 """Every job whose result SQL can state, against that SQL in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from ludolake.analytics import duckdb_sql as analytics_sql
 from ludolake.cleaning import duckdb_sql as cleaning_sql
-from ludolake.concurrency import run_each
 from ludolake.incremental import (
     delivered_changes,
     delivery_run,
@@ -20,7 +21,7 @@ from ludolake.quality import duckdb_sql as quality_sql
 from ludolake.reports import REPORTS
 from ludolake.schemas import RAW_TABLES
 from ludolake.sources.datasets import ParquetExports
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, records, run_sql
 
 SQL = {
     name.lower(): value
@@ -65,11 +66,24 @@ def test_cleaning_awkward_rows_matches_sql(spark, awkward_store, table):
     assert_same_rows(ParquetExports(spark, awkward_store).cleaned(table), expected)
 
 
+@pytest.fixture(scope="module")
+def results(spark, request, small_store, awkward_store, empty_store):
+    """The selected jobs' rows on each store. They run side by side, as each is too small alone."""
+    tests = [item for item in request.session.items if item.function is test_job_matches_sql]
+    with ThreadPoolExecutor(spark.sparkContext.defaultParallelism) as pool:
+        yield {
+            job: {
+                folder: pool.submit(lambda run, folder: records(run(spark, folder)), job, folder)
+                for folder in (small_store, awkward_store, empty_store)
+            }
+            for job in (test.callspec.params["job"] for test in tests)
+        }
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("job", OTHER_JOBS)
-def test_job_matches_sql(spark, small_store, awkward_store, empty_store, job):
-    def compare(folder):
+def test_job_matches_sql(results, empty_store, job):
+    for folder, rows in results[job].items():
         expected = run_sql(SQL[job.__name__], folder)
         assert expected or folder == empty_store, folder
-        assert_same_rows(job(spark, folder), expected)
-
-    run_each(spark, compare, [small_store, awkward_store, empty_store])
+        assert_same_rows(rows.result(), expected)
