@@ -384,17 +384,17 @@ cuts AS (
     FROM crawls c JOIN crawls later USING (gameid)
     WHERE c.bar > 0 AND c.usd < c.bar AND later.price_date >= c.price_date GROUP BY ALL),
 short_cuts AS (
-    SELECT gameid, began, coalesce(recovered, max(price_date)) AS ended
+    SELECT gameid, began, least(coalesce(recovered, max(price_date)), began + 30) AS ended
     FROM cuts JOIN crawls USING (gameid) WHERE coalesce(price_date < recovered, true)
-    GROUP BY gameid, began, recovered HAVING max(price_date) - began <= 45),
+    GROUP BY gameid, began, recovered HAVING max(price_date) - began <= 30),
 sales AS (
     FROM short_cuts s WHERE NOT EXISTS (
         FROM short_cuts o WHERE o.gameid = s.gameid AND o.began < s.began AND s.began <= o.ended))
-SELECT price_date, count(*) AS crawled_cnt,
+SELECT price_date, count(gameid) AS crawled_cnt,
     (SELECT count(*) FROM sales WHERE began = price_date) AS started_cnt,
     (SELECT count(*) FROM sales WHERE ended = price_date) AS ended_cnt,
     (SELECT count(*) FROM sales WHERE began <= price_date AND price_date < ended) AS on_sale_cnt
-FROM crawls GROUP BY price_date"""
+FROM (FROM crawls UNION ALL BY NAME SELECT ended AS price_date FROM sales) GROUP BY price_date"""
 
 PRICE_CRAWL_GAPS = f"""
 SELECT gameid, count(*) AS crawl_days, max(gap) AS longest_gap_days, max(price_date) AS last_date,

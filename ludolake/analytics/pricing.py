@@ -17,9 +17,9 @@ from ludolake.sources.datasets import Source, open_source
 
 LOCAL_CURRENCIES = ("eur", "gbp", "jpy", "rub")
 
-# A sale price is below this share of the price before it, and is seen for this many days at most.
+# A sale price is below this share of the price before it, and lasts this many days at most.
 SALE_FACTOR = 0.9
-MAX_SALE_DAYS = 45
+MAX_SALE_DAYS = 30
 
 
 def regional_price_index(spark: SparkSession, source: Source) -> DataFrame:
@@ -116,17 +116,18 @@ def _sales(crawls: DataFrame) -> DataFrame:
         .where("following IS NULL OR following.usd >= bar")
         .groupBy("gameid", "start")
         .agg(F.min(F.coalesce("following.price_date", "price_date")).alias("end"))
+        .withColumn("end", F.least("end", F.date_add("start", MAX_SALE_DAYS)))
         .withColumn("covered_until", F.max("end").over(earlier))
         .where("covered_until IS NULL OR start > covered_until")
     )
 
 
 def sale_calendar(spark: SparkSession, source: Source) -> DataFrame:
-    """For each crawl date, the sales that began and ended, and how many were running.
+    """For each day with a crawl or a sale's end, the sales that began, ended and were running.
 
     A sale runs from a crawl that finds a game well below its previous price until one that finds
-    it recovered, or until the game's last crawl. A price that is still low after
-    ``MAX_SALE_DAYS`` was cut for good, which is no sale.
+    it recovered, but not beyond ``MAX_SALE_DAYS`` or the game's last crawl. A price that is still
+    low after those days was cut for good, which is no sale.
     """
     prices = dollar_prices(open_source(spark, source).raw("game_prices"))
     crawls = materialize(daily_highest(prices))

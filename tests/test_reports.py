@@ -36,6 +36,13 @@ def test_a_lasting_cut_is_no_sale_and_no_sale_outlasts_its_crawls(report):
     ]
 
 
+def test_a_sale_is_not_taken_to_run_through_months_without_a_crawl(report):
+    rows = crawls("rare", {"01-01": 20, "01-02": 5, "12-01": 20})
+    calendar = report("sale_calendar", game_prices=rows)
+    running = [(day.month, on_sale) for day, *_, on_sale in calendar]
+    assert running == [(1, 0), (1, 1), (2, 0), (12, 0)]
+
+
 def test_crawl_gaps_and_the_age_of_the_latest_price(report):
     rows = crawls("a", {"01-01": 5, "01-03": 5, "01-10": 5}) + crawls("b", {"01-04": 5}) * 2
     assert report("price_crawl_gaps", game_prices=rows) == [
