@@ -79,9 +79,9 @@ def _search_shards(fingerprints: DataFrame, radius: int, search: Search) -> Data
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for leaf, tiles, points in tree.route(_unsigned(batch[0])):
-                columns = np.full(len(points), leaf), tiles, points.view(np.int64)
-                yield pa.record_batch(list(columns), ["leaf", "tile", "fingerprint"])
+            for leaves, tiles, points in tree.route(_unsigned(batch[0])):
+                columns = {"leaf": leaves, "tile": tiles, "fingerprint": points.view(np.int64)}
+                yield pa.record_batch(columns)
 
     def link(shard: pa.Table) -> pa.Table:
         points = _unsigned(shard["fingerprint"])

@@ -8,13 +8,14 @@ branch need be compared with any of the other.
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 from math import ceil
 
 import numpy as np
 
-from ludolake.llm.arrays import buckets_of, scramble
+from ludolake.llm.arrays import buckets_of, scramble, span_indexes
 
 _DISTANCES = 65
 _LEAF_SIZE = 256
@@ -23,6 +24,7 @@ _PROBES = 512
 # A split must bring the comparisons down to this share at least.
 _WORTHWHILE = 0.9
 _COMPARISONS_AT_ONCE = 2**20
+_NODE = np.dtype([("vantage", "u8"), ("border", "i2"), ("inner", "i8"), ("parts", "i4")])
 
 
 def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -32,8 +34,10 @@ def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Split:
-    vantage: np.uint64
-    border: int
+    """A vantage point and the greatest distance inside its border, or one of each per point."""
+
+    vantage: np.uint64 | np.ndarray
+    border: int | np.ndarray
 
     def branches(self, points: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
         """Which points go to the inner branch and which to the outer; some go to both."""
@@ -83,33 +87,34 @@ class ShardTree:
     """
 
     def __init__(self, sample: np.ndarray, radius: int, sampled_per_shard: int):
-        self._radius = radius
-        self._splits: dict[int, tuple[Split, int]] = {}
-        self._parts: dict[int, int] = {}
-        random, pending = np.random.default_rng(0), [(0, np.sort(sample))]
+        # Nodes are numbered as they are queued, so an outer branch follows its inner one.
+        random, nodes, pending = np.random.default_rng(0), [], deque([np.sort(sample)])
         while pending:
-            node, points = pending.pop()
+            points = pending.popleft()
             if len(points) > sampled_per_shard and (split := best_split(points, radius, random)):
-                inner = 2 * len(self._splits) + 1
-                self._splits[node] = split, inner
-                branches = split.branches(points, radius)
-                pending += enumerate((points[side] for side in branches), inner)
+                nodes.append((split.vantage, split.border, len(nodes) + len(pending) + 1, 0))
+                pending += (points[side] for side in split.branches(points, radius))
             else:
-                self._parts[node] = max(ceil(len(points) / sampled_per_shard), 2)
-
-    def route(self, points: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """Groups of the points, each with its leaf and each point's shard within that leaf."""
-        pending = [(0, points)]
-        while pending:
-            node, points = pending.pop()
-            if not len(points):
-                continue
-            if node in self._splits:
-                split, inner = self._splits[node]
-                branches = split.branches(points, self._radius)
-                pending += enumerate((points[side] for side in branches), inner)
-                continue
-            parts = self._parts[node]
-            own = buckets_of(scramble(points), 32) % parts
-            for other in ((own + step) % parts for step in range(1, parts)):
-                yield node, np.minimum(own, other) * parts + np.maximum(own, other), points
+                nodes.append((0, 0, 0, max(ceil(len(points) / sampled_per_shard), 2)))
+        self._radius, self._nodes = radius, np.array(nodes, _NODE)
+
+    def route(self, points: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Level by level, for each copy of a point: its leaf, its shard there and the point."""
+        places = np.zeros(len(points), np.int64)
+        while len(points):
+            nodes = self._nodes[places]
+            arrived = nodes["parts"] > 0
+            yield _tiles(places[arrived], nodes["parts"][arrived].astype(np.int64), points[arrived])
+            nodes, points = nodes[~arrived], points[~arrived]
+            inner, outer = Split(nodes["vantage"], nodes["border"]).branches(points, self._radius)
+            places = np.concatenate([nodes["inner"][inner], nodes["inner"][outer] + 1])
+            points = np.concatenate([points[inner], points[outer]])
+
+
+def _tiles(leaves: np.ndarray, parts: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each point once for every other part of its leaf, with a number for that pair of parts."""
+    steps = span_indexes(np.ones_like(parts), parts - 1)
+    leaves, parts, points = [np.repeat(values, parts - 1) for values in (leaves, parts, points)]
+    own = buckets_of(scramble(points), 32) % parts
+    other = (own + steps) % parts
+    return leaves, np.minimum(own, other) * parts + np.maximum(own, other), points

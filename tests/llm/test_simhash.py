@@ -65,8 +65,8 @@ def test_tree_finds_exactly_the_close_pairs(centres, radius):
 def test_shards_are_small_and_keep_every_close_pair_together(centres, free_bits):
     points = clustered_points(centres, 6_000, free_bits)
     shards_of = defaultdict(set)
-    for leaf, tiles, members in ShardTree(points[::10], 2, 30).route(points):
-        for tile, point in zip(tiles.tolist(), members.tolist(), strict=True):
+    for copies in ShardTree(points[::10], 2, 30).route(points):
+        for leaf, tile, point in zip(*(column.tolist() for column in copies), strict=True):
             shards_of[point].add((leaf, tile))
     homes = [shards_of[point] for point in points.tolist()]
     assert all(homes[a] & homes[b] for a, b in pairs_by_brute_force(points, 2))
