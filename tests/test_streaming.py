@@ -8,19 +8,22 @@ import pytest
 from pyspark.sql import functions as F
 
 from ludolake.cleaning.tables import REVIEWS_L
-from ludolake.sources.batch_tables import BatchTable
+from ludolake.sources.batch_tables import BatchTable, KeyedTable
 from ludolake.sources.datasets import ParquetExports
 from ludolake.streaming.aggregates import LatestPrices, LiveOverview, TrendingWindows
 from ludolake.streaming.alerts import BurstAlerts
 from ludolake.streaming.histories import ReviewSprees, ReviewVersions
 from ludolake.streaming.silver_reviews import SilverReviews
 from tests.samples import DAY, listing, price, review, seconds
-from tests.support import arrow_table, file_states, tuples, write_exports
+from tests.support import arrow_table, assert_same_rows, file_states, tuples, write_exports
 
 
 @pytest.fixture
 def run_stream(reopen_lake, tmp_path):
-    """Lets each batch arrive as a file and runs a new instance of the job on it."""
+    """Lets each batch arrive as a file and runs a new instance of the job on it.
+
+    In the end, a new process must find the job's current rows under its name.
+    """
     landing = tmp_path / "landing"
     landing.mkdir()
 
@@ -43,6 +46,8 @@ def run_stream(reopen_lake, tmp_path):
                 crash_after_storing(job)
                 job = make_job(reopen_lake().gold)
             job.catch_up(str(landing), files_per_batch=1)
+        if isinstance(getattr(job, "table", None), KeyedTable):
+            assert_same_rows(reopen_lake().gold.table(job.name).read(), job.read())
         return job
 
     return run
