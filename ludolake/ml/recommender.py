@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludolake.analytics.entities import ownership
+from ludolake.operators.best_additions import best_additions
 from ludolake.operators.cooccurrence import shared_baskets
 from ludolake.operators.joins import lookup
 from ludolake.operators.lineage import materialize
@@ -13,8 +14,6 @@ from ludolake.operators.ordered import number_rows
 from ludolake.operators.rows import top_per_group, union_all
 from ludolake.sources.datasets import Source, open_source
 
-# The model: for each game, this many others that its owners most often own.
-NEIGHBOURS = 20
 MIN_SHARED_OWNERS = 3
 # Shares are taken as if a game had this many further owners, which quietens rare games.
 SHRINKAGE = 10
@@ -24,18 +23,17 @@ POPULARITY_WEIGHT = 1e-6
 _PLACES_AT_ONCE = 1_024
 
 
-def recommend(owned: DataFrame, count: int, neighbours: int | None = NEIGHBOURS) -> DataFrame:
+def recommend(owned: DataFrame, count: int, neighbours: int | None = None) -> DataFrame:
     """The best ``count`` games that each player lacks, from distinct ``playerid``, ``gameid`` rows.
 
     A game scores the sum, over the player's games, of the share of their owners who own it too.
-    With a number of ``neighbours`` per game, the work grows with the number of owned copies. With
-    ``None`` all qualifying pairs count, and it grows with players times games.
+    All pairs with enough shared owners count, which can cost as many additions as players times
+    games. A caller who would rather trade quality for linear work names a number of ``neighbours``.
     """
     pairs = shared_baskets(owned, MIN_SHARED_OWNERS, best=neighbours, by="shared")
     share = F.col("shared") / (F.col("item_baskets") + SHRINKAGE)
-    model = materialize(pairs.select(F.col("item").alias("gameid"), "other", share.alias("score")))
-    related = lookup(owned, model, "gameid").select(
-        "playerid", F.col("other").alias("gameid"), "score"
+    related = best_additions(owned, pairs.select("item", "other", share), count).toDF(
+        "playerid", "gameid", "score"
     )
     scored = (
         union_all([related, _popular_games(owned, count), owned.withColumn("owns", F.lit(True))])
@@ -64,7 +62,7 @@ def _popular_games(owned: DataFrame, count: int) -> DataFrame:
 
 
 def library_recommender(
-    spark: SparkSession, source: Source, count: int = 10, neighbours: int | None = NEIGHBOURS
+    spark: SparkSession, source: Source, count: int = 10, neighbours: int | None = None
 ) -> DataFrame:
     """Games to recommend to every owner. ``reviewed`` marks those they turn out to have played."""
     data = open_source(spark, source)

@@ -143,6 +143,14 @@ def test_the_caller_sets_how_many_neighbours_of_a_game_count(spark, tmp_path, ne
     assert [row[2] for row in tuples(found.where("playerid = '0'"))] == picks
 
 
+def test_a_game_that_is_nobodys_close_neighbour_can_still_be_the_best_pick(spark, tmp_path):
+    # Games 1 and 2 each have thirty closer neighbours than game 7, but only game 7 has both.
+    libraries = [[1, 2], *[[1, *range(100, 130)], [2, *range(200, 230)]] * 4, *[[1, 7], [2, 7]] * 3]
+    rows = [{"playerid": str(n), "library": json.dumps(games)} for n, games in enumerate(libraries)]
+    found = library_recommender(spark, write_exports(tmp_path, purchased_games=rows), 1)
+    assert [row[2] for row in tuples(found.where("playerid = '0'"))] == ["7"]
+
+
 def test_segments_are_compact(spark, small_store):
     mart = pd.DataFrame(run_sql(GOLD_PLAYER_ENGAGEMENT, small_store))
     players = mart.merge(pd.DataFrame(records(player_segments(spark, small_store))))
