@@ -50,9 +50,10 @@ class LeakRules:
     A passage is a candidate if it reaches ``min_cosine`` of the cosine that a copy would have. Its
     overlap is the share of the benchmark passage, with words weighted by IDF, that their longest
     common subsequence covers. It leaks from ``min_overlap`` on, from ``min_answered_overlap`` on
-    if the item's answer is near, and whenever ``min_quoted_words`` agree without a gap. Items of
-    fewer than ``min_words`` would be met by chance and are not looked for. The latent space has
-    ``rank`` axes, and is worked out for ``block_passages`` of the benchmark at a time.
+    if the item's answer is near, and whenever ``min_quoted_words`` agree without a gap. An item of
+    fewer than ``min_words`` is also met by chance, so it leaks only word for word, and only beside
+    the answer that the benchmark gives or as a whole document. The latent space has ``rank`` axes,
+    and is worked out for ``block_passages`` of the benchmark at a time.
     """
 
     min_cosine: float = 0.3
@@ -74,6 +75,8 @@ class _Query(NamedTuple):
     terms: np.ndarray
     answer: bytes
     item_words: int
+    is_short: bool
+    has_answer: bool
 
 
 def _queries(benchmark: DataFrame, min_words: int) -> Iterator[_Query]:
@@ -86,13 +89,15 @@ def _queries(benchmark: DataFrame, min_words: int) -> Iterator[_Query]:
     for item_id, *texts in items.distinct().orderBy(*items.columns).toLocalIterator():
         both, (count, _) = terms_of(pa.array(texts))
         terms, answer_terms = both[:count], both[count:]
-        if count < max(min_words, 1):
+        if not count:
             continue
-        sought = (answer_terms if len(answer_terms) else terms[-_CLOSING_WORDS:]).tobytes()
+        has_answer = len(answer_terms) > 0
+        sought = (answer_terms if has_answer else terms[-_CLOSING_WORDS:]).tobytes()
         last = max(count - PASSAGE_WORDS, 0)
         padded = np.pad(terms, (0, PASSAGE_WORDS))
         for start in [*range(0, last, HALF), last]:
-            yield _Query(item_id, padded[start : start + PASSAGE_WORDS], sought, len(both))
+            passage = padded[start : start + PASSAGE_WORDS]
+            yield _Query(item_id, passage, sought, len(both), count < min_words, has_answer)
 
 
 def common_subsequence_weights(
@@ -121,7 +126,8 @@ class _Search:
 
     def __init__(self, queries: list[_Query], space: TermSpace, axes: np.ndarray, rules: LeakRules):
         self._space, self._axes, self._rules = space, axes.astype(np.float32), rules
-        item_ids, terms, self._answers, self._item_words = zip(*queries, strict=True)
+        item_ids, terms, self._answers, self._item_words, *flags = zip(*queries, strict=True)
+        self._is_short, self._has_answer = np.array(flags)
         self._item_ids, self._terms = pa.array(item_ids, pa.int64()), np.array(terms)
         weights = space.idf[self._terms]
         self._shares = weights / weights.sum(axis=1, keepdims=True)
@@ -160,9 +166,9 @@ class _Search:
     def _verified(
         self, passages: Passages, places: np.ndarray, queries: np.ndarray, cosines: np.ndarray
     ) -> pa.RecordBatch:
-        compared = passages.contexts(places, _CONTEXT_HALVES), self._terms[queries]
-        overlaps = common_subsequence_weights(*compared, self._shares[queries])
-        quoted = longest_quotes(*compared) >= self._rules.min_quoted_words
+        contexts, patterns = passages.contexts(places, _CONTEXT_HALVES), self._terms[queries]
+        overlaps = common_subsequence_weights(contexts, patterns, self._shares[queries])
+        quotes = longest_quotes(contexts, patterns)
         answered = np.zeros(len(places), bool)
         for at in np.flatnonzero(overlaps >= self._rules.min_answered_overlap):
             reach = self._item_words[queries[at]] // HALF + _CONTEXT_HALVES
@@ -175,8 +181,11 @@ class _Search:
             "overlap": overlaps.astype(np.float64).round(3),
             "answer_found": answered,
         }
+        quoted = quotes >= self._rules.min_quoted_words
         leaks = (overlaps >= self._rules.min_overlap) | answered | quoted
-        return pa.record_batch(found).filter(leaks)
+        whole, alone = (quotes == np.count_nonzero(side, axis=1) for side in (patterns, contexts))
+        short_leaks = whole & (alone | answered & self._has_answer[queries])
+        return pa.record_batch(found).filter(np.where(self._is_short[queries], short_leaks, leaks))
 
 
 def _matches(documents: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame:

@@ -113,6 +113,21 @@ def test_a_short_quotation_leaks_and_a_shared_phrase_does_not(spark):
     assert leaking_pairs(documents, items(spark, [(7, " ".join(words))])) == {(0, 7)}
 
 
+def test_a_short_item_leaks_beside_its_answer_or_as_a_whole_document(spark):
+    question, saying = "Which moon has methane lakes?", "still waters run deep"
+    texts = [
+        within_prose(0, f"{question} Titan."),
+        question.upper(),
+        saying,
+        within_prose(3, question),
+        within_prose(4, "Titan has methane lakes"),
+        within_prose(5, saying),
+    ]
+    others = [(n, prose(("item", n), 30)) for n in range(10, 160)]
+    benchmark = items(spark, [(7, question, "Titan"), (8, saying), *others])
+    assert leaking_pairs(corpus(spark, enumerate(texts)), benchmark) == {(0, 7), (1, 7), (2, 8)}
+
+
 def test_odd_rows_and_a_benchmark_in_several_blocks(spark, as_if_large):
     short, long = prose("short item", 9), prose("long item", 200)
     halves = " ".join(short.split()[:4]), " ".join(short.split()[5:])
