@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 
@@ -13,9 +14,12 @@ from pyspark.sql import functions as F
 
 # Pieces of this size keep their temporary arrays in the processor's cache.
 PIECE_BYTES = 2**18
+# A long text is worked through in steps of this length, which bounds its temporary arrays.
+SLAB_LENGTH = 2**19
 
 _ROW_BYTES = 64
 _BASE = 0x9E3779B97F4A7C15
+_GAPS = {str: re.compile("[ \n]"), bytes: re.compile(b"[ \n]")}
 
 
 def pieces(values: pa.Array, size: int = PIECE_BYTES) -> Iterator[slice]:
@@ -25,6 +29,26 @@ def pieces(values: pa.Array, size: int = PIECE_BYTES) -> Iterator[slice]:
     return (slice(first, last) for first, last in pairwise([*firsts.tolist(), len(values)]))
 
 
+def slabs(length: int) -> Iterator[slice]:
+    """One or more consecutive slices of at most ``SLAB_LENGTH`` that cover a sequence."""
+    starts = range(0, max(length, 1), SLAB_LENGTH)
+    return (slice(start, min(start + SLAB_LENGTH, length)) for start in starts)
+
+
+def portions(text: str | bytes) -> Iterator[slice]:
+    """Like ``slabs``, but each goes on to the next space or line break, so no word is cut."""
+    start = 0
+    while gap := _GAPS[type(text)].search(text, start + SLAB_LENGTH, len(text) - 1):
+        yield slice(start, gap.end())
+        start = gap.end()
+    yield slice(start, len(text))
+
+
+def offsets_within(offsets: np.ndarray, stretch: slice) -> np.ndarray:
+    """The offsets of the same parts in a stretch of the whole; those outside it become empty."""
+    return offsets.clip(stretch.start, stretch.stop) - stretch.start
+
+
 def per_text(compute: Callable[[pa.Array], pa.Array], text: Column, result_type: str) -> Column:
     """A column that ``compute`` works out from pieces of the texts, with null as empty text."""
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from ludolake.llm.arrays import buckets_of, flat_bytes, per_text, scramble
+from ludolake.llm.arrays import buckets_of, flat_bytes, per_text, scramble, slabs
 
 # The hash has this many bits, and so forgets a byte after as many steps.
 _GEAR_BITS = 16
@@ -57,16 +57,18 @@ class Chunking:
 
     def fingerprints(self, texts: pa.Array) -> pa.Array:
         data, offsets = flat_bytes(texts)
-        content, ends = data.tobytes(), memoryview(self.chunk_ends(data))
-        found, start = [], 0
-        for text_end in offsets[1:].tolist():
-            chunks = set()
-            while start < text_end:
-                end = min(ends[start], text_end)
-                chunks.add(xxh3_64_intdigest(content[start:end]) & _DIGEST_MASK | end - start)
-                start = end
-            found.append(sorted(chunks))
-        return pa.array(found, pa.list_(pa.uint64())).view(pa.list_(pa.int64()))
+        content, text_ends = data.tobytes(), offsets[1:].tolist()
+        found, start = [set() for _ in text_ends], 0
+        for slab in slabs(len(data)):
+            first = slab.start
+            ends = memoryview(first + self.chunk_ends(data[first : slab.stop + self.largest]))
+            for chunks, text_end in zip(found, text_ends, strict=True):
+                stop = min(text_end, slab.stop)
+                while start < stop:
+                    end = min(ends[start - first], text_end)
+                    chunks.add(xxh3_64_intdigest(content[start:end]) & _DIGEST_MASK | end - start)
+                    start = end
+        return pa.array([*map(sorted, found)], pa.list_(pa.uint64())).view(pa.list_(pa.int64()))
 
 
 DEFAULT_CHUNKING = Chunking()

@@ -16,7 +16,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ludolake.llm.arrays import buckets_of, offsets_of, per_text, pieces, scramble, span_indexes
+from ludolake.llm.arrays import (
+    buckets_of,
+    offsets_of,
+    offsets_within,
+    per_text,
+    pieces,
+    scramble,
+    slabs,
+    span_indexes,
+)
 from ludolake.llm.terms import Characters, strings
 from ludolake.llm.training import SampleBound, labelled_sample
 
@@ -48,10 +57,17 @@ class _Letters:
 
     @classmethod
     def of(cls, texts: pa.Array) -> _Letters:
-        characters = Characters(strings(texts))
-        points = characters.mapped(_letter, np.uint32)
-        kept = np.flatnonzero((points != 0) | (np.roll(points, 1) != 0))
-        return cls(points.take(kept), np.diff(np.searchsorted(kept, characters.offsets)))
+        letters, lengths = [], 0
+        for characters in Characters.in_portions(strings(texts)):
+            points = characters.mapped(_letter, np.uint32)
+            kept = np.flatnonzero((points != 0) | (np.roll(points, 1) != 0))
+            letters.append(points.take(kept))
+            lengths += np.diff(np.searchsorted(kept, characters.offsets))
+        return cls(np.concatenate(letters), lengths)
+
+    def within(self, stretch: slice) -> _Letters:
+        lengths = np.diff(offsets_within(offsets_of(self.lengths), stretch))
+        return _Letters(self.points[stretch], lengths)
 
     def snippets(
         self, rows: np.ndarray, sizes: tuple[int, int], random: np.random.Generator
@@ -111,7 +127,15 @@ class LanguageModel:
     calibration: Calibration = Calibration()
 
     def logits(self, letters: _Letters) -> np.ndarray:
-        return letters.means(self.embeddings, letters.subwords()) @ self.output
+        means = 0
+        for slab in slabs(len(letters.points)):
+            # Subwords that end in a slab may begin before it.
+            lead = min(slab.start, _LONGEST_SUBWORD - 1)
+            subwords = letters.within(slice(slab.start - lead, slab.stop)).subwords()[:, lead:]
+            part = letters.within(slab)
+            shares = part.lengths / np.maximum(letters.lengths, 1)
+            means += shares[:, None] * part.means(self.embeddings, subwords)
+        return means @ self.output
 
     def compacted(self) -> LanguageModel:
         """The same model with no more dimensions than languages, which is cheaper to apply."""

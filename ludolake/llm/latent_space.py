@@ -39,8 +39,11 @@ _SLICE_SIZE = 2**12
 
 def terms_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The terms of the texts end to end, and how many each text has."""
-    words = Words.of(texts)
-    return np.maximum(buckets_of(words.hashes(), _TERM_BITS), 1).astype(np.int32), words.per_text
+    terms, counts = [], 0
+    for words in Words.in_portions(texts):
+        terms.append(np.maximum(buckets_of(words.hashes(), _TERM_BITS), 1).astype(np.int32))
+        counts += words.per_text
+    return np.concatenate(terms), counts
 
 
 def stored_terms(texts: pa.Array) -> pa.Array:

@@ -66,11 +66,18 @@ class _Features:
 
     @classmethod
     def of(cls, texts: pa.Array) -> _Features:
-        characters = Characters(strings(texts))
-        words = Words(characters)
-        owners, hashes = words.owners(), words.hashes()
-        bags = Bags.of(len(texts), owners, buckets_of(hashes, _HASH_BITS))
-        style = np.hstack([_kind_pairs(characters), _word_habits(words, owners, hashes)])
+        kind_cnts, last_kind, found = 0, np.uint8([_kind("\n")]), []
+        for characters in Characters.in_portions(strings(texts)):
+            kinds = np.append(last_kind, characters.mapped(_kind, np.uint8))
+            kind_cnts, last_kind = kind_cnts + _kind_pairs(kinds, characters.offsets), kinds[-1:]
+            words = Words(characters)
+            found.append((words.owners(), words.hashes(), words.lengths))
+        owners, hashes, lengths = map(np.concatenate, zip(*found, strict=True))
+        found.clear()
+        bags = Bags.of(len(texts), [(owners, buckets_of(hashes, _HASH_BITS))])
+        kind_shares = kind_cnts / (kind_cnts.sum(axis=1, keepdims=True) + 20)
+        habits = _word_habits(len(texts), owners, hashes, lengths)
+        style = np.hstack([4 * np.sqrt(kind_shares), habits])
         return cls(style.astype(np.float32), bags)
 
     def take(self, rows: np.ndarray) -> _Features:
@@ -81,24 +88,25 @@ class _Features:
         return weights["bias"] + by_style + self.words.times(weights["words"])
 
 
-def _kind_pairs(characters: Characters) -> np.ndarray:
-    """How often in each text one kind of character follows another, as roots of the shares."""
-    kinds, lengths = characters.mapped(_kind, np.uint8), np.diff(characters.offsets)
+def _kind_pairs(kinds: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """How often in each text one kind follows another; ``kinds`` begins one character early."""
+    lengths = np.diff(offsets)
     cells = np.repeat(np.arange(len(lengths)) * _KINDS**2, lengths)
-    cells += np.roll(kinds, 1) * _KINDS + kinds
-    counts = np.bincount(cells, minlength=len(lengths) * _KINDS**2).reshape(-1, _KINDS**2)
-    return 4 * np.sqrt(counts / (lengths[:, None] + 20))
+    cells += kinds[:-1] * _KINDS + kinds[1:]
+    return np.bincount(cells, minlength=len(lengths) * _KINDS**2).reshape(-1, _KINDS**2)
 
 
-def _word_habits(words: Words, owners: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+def _word_habits(
+    size: int, owners: np.ndarray, hashes: np.ndarray, lengths: np.ndarray
+) -> np.ndarray:
     """The shares of each text's words that stutter, repeat a pair, or are short or long."""
-    size = len(words.per_text)
+    word_cnts = np.bincount(owners, minlength=size)
     previous = np.where(changes(owners), np.uint64(0), np.roll(hashes, 1))
-    pairs = Bags.of(size, owners, buckets_of(scramble(previous) + hashes, 30))
-    marks = (hashes == previous, words.lengths <= 3, words.lengths >= 8, words.lengths >= 20)
+    pairs = Bags.of(size, [(owners, buckets_of(scramble(previous) + hashes, 30))])
+    marks = (hashes == previous, lengths <= 3, lengths >= 8, lengths >= 20)
     counts = [np.bincount(owners[marked], minlength=size) for marked in marks]
-    counts.append(words.per_text - np.bincount(pairs.rows, minlength=size))
-    return 2 * np.transpose(counts) / (words.per_text[:, None] + 2)
+    counts.append(word_cnts - np.bincount(pairs.rows, minlength=size))
+    return 2 * np.transpose(counts) / (word_cnts[:, None] + 2)
 
 
 @dataclass(frozen=True)

@@ -11,7 +11,7 @@ where it begins. One stretch is earlier than another if its ``doc`` and ``place`
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +23,11 @@ from ludolake.llm.arrays import (
     cut_spans,
     flat_bytes,
     group_starts,
+    offsets_within,
     part_of,
     pieces,
     scramble,
+    slabs,
     span_indexes,
     true_runs,
 )
@@ -61,6 +63,16 @@ class _Segments:
     windows: np.ndarray
     recurring: np.ndarray
 
+    @classmethod
+    def in_slabs(
+        cls, data: np.ndarray, offsets: np.ndarray, window: int, anchor: int
+    ) -> Iterator[_Segments]:
+        """Each slab has the windows that begin in it, so a segment may come as two with one key."""
+        for slab in slabs(len(data)):
+            reach = slice(slab.start, slab.stop + window - 1)
+            found = cls.of(data[reach], offsets_within(offsets, reach), window, anchor)
+            yield replace(found, starts=found.starts + slab.start)
+
     @classmethod
     def of(cls, data: np.ndarray, offsets: np.ndarray, window: int, anchor: int) -> _Segments:
         padded = np.pad(data, (0, window))
@@ -100,9 +112,9 @@ def list_anchors(batches: Batches, window: int, anchor: int) -> Batches:
         parts = []
         for piece in pieces(batch["bytes"]):
             data, offsets = flat_bytes(batch["bytes"][piece])
-            found = _Segments.of(data, offsets, window, anchor)
-            where = _locate(batch[piece], offsets, found.starts)
-            parts.append((found.keys, *where.values(), found.windows, found.recurring))
+            for found in _Segments.in_slabs(data, offsets, window, anchor):
+                where = _locate(batch[piece], offsets, found.starts)
+                parts.append((found.keys, *where.values(), found.windows, found.recurring))
         columns = [np.concatenate(column) for column in zip(*parts, strict=True)]
         by_key = np.argsort(columns[0])
         keys, docs, places, windows, recurring = (column[by_key] for column in columns)
@@ -147,17 +159,17 @@ def cut_segments(batches: Batches, window: int, anchor: int) -> Batches:
     for batch in batches:
         for piece in pieces(batch["bytes"]):
             data, offsets = flat_bytes(batch["bytes"][piece])
-            found = _Segments.of(data, offsets, window, anchor)
-            whole = found.starts, found.starts + found.windows
-            starts, ends, owners = cut_spans(*whole, _SEGMENT_WINDOWS)
-            lengths = ends - starts + window - 1
-            yield pa.record_batch(
-                {
-                    "key": found.keys[owners].view(np.int64),
-                    **_locate(batch[piece], offsets, starts),
-                    "bytes": binary_array(data.take(span_indexes(starts, lengths)), lengths),
-                }
-            )
+            for found in _Segments.in_slabs(data, offsets, window, anchor):
+                whole = found.starts, found.starts + found.windows
+                starts, ends, owners = cut_spans(*whole, _SEGMENT_WINDOWS)
+                lengths = ends - starts + window - 1
+                yield pa.record_batch(
+                    {
+                        "key": found.keys[owners].view(np.int64),
+                        **_locate(batch[piece], offsets, starts),
+                        "bytes": binary_array(data.take(span_indexes(starts, lengths)), lengths),
+                    }
+                )
 
 
 def _shards(batches: Batches) -> Batches:

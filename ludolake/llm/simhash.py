@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from ludolake.llm.arrays import per_text
+from ludolake.llm.arrays import per_text, portions
 from ludolake.llm.identity import document_key, one_row_per_key, uniform
 from ludolake.llm.vantage_tree import ShardTree, close_pairs
 from ludolake.operators.graph import connected_components
@@ -38,15 +38,26 @@ _MAX_SAMPLE = 2**21
 _PAIRS_AT_ONCE = 2**20
 
 
+def _shingle_hashes(text: bytes, shingle_words: int) -> Iterator[np.ndarray]:
+    """A portion of the text at a time, whose last words begin the first shingles of the next."""
+    words, word_cnt = [], 0
+    for portion in portions(text):
+        fresh = text[portion].lower().split()
+        words = words[max(len(words) - shingle_words + 1, 0) :] + fresh
+        word_cnt += len(fresh)
+        width = min(shingle_words, word_cnt) if portion.stop == len(text) else shingle_words
+        shingles = map(b" ".join, zip(*(words[skipped:] for skipped in range(width)), strict=False))
+        yield np.fromiter(map(xxh64_intdigest, shingles, repeat(_HASH_SEED)), np.uint64)
+
+
 def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
     bits = np.zeros((len(texts), 64), bool)
     for row, text in enumerate(texts.cast(pa.large_binary()).to_pylist()):
-        words = text.lower().split()
-        shifted = (words[skipped:] for skipped in range(min(shingle_words, len(words))))
-        shingles = map(b" ".join, zip(*shifted, strict=False))
-        hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(_HASH_SEED)), np.uint64)
-        votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.int32)
-        bits[row] = votes > len(hashes) // 2
+        votes = voters = 0
+        for hashes in _shingle_hashes(text, shingle_words):
+            ballots = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64)
+            votes, voters = votes + ballots.sum(axis=0, dtype=np.int32), voters + len(hashes)
+        bits[row] = votes > voters // 2
     return pa.array(np.packbits(bits).view(np.int64))
 
 

@@ -42,6 +42,15 @@ def _code(character: str) -> int:
     return ord(next((like for test, like in stand_ins if test(character)), "~"))
 
 
+def _codes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The codes of the texts end to end, each closed by a line break, and the texts' offsets."""
+    codes, offsets = [], 0
+    for characters in Characters.in_portions(texts):
+        codes.append(characters.mapped(_code, np.uint8))
+        offsets += characters.offsets
+    return np.concatenate(codes), offsets
+
+
 def initial_weights(tags: int, random: np.random.Generator, dtype: type = np.float32) -> Weights:
     """``cells`` and ``output`` have a matrix for each direction, whose last column is a bias."""
     cells = random.normal(0, 0.08, (2, 4, _HIDDEN, _EMBEDDING + _HIDDEN + 1))
@@ -195,29 +204,37 @@ class SpanTagger:
         as one path, however many windows it crosses, with each character scored by the window
         that sees it best. So windows cannot disagree, and no span ends at the edge of one.
         """
-        characters = Characters(texts)
-        codes, windows = characters.mapped(_code, np.uint8), _Windows(characters.offsets)
-        transitions, count = self.weights["transitions"], len(windows.starts)
-        scores = np.empty((WINDOW, len(transitions), count), np.float32)
-        proposed = np.zeros(len(codes), bool)
-        for first in range(0, count, _WINDOWS_AT_ONCE):
-            batch = slice(first, first + _WINDOWS_AT_ONCE)
-            positions = windows.positions(batch)
-            scores[..., batch] = tag_scores(self.weights, codes.take(positions).astype(np.intp))
-            proposed[positions[best_tags(scores[..., batch], transitions) > 0]] = True
-        proposed[characters.offsets[1:] - 1] = False
-        tags = self._reconcile(scores, windows, proposed)
+        codes, offsets = _codes(texts)
+        windows, proposed = _Windows(offsets), np.zeros(len(codes), bool)
+        numbers, scores = [], []
+        for first in range(0, len(windows.starts), _WINDOWS_AT_ONCE):
+            positions = windows.positions(slice(first, first + _WINDOWS_AT_ONCE))
+            scored = tag_scores(self.weights, codes.take(positions).astype(np.intp))
+            tagged = best_tags(scored, self.weights["transitions"]) > 0
+            proposed[positions[tagged]] = True
+            # Only a window that tags something, or may lie beside one that does, is read again.
+            tagging = np.pad(tagged.any(axis=0), 1, constant_values=True)
+            needed = np.flatnonzero(tagging[:-2] | tagging[1:-1] | tagging[2:])
+            numbers.append(first + needed)
+            scores.append(scored[..., needed])
+        proposed[offsets[1:] - 1] = False
+        if not proposed.any():
+            return [[] for _ in texts]
+        tags = self._reconcile(np.dstack(scores), np.concatenate(numbers), windows, proposed)
 
         found: list[list[tuple[int, int, int]]] = [[] for _ in texts]
         edges = np.flatnonzero(changes(tags))
         for start, end in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True):
             if tags[start]:
-                text = part_of(characters.offsets, start)
-                origin = int(characters.offsets[text])
+                text = part_of(offsets, start)
+                origin = int(offsets[text])
                 found[text].append((int(tags[start]), start - origin, end - origin))
         return found
 
-    def _reconcile(self, scores: np.ndarray, windows: _Windows, proposed: np.ndarray) -> np.ndarray:
+    def _reconcile(
+        self, scores: np.ndarray, numbers: np.ndarray, windows: _Windows, proposed: np.ndarray
+    ) -> np.ndarray:
+        """Each position's final tag, from the scores of the windows with the given numbers."""
         tags = np.zeros(len(proposed), np.int8)
         starts, ends, _ = cut_spans(*true_runs(proposed), _PATH_STEPS)
         # Stretches of about the same length are decoded together, between untagged margins.
@@ -228,7 +245,7 @@ class SpanTagger:
             stitched = np.full((*positions.shape, scores.shape[1]), -np.inf, np.float32)
             stitched[..., 0] = 0
             times, chosen = windows.most_central(positions[inside])
-            stitched[inside] = scores[times, :, chosen]
+            stitched[inside] = scores[times, :, np.searchsorted(numbers, chosen)]
             tags[positions[inside]] = best_tags(stitched.mT, self.weights["transitions"])[inside]
         return tags
 
@@ -240,7 +257,7 @@ def fit_tagger(draw: Draw, tags: int, steps: int, seed: int = 0) -> SpanTagger:
     optimiser = Adam(weights, _RATE, steps)
     for _ in range(steps):
         texts, truth = draw(random)
-        codes = Characters(texts).mapped(_code, np.intp).reshape(len(texts), -1)[:, :-1].T
+        codes = _codes(texts)[0].astype(np.intp).reshape(len(texts), -1)[:, :-1].T
         _, gradients = loss_and_gradients(weights, np.ascontiguousarray(codes), truth)
         length = np.sqrt(sum(np.square(gradient).sum() for gradient in gradients.values()))
         divisor = max(len(texts), length / _MAX_GRADIENT)

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import unicodedata
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 
-from ludolake.llm.arrays import SpanHashes, offsets_of, span_indexes
+from ludolake.llm.arrays import SpanHashes, offsets_of, offsets_within, portions, span_indexes
 
 # Kana and Chinese characters are written without spaces, so each counts as a word.
 _UNSPACED = range(0x3040, 0xA000)
@@ -23,12 +23,18 @@ def strings(texts: pa.Array) -> list[str]:
 class Characters:
     """The code points of texts end to end, with a line break after each text."""
 
-    def __init__(self, texts: list[str]):
-        joined = "\n".join([*texts, ""]).encode("utf-32-le")
-        self.points = np.frombuffer(joined, np.uint32).astype(np.intp)
-        self.offsets = offsets_of(np.array([len(text) + 1 for text in texts], np.int64))
+    def __init__(self, joined: str, offsets: np.ndarray):
+        self.points = np.frombuffer(joined.encode("utf-32-le"), np.uint32).astype(np.intp)
+        self.offsets = offsets
         self._present = np.flatnonzero(np.bincount(self.points))
 
+    @classmethod
+    def in_portions(cls, texts: list[str]) -> Iterator[Characters]:
+        """Each portion ends between words and has offsets for all texts, so tallies add up."""
+        joined = "\n".join([*texts, ""])
+        offsets = offsets_of(np.array([len(text) + 1 for text in texts], np.int64))
+        return (cls(joined[part], offsets_within(offsets, part)) for part in portions(joined))
+
     def mapped(self, value_of: Callable[[str], int], dtype: type) -> np.ndarray:
         """A function's value for each character; it is called once per distinct character."""
         table = np.zeros(self._present.max(initial=0) + 1, dtype)
@@ -54,8 +60,8 @@ class Words:
         self.per_text = np.diff(np.searchsorted(self._starts, characters.offsets))
 
     @classmethod
-    def of(cls, texts: pa.Array) -> Words:
-        return cls(Characters(strings(texts)))
+    def in_portions(cls, texts: pa.Array) -> Iterator[Words]:
+        return map(cls, Characters.in_portions(strings(texts)))
 
     def owners(self) -> np.ndarray:
         """The number of each word's text."""
@@ -77,11 +83,18 @@ class Bags:
     values: np.ndarray
 
     @classmethod
-    def of(cls, size: int, owners: np.ndarray, terms: np.ndarray) -> Bags:
-        """The square root of each term's share of its text, which gives rows of length 1."""
-        cells, counts = np.unique(owners << 32 | terms, return_counts=True)
+    def of(cls, size: int, mentions: Iterable[tuple[np.ndarray, np.ndarray]]) -> Bags:
+        """The square root of each term's share of its text, which gives rows of length 1.
+
+        ``mentions`` gives one or more batches of text numbers and their terms.
+        """
+        tallies = [np.unique(texts << 32 | terms, return_counts=True) for texts, terms in mentions]
+        cells, counts = map(np.concatenate, zip(*tallies, strict=True))
+        if len(tallies) > 1:
+            cells, places = np.unique(cells, return_inverse=True)
+            counts = np.bincount(places, counts)
         rows = (cells >> 32).astype(np.int32)
-        shares = counts / np.bincount(owners, minlength=size)[rows]
+        shares = counts / np.bincount(rows, counts)[rows]
         return cls(size, rows, cells.astype(np.int32), np.sqrt(shares, dtype=np.float32))
 
     @classmethod

@@ -42,15 +42,18 @@ _SIGNIFICANT = 3.0
 _AMPLIFICATION = 20.0
 
 
-def _term_bags(texts: pa.Array) -> Bags:
-    words = Words.of(texts)
+def _mentions(words: Words) -> tuple[np.ndarray, np.ndarray]:
     owners = words.owners()
     terms = [(owners, words.hashes())]
     for stem in _STEMS:
         longer = words.lengths > stem
         terms.append((owners[longer], ~words.hashes(stem)[longer]))
     owners, hashes = map(np.concatenate, zip(*terms, strict=True))
-    return Bags.of(len(texts), owners, buckets_of(hashes, _HASH_BITS))
+    return owners, buckets_of(hashes, _HASH_BITS)
+
+
+def _term_bags(texts: pa.Array) -> Bags:
+    return Bags.of(len(texts), map(_mentions, Words.in_portions(texts)))
 
 
 @dataclass(frozen=True)
