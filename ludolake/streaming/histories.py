@@ -7,6 +7,8 @@ clustered so that a batch reads only the part around its own rows.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -140,19 +142,9 @@ class ReviewSprees(StreamJob):
     def write_batch(self, rows: DataFrame, batch_no: int) -> None:
         counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("reviews_cnt"))
         self._history.write(batch_no, counted.withColumn("day", self._day(F.col("written"))))
-        arrived, reach, cut_off = self._history.batch(batch_no), 1, True
-        while cut_off:
-            events = self._events_around(arrived, batch_no, reach)
-            sessions, cut_off = materialize_with_total(
-                self._touched_sessions(events, reach), F.count_if("may_go_on")
-            )
-            reach *= 8
-
-        # A spree that is now part of a longer session began with one of that session's reviews.
-        session = ["playerid", "start_epoch"]
-        superseded = lookup(events, sessions, session, "left_semi").select("playerid", "written")
-        sprees = sessions.where(F.col("games_cnt") >= self._min_games).drop("may_go_on")
-        self.table.replace_groups(batch_no, sprees, superseded.toDF(*session))
+        sessions, superseded = map(union_all, zip(*self._whole_sessions(batch_no), strict=True))
+        sprees = sessions.where(F.col("games_cnt") >= self._min_games)
+        self.table.replace_groups(batch_no, sprees, superseded)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -160,6 +152,27 @@ class ReviewSprees(StreamJob):
     def _day(self, seconds: Column) -> Column:
         return F.floor(seconds / max(SECONDS_PER_DAY, self._gap_seconds))
 
+    def _whole_sessions(self, batch_no: int) -> Iterator[tuple[DataFrame, DataFrame]]:
+        """In parts, the sessions that a batch touches and the keys of the sprees they may replace.
+
+        The search widens only for the players with a session that may go on, so one account that
+        never pauses doesn't make the batch read the history of all the others.
+        """
+        batch, session = self._history.batch(batch_no), self.table.keys
+        arrived, reach, cut_off = batch, 1, True
+        while cut_off:
+            events = self._events_around(arrived, batch_no, reach)
+            sessions, cut_off = materialize_with_total(
+                self._touched_sessions(events, reach), F.count_if("may_go_on")
+            )
+            if cut_off:
+                unfinished = sessions.where("may_go_on").select("playerid").distinct()
+                sessions = lookup(sessions, unfinished, "playerid", "left_anti")
+                arrived, reach = lookup(batch, unfinished, "playerid", "left_semi"), reach * 8
+            # A spree that is now part of a longer session began with one of that session's reviews.
+            starts = lookup(events, sessions, session, "left_semi").select("playerid", "written")
+            yield sessions.drop("may_go_on"), starts.toDF(*session)
+
     def _events_around(self, arrived: DataFrame, batch_no: int, reach: int) -> DataFrame:
         """The arrived reviews and their authors' others within ``reach`` days, in sessions."""
         day = F.col("day")

@@ -15,7 +15,14 @@ from ludolake.streaming.alerts import BurstAlerts
 from ludolake.streaming.histories import ReviewSprees, ReviewVersions
 from ludolake.streaming.silver_reviews import SilverReviews
 from tests.samples import DAY, listing, price, review, seconds
-from tests.support import arrow_table, assert_same_rows, file_states, tuples, write_exports
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    file_states,
+    raw_frame,
+    tuples,
+    write_exports,
+)
 
 
 @pytest.fixture
@@ -173,6 +180,29 @@ def test_a_spree_of_many_days_is_followed_to_both_ends(run_stream):
     assert tuples(job.table.current.read()) == [("7", 0, moments[-1], len(moments) + 1, 7)]
 
 
+def test_a_spree_of_many_days_widens_the_search_for_its_own_player_only(spark, lake, monkeypatch):
+    def written(moments_by_player):
+        rows = (
+            review(author_steamid=player, text_created=moment, app_id=moment % 7)
+            for player, moments in moments_by_player.items()
+            for moment in moments
+        )
+        return job.transform(raw_frame(spark, job.raw_table, rows))
+
+    def note_players(*arguments):
+        events = events_around(*arguments)
+        searched.append([player for (player,) in tuples(events.select("playerid").distinct())])
+        return events
+
+    job, searched = ReviewSprees(lake.gold), []
+    events_around = job._events_around
+    job.write_batch(written({7: range(0, 3 * DAY, 3_000), 8: [10, 11, 5 * DAY]}), 0)
+    monkeypatch.setattr(job, "_events_around", note_players)
+    job.write_batch(written({7: [-1], 8: [9]}), 1)
+    assert tuples(job.read()) == [("7", -1, 258_000, 88, 7), ("8", 9, 11, 3, 3)]
+    assert searched == [["7", "8"], ["7"]]
+
+
 @pytest.mark.parametrize("kind", [ReviewSprees, ReviewVersions])
 def test_a_small_batch_reads_a_small_part_of_a_long_history(spark, lake, configure, kind):
     def bytes_read() -> int:
