@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -12,16 +12,36 @@ from ludolake.sources.storage import StoragePath, scratch_path
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+def _stored_at(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    rows.write.parquet(path, partitionBy=partition_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _deletable_folder(spark: SparkSession) -> StoragePath:
+    return StoragePath(spark, scratch_path(spark, "step")).claim()
+
+
 def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute the rows once, keep them in the shared checkpoint folder and read them from there.
 
     They are kept as Parquet rather than as an RDD checkpoint, so that later steps read only the
     columns they need and Spark chooses joins from the true size.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, "step")
-    rows.write.parquet(path, partitionBy=partition_by)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored_at(rows, scratch_path(rows.sparkSession, "step"), partition_by)
+
+
+def materialize_in_turn(
+    rows: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]]
+) -> DataFrame:
+    """Apply each step to the stored result of the one before, of which the files then go."""
+    previous = None
+    for step in steps:
+        folder = _deletable_folder(rows.sparkSession)
+        rows = _stored_at(step(rows), folder.uri)
+        if previous:
+            previous.delete_if_own()
+        previous = folder
+    return rows
 
 
 def materialize_with_total(rows: DataFrame, total: Column) -> tuple[DataFrame, float]:
@@ -34,11 +54,9 @@ def materialize_with_total(rows: DataFrame, total: Column) -> tuple[DataFrame, f
 @contextmanager
 def stored_for_now(rows: DataFrame) -> Iterator[DataFrame]:
     """``materialize`` for large rows that only the enclosed steps read; their files go after."""
-    spark = rows.sparkSession
-    folder = StoragePath(spark, scratch_path(spark, "step")).claim()
+    folder = _deletable_folder(rows.sparkSession)
     try:
-        rows.write.parquet(folder.uri)
-        yield spark.read.schema(rows.schema).parquet(folder.uri)
+        yield _stored_at(rows, folder.uri)
     finally:
         folder.delete_if_own()
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ludolake.concurrency import PARALLEL_LOADS_SETTING, run_each
-from ludolake.operators.lineage import materialize
+from ludolake.operators.lineage import materialize, materialize_in_turn
 from ludolake.operators.rows import literal_rows, spread
 from ludolake.sources.batch_tables import BatchTable, KeyedTable
 from ludolake.sources.jdbc import Database
@@ -152,6 +152,19 @@ def test_intermediate_rows_lie_in_the_shared_checkpoint_folder(spark, rows):
     assert files and all(file.is_relative_to(urlparse(shared).path) for file in files)
 
 
+def test_steps_in_turn_keep_their_input_and_only_the_last_result(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "input"))
+    read = []
+
+    def double(numbers):
+        read.append(StoragePath(spark, numbers.inputFiles()[0]))
+        return numbers.select((numbers.id * 2).alias("id"))
+
+    result = materialize_in_turn(spark.read.parquet(str(tmp_path / "input")), [double] * 3)
+    assert tuples(result) == [(0,), (8,), (16,)]
+    assert [file.exists() for file in read] == [True, False, False]
+
+
 def test_a_dropped_table_stays_dropped_until_it_is_made_again(lake, reopen_lake, rows):
     lake.silver.table("things").replace(rows(("old", 1)))
     lake.silver.table("things").drop()
