@@ -32,21 +32,53 @@ _ADDRESS = (
     r"(\[[0-9a-f:.]*+\]|[^/?#:\s]*+)(?::[0-9]*+)?([^?#\s]*+)"
 )
 _NUMERIC_HOST = r"^(\[.*|[0-9.]+)$"
+# The escapes of a slash and of a percent sign mean something else than those characters.
+_KEPT_ESCAPES = "2f|25"
 
 
-def _parts(address: Column, group: int, separator: str) -> Column:
-    found = F.regexp_extract(F.lower(address), _ADDRESS, group)
-    return F.array_remove(F.split(found, separator), "")
+def _unescaped(text: Column) -> Column:
+    """Lower-case text with its percent escapes decoded; just the ASCII ones if it isn't UTF-8."""
+
+    def decoded(first_digit: str) -> Column:
+        guarded = F.regexp_replace(text, f"%(?={_KEPT_ESCAPES})|%(?!{first_digit}[0-9a-f])", "%25")
+        return F.lower(F.url_decode(F.replace(guarded, F.lit("+"), F.lit("%2b"))))
+
+    whole = decoded("[0-9a-f]")
+    return (
+        F.when(~text.contains("%"), text)
+        .when(whole.contains("\N{REPLACEMENT CHARACTER}"), decoded("[0-7]"))
+        .otherwise(whole)
+    )
+
+
+def _address_part(address: Column, group: int) -> Column:
+    # Browsers read a backslash as a slash, and skip tabs and line breaks.
+    as_fetched = F.lower(F.translate(address, "\\\t\n\r", "/"))
+    return _unescaped(F.regexp_extract(as_fetched, _ADDRESS, group))
+
+
+def _split(text: Column, separator: str) -> Column:
+    return F.array_remove(F.split(text, separator), "")
 
 
 def _host_labels(address: Column) -> Column:
     """The labels of the host; a numeric address has no parent domains and is one label."""
-    host = F.regexp_extract(F.lower(address), _ADDRESS, 1)
-    return F.when(host.rlike(_NUMERIC_HOST), F.array(host)).otherwise(_parts(address, 1, r"\."))
+    host = _address_part(address, 1)
+    return F.when(host.rlike(_NUMERIC_HOST), F.array(host)).otherwise(_split(host, r"\."))
 
 
 def _path_segments(address: Column) -> Column:
-    return _parts(address, 2, "/")
+    """The segments of the path, without ``.`` and with each ``..`` undoing the one before it."""
+
+    def prepend(rest: Column, segment: Column) -> Column:
+        undone = rest.undone + F.when(segment == "..", 1).otherwise(-1)
+        path = F.when(undone < 0, F.concat_ws("/", segment, rest.path)).otherwise(rest.path)
+        return F.struct(F.greatest(undone, F.lit(0)).alias("undone"), path.alias("path"))
+
+    segments = F.array_remove(_split(_address_part(address, 2), "/"), ".")
+    nothing = F.struct(F.lit(0).alias("undone"), F.lit("").alias("path"))
+    resolved = F.aggregate(F.reverse(segments), nothing, prepend).path
+    return F.when(F.array_contains(segments, ".."), _split(resolved, "/")).otherwise(segments)
 
 
 def _rule(labels: Column, segments: Column) -> Column:
@@ -57,8 +89,9 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     """When each rule blocked or allowed: from ``valid_from`` until just before ``valid_to``.
 
     An entry holds until it expires or the next one for its rule takes effect; ``valid_to`` is null
-    if neither happens. Rules are compared without case, scheme, port, query and empty parts.
-    Entries without a host, a date or a known action are ignored, and repeats count once.
+    if neither happens. Rules and addresses are compared without case, scheme, port, query and empty
+    parts, and with percent escapes and dot segments resolved. Entries without a host, a date or a
+    known action are ignored, and repeats count once.
     """
     parsed = entries.select(
         _host_labels(F.col("rule")).alias("labels"),

@@ -100,6 +100,35 @@ def test_odd_captures(spark):
     assert Counter(row["url"] for row in kept) == Counter([*spared, "http://bad.example"])
 
 
+def test_every_spelling_of_an_address_meets_the_same_rule(spark):
+    rules = ["bad.example", "a.example/adult", "a.example/café", "a.example/c++", "a.example/m%E4r"]
+    blocked = [
+        "http://%62ad%2Eexample/",
+        "http://bad.example\\@good.example/",
+        "http://bad.exa\tmple/",
+        "http://a.example/%41dult/100%",
+        "http://a.example/./news/x/../../adult",
+        "http://a.example/../news/%2e%2E/adult/",
+        "http://a.example/CAF%C3%89",
+        "http://a.example/%63+%2B",
+        "http://a.example/%6D%e4r",
+        f"http://a.example{'/x' * 20_000}{'/..' * 20_000}/adult",
+    ]
+    spared = [
+        "http://good.example\\@bad.example/",
+        "http://a.example/adult/../news",
+        "http://a.example/adult/..",
+        "http://a.example/adult%2Fnews",
+        "http://a.example/%2561dult",
+        "http://a.example/c%20%20",
+        "http://a.example/m%F6r",
+    ]
+    listed = entries(spark, [(rule, "block", 0) for rule in rules])
+    judged = judge_captures(captures(spark, [(url, 5) for url in blocked + spared]), listed)
+    verdicts = dict(tuples(judged.select("url", "blocked")))
+    assert verdicts == {url: url in blocked for url in blocked + spared}
+
+
 def test_empty_tables_and_a_column_named_like_the_verdict(spark):
     fetched = captures(spark, [("http://a.example", 1)]).withColumn("Blocked", F.lit("stale"))
     assert tuples(judge_captures(fetched, entries(spark, [])).select("blocked")) == [(False,)]
