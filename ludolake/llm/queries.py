@@ -107,14 +107,17 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each document leaks benchmark items, how many, and the one it overlaps most."""
+    """Whether each document leaks benchmark items, how many, and the one it overlaps most.
+
+    Rows with the same id are reported as one document, and so are all rows without an id.
+    """
     leaks = find_leaks(read_documents(spark, folder), read_table(spark, folder, "benchmark"))
-    per_document = leaks.groupBy("doc_id").agg(
+    per_document = leaks.groupBy(F.col("doc_id").alias("leaking_id")).agg(
         F.count("*").alias("item_cnt"),
         F.max(F.struct("overlap", "cosine", "item_id", "answer_found")).alias("closest"),
     )
     ids = read_table(spark, folder, "documents").select("doc_id")
-    return ids.join(per_document, "doc_id", "left").select(
+    return ids.join(per_document, F.col("doc_id").eqNullSafe(F.col("leaking_id")), "left").select(
         "doc_id",
         F.isnotnull("closest").alias("contaminated"),
         F.coalesce("item_cnt", F.lit(0)).alias("n_items"),

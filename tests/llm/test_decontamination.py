@@ -151,6 +151,15 @@ def test_no_documents_or_no_items(spark):
     assert leaking_pairs(corpus(spark, [(1, prose(1, 20))]), items(spark, [])) == set()
 
 
+def test_report_marks_a_leak_that_has_no_id(spark, tmp_path):
+    item = prose("item", 30)
+    documents = corpus(spark, [(None, within_prose(0, item)), (1, prose(1, 90))])
+    documents.write.parquet(str(tmp_path / "documents.parquet"))
+    items(spark, [(7, item)]).write.parquet(str(tmp_path / "benchmark.parquet"))
+    report = queries.benchmark_leaks(spark, str(tmp_path))
+    assert tuples(report.select("doc_id", "contaminated")) == [(None, True), (1, False)]
+
+
 def test_report_marks_exactly_the_documents_that_quote_an_item(spark, small_store):
     def plain(text: str | None) -> str:
         return " ".join(re.findall(r"\w+", (text or "").lower()))
