@@ -10,6 +10,7 @@ Run it with ``spark-submit corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER``.
 from __future__ import annotations
 
 from argparse import ArgumentParser
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ from ludolake.llm.mixing import mix_sources
 from ludolake.llm.personal_data import mask_personal_data, train_personal_data
 from ludolake.llm.simhash import drop_near_duplicates
 from ludolake.llm.toxicity import drop_toxic, train_toxicity
-from ludolake.operators.lineage import materialize
+from ludolake.operators.lineage import materialize_in_turn
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -85,11 +86,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``, storing each result as Parquet."""
-    docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    """Apply all stages to the folder's ``documents``, storing each result as Parquet.
+
+    A result is deleted once the next is stored, so no more than two of them take up space.
+    """
+    steps = [partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES]
+    return materialize_in_turn(read_documents(spark, sf_dir), steps)
 
 
 def main() -> None:
