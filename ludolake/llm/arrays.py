@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterator
 from itertools import pairwise
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,8 @@ SLAB_LENGTH = 2**19
 
 _ROW_BYTES = 64
 _BASE = 0x9E3779B97F4A7C15
-_GAPS = {str: re.compile("[ \n]"), bytes: re.compile(b"[ \n]")}
+# Words of bytes end only at white space, those of a string also at ASCII or Chinese punctuation.
+_GAPS = {str: re.compile(rf"[\s{re.escape(punctuation)}、。，！？]"), bytes: re.compile(rb"\s")}
 
 
 def pieces(values: pa.Array, size: int = PIECE_BYTES) -> Iterator[slice]:
@@ -36,7 +38,7 @@ def slabs(length: int) -> Iterator[slice]:
 
 
 def portions(text: str | bytes) -> Iterator[slice]:
-    """Like ``slabs``, but each goes on to the next space or line break, so no word is cut."""
+    """Like ``slabs``, but each goes on to the next gap between words, so that none is cut."""
     start = 0
     while gap := _GAPS[type(text)].search(text, start + SLAB_LENGTH, len(text) - 1):
         yield slice(start, gap.end())

@@ -7,7 +7,7 @@ over the windows of a batch last, so that each step works on many windows at onc
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -36,6 +36,9 @@ _ALPHABET = 128
 
 def _code(character: str) -> int:
     """All digits read as 0, and any character beyond ASCII as an ASCII one of its kind."""
+    # Training text may hold none of these, so they read as the separator that it always has.
+    if character in "\t\v\f\r":
+        return ord("\n")
     if character.isascii() and not character.isdigit():
         return ord(character)
     stand_ins = ((str.isupper, "E"), (str.isalpha, "e"), (str.isdigit, "0"), (str.isspace, " "))
@@ -181,6 +184,12 @@ class _Windows:
         self.starts = np.repeat(offsets[:-1], self._counts) + numbers * _STRIDE
         self._breaks = np.repeat(offsets[1:] - 1, self._counts)
 
+    def blocks(self) -> Iterator[tuple[slice, int]]:
+        """Runs of windows, each with the position before which no later window reads."""
+        firsts = range(0, len(self.starts), _WINDOWS_AT_ONCE)
+        reached = np.append(self.starts[::_WINDOWS_AT_ONCE], self._offsets[-1])[1:].tolist()
+        return zip((slice(first, first + firsts.step) for first in firsts), reached, strict=True)
+
     def positions(self, windows: slice) -> np.ndarray:
         """By time and window. Past its text's end, a window repeats the closing line break."""
         return np.minimum(self.starts[windows] + np.arange(WINDOW)[:, None], self._breaks[windows])
@@ -205,23 +214,7 @@ class SpanTagger:
         that sees it best. So windows cannot disagree, and no span ends at the edge of one.
         """
         codes, offsets = _codes(texts)
-        windows, proposed = _Windows(offsets), np.zeros(len(codes), bool)
-        numbers, scores = [], []
-        for first in range(0, len(windows.starts), _WINDOWS_AT_ONCE):
-            positions = windows.positions(slice(first, first + _WINDOWS_AT_ONCE))
-            scored = tag_scores(self.weights, codes.take(positions).astype(np.intp))
-            tagged = best_tags(scored, self.weights["transitions"]) > 0
-            proposed[positions[tagged]] = True
-            # Only a window that tags something, or may lie beside one that does, is read again.
-            tagging = np.pad(tagged.any(axis=0), 1, constant_values=True)
-            needed = np.flatnonzero(tagging[:-2] | tagging[1:-1] | tagging[2:])
-            numbers.append(first + needed)
-            scores.append(scored[..., needed])
-        proposed[offsets[1:] - 1] = False
-        if not proposed.any():
-            return [[] for _ in texts]
-        tags = self._reconcile(np.dstack(scores), np.concatenate(numbers), windows, proposed)
-
+        tags = self._tags(codes, offsets)
         found: list[list[tuple[int, int, int]]] = [[] for _ in texts]
         edges = np.flatnonzero(changes(tags))
         for start, end in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True):
@@ -231,25 +224,51 @@ class SpanTagger:
                 found[text].append((int(tags[start]), start - origin, end - origin))
         return found
 
-    def _reconcile(
-        self, scores: np.ndarray, numbers: np.ndarray, windows: _Windows, proposed: np.ndarray
-    ) -> np.ndarray:
-        """Each position's final tag, from the scores of the windows with the given numbers."""
-        tags = np.zeros(len(proposed), np.int8)
-        starts, ends, _ = cut_spans(*true_runs(proposed), _PATH_STEPS)
-        # Stretches of about the same length are decoded together, between untagged margins.
-        widths = 2 ** np.frexp(ends - starts + 31)[1]
-        for width in np.unique(widths):
-            positions = starts[widths == width] + np.arange(-1, width)[:, None]
-            inside = (positions > positions[0]) & (positions < ends[widths == width])
-            stitched = np.full((*positions.shape, scores.shape[1]), -np.inf, np.float32)
-            stitched[..., 0] = 0
-            times, chosen = windows.most_central(positions[inside])
-            stitched[inside] = scores[times, :, np.searchsorted(numbers, chosen)]
-            tags[positions[inside]] = best_tags(stitched.mT, self.weights["transitions"])[inside]
+    def _tags(self, codes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Each position's final tag. Scores are held only until their stretches are decoded."""
+        windows, transitions = _Windows(offsets), self.weights["transitions"]
+        proposed, tags = np.zeros(len(codes), bool), np.zeros(len(codes), np.int8)
+        held, first_held, decoded = np.empty((WINDOW, len(transitions), 0), np.float32), 0, 0
+        for block, reached in windows.blocks():
+            positions = windows.positions(block)
+            scores = tag_scores(self.weights, codes.take(positions).astype(np.intp))
+            proposed[positions[best_tags(scores, transitions) > 0]] = True
+            proposed[offsets[1:] - 1] = False
+            held = np.dstack([held, scores])
+
+            runs = (decoded + edges for edges in true_runs(proposed[decoded:reached]))
+            starts, ends, _ = cut_spans(*runs, _PATH_STEPS)
+            whole = ends < reached
+            lengths = (ends - starts)[whole]
+            covered = span_indexes(starts[whole], lengths)
+            times, chosen = windows.most_central(covered)
+            tags[covered] = _decode_stretches(
+                held[times, :, chosen - first_held], lengths, transitions
+            )
+
+            decoded = starts[~whole].min(initial=reached - 1)
+            _, first_needed = windows.most_central(decoded)
+            held, first_held = held[..., first_needed - first_held :], first_needed
         return tags
 
 
+def _decode_stretches(
+    scores: np.ndarray, lengths: np.ndarray, transitions: np.ndarray
+) -> np.ndarray:
+    """The tags of stretches that lie end to end, from a row of scores for each character."""
+    tags, offsets = np.zeros(len(scores), np.int8), offsets_of(lengths)
+    # Stretches of about the same length are decoded together, between untagged margins.
+    widths = 2 ** np.frexp(lengths + 31)[1]
+    for width in np.unique(widths):
+        places = offsets[:-1][widths == width] + np.arange(-1, width)[:, None]
+        inside = (places > places[0]) & (places < offsets[1:][widths == width])
+        stitched = np.full((*places.shape, scores.shape[1]), -np.inf, np.float32)
+        stitched[..., 0] = 0
+        stitched[inside] = scores[places[inside]]
+        tags[places[inside]] = best_tags(stitched.mT, transitions)[inside]
+    return tags
+
+
 def fit_tagger(draw: Draw, tags: int, steps: int, seed: int = 0) -> SpanTagger:
     """Train on ``steps`` drawn batches, whose tags are numbers below ``tags``."""
     random = np.random.default_rng(seed)

@@ -77,16 +77,31 @@ def test_every_window_keeps_its_key_in_any_slab(monkeypatch, slab_length):
     assert keyed_windows() == whole
 
 
-@pytest.mark.parametrize("name", OPERATORS)
-def test_memory_grows_by_few_bytes_for_each_further_character(operators, name):
-    def peak(text: str) -> int:
-        texts = texts_of([text])
+def bytes_per_further_character(operator, text: str) -> float:
+    def peak(texts: pa.Array) -> int:
         tracemalloc.start()
         try:
-            operators[name](texts)
+            operator(texts)
             return tracemalloc.get_traced_memory()[1]
         finally:
             tracemalloc.stop()
 
-    text = f"{prose('long', 20_000)}\n" * 10
-    assert peak(text * 2) - peak(text) < 12 * len(text)
+    return (peak(texts_of([text * 2])) - peak(texts_of([text]))) / len(text)
+
+
+@pytest.mark.parametrize("gap", [" ", "\t", ","])
+@pytest.mark.parametrize("name", OPERATORS)
+def test_memory_grows_by_few_bytes_for_each_further_character(operators, name, gap):
+    text = f"{prose('long', 20_000)} ".replace(" ", gap) * 10
+    assert bytes_per_further_character(operators[name], text) < 12
+
+
+def test_a_text_that_is_tagged_throughout_is_decoded_as_it_is_read(operators, monkeypatch):
+    tagger, dump = operators["tagger"], "4111" * 300_000
+    assert bytes_per_further_character(tagger, dump) < 12
+
+    texts = texts_of([dump[:20_000], "", dump[:700]])
+    whole = tagger(texts).to_pylist()
+    assert sum(end - start for _, start, end in whole[0]) > 19_000
+    monkeypatch.setattr(span_tagger, "_WINDOWS_AT_ONCE", 3)
+    assert tagger(texts).to_pylist() == whole

@@ -108,6 +108,13 @@ def test_a_span_is_whole_wherever_the_windows_fall(tagger):
     assert tagger.spans(texts) == [[(4, start, start + len(value))] for start in starts]
 
 
+@pytest.mark.parametrize("separator", ["\t", "\r\n"])
+def test_a_span_ends_with_its_cell_or_line(tagger, separator):
+    value = "(415) 555-0132"
+    text = separator.join([*prose(1, 9).split(), value, *prose(2, 9).split()])
+    assert tagger.spans([text]) == [[(4, text.index(value), text.index(value) + len(value))]]
+
+
 def test_other_spellings_are_added_and_lookalikes_left_alone(spark, tagger):
     masks = {
         "jane@example.com": "<EMAIL>",
