@@ -27,40 +27,58 @@ def recommend(owned: DataFrame, count: int, neighbours: int | None = None) -> Da
     """The best ``count`` games that each player lacks, from distinct ``playerid``, ``gameid`` rows.
 
     A game scores the sum, over the player's games, of the share of their owners who own it too.
-    All pairs with enough shared owners count, which can cost as many additions as players times
-    games. A caller who would rather trade quality for linear work names a number of ``neighbours``.
+    All pairs with enough shared owners count, unless the caller names a number of ``neighbours``
+    to which each game is limited.
     """
     pairs = shared_baskets(owned, MIN_SHARED_OWNERS, best=neighbours, by="shared")
     share = F.col("shared") / (F.col("item_baskets") + SHRINKAGE)
-    related = best_additions(owned, pairs.select("item", "other", share), count).toDF(
-        "playerid", "gameid", "score"
-    )
+    related = best_additions(owned, pairs.select("item", "other", share), count)
+    related = materialize(related.toDF("playerid", "gameid", "score"))
+
+    players = _chart_needs(owned, related, count)
+    chart = number_rows(owned.groupBy("gameid").count(), [F.desc("count"), "gameid"], "place")
+    last_place = players.agg(F.max("last_place")).first()[0] or 0
+    chart = materialize(chart.where(F.col("place") <= last_place).select("gameid", "place"))
+    fillers = _popular_games(owned, materialize(players.where("is_short")), chart, count)
+    popularity = F.when(F.col("place") <= F.col("last_place"), POPULARITY_WEIGHT / F.col("place"))
+    score = F.coalesce(F.max("score"), F.lit(0.0)) + F.max(popularity.otherwise(0.0))
     scored = (
-        union_all([related, _popular_games(owned, count), owned.withColumn("owns", F.lit(True))])
+        lookup(union_all([related, fillers]), chart, "gameid", "left")
+        .repartition("playerid")
+        .join(players, "playerid")
         .groupBy("playerid", "gameid")
-        .agg(F.sum("score").alias("score"), F.max("owns").alias("owns"))
-        .where(F.isnull("owns"))
+        .agg(score.alias("score"))
     )
     picks = top_per_group(scored, ["playerid"], [F.desc("score"), "gameid"], count, "pick_rank")
     return picks.select("playerid", "pick_rank", "gameid", "score")
 
 
-def _popular_games(owned: DataFrame, count: int) -> DataFrame:
-    """For each player, so many of the most-owned games that they must lack ``count`` of them."""
-    chart = number_rows(owned.groupBy("gameid").count(), [F.desc("count"), "gameid"], "place")
-    last, first = F.col("count") + count, F.col("first")
-    places = F.sequence(first, F.least(first + _PLACES_AT_ONCE - 1, last))
-    wanted = (
-        owned.groupBy("playerid")
-        .count()
-        .withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(_PLACES_AT_ONCE))))
-        .withColumn("place", F.explode(places))
-    )
-    return lookup(wanted, chart, "place").select(
-        "playerid", "gameid", (POPULARITY_WEIGHT / F.col("place")).alias("score")
+def _chart_needs(owned: DataFrame, related: DataFrame, count: int) -> DataFrame:
+    """Each player's ``last_place``, up to which they must lack ``count`` of the most-owned games.
+
+    A player ``is_short`` of related games if popularity alone could earn another game a pick.
+    """
+    entries = union_all([owned.select("playerid"), related.select("playerid", "score")])
+    return materialize(
+        entries.groupBy("playerid").agg(
+            (F.count_if(F.isnull("score")) + count).alias("last_place"),
+            (F.count_if(F.col("score") > POPULARITY_WEIGHT) < count).alias("is_short"),
+        )
     )
 
 
+def _popular_games(owned: DataFrame, players: DataFrame, chart: DataFrame, count: int) -> DataFrame:
+    """For each of the players, the ``count`` most-owned games that they lack."""
+    last, first = F.col("last_place"), F.col("first")
+    places = F.sequence(first, F.least(first + _PLACES_AT_ONCE - 1, last))
+    wanted = players.withColumn(
+        "first", F.explode(F.sequence(F.lit(1), last, F.lit(_PLACES_AT_ONCE)))
+    ).select("playerid", F.explode(places).alias("place"))
+    held = lookup(owned, players, "playerid", "left_semi")
+    lacked = lookup(wanted, chart, "place").join(held, ["playerid", "gameid"], "left_anti")
+    return top_per_group(lacked, ["playerid"], ["place"], count, "rank").drop("place", "rank")
+
+
 def library_recommender(
     spark: SparkSession, source: Source, count: int = 10, neighbours: int | None = None
 ) -> DataFrame:

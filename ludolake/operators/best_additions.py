@@ -1,18 +1,24 @@
 """For each basket, the items that it lacks and that its own items point to most strongly.
 
-The scores are the product of two sparse matrices, baskets by items and items by items. A join
-would shuffle a row for every term of that product. Here baskets are dealt into bands and candidate
-items into blocks, and the task for one band and one block returns only each basket's best few.
-Every weight counts, and the tiling changes no result.
+The scores are the product of two sparse matrices, baskets by items and items by items. An item in
+most baskets points to most items, so the whole product costs baskets times items. Its greatest
+entries are found exactly without it, by bounds (Fagin, Lotem and Naor, PODS 2001):
 
-A row travels only to the tiles in which it has a partner. So a tile gets no more items of a basket
-than it has weights, however large the basket, and an item in most baskets spreads over all bands.
+* Each item lists its weights to the overall favourites and its strongest others. Its next weight
+  bounds all that it leaves out.
+* A basket adds up its items' lists. Only candidates that could reach its best few with what was
+  left out stay in the running, and their missing weights are looked up.
+* Where the bounds decide too little, the basket is tried with longer lists, and at last multiplied
+  out in tiles of one band of baskets and one block of candidates.
+
+Neither the lengths of the lists nor the tiling change a result.
 """
 
 from __future__ import annotations
 
 import math
 import sys
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -24,13 +30,57 @@ from pyspark.sql import functions as F
 
 from ludolake.operators.joins import lookup
 from ludolake.operators.lineage import materialize, materialize_with_total
-from ludolake.operators.rows import top_per_group
+from ludolake.operators.rows import top_per_group, union_all
 
 # Executors get this module with the task, so they need no installed copy of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # The number of weights, and of basket entries, that one task should hold.
 TILE_ROWS = 2_000_000
+# How many favourites, and how many other items, an item lists in each attempt.
+DEPTHS = (64, 1_024)
+
+# A band's lists may be as long as this many tiles, since each band needs its own copy of them.
+_TILES_PER_BAND = 3
+# Bounds are compared with this much room for rounding.
+_MARGIN = 1 - 1e-9
+
+
+class _Terms:
+    """A task's baskets, and for each the terms of its scores."""
+
+    def __init__(self, members: pa.Table, links: pa.Table):
+        # In order of the items, a sum has the same rounding however the work is divided.
+        members = members.sort_by([("basket", "ascending"), ("item", "ascending")])
+        self.baskets, sizes = members["basket"].value_counts().flatten()
+        own_links = pc.index_in(members["item"], links["item"]).to_numpy()
+        self._own_links = np.split(own_links, np.cumsum(sizes.to_numpy()))[:-1]
+
+        others = pc.list_flatten(links["others"])
+        self.candidates = others.unique().sort()
+        self.lengths = pc.list_value_length(links["others"]).to_numpy()
+        self._ends = np.cumsum(self.lengths)
+        self._places = pc.index_in(others, self.candidates).to_numpy()
+        self._weights = pc.list_flatten(links["weights"]).to_numpy()
+
+    def __iter__(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """A basket's rows of the links, and their candidates' places and weights end to end."""
+        spans = [*map(slice, (self._ends - self.lengths).tolist(), self._ends.tolist())]
+        for own in self._own_links:
+            parts = [spans[row] for row in own.tolist()]
+            places = np.concatenate([self._places[part] for part in parts], dtype=np.intp)
+            yield own, places, np.concatenate([self._weights[part] for part in parts])
+
+    def rows(self, picks: list[np.ndarray], scores: list[np.ndarray]) -> pa.Table:
+        """Each basket's picks by name. A negative place and a score of NaN become null."""
+        places = np.concatenate(picks)
+        return pa.table(
+            {
+                "basket": self.baskets.take(np.repeat(np.arange(len(picks)), [*map(len, picks)])),
+                "item": self.candidates.take(pa.array(places, mask=places < 0)),
+                "score": pa.array(np.concatenate(scores), from_pandas=True),
+            }
+        )
 
 
 def _greatest(scores: np.ndarray, count: int) -> np.ndarray:
@@ -43,56 +93,140 @@ def _greatest(scores: np.ndarray, count: int) -> np.ndarray:
 
 def _score_tile(count: int, members: pa.Table, links: pa.Table) -> pa.Table:
     """Each basket's best candidates of one block."""
-    # In order of the items, a sum has the same rounding in any tiling.
-    members = members.sort_by([("basket", "ascending"), ("item", "ascending")])
-    own_links = pc.index_in(members["item"], links["item"]).to_numpy()
-    baskets, sizes = members["basket"].value_counts().flatten()
-
-    targets = links["targets"].combine_chunks()
-    others, weights = targets.flatten().flatten()
-    candidates = others.unique().sort()
-    ends = np.cumsum(targets.value_lengths().to_numpy())
-    places = np.split(pc.index_in(others, candidates).to_numpy().astype(np.intp), ends)
-    weights = np.split(weights.to_numpy(), ends)
-
-    picks, sums = [], []
-    for own in np.split(own_links, np.cumsum(sizes.to_numpy()))[:-1]:
-        scores = np.bincount(*(np.concatenate([of[n] for n in own]) for of in (places, weights)))
+    terms, picks, sums = _Terms(members, links), [], []
+    for _, places, weights in terms:
+        scores = np.bincount(places, weights)
         picks.append(_greatest(scores, count))
         sums.append(scores[picks[-1]])
-    return pa.table(
-        {
-            "basket": baskets.take(np.repeat(np.arange(len(picks)), [*map(len, picks)])),
-            "item": candidates.take(np.concatenate(picks)),
-            "score": np.concatenate(sums),
-        }
+    return terms.rows(picks, sums)
+
+
+def _shortlist_band(
+    count: int, depth: int, favourites: list, members: pa.Table, links: pa.Table
+) -> pa.Table:
+    """The rows of ``_shortlists`` for one band."""
+    terms, picks, sums = _Terms(members, links), [], []
+    is_favourite = pc.is_in(terms.candidates, pa.array(favourites, terms.candidates.type))
+    may_be_left_out, bounds = ~is_favourite.to_numpy(False), links["bound"].to_numpy()
+    cell_of = np.empty(len(terms.candidates), np.intp)
+    for own, places, weights in terms:
+        # A candidate's terms are added up in the position of one of them, which needs no sorting.
+        cell_of[places] = np.arange(len(places))
+        cells = cell_of[places]
+        known = np.bincount(cells, weights)
+        (found,) = (known > 0).nonzero()
+        places, known = places[found], known[found]
+        bar = np.partition(known, -count)[-count] * _MARGIN if 0 < count <= len(known) else 0.0
+
+        # Both sums run in one order, so nothing is missing for a candidate that is on all lists.
+        unlisted = bounds[own].cumsum()[-1]
+        listed = np.bincount(cells, bounds[own].repeat(terms.lengths[own]))[found]
+        missing = (unlisted - listed) * may_be_left_out[places]
+        (running,) = (known + missing >= bar).nonzero()
+        is_partial = missing[running] > 0
+        if (unlisted > 0 and unlisted >= bar) or np.count_nonzero(is_partial) > depth:
+            picks.append(np.array([-1]))
+            sums.append(np.array([np.nan]))
+        else:
+            picks.append(places[running])
+            sums.append(np.where(is_partial, np.nan, known[running]))
+    return terms.rows(picks, sums)
+
+
+def _as_lists(weights: DataFrame, *keys: str) -> DataFrame:
+    """The ``others`` and ``weights`` of each group, as two lists of one order."""
+    targets = weights.groupBy(*keys).agg(F.collect_list(F.struct("other", "weight")).alias("to"))
+    return targets.select(*keys, "to.other", "to.weight").toDF(*keys, "others", "weights")
+
+
+def _vetoes(items: DataFrame) -> DataFrame:
+    """Links from items to themselves, by which they drop out for the baskets that hold them."""
+    return items.select("item", F.col("item").alias("other"), F.lit(-math.inf).alias("weight"))
+
+
+def _strongest_links(
+    members: DataFrame, weights: DataFrame, favourites: list, depth: int
+) -> DataFrame:
+    """Each held item's lists, the ``bound`` on weights left out, and its number of ``baskets``."""
+    items = materialize(members.groupBy("item").agg(F.count("*").alias("baskets")))
+    is_favourite, is_listed = F.col("other").isin(favourites), F.col("rank") <= depth
+    order = [F.desc("weight"), "other"]
+    strongest = materialize(
+        top_per_group(weights.where(~is_favourite), ["item"], order, depth + 1, "rank")
     )
+    listed = union_all([weights.where(is_favourite), strongest.where(is_listed), _vetoes(items)])
+    bounds = strongest.where(~is_listed).select("item", F.col("weight").alias("bound"))
+    lists = _as_lists(listed.join(items, "item"), "item", "baskets")
+    return lists.join(bounds, "item", "left").fillna({"bound": 0.0})
 
 
-def best_additions(
-    members: DataFrame, weights: DataFrame, count: int, tile_rows: int = TILE_ROWS
+def _band_count(links: DataFrame, tile_rows: int) -> int:
+    """So many bands that neither the entries nor the lists of one are too many for a task."""
+    cores = links.sparkSession.sparkContext.defaultParallelism
+    choices = [cores * 2**power for power in range(20)]
+    shares = [F.least(F.col("baskets") / bands, F.lit(1)) for bands in choices]
+    entries, *loads = links.agg(
+        F.sum("baskets"), *(F.sum(F.size("weights") * share) for share in shares)
+    ).first()
+    return next(
+        bands
+        for bands, load in zip(choices, loads, strict=True)
+        if max((entries or 0) / bands, (load or 0) / _TILES_PER_BAND) <= tile_rows
+    )
+
+
+def _shortlists(
+    members: DataFrame, weights: DataFrame, favourites: list, count: int, depth: int, tile_rows: int
 ) -> DataFrame:
-    """Up to ``count`` rows for each ``basket``, with an ``item`` that it lacks and its ``score``.
+    """For each ``basket``, every ``item`` that can be among its best, by lists of one depth.
 
-    ``members`` holds distinct rows of a basket and an item, and is read several times. ``weights``
-    holds an item, another and a positive weight. Neither may hold nulls. An item scores the sum of
-    the weights that lead to it from the basket's items, and ties go to the smaller name.
+    The ``score`` is null if some of its terms may be missing. A basket that these lists cannot
+    decide has one row, without an item.
     """
-    members = members.toDF("basket", "item")
-    weights, weight_cnt = materialize_with_total(
-        weights.toDF("item", "other", "weight"), F.count("*")
+    links = materialize(_strongest_links(members, weights, favourites, depth))
+    bands = _band_count(links, tile_rows)
+    banded = members.withColumn("band", F.pmod(F.xxhash64("basket"), F.lit(bands)).cast("int"))
+    copies = lookup(links.drop("baskets"), banded.select("item", "band").distinct(), "item")
+    return (
+        banded.repartitionById(bands, "band")
+        .groupBy("band")
+        .cogroup(copies.toDF(*copies.columns).repartitionById(bands, "band").groupBy("band"))
+        .applyInArrow(
+            partial(_shortlist_band, count, depth, favourites),
+            members.withColumn("score", F.lit(0.0)).schema.toNullable(),
+        )
+    )
+
+
+def _looked_up(wanted: DataFrame, members: DataFrame, weights: DataFrame) -> DataFrame:
+    """The whole score of each wanted basket and item, added up in the order of the items."""
+    wanted = materialize(wanted.select("basket", F.col("item").alias("other")))
+    terms = materialize(members.join(wanted, "basket"))
+    in_order = F.sort_array(F.collect_list(F.struct("item", "weight")))["weight"]
+    return (
+        lookup(terms, weights, ["item", "other"])
+        .groupBy("basket", "other")
+        .agg(F.aggregate(in_order, F.lit(0.0), lambda a, b: a + b))
+        .toDF("basket", "item", "score")
     )
+
+
+def _multiplied_out(
+    members: DataFrame, weights: DataFrame, count: int, tile_rows: int
+) -> DataFrame:
+    """Each basket's best candidates of every block, from all weights.
+
+    A row travels only to the tiles in which it has a partner. So a tile gets no more items of a
+    basket than it has weights, however large the basket.
+    """
+    weights = weights.unionByName(_vetoes(members.select("item").distinct()))
+    weights, weight_cnt = materialize_with_total(weights, F.count("*"))
     cores = members.sparkSession.sparkContext.defaultParallelism
     blocks = max(math.ceil(weight_cnt / tile_rows), math.isqrt(cores))
     bands = max(math.ceil(members.count() / tile_rows), math.ceil(cores / blocks))
 
-    # Through such a link to itself, a candidate drops out for the baskets that hold it.
-    vetoes = weights.select(F.col("other").alias("item"), "other", F.lit(-math.inf)).distinct()
-    links = materialize(
-        weights.union(vetoes)
-        .groupBy("item", F.pmod(F.xxhash64("other"), F.lit(blocks)).alias("block"))
-        .agg(F.collect_list(F.struct("other", "weight")).alias("targets"))
-    )
+    blocked = weights.withColumn("block", F.pmod(F.xxhash64("other"), F.lit(blocks)))
+    links = materialize(_as_lists(blocked, "item", "block"))
     banded = members.withColumn("band", F.pmod(F.xxhash64("basket"), F.lit(bands)))
 
     def by_tile(rows: DataFrame, partners: DataFrame):
@@ -100,9 +234,51 @@ def best_additions(
         tiled = lookup(rows, partners.distinct(), "item").withColumn("tile", tile)
         return tiled.drop("band", "block").repartitionById(bands * blocks, "tile").groupBy("tile")
 
-    scored = (
+    return (
         by_tile(banded, links.select("item", "block"))
         .cogroup(by_tile(links, banded.select("item", "band")))
         .applyInArrow(partial(_score_tile, count), members.withColumn("score", F.lit(0.0)).schema)
     )
-    return top_per_group(scored, ["basket"], [F.desc("score"), "item"], count, "rank").drop("rank")
+
+
+def best_additions(
+    members: DataFrame,
+    weights: DataFrame,
+    count: int,
+    tile_rows: int = TILE_ROWS,
+    depths: Sequence[int] = DEPTHS,
+) -> DataFrame:
+    """Up to ``count`` rows for each ``basket``, with an ``item`` that it lacks and its ``score``.
+
+    ``members`` holds distinct rows of a basket and an item, and is read several times. ``weights``
+    holds distinct pairs of an item and another, with a positive weight. Neither may hold nulls. An
+    item scores the sum of the weights that lead to it from the basket's items, and ties go to the
+    smaller name.
+    """
+    members = members.toDF("basket", "item")
+    weights = materialize(weights.toDF("item", "other", "weight"))
+    attraction = weights.groupBy("other").agg(F.sum("weight").alias("weight"))
+    leaders = attraction.orderBy(F.desc("weight"), "other").take(max(depths, default=0))
+
+    scored, waiting, needed = [], members, weights
+    for depth in depths:
+        favourites = [row.other for row in leaders[:depth]]
+        is_large = F.col("count") * 2 * depth > _TILES_PER_BAND * tile_rows
+        large = materialize(waiting.groupBy("basket").count().where(is_large).select("basket"))
+        small = waiting.join(large, "basket", "left_anti")
+        found = materialize(_shortlists(small, needed, favourites, count, depth, tile_rows))
+        scored.append(found)
+        undecided = materialize(large.union(found.where(F.isnull("item")).select("basket")))
+        waiting, remaining = materialize_with_total(
+            lookup(waiting, undecided, "basket", "left_semi"), F.count("*")
+        )
+        if not remaining:
+            break
+        needed = lookup(weights, materialize(waiting[["item"]].distinct()), "item", "left_semi")
+    else:
+        scored.append(materialize(_multiplied_out(waiting, needed, count, tile_rows)))
+
+    found = union_all(scored).where(F.isnotnull("item"))
+    completed = _looked_up(found.where(F.isnull("score")), members, weights)
+    whole = found.where(F.isnotnull("score")).union(completed)
+    return top_per_group(whole, ["basket"], [F.desc("score"), "item"], count, "rank").drop("rank")

@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+from ludolake.operators import best_additions as additions
 from ludolake.operators.best_additions import best_additions
 from ludolake.operators.rows import literal_rows
 from tests.support import tuples
@@ -39,6 +40,53 @@ def test_any_tiling_gives_the_best_sums(spark, as_if_large, tile_rows):
     assert sorted(tuples(found)) == sorted(expected)
 
 
+def best_sums(baskets: dict, weights: list, count: int) -> list[tuple]:
+    expected = []
+    for basket, held in baskets.items():
+        scores = Counter()
+        for item, other, weight in sorted(weights):
+            if item in held and other not in held:
+                scores[other] += weight
+        best = sorted(scores.items(), key=lambda pick: (-pick[1], pick[0]))[:count]
+        expected += [(basket, *pick) for pick in best]
+    return sorted(expected)
+
+
+def frames_of(spark, baskets: dict, weights: list) -> tuple:
+    entries = ((basket, item) for basket, held in baskets.items() for item in held)
+    return literal_rows(spark, entries, MEMBERS), literal_rows(spark, weights, WEIGHTS)
+
+
+def test_an_item_that_points_everywhere_is_not_multiplied_out(spark, monkeypatch):
+    weights = [("hit", str(n), 1 / (n + 1)) for n in range(3_000)]
+    # The last of the hit's weights is on no list, and yet it decides between these two.
+    weights += [("rare", "2999", 0.9), ("rare", "!", 0.9)]
+    baskets = {"a": {"hit"}, "b": {"hit", "0", "2"}, "c": {"hit", "rare"}}
+    as_lists, listed = additions._as_lists, []
+
+    def counting(rows, *keys):
+        listed.append(rows.count())
+        return as_lists(rows, *keys)
+
+    monkeypatch.setattr(additions, "_as_lists", counting)
+    found = best_additions(*frames_of(spark, baskets, weights), 2)
+    assert tuples(found) == best_sums(baskets, weights, 2)
+    assert sum(listed) < len(weights) / 10
+
+
+def test_lists_too_short_for_some_baskets_change_no_sum(spark):
+    draw, items = random.Random(9), [str(n) for n in range(90)]
+    baskets = {str(n): {"0", *draw.sample(items, draw.randint(0, 6))} for n in range(150)}
+    baskets["nearly"] = set(items[:-2])
+    weights = [
+        (item, other, draw.randint(1, 3) / (draw.choice([int(other)] * 9 + [1]) + 3))
+        for item in items
+        for other in draw.sample(items, draw.choice([2, 10, 90]))
+    ]
+    found = best_additions(*frames_of(spark, baskets, weights), 3, depths=(3, 8))
+    assert tuples(found) == best_sums(baskets, weights, 3)
+
+
 @pytest.mark.parametrize(("members", "weights"), [([], [("1", "2", 1.0)]), ([("a", "1")], [])])
 def test_nothing_is_added_without_baskets_or_weights(spark, members, weights):
     frames = literal_rows(spark, members, MEMBERS), literal_rows(spark, weights, WEIGHTS)
