@@ -24,9 +24,9 @@ _PASS_WORK = 1_000_000
 Tally = tuple[np.ndarray, np.ndarray]
 
 
-def _unpack(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The values of a list column end to end, and the length of each list."""
-    return lists.flatten().to_numpy(), lists.value_lengths().to_numpy().astype(np.int64)
+def _unpack(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """The values of a list column end to end, and the borders between its lists."""
+    return lists.values.to_numpy(), lists.offsets.to_numpy()
 
 
 def _spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -42,34 +42,47 @@ def _tally(values: np.ndarray, weights: np.ndarray) -> Tally:
     return distinct, totals
 
 
-def _merged(tallies: list[Tally]) -> Tally:
-    return _tally(*map(np.concatenate, zip(*tallies, strict=True)))
+def _pair_counts(baskets: pa.RecordBatch) -> Iterator[Tally]:
+    """The pairs of a ``left`` and a ``right`` item, each as one number, a pass at a time.
 
-
-def _visits(baskets: pa.RecordBatch) -> Iterator[Tally]:
-    """The pairs of a ``left`` and a ``right`` item, each as one number, a pass at a time."""
-    (left, left_sizes), (right, right_sizes) = _unpack(baskets["left"]), _unpack(baskets["right"])
-    owners = np.repeat(np.arange(len(baskets)), left_sizes)
-    # Where both sides are one sorted chunk, an item is paired only with those after it.
-    same = baskets["same"].to_numpy(False)[owners]
-    skipped = same * _spans(np.ones_like(left_sizes), left_sizes)
-    lengths = right_sizes[owners] - skipped
-    starts = np.cumsum(right_sizes)[owners] - lengths
-    copies = baskets["copies"].to_numpy()[owners]
-    cuts = np.flatnonzero(np.diff(np.cumsum(lengths) // _PASS_WORK)) + 1
-    for now in np.split(np.arange(len(left)), cuts):
-        partners = right[_spans(starts[now], lengths[now])] >> NUMBER_SHIFT
-        cells = np.repeat(left[now] >> NUMBER_SHIFT << 32, lengths[now]) | partners
-        yield _tally(cells, np.repeat(copies[now], lengths[now]))
+    The passes take the left items in order, so a pair comes only once, with its final count.
+    """
+    (left, left_borders), (right, borders) = _unpack(baskets["left"]), _unpack(baskets["right"])
+    same, copies = baskets["same"].to_numpy(False), baskets["copies"].to_numpy()
+    order = np.argsort(left)
+    all_owners = np.repeat(np.arange(len(baskets), dtype=np.int32), np.diff(left_borders))[order]
+    cuts = _pass_starts(np.diff(borders)[all_owners])
+    cells = counts = np.empty(0, np.int64)
+    for now, owners in zip(np.split(order, cuts), np.split(all_owners, cuts), strict=True):
+        # Where both sides are one sorted chunk, an item is paired only with those after it.
+        starts = borders[owners] + same[owners] * (now - left_borders[owners] + 1)
+        lengths = borders[owners + 1] - starts
+        rows = left[now] >> NUMBER_SHIFT << 32
+        visits = np.repeat(rows, lengths) | right[_spans(starts, lengths)] >> NUMBER_SHIFT
+        cells, counts = _tally(
+            np.append(cells, visits), np.append(counts, np.repeat(copies[owners], lengths))
+        )
+        # The last item may have more baskets in the next pass.
+        final = np.searchsorted(cells, rows[-1])
+        yield cells[:final], counts[:final]
+        cells, counts = cells[final:], counts[final:]
+    yield cells, counts
+
+
+def _pass_starts(visits: np.ndarray) -> np.ndarray:
+    """Where each pass but the first begins, given the most visits that each entry can make."""
+    done = np.cumsum(visits)
+    cuts = np.unique(np.searchsorted(done, np.arange(_PASS_WORK, done[-1], _PASS_WORK)))
+    return cuts[cuts > 0]
 
 
 @dataclass(frozen=True)
 class TileCounter:
     """Counts the baskets that the items of one block share with those of another.
 
-    Baskets stream through, and only the counts are held. Items in more than ``split_above``
-    baskets are only counted in part here, so all their counts are returned. For the rest, pairs
-    that cannot be in the final result are left out.
+    The tile's baskets are held, but of its pairs only those of one pass. Items in more than
+    ``split_above`` baskets are only counted in part here, so all their counts are returned. For the
+    rest, pairs that cannot be in the final result are left out.
     """
 
     min_shared: int
@@ -78,23 +91,23 @@ class TileCounter:
     by: str
 
     def count(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes, tallies = np.empty(0, np.int64), []
-        for baskets in batches:
-            codes = np.union1d(codes, np.append(*(baskets[s].flatten() for s in ("left", "right"))))
-            for tally in _visits(baskets):
-                tallies.append(tally)
-                settled, *fresh = (len(cells) for cells, _ in tallies)
-                if sum(fresh) > max(settled, _PASS_WORK):
-                    tallies = [_merged(tallies)]
-        if not tallies:
+        held = [batch for batch in batches if len(batch)]
+        if not held:
             return
-        cells, counts = _merged(tallies)
-        a, b = (codes[np.searchsorted(codes >> NUMBER_SHIFT, n)] for n in np.divmod(cells, 2**32))
-        for code, other in ((a, b), (b, a)):
-            kept = self._worth_returning(code, other, counts)
-            yield pa.record_batch(
-                {"code": code[kept], "other_code": other[kept], "count": counts[kept]}
-            )
+        baskets = pa.record_batch(
+            {name: pa.concat_arrays([each[name] for each in held]) for name in held[0].schema.names}
+        )
+        held.clear()
+        sides = pa.chunked_array([baskets[side].values for side in ("left", "right")])
+        codes = sides.unique().sort().to_numpy()
+        numbers = codes >> NUMBER_SHIFT
+        for cells, counts in _pair_counts(baskets):
+            a, b = (codes[np.searchsorted(numbers, n)] for n in np.divmod(cells, 2**32))
+            for code, other in ((a, b), (b, a)):
+                kept = self._worth_returning(code, other, counts)
+                yield pa.record_batch(
+                    {"code": code[kept], "other_code": other[kept], "count": counts[kept]}
+                )
 
     def _worth_returning(self, code: np.ndarray, other: np.ndarray, counts: np.ndarray):
         size, other_size = ((each >> FLAG_BITS) & 2**SIZE_BITS - 1 for each in (code, other))

@@ -102,14 +102,17 @@ def chunks_by_tile(entries: DataFrame, blocks: int, split_above: int) -> DataFra
 
 
 def _baskets_by_tile(chunks: DataFrame, blocks: int) -> DataFrame:
-    """A partition for each tile, with each basket's chunks there as ``left`` and ``right``."""
+    """A partition for each tile, with each basket's chunks there as ``left`` and ``right``.
+
+    Only baskets with a pair in the tile are kept, so its work also bounds its rows.
+    """
     sides = F.sort_array(F.collect_list(F.struct("block", "items")))["items"]
     return (
         chunks.repartitionById(blocks * (blocks + 1) // 2, "tile")
         .groupBy("tile", "same", "basket", "copies")
         .agg(sides.alias("sides"))
-        .where(F.col("same") | (F.size("sides") == 2))
         .withColumns({"left": F.element_at("sides", 1), "right": F.element_at("sides", -1)})
+        .where((F.col("same") & (F.size("left") > 1)) | (F.size("sides") == 2))
         .select("same", "copies", "left", "right")
     )
 

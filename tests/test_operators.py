@@ -1,14 +1,17 @@
 """The general operators against brute force, on skewed rows and with the plans of large inputs."""
 
 import random
+import tracemalloc
 from collections import Counter
 from itertools import accumulate, combinations, permutations, product
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from ludolake.operators import ordered
-from ludolake.operators.block_counts import FLAG_BITS, NUMBER_SHIFT
+from ludolake.operators.block_counts import FLAG_BITS, NUMBER_SHIFT, TileCounter
 from ludolake.operators.cooccurrence import chunks_by_tile, shared_baskets
 from ludolake.operators.edit_distance import candidates, nearest_within_two_edits
 from ludolake.operators.graph import connected_components
@@ -106,6 +109,27 @@ def test_shared_baskets_are_counted_exactly(spark, baskets, min_shared, best, by
     assert tuples(found.select("item", "other", "shared")) == sorted(expected)
 
 
+def test_the_memory_for_a_tile_does_not_follow_its_pairs():
+    def peak_bytes(baskets: int) -> int:
+        # Every pair occurs once, except that of the first left and the first right item.
+        numbers = np.arange(2 * baskets * 100).reshape(2, baskets, 100)
+        numbers[:, :, 0] = numbers[:, :1, 0]
+        left, right = numbers << NUMBER_SHIFT | baskets << FLAG_BITS
+        tile = pa.record_batch(
+            {"same": [False] * baskets, "copies": [1] * baskets, "left": [*left], "right": [*right]}
+        )
+        tracemalloc.start()
+        try:
+            found = [*TileCounter(3, baskets, 10, "jaccard").count(iter([tile[:7], tile[7:]]))]
+            _, peak = tracemalloc.get_traced_memory()
+        finally:
+            tracemalloc.stop()
+        assert pa.Table.from_batches(found)["count"].to_pylist() == [baskets] * 2
+        return peak
+
+    assert peak_bytes(800) < 1.5 * peak_bytes(200)
+
+
 def test_very_large_baskets_are_copied_by_the_root_of_the_number_of_tiles(spark):
     baskets, size, blocks = 10, 2_000, 44
     code = F.shiftleft(F.col("id") % size, NUMBER_SHIFT) + (baskets << FLAG_BITS)
