@@ -12,6 +12,8 @@ tasks divide the words of all documents among the topics, and Spark adds up thei
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,9 +24,9 @@ from ludolake.functions.text import folded
 from ludolake.ml.topic_mixture import TopicMixture
 from ludolake.ml.training import tokens
 from ludolake.operators.joins import lookup
-from ludolake.operators.lineage import materialize
+from ludolake.operators.lineage import materialize, materialize_with_total
 from ludolake.operators.ordered import number_rows
-from ludolake.operators.rows import elements, literal_rows, spread, top_per_group
+from ludolake.operators.rows import elements, literal_rows, top_per_group
 from ludolake.sources.datasets import Source, open_source
 
 # Languages beyond this number share their cells with others.
@@ -32,6 +34,10 @@ LANGUAGE_SLOTS = 32
 CELLS_PER_LANGUAGE = 2**14
 TERMS_SHOWN = 8
 ITERATIONS = 6
+# The bytes of text, and the rows of counts, that one task should add up. Most terms are used once
+# for a game, so a task's memory follows its share of the input, and the tasks must grow in number.
+TEXT_PER_TASK = 8 * 2**20
+ROWS_PER_TASK = 1_000_000
 
 _RESULT_SCHEMA = (
     "gameid string, topic_no int, topic_terms array<string>, topic_approval double, "
@@ -39,12 +45,28 @@ _RESULT_SCHEMA = (
 )
 
 
+def _dealt(rows: DataFrame, tasks: float, *keys: str) -> DataFrame:
+    """The rows divided by their keys among that many tasks, or among all cores."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(math.ceil(tasks), cores), *keys)
+
+
 def _term_counts(reviews: DataFrame) -> DataFrame:
-    """The number of reviews with each term, per game, verdict and language."""
+    """The number of reviews with each term, per game, verdict and language.
+
+    Where those have much text, it is counted in pieces, each of which gives its own rows.
+    """
     keys = ["gameid", "recommended", "language"]
-    texts = spread(reviews.withColumn("language", folded("language")).select(*keys, "review"))
-    terms = elements(texts, F.array_distinct(tokens("review")), "term", *keys)
-    return terms.groupBy(*keys, "term").count()
+    texts = reviews.withColumn("language", folded("language"))
+    sizes, text_bytes = materialize_with_total(
+        texts.groupBy(*keys).agg(F.sum(F.octet_length("review")).alias("bytes")), F.sum("bytes")
+    )
+    pieces = F.ceil(F.col("bytes") / (TEXT_PER_TASK / 4))
+    piece = F.pmod(F.xxhash64("playerid", "review"), pieces).alias("piece")
+    texts = lookup(texts, materialize(sizes.where(pieces > 1)), keys, "left")
+    texts = _dealt(texts.select(*keys, piece, "review"), text_bytes / TEXT_PER_TASK, *keys, "piece")
+    terms = elements(texts, F.array_distinct(tokens("review")), "term", *keys, "piece")
+    return terms.groupBy(*keys, "piece", "term").count().drop("piece")
 
 
 def _with_cells(counts: DataFrame) -> DataFrame:
@@ -63,11 +85,12 @@ def _vocabulary(counts: DataFrame) -> pd.DataFrame:
     return cells.toArrow().sort_by("cell").to_pandas()
 
 
-def _documents(counts: DataFrame) -> DataFrame:
+def _documents(counts: DataFrame, row_cnt: int) -> DataFrame:
     """One bag of counts per game and verdict; the number of cells bounds the size of a bag."""
+    keys, tasks = ["gameid", "recommended", "cell"], row_cnt / ROWS_PER_TASK
+    cells = _dealt(counts, tasks, *keys).groupBy(*keys).agg(F.sum("count").alias("count"))
     return (
-        counts.groupBy("gameid", "recommended", "cell")
-        .agg(F.sum("count").alias("count"))
+        _dealt(cells, tasks, "gameid", "recommended")
         .groupBy("gameid", "recommended")
         .agg(F.collect_list(F.struct("cell", "count")).alias("bag"), F.sum("count").alias("weight"))
     )
@@ -76,9 +99,12 @@ def _documents(counts: DataFrame) -> DataFrame:
 def _seed_mentions(documents: DataFrame, cells: np.ndarray, count: int) -> np.ndarray:
     """Start each topic from the words of one large document, with both verdicts among them."""
     largest_first = [F.desc("weight"), "gameid", "recommended"]
-    largest = top_per_group(documents, ["recommended"], largest_first, count, "rank")
+    largest = top_per_group(documents.drop("bag"), ["recommended"], largest_first, count, "rank")
+    order = [F.col("rank") > 1, *largest_first]
+    # The seeds are chosen without their bags, or a task would sort all the bags that it reads.
+    chosen = F.broadcast(largest.orderBy(*order).limit(count).drop("weight"))
+    seeds = documents.join(chosen, ["gameid", "recommended"]).orderBy(*order).limit(count).toArrow()
     mentions = np.zeros((len(cells), count))
-    seeds = largest.orderBy(F.col("rank") > 1, *largest_first).limit(count).toArrow()
     for topic, bag in enumerate(seeds["bag"]):
         used, counts = bag.values.flatten()
         mentions[np.searchsorted(cells, used), topic] = counts
@@ -123,23 +149,27 @@ def _fit(
     return model, beyond_chance(mentions)
 
 
-def _mixes(mentions: DataFrame, topics: DataFrame) -> DataFrame:
-    """Each game's shares of the topics, from the ``mentions`` of each topic in each document."""
-    by_topic = mentions.select(
+def _by_topic(mentions: DataFrame) -> DataFrame:
+    return mentions.select(
         "gameid",
         "recommended",
         F.aggregate("mentions", F.lit(0.0), lambda a, b: a + b).alias("all_words"),
         F.posexplode("mentions").alias("topic_no", "words"),
     )
+
+
+def _mixes(mentions: DataFrame, topics: DataFrame) -> DataFrame:
+    """Each game's shares of the topics, from the ``mentions`` of each topic in each document."""
+    mentions, row_cnt = materialize_with_total(mentions, F.sum(F.size("mentions")))
     liked = F.col("recommended")
-    approval = by_topic.groupBy("topic_no").agg(
-        F.try_divide(total(F.when(liked, F.col("words"))), F.sum("words")).alias("topic_approval")
-    )
+    approval_rate = F.try_divide(total(F.when(liked, F.col("words"))), F.sum("words"))
+    approval = _by_topic(mentions).groupBy("topic_no").agg(approval_rate.alias("topic_approval"))
 
     def share_where(condition: Column) -> Column:
         words, all_words = (F.sum(F.when(condition, F.col(c))) for c in ("words", "all_words"))
         return words / all_words
 
+    by_topic = _by_topic(_dealt(mentions, row_cnt / ROWS_PER_TASK, "gameid"))
     shares = by_topic.groupBy("gameid", "topic_no").agg(
         share_where(F.lit(True)).alias("topic_share"),
         share_where(liked).alias("praise_share"),
@@ -157,17 +187,18 @@ def review_topics(spark: SparkSession, source: Source, count: int = 16) -> DataF
     ``topic_approval`` is the share of a topic's mentions, over all games, that positive reviews
     make. A game without reviews of a verdict has null for that verdict's share.
     """
-    counts = materialize(_term_counts(open_source(spark, source).cleaned("reviews_l")))
+    reviews = open_source(spark, source).cleaned("reviews_l")
+    counts, row_cnt = materialize_with_total(_term_counts(reviews), F.count("*"))
     counts = _with_cells(counts)
     vocabulary = _vocabulary(counts)
     if vocabulary.empty:
         return literal_rows(spark, [], _RESULT_SCHEMA)
 
-    documents = materialize(_documents(counts))
+    documents = materialize(_documents(counts, row_cnt))
     model, salience = _fit(documents, vocabulary, count)
     leading_terms = vocabulary["term"].to_numpy()[np.argsort(-salience.T)[:, :TERMS_SHOWN]]
     topics = literal_rows(
         spark, enumerate(leading_terms.tolist()), "topic_no int, topic_terms array<string>"
     )
     schema = "gameid string, recommended boolean, mentions array<double>"
-    return _mixes(materialize(documents.mapInArrow(model.document_mentions, schema)), topics)
+    return _mixes(documents.mapInArrow(model.document_mentions, schema), topics)

@@ -9,11 +9,12 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import functions as F
 
 from ludolake.analytics.duckdb_sql import CURRENT_VERSIONS, OWNERSHIP
 from ludolake.cleaning.duckdb_sql import SILVER_REVIEWS_L, SILVER_REVIEWS_S
 from ludolake.functions.duckdb_sql import epoch, integer
-from ludolake.ml import classifiers
+from ludolake.ml import classifiers, topics
 from ludolake.ml.recommender import library_recommender
 from ludolake.ml.segments import player_segments
 from ludolake.ml.topics import review_topics
@@ -208,6 +209,23 @@ def test_a_game_in_a_rare_language_keeps_its_topics_beside_a_large_vocabulary(sp
     assert shares == pytest.approx(dict.fromkeys("012", 1))
 
 
+def test_terms_are_counted_in_tasks_of_bounded_size(spark, monkeypatch, configure):
+    configure({"spark.sql.shuffle.partitions": "1"})
+    monkeypatch.setattr(topics, "TEXT_PER_TASK", 2_000, raising=False)
+    # One game has all the made-up reviews, each of a common word and one of its own.
+    words = ["".join(letters) for letters in product("abcdefgh", repeat=4)][:4_000]
+    reviews = literal_rows(
+        spark,
+        (("1", True, "czech", "7", f"ok {word}") for word in words),
+        "gameid string, recommended boolean, language string, playerid string, review string",
+    )
+    counts = topics._term_counts(reviews)
+    rows = pd.DataFrame(records(counts.withColumn("task", F.spark_partition_id())))
+    uses = rows.groupby("term")["count"].sum()
+    assert uses.pop("ok") == 4_000 and uses.tolist() == [1] * 4_000
+    assert rows["task"].value_counts().max() < 4_000 / 4
+
+
 @pytest.mark.parametrize("model", MODELS)
 def test_empty_store_gives_no_rows(spark, empty_store, model):
     assert model(spark, empty_store).collect() == []
