@@ -13,7 +13,8 @@ from ludolake.cleaning.tables import GAME_PRICES, REVIEWS_S
 from ludolake.concurrency import retry_once, run_each
 from ludolake.operators.joins import lookup
 from ludolake.operators.lineage import materialize, materialize_with_total
-from ludolake.plans.gold import build_gold
+from ludolake.operators.rows import union_all
+from ludolake.plans.gold import PLAYER_ENGAGEMENT, build_gold, engagement_is_current
 from ludolake.schemas import DELIVERIES, RAW_TABLES, raw_schema
 from ludolake.sources.batch_tables import BatchTable
 from ludolake.sources.datasets import Source, open_source
@@ -74,13 +75,16 @@ class DeliveryLoader:
 
         def load_all() -> None:
             records = materialize(accepted_records(files), partition_by="target_table")
+            was_current = self._refresh_marts and engagement_is_current(lake)
             run_each(
                 lake.spark,
                 lambda t: retry_once(partial(self._append, t, as_table_rows(records, t), load), t),
                 self._tables,
             )
             if self._refresh_marts:
-                retry_once(partial(build_gold, lake, lake.gold), "the marts")
+                changed = _players_in(records) if was_current else None
+                refresh = partial(build_gold, lake, lake.gold, changed_players=changed)
+                retry_once(refresh, "the marts")
 
         self._journal.run_once(load, load_all)
 
@@ -106,6 +110,14 @@ class DeliveryLoader:
             silver.overwrite(others.union(rules.clean(crawls, on_unreadable="skip")))
 
 
+def _players_in(records: DataFrame) -> DataFrame:
+    """The players to whose accounts or reviews in silver the records add."""
+    return union_all(
+        SILVER_RULES[t].clean(as_table_rows(records, t), on_unreadable="skip").select("playerid")
+        for t in PLAYER_ENGAGEMENT.silver_tables
+    )
+
+
 def _load_name(batch_no: int) -> str:
     return f"delivery-{batch_no}"
 

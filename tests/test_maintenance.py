@@ -13,6 +13,7 @@ from ludolake.incremental.delivery_run import DeliveryLoader, run_deliveries
 from ludolake.incremental.engagement import refresh_engagement
 from ludolake.incremental.erasure import erase_players
 from ludolake.incremental.review_partitions import backfill_reviews
+from ludolake.plans import marts
 from ludolake.plans.bronze import copy_layer
 from ludolake.plans.duckdb_sql import GOLD_TABLES, SILVER_TABLES, with_deliveries
 from ludolake.plans.gold import MARTS, build_gold
@@ -74,6 +75,36 @@ def test_deliveries_leave_every_layer_as_a_rebuild_would(spark, lake, awkward_st
     assert_refined_tables_match(lake, awkward_store, with_deliveries)
 
 
+def test_a_delivery_recomputes_only_its_players_unless_the_mart_is_stale(
+    spark, lake, tmp_path, monkeypatch
+):
+    players = [{"playerid": key, "country": "Velgorod"} for key in "1234"]
+    reviews = [review(author_steamid=key) for key in "12345"]
+    fill(lake, write_exports(tmp_path, players=players, reviews_l=reviews))
+    build_gold(lake, lake.gold)
+    totals, computed = marts.player_game_totals, []
+
+    def recording(rows):
+        computed.append({player for (player,) in tuples(rows.select("playerid"))})
+        return totals(rows)
+
+    def players_computed_for(*files: dict) -> set[str]:
+        computed.clear()
+        DeliveryLoader(lake, ["players", "reviews_l"]).offer(raw_frame(spark, DELIVERIES, files))
+        rebuilt = marts.player_engagement(lake.cleaned("players"), lake.cleaned("reviews_l"))
+        assert_same_rows(lake.gold.table("dm_player_engagement").read(), rebuilt)
+        return computed[0]
+
+    monkeypatch.setattr(marts, "player_game_totals", recording)
+    accounts = delivery(1, "players", [{"playerid": key, "country": "Ardovia"} for key in "25"])
+    more = [review(author_steamid="1", app_id=7)]
+    assert players_computed_for(accounts, delivery(2, "reviews_l", more, "a.csv")) == set("125")
+
+    unannounced = raw_frame(spark, "reviews_l", [review(author_steamid="3")])
+    lake.silver.table("reviews_l").append(REVIEWS_L.clean(unannounced))
+    assert players_computed_for(delivery(3, "reviews_l", more, "b.csv")) == set("12345")
+
+
 def test_each_file_is_appended_once_even_after_a_stop(spark, lake, reopen_lake, stop_after):
     def offer(lake, files: list[dict]) -> int:
         loader = DeliveryLoader(lake, ["reviews_s"], refresh_marts=False)
